@@ -30,10 +30,26 @@ def root_fields(parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
-def payload_entry(root: Column) -> Column:
+def payload_entry(root: Column, body: Column) -> Column:
     """The first top-level field that holds an object, as a struct of `key` and `value`."""
-    objects = F.filter(F.map_entries(root), lambda entry: entry["value"].like("{%}"))
-    return F.get(objects, 0)
+
+    def holds_object(entry: Column) -> Column:
+        # As text, a string can pass for an object. Only a body with such a string is read again.
+        typed = decode(body, "map<string,variant>")[entry["key"]]
+        return entry["value"].startswith("{") & ~(body.contains('"{') & _is_string(typed))
+
+    return F.get(F.filter(F.map_entries(root), holds_object), 0)
+
+
+def listed_entries(document: Column | str) -> Column:
+    """The summed length of the lists that lie directly in a JSON object."""
+
+    def add(total: Column, value: Column) -> Column:
+        return total + F.coalesce(F.array_size(value.try_cast("array<variant>")), F.lit(0))
+
+    zero = F.lit(0).cast("long")
+    values = F.map_values(decode(document, "map<string,variant>"))
+    return F.coalesce(F.aggregate(values, zero, add), zero)
 
 
 def records(document: Column | str, list_name: str, fields: str) -> Column:
@@ -62,7 +78,7 @@ def open_fields(document: Column) -> Column:
 
     def entry(as_text: Column, typed: Column) -> Column:
         text = as_text["value"]
-        is_scalar = text.rlike(r"\A-?[0-9]+\z") | (F.schema_of_variant(typed) == "STRING")
+        is_scalar = text.rlike(r"\A-?[0-9]+\z") | _is_string(typed)
         return F.struct(as_text["key"].alias("field"), F.when(is_scalar, text).alias("content"))
 
     return F.zip_with(
@@ -70,3 +86,7 @@ def open_fields(document: Column) -> Column:
         F.map_values(decode(document, "map<string,variant>")),
         entry,
     )
+
+
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant).eqNullSafe("STRING")

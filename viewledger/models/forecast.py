@@ -42,7 +42,7 @@ def forecast_week(totals: DataFrame, cutoff: date, min_days: int = 14) -> DataFr
         )
     )
 
-    # From here on an account has at most seven rows.
+    # From here on an account has at most seven rows, and so has the broadcast site.
     account = Window.partitionBy("userid")
     mean = F.sum("logs").over(account) / F.sum("days").over(account)
     weekdays = weekdays.withColumn("excess", F.col("logs") - F.col("days") * mean)

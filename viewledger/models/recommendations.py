@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import as_number
-from viewledger.operators.skew import lookup, top_per_group, with_place_by_count
+from viewledger.operators.skew import lookup, top_per_group, with_each_number, with_place_by_count
 from viewledger.sources.scratch import Scratch
 
 # The taste of the whole site counts as this many of a person's own favourites.
@@ -46,12 +46,10 @@ def recommend(likes: DataFrame, people: DataFrame, scratch: Scratch, limit: int
     all_fans = photos.agg(F.sum("fans")).scalar()
 
     loyalty = F.when(F.col("shelf").isNull(), 0.0).otherwise(F.col("seen") / F.col("shelf_fans"))
-    browsed = lookup(visits, shelf_fans, ["shelf"]).select(
-        "nsid",
-        "shelf",
-        (loyalty + _SITE_FAVES / all_fans).alias("pull"),
-        F.explode(F.sequence(F.lit(1), F.col("seen") + limit)).alias("position"),
+    pulls = lookup(visits, shelf_fans, ["shelf"]).select(
+        "nsid", "shelf", "seen", (loyalty + _SITE_FAVES / all_fans).alias("pull")
     )
+    browsed = with_each_number(pulls, "position", F.lit(1), F.col("seen") + limit, spread=True)
     candidates = (
         lookup(browsed, ranked, ["shelf", "position"], "inner")
         .groupBy("nsid", "photo_id")

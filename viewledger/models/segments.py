@@ -51,6 +51,7 @@ def traffic_segments(
     profile, mean = F.col("profile"), F.col("mean")
     means = placed.groupBy("segment").agg(F.array(*(F.avg(profile[i]) for i in axes)).alias("mean"))
     distance = F.sqrt(sum((profile[i] - mean[i]) ** 2 for i in axes))
+    # There is one mean per segment.
     return placed.join(F.broadcast(means), "segment").select(
         "userid", "row_count", "segment", distance.alias("distance")
     )

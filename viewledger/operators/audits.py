@@ -91,7 +91,7 @@ def slice_contents(stats: DataFrame, referrers: DataFrame, log: DataFrame) -> Da
 def catalog_contents(details: DataFrame, photo_tags: DataFrame, faves: DataFrame) -> DataFrame:
     """Every photo in the three catalogue tables, with its greatest title and its rows in each."""
     rows = (
-        details.select("userid", F.col("id").alias("photo_id"), "title", F.lit("detail").alias("of"))
+        details.selectExpr("userid", "id AS photo_id", "title", "'detail' AS of")
         .union(photo_tags.select("userid", "photo_id", F.lit(None), F.lit("tag")))
         .union(faves.select("userid", "photo_id", F.lit(None), F.lit("fave")))
     )

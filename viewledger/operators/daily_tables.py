@@ -92,7 +92,8 @@ def collection_rollup(pages: Pages) -> DataFrame:
     all of its ancestors, which turns the rollup into one aggregation at any depth.
     """
     depth = F.size("path")
-    credited = _viewed_collections(pages).withColumn("level", F.explode(F.sequence(F.lit(1), depth)))
+    each_level = F.explode(F.sequence(F.lit(1), depth))
+    credited = _viewed_collections(pages).withColumn("level", each_level)
     below = depth - F.col("level")
     subtrees = credited.groupBy(
         "response_id", F.slice("path", 1, F.col("level")).alias("ancestor"), *SLICE

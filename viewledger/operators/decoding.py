@@ -33,19 +33,15 @@ def numbers(*names: str, within: str = "") -> list[Column]:
 def json_envelopes(responses: DataFrame) -> DataFrame:
     """For each good JSON page: its payload's name, paging fields and number of records."""
     pages = check_pages(responses.where(F.col("format") == JSON)).where(is_good())
-    opened = pages.withColumn("fields", json_bodies.decode("payload", "map<string,string>"))
-    list_sizes = F.transform(
-        F.filter(F.map_values("fields"), lambda value: value.startswith("[")),
-        lambda value: F.coalesce(F.json_array_length(value), F.lit(0)),
-    )
-    records = F.aggregate(list_sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    paging = "page string, pages string, perpage string, total string"
+    opened = pages.withColumn("fields", json_bodies.decode("payload", paging))
     envelopes = opened.select(
         "response_id",
         "method",
         F.col("payload_name").alias("payload"),
         as_number("fields.page").alias("body_page"),
         *numbers("pages", "perpage", "total", within="fields"),
-        F.coalesce(records, F.lit(0)).alias("records"),
+        json_bodies.listed_entries("payload").alias("records"),
     )
     return envelopes.distinct()
 

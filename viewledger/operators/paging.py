@@ -55,6 +55,15 @@ class CurrentPages:
 Pages = DataFrame | CurrentPages
 
 
+def is_complete() -> Column:
+    """Aggregates a fetch's pages; those without a good attempt have a null `page_count`."""
+    kept = F.count("page_count")
+    page = F.when(F.col("page_count").isNotNull(), F.col("page"))
+    gapless = (F.min(page) == 1) & (F.max(page) == kept)
+    agreed = (F.min("page_count") == kept) & (F.max("page_count") == kept)
+    return (kept > 0) & gapless & agreed
+
+
 def audit_paging(responses: DataFrame) -> DataFrame:
     """One row per fetch: its failed attempts, missing pages and changes of page count."""
     attempts = (
@@ -77,7 +86,7 @@ def audit_paging(responses: DataFrame) -> DataFrame:
         F.max("page_count").alias("page_count"),
         F.count_if(F.col("page").between(1, F.col("page_count"))).alias("within_own_count"),
         (~F.min("page_count").eqNullSafe(F.max("page_count"))).alias("count_changed"),
-        _is_complete().alias("complete"),
+        is_complete().alias("complete"),
     )
     # A page beyond its own count can still lie within the greater count of another page.
     beyond = pages.where(F.col("page") > F.col("page_count")).select(*_PAGE)
@@ -116,20 +125,11 @@ def _kept_pages(responses: DataFrame) -> DataFrame:
     return good.groupBy(*_PAGE).agg(F.max_by(content, "response_id").alias("content"))
 
 
-def _is_complete() -> Column:
-    """Aggregates a fetch's pages; those without a good attempt have a null `page_count`."""
-    kept = F.count("page_count")
-    page = F.when(F.col("page_count").isNotNull(), F.col("page"))
-    gapless = (F.min(page) == 1) & (F.max(page) == kept)
-    agreed = (F.min("page_count") == kept) & (F.max("page_count") == kept)
-    return (kept > 0) & gapless & agreed
-
-
 def _complete_fetches(kept: DataFrame) -> DataFrame:
     fetches = (
         kept.select(*_PAGE, "content.page_count")
         .groupBy(*_FETCH)
-        .agg(_is_complete().alias("complete"), F.max("page").alias("last_page"))
+        .agg(is_complete().alias("complete"), F.max("page").alias("last_page"))
     )
     return fetches.where("complete").select(*_FETCH, "last_page")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -79,8 +79,8 @@ def heavy_referrers(referrers: DataFrame, share: float = 0.005) -> DataFrame:
         F.pmod(F.xxhash64("url"), F.lit(_URL_BUCKETS)).alias("bucket"),
     ).where("url IS NOT NULL")
     buckets = visits.groupBy("bucket").agg(F.sum(F.col("views").cast("decimal(19,0)")).alias("sum"))
-    # There are never more than _URL_BUCKETS rows in this window and in the broadcast.
-    threshold = F.sum("sum").over(Window.partitionBy()) * F.lit(Decimal(str(share)))
+    threshold = buckets.agg(F.sum("sum")).scalar() * F.lit(Decimal(str(share)))
+    # At most 1 / share buckets can be heavy, which bounds the broadcast.
     heavy = buckets.withColumn("threshold", threshold).where("sum >= threshold AND sum > 0")
     return (
         visits.join(F.broadcast(heavy), "bucket")

@@ -54,12 +54,19 @@ def with_unique_ids(rows: DataFrame, name: str, key: Sequence[str], after: int =
     return rows.withColumn(name, position * _BLOCK + lane + (after + 1))
 
 
-def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """One row per number from `first` through `last`, never holding a long range as one array."""
+def with_each_number(
+    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
+) -> DataFrame:
+    """One row per number from `first` through `last`, never holding a long range as one array.
+
+    With `spread`, the blocks of a long range are also dealt out to different tasks.
+    """
     starts = F.when(first <= last, F.sequence(first, last, F.lit(_BLOCK)))
+    blocks = rows.withColumn("block_start", F.explode(starts))
+    if spread:
+        blocks = blocks.repartition(*blocks.columns)
     start = F.col("block_start")
     numbers = F.sequence(start, F.least(start + (_BLOCK - 1), last))
-    blocks = rows.withColumn("block_start", F.explode(starts))
     return blocks.withColumn(name, F.explode(numbers)).drop("block_start")
 
 

@@ -83,6 +83,7 @@ def run_progress(fetches: DataFrame) -> DataFrame:
     """From required fetches: how far each run got with each slice, and whether it is `whole`.
 
     The service has no statistics for some collections, so those lookups never hold a run back.
+    A row that names only a slice and a run makes sure that the run is listed.
     """
     needed = ~F.col("opening") & (F.col("method") != calls.COLLECTION_STATS)
     runs = fetches.groupBy(*RUN).agg(

@@ -75,7 +75,8 @@ def related_tags(
     useful = scratch.save(
         lookup(carried, frequent.where(F.col("photos") >= min_photos), ["tag"], "inner")
     )
-    heavy = useful.groupBy("photo_id").agg(F.count("*").alias("tags")).where(F.col("tags") > crowded)
+    sizes = useful.groupBy("photo_id").agg(F.count("*").alias("tags"))
+    heavy = sizes.where(F.col("tags") > crowded)
     if heavy.isEmpty():
         pairs = _pair_counts(useful)
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,62 +37,71 @@ def check_pages(responses: DataFrame) -> DataFrame:
     payload_name  the name of that JSON object
     page_count    the pages that a good page says its call has, at least 1
     """
-    answered = F.col("http_status").eqNullSafe(200)
-    is_json, is_xml, body = F.col("format") == JSON, F.col("format") == XML, F.col("body")
+    checked = responses.select("*", _parsed_bodies())
+    for step in _checks():
+        checked = checked.withColumns(step)
+    return checked.drop("as_json", "as_xml", "entry")
+
+
+def distinct_pages(responses: DataFrame) -> DataFrame:
+    """Each attempt once, however often it was landed."""
+    return responses.dropDuplicates(["response_id"])
+
+
+def with_verdicts(responses: DataFrame) -> DataFrame:
+    """The landed rows with just `verdict`, `code` and `message` added."""
+    return check_pages(responses).select(*responses.columns, "verdict", "code", "message")
+
+
+def failed_pages(responses: DataFrame) -> DataFrame:
+    """Each failed attempt once, with its call, page, body and verdict."""
+    return distinct_pages(with_verdicts(responses).where(is_failure()))
+
 
-    # Parsing inside a generator keeps the optimizer from copying it into every later filter.
+# These expressions never vary and take many calls to the JVM to build, so they are built once.
+@cache
+def _parsed_bodies() -> Column:
+    """Parsing inside a generator keeps the optimizer from copying it into every later filter."""
+    body = F.when(F.col("http_status") == 200, F.col("body"))
     parses = F.struct(
-        F.when(answered & is_json, json_bodies.parse_body(body)).alias("as_json"),
-        F.when(answered & is_xml, xml_bodies.parse_body(body)).alias("as_xml"),
+        F.when(F.col("format") == JSON, json_bodies.parse_body(body)).alias("as_json"),
+        F.when(F.col("format") == XML, xml_bodies.parse_body(body)).alias("as_xml"),
     )
-    parsed = responses.select("*", F.inline(F.array(parses)))
+    return F.inline(F.array(parses))
 
-    fields = json_bodies.root_fields(F.col("as_json"))
-    payload = json_bodies.payload_entry(fields)
-    root = xml_bodies.root_element(F.col("as_xml"))
-    error = F.get(root["err"], 0)
+
+@cache
+def _checks() -> list[dict[str, Column]]:
+    """The columns to derive from parsed bodies; each step builds on those before it."""
 
     def by_format(for_json: Column, for_xml: Column) -> Column:
-        return F.when(is_json, for_json).otherwise(for_xml)
+        return F.when(F.col("format") == JSON, for_json).otherwise(for_xml)
 
+    fields = json_bodies.root_fields(F.col("as_json"))
+    root = xml_bodies.root_element(F.col("as_xml"))
     well_formed = by_format(fields.isNotNull(), xml_bodies.is_well_formed(F.col("as_xml")))
     refused = by_format(fields["stat"].eqNullSafe("fail"), ~root["_stat"].eqNullSafe("ok"))
     verdict = (
-        F.when(~answered, "http")
+        F.when(~F.col("http_status").eqNullSafe(200), "http")
         .when(~is_checkable(), "unchecked")
         .when(~well_formed, "malformed")
         .when(refused, "service")
         .otherwise("ok")
     )
-    judged = parsed.withColumns({"verdict": verdict, "payload": by_format(payload["value"], body)})
 
-    is_refusal = F.col("verdict") == "service"
+    body, payload, error = F.col("body"), F.col("entry.value"), F.get(root["err"], 0)
     pages = by_format(
-        F.get_json_object("payload", "$.pages"), xml_bodies.payload_attribute(body, "pages")
+        F.get_json_object(payload, "$.pages"), xml_bodies.payload_attribute(body, "pages")
     )
-    described = judged.select(
-        *responses.columns,
-        "verdict",
-        F.when(is_refusal, as_number(by_format(fields["code"], error["_code"]))).alias("code"),
-        F.when(is_refusal, by_format(fields["message"], error["_msg"])).alias("message"),
-        "payload",
-        payload["key"].alias("payload_name"),
-        F.when(is_good(), pages).alias("page_count"),
-    )
-    page_count = F.when(is_good(), F.greatest(as_number("page_count"), F.lit(1)))
-    return described.withColumn("page_count", page_count)
-
-
-def distinct_pages(responses: DataFrame) -> DataFrame:
-    """Each attempt once, however often it was landed."""
-    return responses.dropDuplicates(["response_id"])
-
-
-def with_verdicts(responses: DataFrame) -> DataFrame:
-    """The landed rows with just `verdict`, `code` and `message` added."""
-    return check_pages(responses).select(*responses.columns, "verdict", "code", "message")
-
-
-def failed_pages(responses: DataFrame) -> DataFrame:
-    """Each failed attempt once, with its call, page, body and verdict."""
-    return distinct_pages(with_verdicts(responses).where(is_failure()))
+    is_refusal = F.col("verdict") == "service"
+    return [
+        {"verdict": verdict, "entry": json_bodies.payload_entry(fields, body)},
+        {
+            "code": F.when(is_refusal, as_number(by_format(fields["code"], error["_code"]))),
+            "message": F.when(is_refusal, by_format(fields["message"], error["_msg"])),
+            "payload": by_format(payload, body),
+            "payload_name": F.col("entry.key"),
+            "page_count": F.when(is_good(), pages),
+        },
+        {"page_count": F.when(is_good(), F.greatest(as_number("page_count"), F.lit(1)))},
+    ]

@@ -25,7 +25,12 @@ from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
 
-CATALOG_TABLES = (PHOTO_DETAILS, PHOTO_TAGS, PHOTO_FAVES)
+_BUILDERS = {
+    PHOTO_DETAILS: catalog_tables.dated_photo_details,
+    PHOTO_TAGS: catalog_tables.photo_tags,
+    PHOTO_FAVES: catalog_tables.photo_faves,
+}
+CATALOG_TABLES = tuple(_BUILDERS)
 REJECTED_UPDATES = TableSpec(
     "rejected_updates", columns(userid=TEXT, id=TEXT, title=TEXT, ispublic=LONG, lastupdate=LONG)
 )
@@ -39,28 +44,21 @@ def load_catalog(responses: DataFrame, store: Store) -> DataFrame:
     """
     methods = calls.USER_PHOTOS, calls.PHOTO_INFO, calls.PHOTO_FAVORITES
     landed = responses.where(calls.is_method(*methods) & F.col("statdate").isNull())
-    scratch = Scratch(store.spark)
-    pages, _ = run_together(
-        store.spark,
-        [
-            lambda: scratch.save(snapshot_pages(scratch.save(complete_pages(landed)))),
-            partial(record_errors, store, landed),
-        ],
-    )
-    first_pages = pages.where(calls.CATALOG.matches() & (F.col("page") == 1))
-    crawled = scratch.save(first_pages.select("userid"))
-    rows = (
-        catalog_tables.dated_photo_details(pages),
-        catalog_tables.photo_tags(pages),
-        catalog_tables.photo_faves(pages),
-    )
-    run_together(
-        store.spark,
-        [
-            partial(store[spec].replace, crawled, new.select(*spec.schema.names))
-            for spec, new in zip(CATALOG_TABLES, rows)
-        ],
-    )
+    with Scratch(store.spark) as scratch:
+        pages, _ = run_together(
+            store.spark,
+            [
+                lambda: scratch.save(snapshot_pages(scratch.save(complete_pages(landed)))),
+                partial(record_errors, store, landed),
+            ],
+        )
+        first_pages = pages.where(calls.CATALOG.matches() & (F.col("page") == 1))
+        crawled = Scratch(store.spark).save(first_pages.select("userid"))
+
+        def replace(spec: TableSpec) -> None:
+            store[spec].replace(crawled, _BUILDERS[spec](pages).select(*spec.schema.names))
+
+        run_together(store.spark, [partial(replace, spec) for spec in CATALOG_TABLES])
     return crawled
 
 

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.calls import opening_calls, sent_arguments
+from viewledger.operators.calls import is_opening, opening_calls, sent_arguments
 from viewledger.operators.load_log import pending_slices
-from viewledger.operators.paging import complete_pages
+from viewledger.operators.paging import complete_pages, is_complete
 from viewledger.operators.skew import lookup, with_each_number, with_unique_ids
 from viewledger.operators.snapshots import required_fetches, run_progress
 from viewledger.operators.validation import check_pages, is_good
@@ -75,18 +75,27 @@ class Crawler:
         """Fetch distinct opening calls and then their follow-ups; report progress per slice."""
         answered = self._good_answers()
         self._walk(openings, answered)
-        follow_ups = self._required_fetches().where("NOT done").select(*CALL)
-        self._walk(self.scratch.save(follow_ups), answered)
-        slices = openings.select(*SLICE, F.lit(self.run_id).cast("long").alias("run_id"))
-        return run_progress(self._required_fetches().unionByName(slices, allowMissingColumns=True))
+        listed = complete_pages(self._landed().where(is_opening()))
+        required = self.scratch.save(required_fetches(listed).drop("run_id"))
+        follow_ups = (
+            self._walk(required.where("NOT opening").select(*CALL), answered)
+            .groupBy(*CALL)
+            .agg(F.lit(False).alias("opening"), is_complete().alias("done"))
+        )
+        fetches = (
+            required.where("opening")
+            .unionByName(follow_ups)
+            .unionByName(openings.select(*SLICE), allowMissingColumns=True)
+        )
+        return run_progress(self._in_run(fetches))
+
+    def _in_run(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.lit(self.run_id).cast("long"))
 
     def _landed(self) -> DataFrame:
         landed = read_responses(self.scratch.spark, self.landing)
         return landed.where(F.col("run_id") == self.run_id)
 
-    def _required_fetches(self) -> DataFrame:
-        return required_fetches(complete_pages(self._landed()))
-
     def _walk(self, calls: DataFrame, answered: DataFrame | None) -> DataFrame:
         """The outcome of every page that was asked for, with the columns of its call."""
         asked = self._ask(calls.withColumn("page", F.lit(1)), answered)
@@ -133,8 +142,7 @@ class Crawler:
             answers = self.fetcher(portion.withColumn("arguments", sent_arguments()))
             checked = check_pages(answers.drop("arguments")).drop("payload")
             saved = self.scratch.save(checked, f"{folder}/portion={number}")
-            landed = saved.where("response_id IS NOT NULL")
-            land_pages(landed.withColumn("run_id", F.lit(self.run_id).cast("long")), self.landing)
+            land_pages(self._in_run(saved.where("response_id IS NOT NULL")), self.landing)
         outcomes = self.scratch.spark.read.schema(saved.schema).parquet(folder)
         return outcomes.select(*wave.columns, *_OUTCOME)
 

@@ -76,7 +76,7 @@ class Snapshots:
     @classmethod
     def of(cls, responses: DataFrame, slices: DataFrame, scratch: Scratch) -> Snapshots:
         """Find the snapshots of the given slices. Slices without a whole run are left out."""
-        landed = lookup(responses, scratch.save(slices.select(*SLICE)), SLICE, "left_semi")
+        landed = lookup(responses, slices, SLICE, "left_semi")
         complete = scratch.save(complete_pages(landed))
         # Sorted files let each table's builder skip the row groups of other methods.
         pages = scratch.save(snapshot_pages(complete).sortWithinPartitions("method"))
@@ -84,7 +84,7 @@ class Snapshots:
 
 
 def log_progress(spec: TableSpec, change: Change) -> None:
-    _log.info("%s: %d rows deleted, %d written", spec.name, change.rows_deleted, change.rows_written)
+    _log.info("%s: %d deleted, %d written", spec.name, change.rows_deleted, change.rows_written)
 
 
 def replace_daily_tables(
@@ -109,33 +109,27 @@ def load_pending(
 ) -> DataFrame:
     """Load every pending slice of the store's accounts that has a whole run in `responses`.
 
-    Returns the rows deleted and written, the views and the logged state per slice and table.
+    Returns the loaded slices with the `stats_state` that was logged for them.
     """
-    pending = pending_slices(
-        store[schemas.ACCOUNTS].read(), store[schemas.STATS_STATUS].read(), today
-    )
+    log = store[schemas.STATS_STATUS]
+    pending = pending_slices(store[schemas.ACCOUNTS].read(), log.read(), today)
     recent = responses.where(in_calendar("statdate", today))
-    snapshots, before, _ = run_together(
-        store.spark,
-        [
-            partial(Snapshots.of, recent, pending, Scratch(store.spark)),
-            partial(_read_daily_tables, store),
-            partial(record_errors, store, recent),
-        ],
-    )
-    replace_daily_tables(store, snapshots, progress, at_once)
-    log_states(store, snapshots.slices)
-    return _load_report(snapshots.slices, before, _read_daily_tables(store), today)
-
+    with Scratch(store.spark) as scratch:
+        choose = partial(Snapshots.of, recent, scratch.save(pending), scratch)
+        snapshots, _ = run_together(store.spark, [choose, partial(record_errors, store, recent)])
+        replace_daily_tables(store, snapshots, progress, at_once)
+        last_seq = log_states(store, snapshots.slices)
+    logged = log.read().where(F.col("seq") > last_seq)
+    return logged.select("userid", F.col("stats_date").alias("statdate"), "stats_state")
+
+
+def load_and_report(responses: DataFrame, store: Store, today: date) -> DataFrame:
+    """Run the load, and count each loaded slice in each table as it was before and is after."""
+    reads = [store[table.spec].read for table in DAILY_TABLES]
+    before = run_together(store.spark, reads)
+    slices = load_pending(responses, store, today)
+    after = run_together(store.spark, reads)
 
-def _read_daily_tables(store: Store) -> list[DataFrame]:
-    return [store[table.spec].read() for table in DAILY_TABLES]
-
-
-def _load_report(
-    slices: DataFrame, before: list[DataFrame], after: list[DataFrame], today: date
-) -> DataFrame:
-    """Count the loaded slices' rows in the tables as they were before and after the load."""
     rows = []
     for table, old, new in zip(DAILY_TABLES, before, after):
         name = F.lit(table.spec.name)

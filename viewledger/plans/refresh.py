@@ -79,10 +79,8 @@ def refresh_from_live(responses: DataFrame, store: Store, today: date) -> DataFr
     days = dates_since(from_dates, today).toDF(*SLICE)
     with Scratch(store.spark) as scratch:
         dated = responses.where(F.col("statdate") <= today)
-        snapshots, _ = run_together(
-            store.spark,
-            [partial(Snapshots.of, dated, days, scratch), partial(rewind, store, from_dates)],
-        )
+        choose = partial(Snapshots.of, dated, scratch.save(days), scratch)
+        snapshots, _ = run_together(store.spark, [choose, partial(rewind, store, from_dates)])
         appends = [partial(store[t.spec].append, t.build(snapshots.pages)) for t in PHOTO_TABLES]
         run_together(store.spark, appends)
         log_states(store, snapshots.slices)

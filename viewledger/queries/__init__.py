@@ -1,6 +1,28 @@
-"""Ready-made queries: functions of `(spark, data_dir)` over a folder of exported tables.
+"""Ready-made queries: functions of `(spark, data_dir)` over a store or a folder of exported tables.
 
-A query that writes works on a copy in a scratch store and leaves the export alone. Where plain SQL
+A query that writes works on a copy in a scratch store and leaves the folder alone. Where plain SQL
 can state a result, a constant `<QUERY>_SQL` beside the query does so for DuckDB, and the tests
 compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of this package's modules that returns a DataFrame, by name."""
+    modules = (import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and function.__annotations__.get("return") == "DataFrame"
+        and not name.startswith("_")
+    }

@@ -30,8 +30,9 @@ latest AS (
         OVER (PARTITION BY userid, id ORDER BY updated DESC NULLS LAST, title DESC NULLS LAST)
 )"""
 _CARRIED_TAGS = f"""
-carried AS (SELECT DISTINCT photo_id, {sql.term("raw")} AS tag FROM photo_tags WHERE tag IS NOT NULL)
-"""
+carried AS (
+    SELECT DISTINCT photo_id, {sql.term("raw")} AS tag FROM photo_tags WHERE tag IS NOT NULL
+)"""
 
 
 def add_short_links(
@@ -115,7 +116,8 @@ WITH found AS (
       AND taken = strftime(try_strptime(taken, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
     GROUP BY id
 )
-SELECT 'any' AS tag_mode, * FROM found UNION ALL SELECT 'all', * FROM found WHERE matched_tags = 2"""
+SELECT 'any' AS tag_mode, * FROM found
+UNION ALL SELECT 'all', * FROM found WHERE matched_tags = 2"""
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +227,8 @@ def fan_influence(spark: SparkSession, data_dir: str, iterations: int = 20) -> D
 def contact_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into circles by chains of mutual contacts."""
     contacts = walks.contacts(landed_pages(spark, data_dir))
-    return community.contact_circles(read_table(spark, data_dir, ACCOUNTS), contacts, Scratch(spark))
+    accounts = read_table(spark, data_dir, ACCOUNTS)
+    return community.contact_circles(accounts, contacts, Scratch(spark))
 
 
 def approx_audience(spark: SparkSession, data_dir: str) -> DataFrame:

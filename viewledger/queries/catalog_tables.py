@@ -23,8 +23,8 @@ SELECT userid, {sql.field("r", "id")} AS id, {sql.field("r", "owner")} AS owner,
        {sql.count("r", "isfamily")} AS isfamily,
        coalesce(array_to_string([
            k || '=' || json_extract_string(r, k) FOR k IN list_sort(json_keys(r))
-           IF json_type(r, k) IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND k NOT IN
-              ('id', 'owner', 'secret', 'server', 'farm', 'title', 'ispublic', 'isfriend', 'isfamily')
+           IF json_type(r, k) IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND k NOT IN ('id', 'owner',
+              'secret', 'server', 'farm', 'title', 'ispublic', 'isfriend', 'isfamily')
        ], '&'), '') AS extra
 FROM current_pages, {sql.entries("payload", "photo")} WHERE {sql.IS_CATALOG_CALL}"""
 

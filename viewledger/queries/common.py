@@ -10,7 +10,7 @@ from viewledger.operators.paging import CurrentPages
 from viewledger.schemas import RESPONSES, TableSpec
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.sources.tables import read_table
+from viewledger.sources.tables import import_tables, read_table
 
 # The date that queries take as today unless they are given another.
 TODAY = date(2020, 2, 16)
@@ -21,7 +21,7 @@ def landed_pages(spark: SparkSession, data_dir: str) -> CurrentPages:
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
-    """A new store that starts with copies of the named exported tables."""
+    """A new store that starts with copies of the named tables."""
     store = Store(spark, Scratch(spark).new_path())
-    store.import_tables(data_dir, specs)
+    import_tables(store, data_dir, specs)
     return store

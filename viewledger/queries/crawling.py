@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators.calls import opening_calls, params_text
+from viewledger.operators.calls import catalog_calls, opening_calls, params_text
 from viewledger.operators.load_log import pending_slices
 from viewledger.operators.paging import complete_pages
 from viewledger.operators.snapshots import required_fetches
@@ -47,7 +47,8 @@ def plan_dependent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, RESPONSES).where(F.col("format") == JSON)
     pages = scratch.save(complete_pages(responses))
     follow_ups = scratch.save(required_fetches(pages).where("NOT opening"))
-    queue_calls(scratch_store(spark, data_dir), follow_ups.where("NOT done").drop("run_id").distinct())
+    lacking = follow_ups.where("NOT done").drop("run_id").distinct()
+    queue_calls(scratch_store(spark, data_dir), lacking)
     return follow_ups.select("run_id", *SLICE, "method", params_text().alias("params"), "done")
 
 
@@ -73,6 +74,12 @@ def crawl_live_service(
     return _crawler(spark, data_dir, fetcher).crawl(_pending_calls(spark, data_dir, today))
 
 
+def crawl_catalog(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+    """Crawl every account's photos with their information and favourites; show how far it got."""
+    calls = catalog_calls(read_table(spark, data_dir, ACCOUNTS))
+    return _crawler(spark, data_dir, fetcher).crawl(calls).drop("statdate")
+
+
 def _pending_calls(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     accounts, log = read_tables(spark, data_dir, ACCOUNTS, STATS_STATUS)
     return opening_calls(pending_slices(accounts, log, today))

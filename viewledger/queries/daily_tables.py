@@ -80,11 +80,14 @@ def set_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_tables.set_stats(landed_pages(spark, data_dir))
 
 
+_IS_SET_LOOKUP = sql.is_call(
+    "stats.getPhotosetStats", date="statdate", photoset_id="params.photoset_id"
+)
 SET_STATS_SQL = f"""
 WITH {sql.PAGES},
 answers AS (
-    SELECT userid, statdate, params.photoset_id AS id, payload FROM current_pages WHERE page = 1
-       AND {sql.is_call("stats.getPhotosetStats", date="statdate", photoset_id="params.photoset_id")}
+    SELECT userid, statdate, params.photoset_id AS id, payload
+    FROM current_pages WHERE page = 1 AND {_IS_SET_LOOKUP}
 )
 SELECT userid, statdate, id, title,
        {sql.count("payload", "views")} AS views, {sql.count("payload", "comments")} AS comments
@@ -98,8 +101,8 @@ def collection_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLLECTION_TREE_SQL = f"""
 WITH RECURSIVE {sql.PAGES}, {sql.collection_nodes("current_pages")}
-SELECT userid, statdate, {sql.field("r", "id")} AS id, {sql.field("r", "title")} AS title, parent_id,
-       depth, CAST(coalesce(json_array_length(r, '$.collection'), 0) AS INT) AS children
+SELECT userid, statdate, {sql.field("r", "id")} AS id, {sql.field("r", "title")} AS title,
+       parent_id, depth, CAST(coalesce(json_array_length(r, '$.collection'), 0) AS INT) AS children
 FROM nodes"""
 
 
@@ -111,7 +114,7 @@ def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_tables.collection_stats(pages)
 
 
-_IS_LOOKUP = sql.is_call(
+_IS_COLLECTION_LOOKUP = sql.is_call(
     "stats.getCollectionStats", date="statdate", collection_id="params.collection_id"
 )
 _COLLECTION_VIEWS = f"""
@@ -119,7 +122,7 @@ WITH RECURSIVE {sql.PAGES}, {sql.collection_nodes("current_pages")},
 answers AS (
     SELECT userid, statdate, params.collection_id AS short_id,
            {sql.count("payload", "views")} AS views
-    FROM current_pages WHERE page = 1 AND {_IS_LOOKUP}
+    FROM current_pages WHERE page = 1 AND {_IS_COLLECTION_LOOKUP}
 )"""
 
 COLLECTION_STATS_SQL = f"""{_COLLECTION_VIEWS}
@@ -135,13 +138,15 @@ def collection_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLLECTION_ROLLUP_SQL = f"""{_COLLECTION_VIEWS},
 below AS (
-    SELECT userid, statdate, row_number() OVER () AS top, {sql.field("r", "id")} AS id, r, 0 AS level
+    SELECT userid, statdate, row_number() OVER () AS top, {sql.field("r", "id")} AS id,
+           r, 0 AS level
     FROM nodes
     UNION ALL
     SELECT userid, statdate, top, id, unnest(json_extract(r, '$.collection[*]')), level + 1
     FROM below
 )
-SELECT userid, statdate, id, count(*) AS subtree_size, {sql.total_or_zero("views")} AS subtree_views,
+SELECT userid, statdate, id, count(*) AS subtree_size,
+       {sql.total_or_zero("views")} AS subtree_views,
        count(*) - count(views) AS unknown_views, max(level) AS height
 FROM (SELECT *, {sql.SHORT_ID} AS short_id FROM below)
 LEFT JOIN answers USING (userid, statdate, short_id)

@@ -14,6 +14,14 @@ from viewledger.schemas import ACCOUNTS, STATS_PHOTOS, STATS_STATUS
 from viewledger.sources.tables import read_table, read_tables
 
 
+def date_spine(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each account with each of the 29 days for which the service still has statistics."""
+    return load_log.date_spine(read_table(spark, data_dir, ACCOUNTS), today)
+
+
+DATE_SPINE_SQL = f"SELECT userid, {sql.CALENDAR_DAYS} AS stats_date FROM accounts"
+
+
 def sync_calendar(
     spark: SparkSession, data_dir: str, today: date = TODAY, days_back: int = load_log.DAYS_BACK
 ) -> DataFrame:
@@ -24,8 +32,7 @@ def sync_calendar(
 
 SYNC_CALENDAR_SQL = f"""
 SELECT userid, stats_date, coalesce(stats_state, 'unsynced') AS stats_state
-FROM (SELECT userid, {sql.CALENDAR_DAYS} AS stats_date FROM accounts)
-LEFT JOIN stats_status USING (userid, stats_date)
+FROM ({DATE_SPINE_SQL}) LEFT JOIN stats_status USING (userid, stats_date)
 ORDER BY userid, stats_date, seq"""
 
 

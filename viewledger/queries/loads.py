@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewledger.operators.audits import catalog_contents, slice_contents
 from viewledger.operators.skew import lookup
 from viewledger.plans import catalog_load, refresh
-from viewledger.plans.daily_load import load_pending
+from viewledger.plans.daily_load import load_and_report, load_pending
 from viewledger.queries import shared_sql as sql
 from viewledger.queries.common import TODAY, scratch_store
 from viewledger.queries.load_log import REFRESH_DATES_SQL
@@ -32,7 +32,7 @@ DAILY_STORE = (ACCOUNTS, STATS_STATUS, STATS_PHOTOS, STATS_PHOTOS_DOMAINS, STATS
 def daily_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Load every pending slice into the ten daily tables; report per slice and table."""
     store = scratch_store(spark, data_dir, *DAILY_STORE)
-    return load_pending(read_table(spark, data_dir, RESPONSES), store, today)
+    return load_and_report(read_table(spark, data_dir, RESPONSES), store, today)
 
 
 _LOADED = f"""
@@ -154,8 +154,10 @@ WITH RECURSIVE {sql.SNAPSHOTS},
 crawled AS (SELECT userid, true AS reloaded FROM chosen WHERE statdate IS NULL),
 stored(userid, photo_id, title, kind) AS (
     SELECT userid, id, title, 'detail' FROM photo_details ANTI JOIN crawled USING (userid)
-    UNION ALL SELECT userid, photo_id, NULL, 'tag' FROM photo_tags ANTI JOIN crawled USING (userid)
-    UNION ALL SELECT userid, photo_id, NULL, 'fave' FROM photo_faves ANTI JOIN crawled USING (userid)
+    UNION ALL SELECT userid, photo_id, NULL, 'tag'
+    FROM photo_tags ANTI JOIN crawled USING (userid)
+    UNION ALL SELECT userid, photo_id, NULL, 'fave'
+    FROM photo_faves ANTI JOIN crawled USING (userid)
     UNION ALL SELECT userid, {sql.field("r", "id")}, {sql.field("r", "title")}, 'detail'
     FROM snapshot_pages, {sql.entries("payload", "photo")}
     WHERE {sql.IS_CATALOG_CALL} AND {sql.field("r", "id")} IS NOT NULL

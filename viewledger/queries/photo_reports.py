@@ -28,7 +28,9 @@ ORDER BY statdate, id, userid, title NULLS FIRST, views NULLS FIRST, favorites N
 LIMIT 1000"""
 
 
-def daily_leaderboard(spark: SparkSession, data_dir: str, day: date = date(2020, 2, 5)) -> DataFrame:
+def daily_leaderboard(
+    spark: SparkSession, data_dir: str, day: date = date(2020, 2, 5)
+) -> DataFrame:
     """All photos by their views on one day."""
     return photo_reports.daily_leaderboard(read_table(spark, data_dir, STATS_PHOTOS), day)
 
@@ -91,7 +93,9 @@ def _active_rows_sql(metric: str) -> str:
 
 def _daily_average_sql(metric: str) -> str:
     return f"""
-WITH days AS (SELECT userid, statdate, sum({metric}) AS n FROM {_active_rows_sql(metric)} GROUP BY ALL)
+WITH days AS (
+    SELECT userid, statdate, sum({metric}) AS n FROM {_active_rows_sql(metric)} GROUP BY ALL
+)
 SELECT userid, count(n) AS active_days, CAST(round(avg(n)) AS BIGINT) AS avg_{metric}
 FROM (SELECT DISTINCT userid FROM stats_photos) LEFT JOIN days USING (userid) GROUP BY ALL"""
 

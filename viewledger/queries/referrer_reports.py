@@ -61,8 +61,9 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEARCH_TERMS_SQL = f"""
-SELECT {sql.term("searchterm")} AS term, count(*) AS row_count, {sql.total_or_zero(_VIEWS)} AS views,
-       count(DISTINCT userid) AS accounts, min(statdate) AS first_date, max(statdate) AS last_date
+SELECT {sql.term("searchterm")} AS term, count(*) AS row_count,
+       {sql.total_or_zero(_VIEWS)} AS views, count(DISTINCT userid) AS accounts,
+       min(statdate) AS first_date, max(statdate) AS last_date
 FROM stats_photos_domains WHERE term IS NOT NULL GROUP BY ALL"""
 
 

@@ -71,7 +71,9 @@ IS_ALLTIME_CALL = is_daily_call("stats.getTotalViews")
 IS_STREAM_CALL = is_daily_call("stats.getPhotostreamStats", date="statdate")
 IS_SETS_CALL = is_daily_call("photosets.getList", user_id="userid")
 IS_TREE_CALL = is_daily_call("collections.getTree", user_id="userid", collection_id="'0'")
-IS_DOMAINS_CALL = " OR ".join(is_daily_call(f"stats.get{s}Domains", date="statdate") for s in SCOPES)
+IS_DOMAINS_CALL = " OR ".join(
+    is_daily_call(f"stats.get{scope}Domains", date="statdate") for scope in SCOPES
+)
 IS_CATALOG_CALL = f"(statdate IS NULL AND {is_call('people.getPhotos', user_id='userid')})"
 
 SHORT_ID = f"regexp_replace({field('r', 'id')}, '^[^-]*-', '')"
@@ -84,7 +86,9 @@ PHOTO_FIELDS = ", ".join(
 TOTAL_FIELDS = ", ".join(f"{count('payload', f'{n}.views')} AS \"{n}\"" for n in TOTAL_COUNTERS)
 PHOTO_COLUMNS = ", ".join(["userid", "statdate", "id", "title", *PHOTO_COUNTERS])
 
-_RULES = " ".join(f"WHEN contains(lower(url), '{text}') THEN '{cat}'" for text, cat in DEFAULT_RULES)
+_RULES = " ".join(
+    f"WHEN contains(lower(url), '{text}') THEN '{cat}'" for text, cat in DEFAULT_RULES
+)
 CATEGORY = f"CASE {_RULES} ELSE '{OTHER}' END"
 
 STATES = """
@@ -195,5 +199,6 @@ snapshot_photos AS (
 ),
 snapshot_referrers AS (
     SELECT userid, statdate, method, count(*) AS n, {total(count("r", "views"))} AS views
-    FROM snapshot_pages, {entries("payload", "referrer")} WHERE method LIKE '%Referrers' GROUP BY ALL
+    FROM snapshot_pages, {entries("payload", "referrer")}
+    WHERE method LIKE '%Referrers' GROUP BY ALL
 )"""

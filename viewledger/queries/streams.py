@@ -112,7 +112,7 @@ def stream_new_faves(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Scratch(spark).new_path()
     start = partial(live.follow_new_faves, read_table(spark, data_dir, PHOTO_FAVES), output)
     replay(read_table(spark, data_dir, RESPONSES), start)
-    return spark.read.schema(live.NEW_FAVES).parquet(output)
+    return spark.read.schema(live.NEW_FAVES.schema).parquet(output)
 
 
 STREAM_NEW_FAVES_SQL = f"""

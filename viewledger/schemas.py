@@ -116,3 +116,21 @@ PHOTO_TAGS = TableSpec("photo_tags", columns(userid=TEXT, photo_id=TEXT, raw=TEX
 PHOTO_FAVES = TableSpec(
     "photo_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT, username=TEXT, favedate=TEXT)
 )
+
+STORED_TABLES = (
+    ACCOUNTS,
+    REQUESTS,
+    PAGE_ERRORS,
+    STATS_STATUS,
+    STATS_PHOTOS,
+    STATS_TOTALS,
+    STATS_TOTALS_ALLTIME,
+    STATS_STREAMS,
+    STATS_SETS,
+    STATS_COLLECTIONS,
+    *REFERRER_TABLES.values(),
+    PHOTO_DETAILS,
+    PHOTO_TAGS,
+    PHOTO_FAVES,
+    SHORT_LINKS,
+)

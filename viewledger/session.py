@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,17 +32,26 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName("viewledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("viewledger").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 10) -> list[T]:
+def run_together(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 10
+) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 
-    After a failure the waiting jobs are dropped, the running ones finish, and the error is raised.
+    After a failure no further job starts, the running ones finish, and the error is raised.
     """
+    failed = threading.Event()
+
+    def attempt(job: Callable[[], T]) -> T | None:
+        try:
+            return None if failed.is_set() else job()
+        except BaseException:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        wait(futures, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
-    return [future.result() for future in futures if not future.cancelled()]
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), job) for job in jobs]
+    return [future.result() for future in futures]

@@ -16,18 +16,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.skew import lookup
 from viewledger.schemas import TableSpec
-from viewledger.session import run_together
 from viewledger.sources.files import SharedPath
-from viewledger.sources.tables import read_table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -206,10 +202,3 @@ class Store:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
-
-    def import_tables(self, data_dir: str, specs: Iterable[TableSpec]) -> None:
-        """Create tables as copies of their Parquet exports."""
-        run_together(
-            self.spark,
-            [partial(self[spec].create, read_table(self.spark, data_dir, spec)) for spec in specs],
-        )

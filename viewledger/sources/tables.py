@@ -1,16 +1,44 @@
-"""Plain Parquet exports: a folder with one `<table name>.parquet` file or folder per table."""
+"""Reading tables by name from a data folder.
+
+A data folder is a store, or an export with a Parquet file or folder `<name>.parquet` per table, or
+a mix of both, such as a store with its landing folder `responses.parquet` inside.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.schemas import TableSpec
+from viewledger.session import run_together
+from viewledger.sources.files import SharedPath
+from viewledger.sources.store import Store
+
+
+def export_path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{spec.name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    exported = SharedPath(spark, export_path(data_dir, spec))
+    return exported.exists() or Store(spark, data_dir)[spec].exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one exported table with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    """Read one table with its declared schema. Fails if the folder does not have it."""
+    stored = Store(spark, data_dir)[spec]
+    if stored.exists():
+        return stored.read()
+    return spark.read.schema(spec.schema).parquet(export_path(data_dir, spec))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, data_dir, spec) for spec in specs]
+
+
+def import_tables(store: Store, data_dir: str, specs: Iterable[TableSpec]) -> None:
+    """Create tables in a store as copies of those in a data folder."""
+    copies = (partial(store[s].create, read_table(store.spark, data_dir, s)) for s in specs)
+    run_together(store.spark, copies)

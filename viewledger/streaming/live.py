@@ -23,7 +23,8 @@ LIVE_TOTALS = daily_table("live_totals", polls=LONG, run_id=LONG, total=LONG, gr
 LEADERBOARD = daily_table("live_leaderboard", place=INT, id=TEXT, views=LONG)
 CONTENDERS = daily_table("live_leaderboard_contenders", id=TEXT, views=LONG)
 PHOTO_PAGES = TableSpec("live_leaderboard_pages", RESPONSES.schema, day="statdate")
-NEW_FAVES = columns(userid=TEXT, photo_id=TEXT, nsid=TEXT)
+NEW_FAVES = TableSpec("new_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT))
+TABLES = (LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
 
 
 def live_totals(responses: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def follow_leaderboard(
         )
         contenders.replace(slices, top_per_group(photos, SLICE, order, size).drop("place"))
         days = slices.select("statdate").distinct()
-        leaderboard.replace(days, top_per_group(contenders.matching(days), ["statdate"], order, size))
+        leaders = top_per_group(contenders.matching(days), ["statdate"], order, size)
+        leaderboard.replace(days, leaders)
 
     photo_pages = follow_folder(store.spark, landing).where(calls.DAY_PHOTOS.matches())
     return for_each_batch(photo_pages, apply, checkpoint, every)
@@ -97,7 +99,7 @@ def new_faves(responses: DataFrame, known_faves: DataFrame) -> DataFrame:
     pages = check_pages(responses.where(asked)).where(is_good())
     seen = page_records(pages, "person", "nsid string", ["userid", "params.photo_id"])
     # Known favourites are dropped first, so that the stream's state holds only new ones.
-    unknown = seen.where("nsid IS NOT NULL").join(known_faves, NEW_FAVES.names, "left_anti")
+    unknown = seen.where("nsid IS NOT NULL").join(known_faves, seen.columns, "left_anti")
     return unknown.dropDuplicates()
 
 

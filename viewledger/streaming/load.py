@@ -44,6 +44,7 @@ STREAMED_PAGES = TableSpec("streamed_pages", RESPONSES.schema, day="statdate")
 STREAMED_SLICES = daily_table(
     "streamed_slices", landed=LONG, outcome=TEXT, run_id=LONG, stats_state=TEXT
 )
+TABLES = (STREAMED_PAGES, STREAMED_SLICES)
 
 
 def follow_load(
@@ -118,5 +119,10 @@ def stream_report(store: Store) -> DataFrame:
         F.when(F.col("outcome") == "loaded", F.coalesce(name, F.lit(0))).alias(name)
         for name in ("photo_rows", "photo_views", "referrer_rows")
     )
-    slices = store[STREAMED_SLICES].read().join(photos, SLICE, "left").join(referrers, SLICE, "left")
-    return slices.select(*SLICE, "landed", "outcome", "run_id", *stored, "stats_state")
+    return (
+        store[STREAMED_SLICES]
+        .read()
+        .join(photos, SLICE, "left")
+        .join(referrers, SLICE, "left")
+        .select(*SLICE, "landed", "outcome", "run_id", *stored, "stats_state")
+    )

@@ -42,6 +42,7 @@ SYNC_PROGRESS = TableSpec(
         as_of=DATE,
     ),
 )
+TABLES = (FETCH_HEALTH, SLICE_STATES, SYNC_PROGRESS)
 
 
 def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
