@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy import Mess
 from viewledger.session import build_session
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
@@ -43,6 +44,19 @@ def data_dir(data_root):
     return str(odd if odd.exists() else data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("messy")
+    Mess(seed=1).write(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["data_dir", "messy_dir"])
+def any_dir(request):
+    """The sample tables, and then small ones that the tests make up."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def large_data_dir(data_root):
     """Enough rows to measure the accuracy of models and sketches."""

@@ -22,7 +22,7 @@ from tests.samples import (
     xml_page,
 )
 from viewledger import schemas
-from viewledger.operators.paging import complete_pages
+from viewledger.operators.paging import kept_pages
 from viewledger.operators.snapshots import choose_runs
 from viewledger.plans import catalog_load, daily_load, refresh
 from viewledger.schemas import PHOTO_DETAILS, STATS_PHOTOS, STATS_STATUS
@@ -52,7 +52,7 @@ def test_runs_never_lend_each_other_pages(spark):
         totals_page(1, run_id=4, http_status=None),
     ]
     responses = landed(spark, rows)
-    runs = choose_runs(responses, complete_pages(responses)).drop("userid", "statdate")
+    runs = choose_runs(responses, kept_pages(responses)).drop("userid", "statdate")
     assert sorted(listed(runs)) == [
         (1, 10, 5, 0, True, True),
         (2, 10, 5, 1, False, False),

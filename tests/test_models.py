@@ -33,14 +33,14 @@ def test_the_forecast_beats_repeating_the_last_value(spark, large_data_dir):
     assert errors.forecast <= 0.85 * errors.baseline
 
 
-def test_the_forecast_learns_weekends_and_needs_two_weeks(spark):
+def test_the_forecast_learns_weekends_and_needs_two_weeks(spark, scratch):
     def days(userid, count):
         for day in (CUTOFF - timedelta(back) for back in range(count)):
             yield {"userid": userid, "statdate": day, "total": 99 if day.weekday() > 4 else 9}
             yield {"userid": userid, "statdate": day - timedelta(100), "total": -1}
 
     totals = table(spark, STATS_TOTALS, [*days("steady", 28), *days("young", 13)])
-    result = listed(forecast.forecast_week(totals, CUTOFF))
+    result = listed(forecast.forecast_week(totals, CUTOFF, scratch))
     assert {(row[0], row[3]) for row in result} == {("steady", 9)}
     expected = {feb(day): 99 if day in (8, 9) else 9 for day in range(6, 13)}
     assert {row[1]: row[2] for row in result} == pytest.approx(expected, rel=0.02)
@@ -48,8 +48,8 @@ def test_the_forecast_learns_weekends_and_needs_two_weeks(spark):
 
 def test_predictions_do_not_look_past_the_cutoff(spark, data_dir, scratch):
     totals, stats = (read_table(spark, data_dir, spec) for spec in (STATS_TOTALS, STATS_PHOTOS))
-    changed = forecast.forecast_week(with_other_future(totals, "total"), CUTOFF)
-    assert bag(changed) == bag(forecast.forecast_week(totals, CUTOFF))
+    changed = forecast.forecast_week(with_other_future(totals, "total"), CUTOFF, scratch)
+    assert bag(changed) == bag(forecast.forecast_week(totals, CUTOFF, scratch))
 
     def scores(rows):
         return {row[:2]: row[2] for row in listed(fave_chance.fave_chances(rows, CUTOFF, scratch))}

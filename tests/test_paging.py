@@ -5,7 +5,7 @@ from collections import Counter
 
 from tests import brute_force
 from tests.samples import bag, landed, listed, page, photos_page
-from viewledger.operators.paging import audit_paging, complete_pages, current_pages
+from viewledger.operators.paging import audit_paging, current_pages, kept_pages, sift_pages
 from viewledger.operators.validation import check_pages, failed_pages
 
 # These bodies are made up for the test, and most of them are corrupted on purpose.
@@ -85,7 +85,8 @@ def test_the_latest_good_attempt_in_the_latest_complete_fetch_is_current(spark):
         return Counter((row["response_id"],) for row in rows)
 
     assert bag(current_pages(responses), "response_id") == ids(kept)
-    assert bag(complete_pages(responses), "response_id") == ids([old_run, *kept])
+    assert bag(kept_pages(responses), "response_id") == ids([old_run, *kept, stopped_run])
+    assert bag(sift_pages(responses), "response_id") == ids([old_run, *kept, stopped_run, failed])
     assert bag(failed_pages(responses), "response_id") == ids([failed])
 
 

@@ -20,34 +20,34 @@ from viewledger.queries import (
 
 
 @pytest.fixture(scope="module")
-def attempts(data_dir):
-    return brute_force.attempts(rows_of(data_dir, "responses"))
+def attempts(any_dir):
+    return brute_force.attempts(rows_of(any_dir, "responses"))
 
 
 @pytest.fixture(scope="module")
-def contacts(data_dir):
-    records = xml_records(data_dir, "contacts.getList", "contact")
+def contacts(any_dir):
+    records = xml_records(any_dir, "contacts.getList", "contact")
     return {(page["userid"], contact.get("nsid")) for page, contact in records}
 
 
 @pytest.fixture(scope="module")
-def fan_weights(data_dir):
-    faves = {(r["nsid"], r["userid"], r["photo_id"]) for r in rows_of(data_dir, "photo_faves")}
+def fan_weights(any_dir):
+    faves = {(r["nsid"], r["userid"], r["photo_id"]) for r in rows_of(any_dir, "photo_faves")}
     return Counter((fan, owner) for fan, owner, _ in faves if fan != owner)
 
 
-def test_split_errors(spark, data_dir, attempts):
+def test_split_errors(spark, any_dir, attempts):
     names = ["response_id", "method", "verdict", "code", "message"]
     expected = Counter(tuple(row[name] for name in names) for row in attempts)
-    assert bag(pages.split_errors(spark, data_dir)) == expected
+    assert bag(pages.split_errors(spark, any_dir)) == expected
 
 
-def test_audit_paging(spark, data_dir):
-    expected = Counter(brute_force.paging_audit(rows_of(data_dir, "responses")))
-    assert bag(pages.audit_paging(spark, data_dir)) == expected
+def test_audit_paging(spark, any_dir):
+    expected = Counter(brute_force.paging_audit(rows_of(any_dir, "responses")))
+    assert bag(pages.audit_paging(spark, any_dir)) == expected
 
 
-def test_decode_xml_pages(spark, data_dir, attempts):
+def test_decode_xml_pages(spark, any_dir, attempts):
     expected = Counter()
     for row in attempts:
         if (row["format"], row["verdict"]) == ("rest", "ok"):
@@ -55,54 +55,54 @@ def test_decode_xml_pages(spark, data_dir, attempts):
                 fields = [(f"@{name}", value) for name, value in record.items()]
                 fields += [(child.tag, child.text or "") for child in record]
                 expected.update((row["response_id"], place, record.tag, *field) for field in fields)
-    assert bag(pages.decode_xml_pages(spark, data_dir)) == expected
+    assert bag(pages.decode_xml_pages(spark, any_dir)) == expected
 
 
-def test_walk_contacts(spark, data_dir):
+def test_walk_contacts(spark, any_dir):
     expected = Counter(
         (p["userid"], r.get("nsid"), r.get("username"))
         + (number(r.get("friend")), number(r.get("family")))
-        for p, r in xml_records(data_dir, "contacts.getList", "contact")
+        for p, r in xml_records(any_dir, "contacts.getList", "contact")
     )
-    assert bag(catalog_tables.walk_contacts(spark, data_dir)) == expected
+    assert bag(catalog_tables.walk_contacts(spark, any_dir)) == expected
 
 
-def test_walk_photosets(spark, data_dir):
+def test_walk_photosets(spark, any_dir):
     expected = Counter(
         (p["userid"], r.get("id"), r.get("primary"), number(r.get("photos")))
         + (r.findtext("title"), r.findtext("description"))
-        for p, r in xml_records(data_dir, "photosets.getList", "photoset")
+        for p, r in xml_records(any_dir, "photosets.getList", "photoset")
     )
-    assert bag(catalog_tables.walk_photosets(spark, data_dir)) == expected
+    assert bag(catalog_tables.walk_photosets(spark, any_dir)) == expected
 
 
-def test_walk_set_photos(spark, data_dir):
-    records = xml_records(data_dir, "photosets.getPhotos", "photo")
+def test_walk_set_photos(spark, any_dir):
+    records = xml_records(any_dir, "photosets.getPhotos", "photo")
     expected = Counter(
         (p["userid"], p["params"]["photoset_id"], place)
         + (r.get("id"), r.get("title"), number(r.get("isprimary")))
         for in_set in grouped(records, lambda pair: brute_force.call_of(pair[0])).values()
         for place, (p, r) in enumerate(in_set, start=1)
     )
-    assert bag(catalog_tables.walk_set_photos(spark, data_dir)) == expected
+    assert bag(catalog_tables.walk_set_photos(spark, any_dir)) == expected
 
 
-def test_walk_user_photos(spark, data_dir):
+def test_walk_user_photos(spark, any_dir):
     def walked(page):
         asked = page["params"]["user_id"]
         return page["userid"] if asked in ("me", None) else asked
 
     expected = Counter(
         (p["userid"], walked(p), r.get("id"), r.get("title"), number(r.get("ispublic")))
-        for p, r in xml_records(data_dir, "people.getPhotos", "photo")
+        for p, r in xml_records(any_dir, "people.getPhotos", "photo")
     )
-    assert bag(catalog_tables.walk_user_photos(spark, data_dir)) == expected
+    assert bag(catalog_tables.walk_user_photos(spark, any_dir)) == expected
 
 
-def test_fetch_pages(spark, data_dir):
-    answers = brute_force.recording(rows_of(data_dir, "responses"))
+def test_fetch_pages(spark, any_dir):
+    answers = brute_force.recording(rows_of(any_dir, "responses"))
     expected = Counter()
-    for call, requests in grouped(rows_of(data_dir, "requests"), brute_force.call_of).items():
+    for call, requests in grouped(rows_of(any_dir, "requests"), brute_force.call_of).items():
         request_id, page, count = min(row["request_id"] for row in requests), 0, 1
         while count and count > page:
             page += 1
@@ -110,7 +110,7 @@ def test_fetch_pages(spark, data_dir):
             count = answer.get("page_count")
             sent = answer.get("response_id"), answer.get("http_status")
             expected[request_id, page, *sent, count is not None, count] += 1
-    assert bag(crawling.fetch_pages(spark, data_dir)) == expected
+    assert bag(crawling.fetch_pages(spark, any_dir)) == expected
 
 
 def test_crawls_report_on_everything_they_were_asked_for(spark, data_root):
@@ -124,7 +124,7 @@ def test_crawls_report_on_everything_they_were_asked_for(spark, data_root):
         assert {row.whole for row in report} == {True, False}
 
 
-def test_merge_recent_updates(spark, data_dir):
+def test_merge_recent_updates(spark, any_dir):
     def latest(rows):
         versions = grouped(rows, lambda row: (row["userid"], row["id"]))
         return {
@@ -135,10 +135,10 @@ def test_merge_recent_updates(spark, data_dir):
             for photo, found in versions.items()
         }
 
-    records = xml_records(data_dir, "photos.recentlyUpdated", "photo")
+    records = xml_records(any_dir, "photos.recentlyUpdated", "photo")
     sent = [{"userid": p["userid"], "title": None, "ispublic": None} | r.attrib for p, r in records]
     updates = latest(r for r in sent if "id" in r and number(r.get("lastupdate")) is not None)
-    stored = latest(rows_of(data_dir, "photo_details"))
+    stored = latest(rows_of(any_dir, "photo_details"))
     merged = {photo: (old, "kept") for photo, old in stored.items()}
     for photo, new in updates.items():
         if photo not in merged:
@@ -149,16 +149,16 @@ def test_merge_recent_updates(spark, data_dir):
         (*photo, title, ispublic, lastupdate, action)
         for photo, ((lastupdate, title, ispublic), action) in merged.items()
     )
-    assert bag(loads.merge_recent_updates(spark, data_dir)) == expected
+    assert bag(loads.merge_recent_updates(spark, any_dir)) == expected
 
 
-def test_set_performance(spark, data_dir):
+def test_set_performance(spark, any_dir):
     views, favorites = Counter(), Counter()
-    for row in rows_of(data_dir, "stats_photos"):
+    for row in rows_of(any_dir, "stats_photos"):
         views[row["userid"], row["id"]] += row["views"] or 0
         favorites[row["userid"], row["id"]] += row["favorites"] or 0
     sets = grouped(
-        xml_pages(data_dir, "photosets.getPhotos"),
+        xml_pages(any_dir, "photosets.getPhotos"),
         lambda page: (page["userid"], page["params"]["photoset_id"]),
     )
     expected = Counter()
@@ -167,11 +167,11 @@ def test_set_performance(spark, data_dir):
         sums = (sum(counter[userid, photo] for photo in members) for counter in (views, favorites))
         best = min(members, key=lambda photo: (-views[userid, photo], photo), default=None)
         expected[userid, set_id, len(members), *sums, best] += set_id is not None
-    assert bag(photo_reports.set_performance(spark, data_dir)) == expected
+    assert bag(photo_reports.set_performance(spark, any_dir)) == expected
 
 
-def test_top_fans(spark, data_dir, contacts, fan_weights):
-    known = {page["userid"] for page in xml_pages(data_dir, "contacts.getList")}
+def test_top_fans(spark, any_dir, contacts, fan_weights):
+    known = {page["userid"] for page in xml_pages(any_dir, "contacts.getList")}
     keenest_first = sorted(fan_weights, key=lambda edge: (-fan_weights[edge], edge))
     expected = Counter(
         (owner, place, fan, fan_weights[fan, owner])
@@ -179,29 +179,29 @@ def test_top_fans(spark, data_dir, contacts, fan_weights):
         for edges in grouped(keenest_first, lambda edge: edge[1]).values()
         for place, (fan, owner) in enumerate(edges[:10], start=1)
     )
-    assert bag(catalog.top_fans(spark, data_dir)) == expected
+    assert bag(catalog.top_fans(spark, any_dir)) == expected
 
 
-def test_contact_circles(spark, data_dir, contacts):
-    accounts = {row["userid"] for row in rows_of(data_dir, "accounts")}
+def test_contact_circles(spark, any_dir, contacts):
+    accounts = {row["userid"] for row in rows_of(any_dir, "accounts")}
     ties = [(a, b) for a, b in contacts if a != b and (b, a) in contacts and {a, b} <= accounts]
     degree = Counter(a for a, _ in ties)
     expected = Counter(
         (userid, min(circle), len(circle), degree[userid])
         for userid, circle in brute_force.components(accounts, ties).items()
     )
-    assert bag(catalog.contact_circles(spark, data_dir)) == expected
+    assert bag(catalog.contact_circles(spark, any_dir)) == expected
 
 
-def test_fan_influence(spark, data_dir, fan_weights):
-    result = listed(catalog.fan_influence(spark, data_dir))
+def test_fan_influence(spark, any_dir, fan_weights):
+    result = listed(catalog.fan_influence(spark, any_dir))
     expected = brute_force.page_rank(fan_weights, 20)
     assert len(result) == len(expected)
     assert {person: score for person, score, _ in result} == pytest.approx(expected, rel=1e-10)
     assert Counter({person: n for person, _, n in result}) == Counter(o for _, o in fan_weights)
 
 
-def test_stream_fetch_health(spark, data_dir, attempts):
+def test_stream_fetch_health(spark, any_dir, attempts):
     def window(row):
         time = row["fetched_at"]
         return time.replace(minute=time.minute // 10 * 10, second=0, microsecond=0), row["method"]
@@ -210,22 +210,22 @@ def test_stream_fetch_health(spark, data_dir, attempts):
     for key, rows in grouped((r for r in attempts if r["format"] != "jsonp"), window).items():
         verdicts = Counter(row["verdict"] for row in rows)
         expected[*key, len(rows), verdicts["http"], verdicts["malformed"] + verdicts["service"]] = 1
-    assert bag(streams.stream_fetch_health(spark, data_dir)) == expected
+    assert bag(streams.stream_fetch_health(spark, any_dir)) == expected
 
 
-def test_mark_loaded(spark, data_dir):
-    slices = {(row["userid"], row["statdate"]) for row in rows_of(data_dir, "stats_photos")}
-    result = listed(load_log.mark_loaded(spark, data_dir))
+def test_mark_loaded(spark, any_dir):
+    slices = {(row["userid"], row["statdate"]) for row in rows_of(any_dir, "stats_photos")}
+    result = listed(load_log.mark_loaded(spark, any_dir))
     assert Counter(row[1:] for row in result) == Counter(
         (userid, day, "live" if day == TODAY else "frozen") for userid, day in slices
     )
     seqs = {row[0] for row in result}
     assert len(seqs) == len(slices)
-    assert min(seqs) > max(row["seq"] for row in rows_of(data_dir, "stats_status"))
+    assert min(seqs) > max(row["seq"] for row in rows_of(any_dir, "stats_status"))
 
 
-def test_bootstrap_status(spark, data_dir):
-    slices = {(row["userid"], row["statdate"]) for row in rows_of(data_dir, "stats_photos")}
-    result = listed(load_log.bootstrap_status(spark, data_dir))
+def test_bootstrap_status(spark, any_dir):
+    slices = {(row["userid"], row["statdate"]) for row in rows_of(any_dir, "stats_photos")}
+    result = listed(load_log.bootstrap_status(spark, any_dir))
     assert Counter(row[1:] for row in result) == Counter((*key, "frozen") for key in slices)
     assert len({row[0] for row in result}) == len(slices)

@@ -2,6 +2,7 @@
 
 import sys
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -28,13 +29,28 @@ SORTED = {
 
 
 @pytest.fixture(scope="module")
-def database(data_dir):
+def database(any_dir):
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
+    for path in Path(any_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """Futures of the selected queries. One small query alone would leave most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, any_dir)
+        return result.columns, listed(result)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = sorted({item.callspec.params["name"] for item in selected})
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def comparable(value):
     if isinstance(value, datetime):
         return value.timestamp()
@@ -42,13 +58,12 @@ def comparable(value):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, data_dir, database, name):
-    result, expected = QUERIES[name](spark, data_dir), database.sql(STATEMENTS[name])
+def test_query_matches_its_sql(results, database, name):
+    (columns, rows), expected = results[name].result(), database.sql(STATEMENTS[name])
     arrange = list if name in SORTED else Counter
     got, wanted = (
-        arrange(tuple(map(comparable, row)) for row in rows)
-        for rows in (listed(result), expected.fetchall())
+        arrange(tuple(map(comparable, row)) for row in side) for side in (rows, expected.fetchall())
     )
-    assert result.columns == list(expected.columns)
+    assert columns == list(expected.columns)
     assert wanted
     assert got == wanted

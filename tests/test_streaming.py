@@ -98,16 +98,17 @@ def test_a_poll_displaces_leaders_only_once_it_is_complete(store, deliver):
     assert leaders() == [(1, "3", 30), (2, "1", 3)]
 
 
-def test_a_new_favourite_is_announced_once(spark, tmp_path, deliver):
+def test_a_new_favourite_is_announced_once(spark, store, deliver):
     def fans(*names):
         body = {"photo": {"pages": 9, "person": [{"nsid": name} for name in names]}}
         return [page("photos.getFavorites", body, statdate=None, photo_id="1")]
 
     known = table(spark, PHOTO_FAVES, [{"userid": "a", "photo_id": "1", "nsid": "known"}])
-    start = partial(live.follow_new_faves, known, tmp_path / "out")
+    store[PHOTO_FAVES].create(known)
+    start = partial(live.follow_new_faves, store)
     deliver(start, fans("known", "x", "x", None))
     deliver(start, fans("x", "y"))
-    assert bag(spark.read.parquet(str(tmp_path / "out")), "nsid") == Counter([("x",), ("y",)])
+    assert bag(store[live.NEW_FAVES].read(), "nsid") == Counter([("x",), ("y",)])
 
 
 def test_progress_goes_by_seq_and_moves_on_with_the_date(store, deliver):

@@ -9,6 +9,7 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +17,7 @@ from viewledger.operators.calls import catalog_calls
 from viewledger.plans import catalog_load, daily_load, refresh, status
 from viewledger.plans.crawl import Crawler, pending_calls
 from viewledger.queries import all_queries
-from viewledger.schemas import (
-    ACCOUNTS,
-    PHOTO_FAVES,
-    REQUESTS,
-    RESPONSES,
-    STATS_PHOTOS,
-    STORED_TABLES,
-)
+from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
 from viewledger.session import build_session
 from viewledger.sources.landing import read_responses
 from viewledger.sources.scratch import Scratch
@@ -85,22 +79,17 @@ def _load(store: Store, args: Arguments) -> None:
 
 def _stream(store: Store, args: Arguments) -> None:
     """Follow the landing folder, or for sync-progress a folder of load log rows."""
-    source = args.landing, args.checkpoint or f"{store.path}/_checkpoints/{args.what}"
-
-    def clock() -> date:
-        return _today(args)
-
-    starts = {
-        "load": lambda: load.follow_load(store, *source, clock, args.every),
-        "sync-progress": lambda: monitors.follow_sync_progress(store, *source, clock, args.every),
-        "fetch-health": lambda: monitors.follow_fetch_health(store, *source, args.every),
-        "totals": lambda: live.follow_live_totals(store, *source, args.every),
-        "leaderboard": lambda: live.follow_leaderboard(store, *source, args.every),
-        "new-faves": lambda: live.follow_new_faves(
-            store[PHOTO_FAVES].read(), export_path(store.path, live.NEW_FAVES), *source, args.every
-        ),
-    }
-    starts[args.what]().awaitTermination()
+    clock = partial(_today, args)
+    follow = {
+        "load": partial(load.follow_load, clock=clock),
+        "sync-progress": partial(monitors.follow_sync_progress, clock=clock),
+        "fetch-health": monitors.follow_fetch_health,
+        "totals": live.follow_live_totals,
+        "leaderboard": live.follow_leaderboard,
+        "new-faves": live.follow_new_faves,
+    }[args.what]
+    checkpoint = args.checkpoint or f"{store.path}/_checkpoints/{args.what}"
+    follow(store, args.landing, checkpoint, every=args.every).awaitTermination()
 
 
 def _query(store: Store, args: Arguments) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.schemas import SLICE
+from viewledger.sources.scratch import Scratch
 
 # A day's weight in an account's level halves with every this many days of age.
 _HALF_LIFE_DAYS = 10.0
@@ -20,7 +21,9 @@ def known_totals(totals: DataFrame) -> DataFrame:
     return totals.where("total >= 0").groupBy(*SLICE).agg(F.max("total").alias("value"))
 
 
-def forecast_week(totals: DataFrame, cutoff: date, min_days: int = 14) -> DataFrame:
+def forecast_week(
+    totals: DataFrame, cutoff: date, scratch: Scratch, min_days: int = 14
+) -> DataFrame:
     """Forecast the seven days after `cutoff` for accounts with enough days up to it.
 
     On the scale ln(1 + views), a forecast is the account's level plus its effect of the weekday.
@@ -45,7 +48,7 @@ def forecast_week(totals: DataFrame, cutoff: date, min_days: int = 14) -> DataFr
     # From here on an account has at most seven rows, and so has the broadcast site.
     account = Window.partitionBy("userid")
     mean = F.sum("logs").over(account) / F.sum("days").over(account)
-    weekdays = weekdays.withColumn("excess", F.col("logs") - F.col("days") * mean)
+    weekdays = scratch.save(weekdays.withColumn("excess", F.col("logs") - F.col("days") * mean))
     site = weekdays.groupBy("ahead").agg((F.sum("excess") / F.sum("days")).alias("site_effect"))
     week = (
         weekdays.groupBy("userid")
@@ -67,8 +70,8 @@ def forecast_week(totals: DataFrame, cutoff: date, min_days: int = 14) -> DataFr
     )
 
 
-def backtest_week(totals: DataFrame, cutoff: date) -> DataFrame:
+def backtest_week(totals: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
     """The forecast from `cutoff` beside the `actual` values, null where those are unknown."""
     week = F.col("statdate").between(cutoff + timedelta(1), cutoff + timedelta(7))
     actuals = known_totals(totals.where(week)).withColumnRenamed("value", "actual")
-    return forecast_week(totals, cutoff).join(actuals, SLICE, "left")
+    return forecast_week(totals, cutoff, scratch).join(actuals, SLICE, "left")

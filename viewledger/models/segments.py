@@ -42,10 +42,12 @@ def traffic_segments(
     if profiles.isEmpty():
         placed = profiles.withColumn("segment", F.lit(0))
     else:
-        k_means = partial(KMeans, k=segments, maxIter=50, predictionCol="segment")
+        # One seeding step per segment finds distinct centres even where most profiles are equal.
+        k_means = partial(KMeans, k=segments, initSteps=segments, maxIter=50)
         fits = [partial(k_means(seed=seed).fit, points) for seed in range(restarts)]
         models = run_together(referrers.sparkSession, fits)
-        placed = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        placed = tightest.transform(points).withColumnRenamed("prediction", "segment")
 
     axes = range(len(categories(rules)))
     profile, mean = F.col("profile"), F.col("mean")

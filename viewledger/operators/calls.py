@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,12 +86,10 @@ DAILY_OPENINGS = (
 )
 
 
+@cache
 def is_opening() -> Column:
     """Whether a row is one of a slice's ten opening calls or an account's catalogue call."""
-    matches = CATALOG.matches()
-    for opening in DAILY_OPENINGS:
-        matches |= opening.matches()
-    return matches
+    return reduce(or_, (opening.matches() for opening in (*DAILY_OPENINGS, CATALOG)))
 
 
 def opening_calls(slices: DataFrame) -> DataFrame:

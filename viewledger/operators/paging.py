@@ -20,24 +20,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.skew import lookup, with_each_number
-from viewledger.operators.validation import check_pages, is_checkable, is_good
+from viewledger.operators.validation import check_pages, is_checkable, is_failure, is_good
 from viewledger.schemas import CALL
 
 _FETCH = ["run_id", "call"]
 _PAGE = [*_FETCH, "page"]
+_CONTENT = ["response_id", "page_count", "fetched_at", "payload_name", "payload"]
+# Joins imply this filter. Stating it at the start lets both of their sides share one parse.
+_NUMBERED = "run_id IS NOT NULL AND page IS NOT NULL"
 
 
-def complete_pages(responses: DataFrame) -> DataFrame:
-    """The kept pages of every complete fetch, in all runs."""
-    kept = _kept_pages(responses)
-    return _pages_of(kept, _complete_fetches(kept))
+def kept_pages(responses: DataFrame) -> DataFrame:
+    """The kept pages of every fetch, complete or not."""
+    return _unpacked(_packed_kept_pages(responses))
+
+
+def sift_pages(responses: DataFrame) -> DataFrame:
+    """In one pass, the kept pages and each failed attempt once, told apart by `verdict`.
+
+    Failed attempts also have their `http_status`, `body`, `code` and `message`.
+    """
+    attempts = (
+        check_pages(responses)
+        .where(is_good() | is_failure())
+        .withColumn("body", F.when(is_failure(), F.col("body")))
+    )
+    failed_id = F.when(is_failure(), F.col("response_id"))
+    content = [*_CONTENT, "verdict", "http_status", "body", "code", "message"]
+    return _unpacked(_latest_attempts(attempts, content, failed_id))
+
+
+def complete_fetches(kept: DataFrame) -> DataFrame:
+    """The run and call of each complete fetch among kept pages."""
+    fetches = kept.groupBy("run_id", *CALL).agg(is_complete().alias("complete"))
+    return fetches.where("complete").drop("complete")
 
 
 def current_pages(responses: DataFrame) -> DataFrame:
     """The kept pages of each call's latest complete fetch."""
-    kept = _kept_pages(responses)
-    newest = F.max("run_id").alias("run_id"), F.max_by("last_page", "run_id").alias("last_page")
-    return _pages_of(kept, _complete_fetches(kept).groupBy("call").agg(*newest))
+    kept = _packed_kept_pages(responses)
+    newest = (
+        kept.select(*_PAGE, "content.page_count")
+        .groupBy(*_FETCH)
+        .agg(is_complete().alias("complete"), F.max("page").alias("last_page"))
+        .where("complete")
+        .groupBy("call")
+        .agg(F.max("run_id").alias("run_id"), F.max_by("last_page", "run_id").alias("last_page"))
+    )
+    wanted = with_each_number(newest, "page", F.lit(1), F.col("last_page"))
+    # The kept pages are already partitioned and sorted for a merge join.
+    return _unpacked(kept.join(wanted.hint("merge"), _PAGE))
 
 
 @dataclass(frozen=True)
@@ -57,17 +89,17 @@ Pages = DataFrame | CurrentPages
 
 def is_complete() -> Column:
     """Aggregates a fetch's pages; those without a good attempt have a null `page_count`."""
-    kept = F.count("page_count")
-    page = F.when(F.col("page_count").isNotNull(), F.col("page"))
-    gapless = (F.min(page) == 1) & (F.max(page) == kept)
-    agreed = (F.min("page_count") == kept) & (F.max("page_count") == kept)
-    return (kept > 0) & gapless & agreed
+    page = "if(page_count IS NULL, NULL, page)"
+    return F.expr(
+        f"""count(page_count) > 0 AND min({page}) = 1 AND max({page}) = count(page_count)
+            AND min(page_count) = count(page_count) AND max(page_count) = count(page_count)"""
+    )
 
 
 def audit_paging(responses: DataFrame) -> DataFrame:
     """One row per fetch: its failed attempts, missing pages and changes of page count."""
     attempts = (
-        check_pages(responses.where(is_checkable()))
+        check_pages(responses.where(is_checkable()).where(_NUMBERED))
         .select("response_id", "run_id", _call(), "page", "page_count")
         .distinct()
     )
@@ -117,25 +149,16 @@ def _call() -> Column:
     return F.struct(*CALL).alias("call")
 
 
-def _kept_pages(responses: DataFrame) -> DataFrame:
-    content = F.struct("response_id", "page_count", "fetched_at", "payload_name", "payload")
-    # A later join implies this filter. Stating it here lets both of its sides share one shuffle.
-    numbered = responses.where("run_id IS NOT NULL AND page IS NOT NULL")
-    good = check_pages(numbered).where(is_good()).withColumn("call", _call())
-    return good.groupBy(*_PAGE).agg(F.max_by(content, "response_id").alias("content"))
+def _packed_kept_pages(responses: DataFrame) -> DataFrame:
+    return _latest_attempts(check_pages(responses.where(_NUMBERED)).where(is_good()), _CONTENT)
 
 
-def _complete_fetches(kept: DataFrame) -> DataFrame:
-    fetches = (
-        kept.select(*_PAGE, "content.page_count")
-        .groupBy(*_FETCH)
-        .agg(is_complete().alias("complete"), F.max("page").alias("last_page"))
-    )
-    return fetches.where("complete").select(*_FETCH, "last_page")
+def _latest_attempts(attempts: DataFrame, content: list[str], *apart: Column) -> DataFrame:
+    """One row per page and value of `apart`. Copies collapse before the shuffle."""
+    latest = F.max_by(F.struct(*content), "response_id").alias("content")
+    return attempts.withColumn("call", _call()).groupBy(*_PAGE, *apart).agg(latest)
 
 
-def _pages_of(kept: DataFrame, fetches: DataFrame) -> DataFrame:
-    wanted = with_each_number(fetches, "page", F.lit(1), F.col("last_page"))
-    # The kept pages are already partitioned and sorted for a merge join.
-    chosen = kept.join(wanted.hint("merge"), _PAGE)
-    return chosen.select("call.*", "run_id", "page", "content.*")
+def _unpacked(pages: DataFrame) -> DataFrame:
+    """Later filters stop at a generator. Pushed into one side of a join, they would unshare it."""
+    return pages.selectExpr("inline(array(struct(call.*, run_id, page, content.*)))")

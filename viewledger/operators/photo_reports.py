@@ -36,8 +36,8 @@ def first_stat_date(stats: DataFrame) -> DataFrame:
 
 
 def photo_history(stats: DataFrame, photo_id: str) -> DataFrame:
-    """One photo's rows in date order."""
-    return stats.where(F.col("id") == photo_id).orderBy("statdate")
+    """One photo's rows in date order, and in a repeatable order within a day."""
+    return stats.where(F.col("id") == photo_id).orderBy("statdate", *stats.columns)
 
 
 def favorited_rows(stats: DataFrame, first: date, last: date) -> DataFrame:

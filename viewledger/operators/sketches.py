@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -79,13 +80,10 @@ def heavy_referrers(referrers: DataFrame, share: float = 0.005) -> DataFrame:
         F.pmod(F.xxhash64("url"), F.lit(_URL_BUCKETS)).alias("bucket"),
     ).where("url IS NOT NULL")
     buckets = visits.groupBy("bucket").agg(F.sum(F.col("views").cast("decimal(19,0)")).alias("sum"))
-    threshold = buckets.agg(F.sum("sum")).scalar() * F.lit(Decimal(str(share)))
-    # At most 1 / share buckets can be heavy, which bounds the broadcast.
-    heavy = buckets.withColumn("threshold", threshold).where("sum >= threshold AND sum > 0")
-    return (
-        visits.join(F.broadcast(heavy), "bucket")
-        .groupBy("url", "threshold")
-        .agg(F.sum("views").alias("views"))
-        .where("views >= threshold")
-        .drop("threshold")
-    )
+    # The grand total comes first, and no more than 1 / share buckets can be heavy.
+    totals = buckets.rollup("bucket").agg(F.sum("sum").alias("sum"))
+    fullest = totals.where("sum > 0").orderBy(F.desc("sum")).take(math.ceil(1 / share) + 1)
+    least = math.ceil(fullest[0]["sum"] * Decimal(str(share))) if fullest else 1
+    heavy = [row["bucket"] for row in fullest if row["sum"] >= least]
+    urls = visits.where(F.col("bucket").isin(heavy)).groupBy("url")
+    return urls.agg(F.sum("views").alias("views")).where(F.col("views") >= least)

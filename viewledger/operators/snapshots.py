@@ -19,6 +19,7 @@ from viewledger.functions.text import after_first_dash
 from viewledger.functions.trees import collection_nodes
 from viewledger.operators import calls
 from viewledger.operators.load_log import state_of
+from viewledger.operators.paging import complete_fetches, is_complete
 from viewledger.operators.skew import lookup
 from viewledger.schemas import CALL, SLICE
 
@@ -34,8 +35,8 @@ _LEADS_TO = {
 }
 
 
-def follow_ups(pages: DataFrame) -> DataFrame:
-    """The call and run that each record on an opening call's pages leads to; repeats stay."""
+def follow_ups(kept: DataFrame) -> DataFrame:
+    """The run and call that each record of a complete opening fetch leads to; repeats stay."""
     method = F.col("method")
     short_ids = F.transform(collection_nodes("payload"), lambda node: after_first_dash(node["id"]))
     entries = (
@@ -51,32 +52,28 @@ def follow_ups(pages: DataFrame) -> DataFrame:
         .when(method.isin(*calls.REFERRERS.values()), calls.dated_params(domain="entry"))
         .otherwise(calls.params(photo_id="entry"))
     )
+    listings = kept.where(method.isin(*_LEADS_TO) & calls.is_opening())
+    listed = listings.select(*_FETCH, F.explode(entries).alias("entry")).dropna(subset="entry")
     return (
-        pages.where(method.isin(*_LEADS_TO) & calls.is_opening())
-        .withColumn("entry", F.explode(entries))
-        .where(F.col("entry").isNotNull())
+        lookup(listed, complete_fetches(listings), _FETCH, "left_semi")
         .withColumn("method", F.explode(next_methods[method]))
         .withColumn("params", params)
         .select(*_FETCH)
     )
 
 
-def required_fetches(pages: DataFrame) -> DataFrame:
-    """From complete pages: each opening fetch, and each follow-up with whether it is `done`."""
-    fetched = pages.where(F.col("page") == 1).select(
-        *_FETCH, F.when(calls.is_opening(), "opening").otherwise("other").alias("seen_as")
-    )
-    needed = follow_ups(pages).withColumn("seen_as", F.lit("needed"))
-    fetches = (
-        fetched.unionByName(needed)
+def required_fetches(kept: DataFrame) -> DataFrame:
+    """Each complete `opening` fetch, and each of their follow-ups with whether it is `done`."""
+    needed = follow_ups(kept).withColumn("needed", F.lit(True))
+    return (
+        kept.select(*_FETCH, "page", "page_count")
+        .unionByName(needed, allowMissingColumns=True)
         .groupBy(*_FETCH)
-        .agg(
-            F.expr("bool_or(seen_as = 'opening') AS opening"),
-            F.expr("bool_or(seen_as = 'needed') AS follow_up"),
-            F.expr("bool_or(seen_as <> 'needed') AS done"),
-        )
+        .agg(is_complete().alias("done"), F.bool_or("needed").alias("needed"))
+        .withColumn("opening", F.col("needed").isNull())
+        .where(F.col("needed") | (F.col("done") & calls.is_opening()))
+        .drop("needed")
     )
-    return fetches.where("opening OR follow_up").drop("follow_up")
 
 
 def run_progress(fetches: DataFrame) -> DataFrame:
@@ -96,22 +93,22 @@ def run_progress(fetches: DataFrame) -> DataFrame:
     return runs.withColumn("whole", whole)
 
 
-def choose_runs(responses: DataFrame, pages: DataFrame) -> DataFrame:
+def choose_runs(responses: DataFrame, kept: DataFrame) -> DataFrame:
     """Every run of every slice in `responses`, with its progress and whether it is `chosen`."""
     runs = run_progress(
-        required_fetches(pages).unionByName(responses.select(*RUN), allowMissingColumns=True)
+        required_fetches(kept).unionByName(responses.select(*RUN), allowMissingColumns=True)
     )
     newest = runs.groupBy(*SLICE).agg(_newest_whole_run().alias("newest"))
     chosen = F.col("run_id").eqNullSafe(F.col("newest"))
     return lookup(runs, newest, SLICE).withColumn("chosen", chosen).drop("newest")
 
 
-def snapshot_pages(pages: DataFrame) -> DataFrame:
-    """From complete pages: those that make up each slice's snapshot."""
-    fetches = required_fetches(pages)
+def snapshot_pages(kept: DataFrame) -> DataFrame:
+    """From kept pages: those that make up each slice's snapshot."""
+    fetches = required_fetches(kept)
     chosen = run_progress(fetches).groupBy(*SLICE).agg(_newest_whole_run().alias("run_id"))
     wanted = lookup(fetches, chosen, RUN, "inner").where("done").select(*_FETCH)
-    return lookup(pages, wanted, _FETCH, "left_semi")
+    return lookup(kept, wanted, _FETCH, "left_semi")
 
 
 def snapshot_slices(snapshot: DataFrame, responses: DataFrame) -> DataFrame:

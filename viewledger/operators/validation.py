@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions import json_bodies, xml_bodies
 from viewledger.functions.text import as_number
+from viewledger.operators.skew import spread_few_files
 
 JSON = "json"
 XML = "rest"
@@ -37,7 +38,7 @@ def check_pages(responses: DataFrame) -> DataFrame:
     payload_name  the name of that JSON object
     page_count    the pages that a good page says its call has, at least 1
     """
-    checked = responses.select("*", _parsed_bodies())
+    checked = spread_few_files(responses).select("*", _parsed_bodies())
     for step in _checks():
         checked = checked.withColumns(step)
     return checked.drop("as_json", "as_xml", "entry")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from viewledger.operators import calls, catalog_tables, walks
 from viewledger.operators.catalog import merge_updates
-from viewledger.operators.paging import CurrentPages, complete_pages
-from viewledger.operators.snapshots import snapshot_pages
-from viewledger.plans.errors import record_errors
+from viewledger.operators.paging import CurrentPages
+from viewledger.plans.staging import stage_pages
 from viewledger.schemas import (
     LONG,
     PHOTO_DETAILS,
@@ -45,13 +44,7 @@ def load_catalog(responses: DataFrame, store: Store) -> DataFrame:
     methods = calls.USER_PHOTOS, calls.PHOTO_INFO, calls.PHOTO_FAVORITES
     landed = responses.where(calls.is_method(*methods) & F.col("statdate").isNull())
     with Scratch(store.spark) as scratch:
-        pages, _ = run_together(
-            store.spark,
-            [
-                lambda: scratch.save(snapshot_pages(scratch.save(complete_pages(landed)))),
-                partial(record_errors, store, landed),
-            ],
-        )
+        pages = stage_pages(landed, store, scratch)
         first_pages = pages.where(calls.CATALOG.matches() & (F.col("page") == 1))
         crawled = Scratch(store.spark).save(first_pages.select("userid"))
 

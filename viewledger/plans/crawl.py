@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.calls import is_opening, opening_calls, sent_arguments
 from viewledger.operators.load_log import pending_slices
-from viewledger.operators.paging import complete_pages, is_complete
+from viewledger.operators.paging import is_complete, kept_pages
 from viewledger.operators.skew import lookup, with_each_number, with_unique_ids
 from viewledger.operators.snapshots import required_fetches, run_progress
 from viewledger.operators.validation import check_pages, is_good
@@ -75,7 +75,7 @@ class Crawler:
         """Fetch distinct opening calls and then their follow-ups; report progress per slice."""
         answered = self._good_answers()
         self._walk(openings, answered)
-        listed = complete_pages(self._landed().where(is_opening()))
+        listed = self.scratch.save(kept_pages(self._landed().where(is_opening())))
         required = self.scratch.save(required_fetches(listed).drop("run_id"))
         follow_ups = (
             self._walk(required.where("NOT opening").select(*CALL), answered)
@@ -140,11 +140,10 @@ class Crawler:
         folder = self.scratch.new_path()
         for number, portion in enumerate(portions):
             answers = self.fetcher(portion.withColumn("arguments", sent_arguments()))
-            checked = check_pages(answers.drop("arguments")).drop("payload")
-            saved = self.scratch.save(checked, f"{folder}/portion={number}")
+            saved = self.scratch.save(answers.drop("arguments"), f"{folder}/portion={number}")
             land_pages(self._in_run(saved.where("response_id IS NOT NULL")), self.landing)
-        outcomes = self.scratch.spark.read.schema(saved.schema).parquet(folder)
-        return outcomes.select(*wave.columns, *_OUTCOME)
+        answers = self.scratch.spark.read.schema(saved.schema).parquet(folder)
+        return self.scratch.save(check_pages(answers).select(*wave.columns, *_OUTCOME))
 
 
 def _end_of_walk() -> Column:

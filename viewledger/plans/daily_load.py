@@ -20,11 +20,10 @@ from viewledger import schemas
 from viewledger.functions.text import sum_or_zero
 from viewledger.operators import daily_tables
 from viewledger.operators.load_log import in_calendar, pending_slices
-from viewledger.operators.paging import Pages, complete_pages
+from viewledger.operators.paging import Pages
 from viewledger.operators.referrer_reports import views_of
 from viewledger.operators.skew import lookup
-from viewledger.operators.snapshots import snapshot_pages, snapshot_slices
-from viewledger.plans.errors import record_errors
+from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import SLICE, TableSpec
 from viewledger.session import run_together
@@ -66,23 +65,6 @@ DAILY_TABLES = (
 )
 
 
-@dataclass(frozen=True)
-class Snapshots:
-    """The chosen `pages` of some slices, and those `slices` with their run and state."""
-
-    pages: DataFrame
-    slices: DataFrame
-
-    @classmethod
-    def of(cls, responses: DataFrame, slices: DataFrame, scratch: Scratch) -> Snapshots:
-        """Find the snapshots of the given slices. Slices without a whole run are left out."""
-        landed = lookup(responses, slices, SLICE, "left_semi")
-        complete = scratch.save(complete_pages(landed))
-        # Sorted files let each table's builder skip the row groups of other methods.
-        pages = scratch.save(snapshot_pages(complete).sortWithinPartitions("method"))
-        return cls(pages, scratch.save(snapshot_slices(pages, landed)))
-
-
 def log_progress(spec: TableSpec, change: Change) -> None:
     _log.info("%s: %d deleted, %d written", spec.name, change.rows_deleted, change.rows_written)
 
@@ -115,8 +97,7 @@ def load_pending(
     pending = pending_slices(store[schemas.ACCOUNTS].read(), log.read(), today)
     recent = responses.where(in_calendar("statdate", today))
     with Scratch(store.spark) as scratch:
-        choose = partial(Snapshots.of, recent, scratch.save(pending), scratch)
-        snapshots, _ = run_together(store.spark, [choose, partial(record_errors, store, recent)])
+        snapshots = stage_slices(recent, scratch.save(pending), store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
         last_seq = log_states(store, snapshots.slices)
     logged = log.read().where(F.col("seq") > last_seq)
@@ -127,7 +108,7 @@ def load_and_report(responses: DataFrame, store: Store, today: date) -> DataFram
     """Run the load, and count each loaded slice in each table as it was before and is after."""
     reads = [store[table.spec].read for table in DAILY_TABLES]
     before = run_together(store.spark, reads)
-    slices = load_pending(responses, store, today)
+    slices = Scratch(store.spark).save(load_pending(responses, store, today))
     after = run_together(store.spark, reads)
 
     rows = []
@@ -139,6 +120,7 @@ def load_and_report(responses: DataFrame, store: Store, today: date) -> DataFram
         reduce(DataFrame.union, rows)
         .toDF(*SLICE, "table_name", "is_new", "views")
         .where(in_calendar("statdate", today))
+        .transform(lookup, slices.select(*SLICE), SLICE, "inner")
         .groupBy(*SLICE, "table_name")
         .agg(
             F.count_if(~F.col("is_new")).alias("rows_deleted"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.audits import slice_contents
 from viewledger.operators.load_log import dates_since, last_live_dates
-from viewledger.plans.daily_load import PHOTO_TABLES, Snapshots
+from viewledger.plans.daily_load import PHOTO_TABLES
+from viewledger.plans.staging import stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import (
     DATE,
@@ -79,8 +80,8 @@ def refresh_from_live(responses: DataFrame, store: Store, today: date) -> DataFr
     days = dates_since(from_dates, today).toDF(*SLICE)
     with Scratch(store.spark) as scratch:
         dated = responses.where(F.col("statdate") <= today)
-        choose = partial(Snapshots.of, dated, scratch.save(days), scratch)
-        snapshots, _ = run_together(store.spark, [choose, partial(rewind, store, from_dates)])
+        stage = partial(stage_slices, dated, scratch.save(days), store, scratch)
+        snapshots, _ = run_together(store.spark, [stage, partial(rewind, store, from_dates)])
         appends = [partial(store[t.spec].append, t.build(snapshots.pages)) for t in PHOTO_TABLES]
         run_together(store.spark, appends)
         log_states(store, snapshots.slices)

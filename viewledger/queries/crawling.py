@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.calls import catalog_calls, opening_calls, params_text
 from viewledger.operators.load_log import pending_slices
-from viewledger.operators.paging import complete_pages
+from viewledger.operators.paging import kept_pages
 from viewledger.operators.snapshots import required_fetches
 from viewledger.operators.validation import JSON
 from viewledger.plans.crawl import Crawler, queue_calls
@@ -45,7 +45,7 @@ def plan_dependent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the follow-ups that each run needs, and queue those it has not done."""
     scratch = Scratch(spark)
     responses = read_table(spark, data_dir, RESPONSES).where(F.col("format") == JSON)
-    pages = scratch.save(complete_pages(responses))
+    pages = scratch.save(kept_pages(responses))
     follow_ups = scratch.save(required_fetches(pages).where("NOT opening"))
     lacking = follow_ups.where("NOT done").drop("run_id").distinct()
     queue_calls(scratch_store(spark, data_dir), lacking)

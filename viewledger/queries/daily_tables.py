@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators import calls, daily_tables
 from viewledger.operators.referrer_reports import views_of
+from viewledger.operators.validation import failed_pages
 from viewledger.plans.errors import record_errors
 from viewledger.plans.referrer_load import build_referrer_tables, write_referrer_report
 from viewledger.queries import shared_sql as sql
@@ -110,7 +111,7 @@ def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views per collection. Failed lookups go to the error table and leave views null."""
     pages = landed_pages(spark, data_dir)
     lookups = pages.responses.where(calls.is_method(calls.COLLECTION_STATS))
-    record_errors(scratch_store(spark, data_dir), lookups)
+    record_errors(scratch_store(spark, data_dir), failed_pages(lookups))
     return daily_tables.collection_stats(pages)
 
 

@@ -27,7 +27,7 @@ CUTOFF = date(2020, 2, 5)
 
 def forecast_account_views(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each account's forecast views for the week after a day, with the actual views."""
-    return backtest_week(read_table(spark, data_dir, STATS_TOTALS), cutoff)
+    return backtest_week(read_table(spark, data_dir, STATS_TOTALS), cutoff, Scratch(spark))
 
 
 def predict_faved_photos(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

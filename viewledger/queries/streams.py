@@ -12,7 +12,6 @@ from viewledger.queries.common import TODAY, scratch_store
 from viewledger.queries.daily_tables import PHOTO_STATS_SQL
 from viewledger.queries.loads import DAILY_STORE
 from viewledger.schemas import PHOTO_FAVES, RESPONSES, STATS_STATUS
-from viewledger.sources.scratch import Scratch
 from viewledger.sources.tables import read_table
 from viewledger.streaming import live, load, monitors
 from viewledger.streaming.runner import replay
@@ -109,10 +108,9 @@ QUALIFY place <= 100"""
 
 def stream_new_faves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each favourite that the stored catalogue does not know, announced once."""
-    output = Scratch(spark).new_path()
-    start = partial(live.follow_new_faves, read_table(spark, data_dir, PHOTO_FAVES), output)
-    replay(read_table(spark, data_dir, RESPONSES), start)
-    return spark.read.schema(live.NEW_FAVES.schema).parquet(output)
+    store = scratch_store(spark, data_dir, PHOTO_FAVES)
+    replay(read_table(spark, data_dir, RESPONSES), partial(live.follow_new_faves, store))
+    return store[live.NEW_FAVES].read()
 
 
 STREAM_NEW_FAVES_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,18 @@ class SharedPath:
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the children that match a glob pattern."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def move_to(self, target: SharedPath) -> None:
+        """Make this path appear under a new one in one step, never replacing anything."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -39,14 +50,16 @@ class SharedPath:
 
     def publish(self, name: str, text: str) -> None:
         """Create a child file that appears whole or not at all, and never replaces another."""
-        draft, target = self / f".{uuid.uuid4().hex}.draft", self / name
+        draft = self / f".{uuid.uuid4().hex}.draft"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._fs.rename(draft._path, target._path):
-            raise FileExistsError(str(target))
+        draft.move_to(self / name)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus((self / pattern)._path) or []
 
 
 class TemporaryFolder(SharedPath):

@@ -27,6 +27,8 @@ from viewledger.sources.files import SharedPath
 
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Keeps a stream that appends all day from leaving ever more folders to list.
+_MOST_FOLDERS_PER_DAY = 100
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Change:
         """Add rows by column name. Missing columns are stored as null; repeats stay."""
+        self.compact(_MOST_FOLDERS_PER_DAY)
         version, folders = self._current()
         return Change(0, self._commit(version, folders, new=rows))
 
@@ -106,11 +109,11 @@ class Table:
         written = self._commit(version, sorted(set(folders) - set(touched)), rows, survivors)
         return Change(sum(hits.values()), written)
 
-    def compact(self) -> None:
-        """Merge the folders of every day that several appends have written to."""
+    def compact(self, from_folders: int = 2) -> None:
+        """Merge the folders of every day that appends have split into at least this many."""
         version, folders = self._current()
         writes = Counter(map(_day_of, folders))
-        split = [folder for folder in folders if writes[_day_of(folder)] > 1]
+        split = [folder for folder in folders if writes[_day_of(folder)] >= from_folders]
         if split:
             self._commit(version, sorted(set(folders) - set(split)), carried=self._scan(split))
 
@@ -121,10 +124,9 @@ class Table:
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
 
     def _current(self) -> tuple[int, list[str]]:
-        names = self._versions.names("*.json")
-        if not names:
+        newest = self._versions.last_name("*.json")
+        if newest is None:
             return 0, []
-        newest = names[-1]
         return int(newest.removesuffix(".json")), json.loads((self._versions / newest).read_text())
 
     def _scan(self, folders: list[str]) -> DataFrame:

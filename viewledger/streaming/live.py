@@ -13,45 +13,47 @@ from viewledger.operators.decoding import page_records
 from viewledger.operators.paging import CurrentPages
 from viewledger.operators.skew import top_per_group
 from viewledger.operators.validation import check_pages, is_good
-from viewledger.schemas import INT, LONG, RESPONSES, SLICE, TEXT, TableSpec, columns, daily_table
+from viewledger.schemas import (
+    INT,
+    LONG,
+    PHOTO_FAVES,
+    RESPONSES,
+    SLICE,
+    TEXT,
+    TableSpec,
+    columns,
+    daily_table,
+)
 from viewledger.sources.landing import follow_folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.streaming.runner import for_each_batch, upsert_stream, writer_for
+from viewledger.streaming.runner import for_each_batch, update_summary
 
+POLLS = daily_table("total_polls", run_id=LONG, total=LONG)
 LIVE_TOTALS = daily_table("live_totals", polls=LONG, run_id=LONG, total=LONG, growth=LONG)
 LEADERBOARD = daily_table("live_leaderboard", place=INT, id=TEXT, views=LONG)
 CONTENDERS = daily_table("live_leaderboard_contenders", id=TEXT, views=LONG)
 PHOTO_PAGES = TableSpec("live_leaderboard_pages", RESPONSES.schema, day="statdate")
 NEW_FAVES = TableSpec("new_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT))
-TABLES = (LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
+TABLES = (POLLS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
 
 
-def live_totals(responses: DataFrame) -> DataFrame:
-    """Each slice's polls, latest view total and growth since its first poll.
-
-    Polls are ordered by run and not by arrival, and a slice's state is a count and two polls.
-    """
+def total_polls(responses: DataFrame) -> DataFrame:
+    """The view total that each run read for each slice, of a stream or a table."""
     first_pages = responses.where(calls.DAY_TOTALS.matches() & (F.col("page") == 1))
     total = as_number(F.get_json_object("payload", "$.total.views"))
-    answers = (
-        check_pages(first_pages)
-        .where(is_good())
-        .select(*SLICE, "run_id", "response_id", total.alias("total"))
-    )
-    # A stream cannot count distinct runs, so the first answer of each run is sent a second time.
-    polls = answers.dropDuplicates([*SLICE, "run_id"]).withColumn("new_poll", F.lit(True))
-    latest = F.max(F.struct("run_id", "response_id", "total"))
-    earliest = F.min(F.struct("run_id", F.bitwise_not("response_id").alias("recency"), "total"))
-    return (
-        polls.union(answers.withColumn("new_poll", F.lit(False)))
-        .groupBy(*SLICE)
-        .agg(
-            F.count_if("new_poll").alias("polls"),
-            latest["run_id"].alias("run_id"),
-            latest["total"].alias("total"),
-            (latest["total"] - earliest["total"]).alias("growth"),
-        )
+    good = check_pages(first_pages).where(is_good()).withColumn("total", total)
+    return good.groupBy(*SLICE, "run_id").agg(F.max_by("total", "response_id").alias("total"))
+
+
+def live_totals(polls: DataFrame) -> DataFrame:
+    """Each slice's latest total and its growth since the first poll, going by run, not arrival."""
+    latest = F.max_by("total", "run_id")
+    return polls.groupBy(*SLICE).agg(
+        F.count("*").alias("polls"),
+        F.max("run_id").alias("run_id"),
+        latest.alias("total"),
+        (latest - F.min_by("total", "run_id")).alias("growth"),
     )
 
 
@@ -59,8 +61,14 @@ def follow_live_totals(
     store: Store, landing: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per slice in the table `live_totals`."""
-    totals = live_totals(follow_folder(store.spark, landing))
-    return upsert_stream(totals, store[LIVE_TOTALS], SLICE, checkpoint, every)
+    polls = store[POLLS]
+
+    def apply(changed: DataFrame, _: Scratch) -> None:
+        polls.replace(changed.select(*SLICE, "run_id"), changed)
+        update_summary(store[LIVE_TOTALS], polls, changed.select(*SLICE), live_totals)
+
+    stream = total_polls(follow_folder(store.spark, landing))
+    return for_each_batch(stream, apply, checkpoint, every)
 
 
 def follow_leaderboard(
@@ -72,40 +80,50 @@ def follow_leaderboard(
     only says which slices to work out again. Each slice stores its own best `size` photos, which
     is all that its day's leaderboard can ever need from it.
     """
-    pages, contenders, leaderboard = store[PHOTO_PAGES], store[CONTENDERS], store[LEADERBOARD]
+    pages, contenders = store[PHOTO_PAGES], store[CONTENDERS]
     order = [F.desc("views"), "id", "userid"]
 
-    def apply(batch: DataFrame, scratch: Scratch) -> None:
-        pages.append(batch)
-        slices = scratch.save(batch.select(*SLICE).distinct())
+    def best_of_slices(responses: DataFrame) -> DataFrame:
         photos = (
-            photo_stats(CurrentPages(pages.matching(slices)))
+            photo_stats(CurrentPages(responses))
             .where("id IS NOT NULL AND views IS NOT NULL")
             .groupBy(*SLICE, "id")
             .agg(F.max("views").alias("views"))
         )
-        contenders.replace(slices, top_per_group(photos, SLICE, order, size).drop("place"))
-        days = slices.select("statdate").distinct()
-        leaders = top_per_group(contenders.matching(days), ["statdate"], order, size)
-        leaderboard.replace(days, leaders)
+        return top_per_group(photos, SLICE, order, size).drop("place")
 
-    photo_pages = follow_folder(store.spark, landing).where(calls.DAY_PHOTOS.matches())
-    return for_each_batch(photo_pages, apply, checkpoint, every)
+    def best_of_days(photos: DataFrame) -> DataFrame:
+        return top_per_group(photos, ["statdate"], order, size)
 
+    def apply(batch: DataFrame, _: Scratch) -> None:
+        pages.append(batch)
+        update_summary(contenders, pages, batch.select(*SLICE), best_of_slices)
+        update_summary(store[LEADERBOARD], contenders, batch.select("statdate"), best_of_days)
 
-def new_faves(responses: DataFrame, known_faves: DataFrame) -> DataFrame:
-    """Each favourite on a good page that `known_faves` lacks, once."""
+    stream = follow_folder(store.spark, landing).where(calls.DAY_PHOTOS.matches())
+    return for_each_batch(stream, apply, checkpoint, every)
+
+
+def seen_faves(responses: DataFrame) -> DataFrame:
+    """The favourites on every good page, without waiting for its fetch to be complete."""
     asked = calls.is_method(calls.PHOTO_FAVORITES) & F.col("params.photo_id").isNotNull()
     pages = check_pages(responses.where(asked)).where(is_good())
-    seen = page_records(pages, "person", "nsid string", ["userid", "params.photo_id"])
-    # Known favourites are dropped first, so that the stream's state holds only new ones.
-    unknown = seen.where("nsid IS NOT NULL").join(known_faves, seen.columns, "left_anti")
-    return unknown.dropDuplicates()
+    people = page_records(pages, "person", "nsid string", ["userid", "params.photo_id"])
+    return people.where(F.col("nsid").isNotNull())
 
 
 def follow_new_faves(
-    known_faves: DataFrame, output: str, landing: str, checkpoint: str, every: str | None = None
+    store: Store, landing: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each new favourite to a Parquet table. The file sink writes it exactly once."""
-    faves = new_faves(follow_folder(known_faves.sparkSession, landing), known_faves)
-    return writer_for(faves, checkpoint, every).format("parquet").start(str(output))
+    """Append each favourite that the stored catalogue lacks to the table `new_faves`.
+
+    Whatever that table holds counts as known too, so each is appended exactly once.
+    """
+    announced, key = store[NEW_FAVES], NEW_FAVES.schema.names
+
+    def apply(batch: DataFrame, _: Scratch) -> None:
+        known = store[PHOTO_FAVES].read().select(*key).union(announced.read()).distinct()
+        announced.append(batch.distinct().join(known, key, "left_anti"))
+
+    stream = seen_faves(follow_folder(store.spark, landing))
+    return for_each_batch(stream, apply, checkpoint, every)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.load_log import pending_slices
-from viewledger.plans.daily_load import Snapshots, replace_daily_tables
-from viewledger.plans.errors import record_errors
+from viewledger.plans.daily_load import replace_daily_tables
+from viewledger.plans.staging import stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import (
     ACCOUNTS,
@@ -75,12 +75,9 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
         ours = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
         return scratch.save(touched.join(pending.union(ours), SLICE, "left_semi"))
 
-    open_slices, *_ = run_together(
-        store.spark,
-        [find_open_slices, partial(pages.append, batch), partial(record_errors, store, batch)],
-    )
+    open_slices, _ = run_together(store.spark, [find_open_slices, partial(pages.append, batch)])
     landed = pages.matching(touched)
-    snapshots = Snapshots.of(landed, open_slices, scratch)
+    snapshots = stage_slices(landed, open_slices, store, scratch)
 
     outcome = (
         F.when(F.col("run_id").isNotNull(), "loaded")
@@ -94,12 +91,12 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
         .join(snapshots.slices, SLICE, "left")
         .select(*SLICE, "landed", outcome.alias("outcome"), "run_id", "stats_state")
     )
+    note_outcomes = partial(outcomes.replace, touched, rows)
     if snapshots.slices.isEmpty():
-        outcomes.replace(touched, rows)
+        note_outcomes()
         return
-    replace_daily_tables(store, snapshots)
     # Outcomes go before the log, or a stop between them would hide a slice as frozen by others.
-    outcomes.replace(touched, rows)
+    run_together(store.spark, [partial(replace_daily_tables, store, snapshots), note_outcomes])
     log_states(store, snapshots.slices)
 
 

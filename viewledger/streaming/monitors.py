@@ -16,18 +16,15 @@ from viewledger.schemas import DATE, INT, LONG, STATS_STATUS, TEXT, TIME, TableS
 from viewledger.sources.landing import follow_folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.streaming.runner import for_each_batch, upsert_stream
+from viewledger.streaming.runner import for_each_batch, update_summary
 
+_WINDOW = dict(fetch_date=DATE, window_start=TIME, method=TEXT)
+FETCH_ATTEMPTS = TableSpec(
+    "fetch_attempts", columns(**_WINDOW, response_id=LONG, verdict=TEXT), day="fetch_date"
+)
 FETCH_HEALTH = TableSpec(
     "fetch_health",
-    columns(
-        window_start=TIME,
-        method=TEXT,
-        attempts=LONG,
-        http_failures=LONG,
-        body_failures=LONG,
-        fetch_date=DATE,
-    ),
+    columns(**_WINDOW, attempts=LONG, http_failures=LONG, body_failures=LONG),
     day="fetch_date",
 )
 SLICE_STATES = TableSpec("slice_states", STATS_STATUS.schema, day="stats_date")
@@ -42,36 +39,42 @@ SYNC_PROGRESS = TableSpec(
         as_of=DATE,
     ),
 )
-TABLES = (FETCH_HEALTH, SLICE_STATES, SYNC_PROGRESS)
+TABLES = (FETCH_ATTEMPTS, FETCH_HEALTH, SLICE_STATES, SYNC_PROGRESS)
 
 
-def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
-    """Attempts and failures per method and time window, of a stream or a table.
-
-    Rows count however late they land, so there is no watermark: a stream remembers the id, and
-    only the id, of every attempt.
-    """
-    attempts = (
-        check_pages(responses.where(is_checkable()))
-        .select("response_id", "method", "fetched_at", "verdict")
-        .dropDuplicates(["response_id"])
+def fetch_attempts(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
+    """The time window, method and verdict of each landed attempt, of a stream or a table."""
+    attempts = check_pages(responses.where(is_checkable())).select(
+        F.window("fetched_at", window)["start"].alias("window_start"),
+        "method",
+        "response_id",
+        "verdict",
     )
-    windows = attempts.groupBy(F.window("fetched_at", window), "method").agg(
+    return attempts.withColumn("fetch_date", utc_date("window_start"))
+
+
+def fetch_health(attempts: DataFrame) -> DataFrame:
+    """Distinct attempts and their failures per time window and method."""
+    windows = attempts.distinct().groupBy(*_WINDOW)
+    return windows.agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("verdict") == "http").alias("http_failures"),
         F.count_if(F.col("verdict").isin("malformed", "service")).alias("body_failures"),
     )
-    return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
 
 def follow_fetch_health(
     store: Store, landing: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `fetch_health` up to date as pages land."""
-    health = fetch_health(follow_folder(store.spark, landing))
-    dated = health.withColumn("fetch_date", utc_date("window_start"))
-    key = ["fetch_date", "window_start", "method"]
-    return upsert_stream(dated, store[FETCH_HEALTH], key, checkpoint, every)
+    attempts = store[FETCH_ATTEMPTS]
+
+    def apply(batch: DataFrame, _: Scratch) -> None:
+        attempts.append(batch.distinct())
+        update_summary(store[FETCH_HEALTH], attempts, batch.select(*_WINDOW), fetch_health)
+
+    stream = fetch_attempts(follow_folder(store.spark, landing))
+    return for_each_batch(stream, apply, checkpoint, every)
 
 
 def follow_sync_progress(
@@ -88,14 +91,16 @@ def follow_sync_progress(
     """
     states, progress = store[SLICE_STATES], store[SYNC_PROGRESS]
 
-    def apply(changed: DataFrame, scratch: Scratch) -> None:
+    def apply(changed: DataFrame, _: Scratch) -> None:
         today = clock()
         states.replace(changed.select(*LOGGED_SLICE), changed)
         stale = progress.read().where(F.col("as_of") != today)
-        accounts = changed.select("userid").union(stale.select("userid")).distinct()
-        theirs = states.read().join(accounts, "userid", "left_semi")
-        rows = scratch.save(sync_progress(theirs, today).withColumn("as_of", F.lit(today)))
-        progress.replace(rows.select("userid"), rows)
+        update_summary(
+            progress,
+            states,
+            changed.select("userid").union(stale.select("userid")),
+            lambda rows: sync_progress(rows, today).withColumn("as_of", F.lit(today)),
+        )
 
     log = follow_folder(store.spark, log_folder, STATS_STATUS.schema)
     return for_each_batch(current_status(log).drop("log_rows"), apply, checkpoint, every)

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from viewledger.operators.skew import spread_few_files
+from viewledger.sources.files import SharedPath
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Table
 
 
-def writer_for(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """Poll at an interval such as '5 minutes', or without one take what is there and stop."""
-    trigger: dict[str, Any] = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-
-
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Scratch], None],
@@ -27,7 +22,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand over each batch of new or changed rows, computed once, with a scratch folder.
 
-    A batch is handed over again after a stop, so `handle` must be safe to repeat.
+    A batch is handed over again after a stop, so `handle` must be safe to repeat. The stream polls
+    at an interval such as '5 minutes', or without one takes what is there and stops.
     """
 
     def run(batch: DataFrame, _: int) -> None:
@@ -36,16 +32,20 @@ def for_each_batch(
             if not rows.isEmpty():
                 handle(rows, scratch)
 
-    return writer_for(stream, checkpoint, every).outputMode("update").foreachBatch(run).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(run)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def upsert_stream(
-    stream: DataFrame, table: Table, key: Sequence[str], checkpoint: str, every: str | None
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, by replacing the rows that changed."""
-    return for_each_batch(
-        stream, lambda rows, _: table.replace(rows.select(*key), rows), checkpoint, every
-    )
+def update_summary(
+    summary: Table,
+    details: Table,
+    changed: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Work out the summary rows of the `changed` keys again, from all their detail rows."""
+    keys = changed.distinct()
+    summary.replace(keys, summarise(details.matching(keys)))
 
 
 def replay(
@@ -58,7 +58,10 @@ def replay(
     """
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
     with Scratch(rows.sparkSession) as scratch:
-        folder, checkpoint = scratch.new_path(), scratch.new_path()
-        for number in range(deliveries):
-            rows.where(delivery == number).write.mode("append").parquet(folder)
-            start(folder, checkpoint).awaitTermination()
+        staged, folder = (SharedPath(scratch.spark, scratch.new_path()) for _ in range(2))
+        checkpoint = scratch.new_path()
+        dealt = spread_few_files(rows).withColumn("delivery", delivery)
+        dealt.write.partitionBy("delivery").parquet(str(staged))
+        for name in staged.names("delivery=*"):
+            (staged / name).move_to(folder / name)
+            start(str(folder), checkpoint).awaitTermination()
