@@ -139,6 +139,14 @@ def test_xml_text_stays_as_sent(spark):
     ]
 
 
+def test_xml_names_keep_their_prefix_and_children_only_their_own_text(spark):
+    row = xml_page("any", '<list><geo:spot geo:lat="1"><note>a<b>c</b>d</note></geo:spot></list>')
+    assert listed(decoding.xml_fields(landed(spark, [row])), "element", "field", "content") == [
+        ("geo:spot", "@geo:lat", "1"),
+        ("geo:spot", "note", "ad"),
+    ]
+
+
 def test_set_order_runs_on_across_pages_of_any_size(spark):
     rows = [
         xml_page(

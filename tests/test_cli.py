@@ -7,6 +7,7 @@ from tests.test_crawl import service
 from viewledger import cli
 from viewledger.queries import referrer_reports
 from viewledger.schemas import ACCOUNTS
+from viewledger.sources.database import Database
 
 
 @pytest.fixture
@@ -36,6 +37,13 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     assert "Trips" in run("sql", store, "SELECT title FROM stats_collections")
     assert run("compact", store) == ""
 
+    run("stream", store, "totals")
+    assert "13|" in run("sql", store, "SELECT total FROM live_totals")
+
+    database = Database("jdbc:derby:memory:exported;create=true")
+    run("export", store, "stats_photos", database.url, "--where", "views > 5")
+    assert listed(database.read_table(spark, "stats_photos"), "id", "statdate") == [("p2", TODAY)]
+
 
 def test_queries_read_a_store_like_an_export(spark, run, data_root, tmp_path):
     export = data_root / "sf0.001"
@@ -55,3 +63,8 @@ def test_mistakes_are_explained(run, tmp_path):
     ]:
         with pytest.raises(SystemExit, match=message):
             run("query", tmp_path, *words)
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("load", tmp_path / "mistyped", "days")
+    with pytest.raises(SystemExit, match="no table of accounts"):
+        run("load", tmp_path, "days", "--landing", tmp_path)
+    assert not list(tmp_path.iterdir())

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from viewledger.operators.calls import catalog_calls
+from viewledger.operators.calls import catalog_calls, opening_calls
 from viewledger.plans import catalog_load, daily_load, refresh, status
-from viewledger.plans.crawl import Crawler, pending_calls
+from viewledger.plans.crawl import Crawler
 from viewledger.queries import all_queries
 from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
 from viewledger.session import build_session
+from viewledger.sources.database import Database
+from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import read_responses
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.service import live_fetcher
@@ -55,7 +59,8 @@ def _crawl(store: Store, args: Arguments) -> None:
             fetcher, args.landing, args.run_id, scratch, pages_per_landing=args.pages_per_landing
         )
         if args.what == "days":
-            crawler.crawl(pending_calls(store, _today(args))).groupBy("whole").count().show()
+            pending = status.slices_to_load(store, _today(args))
+            crawler.crawl(opening_calls(pending)).groupBy("whole").count().show()
         elif args.what == "catalog":
             crawler.crawl(catalog_calls(store[ACCOUNTS].read())).groupBy("whole").count().show()
         else:
@@ -118,6 +123,14 @@ def _sql(store: Store, args: Arguments) -> None:
     _deliver(store.spark.sql(args.statement), args)
 
 
+def _export(store: Store, args: Arguments) -> None:
+    """Append a table, or its rows that meet a condition, to a SQL database."""
+    spec = next(spec for spec in _TABLES if spec.name == args.table)
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    rows = read_table(store.spark, store.path, spec).where(args.where)
+    Database(args.url, properties).append(rows, args.into or spec.name, args.connections)
+
+
 def _compact(store: Store, _: Arguments) -> None:
     """Merge small files, then print the folders that no table uses any more."""
     for spec in _TABLES:
@@ -204,6 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("settings", nargs="*", metavar="setting=value")
     command("sql", _sql, shown).add_argument("statement")
     command("compact", _compact)
+
+    export = command("export", _export)
+    export.add_argument("table", choices=[spec.name for spec in _TABLES], metavar="table")
+    export.add_argument("url", help="a JDBC URL")
+    export.add_argument("--properties", type=Path, help="a JSON file of connection properties")
+    export.add_argument("--into", help="the table in the database; default: the same name")
+    export.add_argument("--where", default="true", help="a Spark SQL condition")
+    export.add_argument("--connections", type=int, default=8)
     return parser
 
 
@@ -215,4 +236,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     args.landing = args.landing or export_path(args.store, RESPONSES)
-    args.run(Store(build_session(), args.store), args)
+    spark = build_session()
+    if args.run is not _import and not SharedPath(spark, args.store).exists():
+        raise SystemExit(f"{args.store} does not exist; start a store with 'viewledger import'")
+    try:
+        args.run(Store(spark, args.store), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from None

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,8 +62,16 @@ def xml_fields(responses: DataFrame) -> DataFrame:
         ]
     )
 
+    def root_of(body: str) -> Element:
+        """Like the check of the page, this takes a prefixed name as it is written."""
+        tree, parser = TreeBuilder(), expat.ParserCreate()
+        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+        parser.CharacterDataHandler = tree.data
+        parser.Parse(body, True)
+        return tree.close()
+
     def fields_of(response_id: int, body: str) -> Iterator[tuple]:
-        for payload in ElementTree.fromstring(body)[:1]:
+        for payload in root_of(body)[:1]:
             for record_no, record in enumerate(payload, start=1):
                 for name, value in record.attrib.items():
                     yield response_id, record_no, record.tag, f"@{name}", value

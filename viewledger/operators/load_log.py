@@ -117,18 +117,16 @@ def log_entries(slices: DataFrame, after_seq: int) -> DataFrame:
     return numbered.select("seq", *LOGGED_SLICE, "stats_state")
 
 
-def sync_progress(states: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
+def sync_progress(
+    accounts: DataFrame, states: DataFrame, today: date, days_back: int = DAYS_BACK
+) -> DataFrame:
     """From one state per slice: each account's recent days by state, and its first pending one."""
-    recent = in_calendar("stats_date", today, days_back)
-    state = F.when(recent, F.col("stats_state"))
-    calendar = F.sequence(F.lit(today - timedelta(days_back)), F.lit(today))
-    frozen_dates = F.collect_set(F.when(state == FROZEN, F.col("stats_date")))
-    return states.groupBy("userid").agg(
-        F.size(frozen_dates).alias("frozen_days"),
-        F.count_if(state == LIVE).cast("int").alias("live_days"),
-        (days_back + 1 - F.count_if(recent)).cast("int").alias("unsynced_days"),
-        F.array_min(F.array_except(calendar, frozen_dates)).alias("first_pending"),
-    )
+    recent = states.where(in_calendar("stats_date", today, days_back))
+    calendar = date_spine(accounts, today, days_back).join(recent, LOGGED_SLICE, "left")
+    state = F.coalesce("stats_state", F.lit(UNSYNCED))
+    days = (F.count_if(state == s).cast("int").alias(f"{s}_days") for s in (FROZEN, LIVE, UNSYNCED))
+    first_pending = F.min(F.when(state != FROZEN, F.col("stats_date"))).alias("first_pending")
+    return calendar.groupBy("userid").agg(*days, first_pending)
 
 
 def _latest_date(log: DataFrame, state: str, name: str) -> DataFrame:

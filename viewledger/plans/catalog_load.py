@@ -13,6 +13,7 @@ from viewledger.operators.paging import CurrentPages
 from viewledger.plans.staging import stage_pages
 from viewledger.schemas import (
     LONG,
+    PHOTO,
     PHOTO_DETAILS,
     PHOTO_FAVES,
     PHOTO_TAGS,
@@ -58,18 +59,18 @@ def load_catalog(responses: DataFrame, store: Store) -> DataFrame:
 def merge_recent_updates(responses: DataFrame, store: Store) -> DataFrame:
     """Upsert recently updated photos; return the merged catalogue with each photo's `action`.
 
-    Updates without an id or a time go to the table `rejected_updates`.
+    The stored rows of other photos stay exactly as they are. Updates without an id or a time go
+    to the table `rejected_updates`.
     """
-    scratch = Scratch(store.spark)
-    details, rejected = store[PHOTO_DETAILS], store[REJECTED_UPDATES]
-    updates = scratch.save(walks.recent_updates(CurrentPages(responses)))
+    details = store[PHOTO_DETAILS]
+    before = details.read()
+    sent = Scratch(store.spark).save(walks.recent_updates(CurrentPages(responses)).distinct())
     usable = F.col("id").isNotNull() & F.col("lastupdate").isNotNull()
-    merged, _ = run_together(
-        store.spark,
-        [
-            partial(scratch.save, merge_updates(details.read(), updates.where(usable))),
-            partial(rejected.append, updates.where(~usable).subtract(rejected.read())),
-        ],
-    )
-    details.overwrite(merged.drop("action"))
-    return merged
+    store[REJECTED_UPDATES].append_new(sent.where(~usable), sent.columns)
+
+    updates = sent.where(usable)
+    merged = merge_updates(details.matching(updates.select(*PHOTO).distinct()), updates)
+    with Scratch(store.spark) as scratch:
+        changed = scratch.save(merged.where(F.col("action") != "kept").drop("action"))
+        details.replace(changed.select(*PHOTO), changed)
+    return merge_updates(before, updates)

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.calls import is_opening, opening_calls, sent_arguments
-from viewledger.operators.load_log import pending_slices
+from viewledger.operators.calls import is_opening, sent_arguments
 from viewledger.operators.paging import is_complete, kept_pages
 from viewledger.operators.skew import lookup, with_each_number, with_unique_ids
 from viewledger.operators.snapshots import required_fetches, run_progress
 from viewledger.operators.validation import check_pages, is_good
-from viewledger.schemas import ACCOUNTS, CALL, REQUESTS, SLICE, STATS_STATUS
+from viewledger.schemas import CALL, REQUESTS, SLICE
 from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import land_pages, read_responses
 from viewledger.sources.scratch import Scratch
@@ -34,11 +32,6 @@ def queue_calls(store: Store, calls: DataFrame) -> int:
     return queue.append(numbered).rows_written
 
 
-def pending_calls(store: Store, today: date) -> DataFrame:
-    """The opening calls of every slice that the store still has to load."""
-    return opening_calls(pending_slices(store[ACCOUNTS].read(), store[STATS_STATUS].read(), today))
-
-
 @dataclass(frozen=True)
 class Crawler:
     """One polling run. Starting it again under the same `run_id` resumes it.
@@ -130,21 +123,23 @@ class Crawler:
 
     def _fetch_and_land(self, wave: DataFrame) -> DataFrame:
         """Every answer is written before it is used, so that no plan calls the service twice."""
-        portions = [wave]
-        if self.pages_per_landing:
-            wave = self.scratch.save(wave)
-            count = max(1, math.ceil(wave.count() / self.pages_per_landing))
-            dealt = F.pmod(F.xxhash64(*_PAGE), F.lit(count))
-            portions = [wave.where(dealt == portion) for portion in range(count)]
-
         folder = self.scratch.new_path()
-        for number, portion in enumerate(portions):
+        for number, portion in enumerate(self._portions(wave)):
             answers = self.fetcher(portion.withColumn("arguments", sent_arguments()))
             saved = self.scratch.save(answers.drop("arguments"), f"{folder}/portion={number}")
             land_pages(self._in_run(saved.where("response_id IS NOT NULL")), self.landing)
         answers = self.scratch.spark.read.schema(saved.schema).parquet(folder)
         return self.scratch.save(check_pages(answers).select(*wave.columns, *_OUTCOME))
 
+    def _portions(self, wave: DataFrame) -> list[DataFrame]:
+        count = math.ceil(wave.count() / self.pages_per_landing) if self.pages_per_landing else 1
+        if count <= 1:
+            return [wave]
+        dealt = wave.withColumn("portion", F.pmod(F.xxhash64(*_PAGE), F.lit(count)))
+        # In sorted files, reading one portion skips the others.
+        saved = self.scratch.save(dealt.orderBy("portion"))
+        return [saved.where(F.col("portion") == number).drop("portion") for number in range(count)]
+
 
 def _end_of_walk() -> Column:
     """Aggregates a call's pages to the first that is not good or promises no further one."""

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.functions.text import sum_or_zero
 from viewledger.operators import daily_tables
-from viewledger.operators.load_log import in_calendar, pending_slices
+from viewledger.operators.load_log import in_calendar
 from viewledger.operators.paging import Pages
 from viewledger.operators.referrer_reports import views_of
 from viewledger.operators.skew import lookup
 from viewledger.plans.staging import Snapshots, stage_slices
-from viewledger.plans.status import log_states
+from viewledger.plans.status import log_states, slices_to_load
 from viewledger.schemas import SLICE, TableSpec
 from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
@@ -93,14 +93,13 @@ def load_pending(
 
     Returns the loaded slices with the `stats_state` that was logged for them.
     """
-    log = store[schemas.STATS_STATUS]
-    pending = pending_slices(store[schemas.ACCOUNTS].read(), log.read(), today)
+    pending = slices_to_load(store, today)
     recent = responses.where(in_calendar("statdate", today))
     with Scratch(store.spark) as scratch:
         snapshots = stage_slices(recent, scratch.save(pending), store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
         last_seq = log_states(store, snapshots.slices)
-    logged = log.read().where(F.col("seq") > last_seq)
+    logged = store[schemas.STATS_STATUS].read().where(F.col("seq") > last_seq)
     return logged.select("userid", F.col("stats_date").alias("statdate"), "stats_state")
 
 

@@ -96,5 +96,5 @@ def _open_rewind(store: Store, not_after: date) -> DataFrame:
     rewinds = store[OPEN_REWINDS]
     if rewinds.read().isEmpty():
         from_dates = last_live_dates(store[STATS_STATUS].read())
-        rewinds.overwrite(from_dates.where(F.col("from_date") <= not_after))
+        rewinds.append(from_dates.where(F.col("from_date") <= not_after))
     return rewinds.read()

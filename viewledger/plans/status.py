@@ -1,4 +1,4 @@
-"""Writing the load log."""
+"""Reading and writing the load log of a store."""
 
 from __future__ import annotations
 
@@ -7,11 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.load_log import FROZEN, log_entries, state_of
-from viewledger.schemas import SLICE, STATS_STATUS
+from viewledger.operators.load_log import FROZEN, log_entries, pending_slices, state_of
+from viewledger.schemas import ACCOUNTS, SLICE, STATS_STATUS
 from viewledger.sources.store import Store
 
 
+def slices_to_load(store: Store, today: date) -> DataFrame:
+    """The pending (`userid`, `statdate`) of the store's accounts."""
+    if not store[ACCOUNTS].exists():
+        raise FileNotFoundError(f"the store {store.path} has no table of accounts")
+    return pending_slices(store[ACCOUNTS].read(), store[STATS_STATUS].read(), today)
+
+
 def log_states(store: Store, slices: DataFrame) -> int:
     """Log the `stats_state` of distinct slices. Returns the `seq` that all new rows exceed."""
     log = store[STATS_STATUS]

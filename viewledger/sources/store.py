@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,11 +84,13 @@ class Table:
         version, folders = self._current()
         return Change(0, self._commit(version, folders, new=rows))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from this table, its whole content."""
-        self._commit(self._current()[0], [], new=rows)
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Change:
+        """Append those of `rows` whose key the table lacks. Doing so twice adds nothing."""
+        known = self.matching(rows.select(*key)).select(*key).distinct()
+        return self.append(lookup(rows, known, key, "left_anti"))
 
     def truncate(self) -> None:
+        """Leave the table without rows."""
         self._commit(self._current()[0], [])
 
     def delete(self, keys: DataFrame, since: str | None = None) -> Change:

@@ -119,11 +119,11 @@ def follow_new_faves(
 
     Whatever that table holds counts as known too, so each is appended exactly once.
     """
-    announced, key = store[NEW_FAVES], NEW_FAVES.schema.names
 
     def apply(batch: DataFrame, _: Scratch) -> None:
-        known = store[PHOTO_FAVES].read().select(*key).union(announced.read()).distinct()
-        announced.append(batch.distinct().join(known, key, "left_anti"))
+        seen, key = batch.distinct(), batch.columns
+        stored = store[PHOTO_FAVES].matching(seen).select(*key).distinct()
+        store[NEW_FAVES].append_new(seen.join(stored, key, "left_anti"), key)
 
     stream = seen_faves(follow_folder(store.spark, landing))
     return for_each_batch(stream, apply, checkpoint, every)

@@ -95,12 +95,9 @@ def follow_sync_progress(
         today = clock()
         states.replace(changed.select(*LOGGED_SLICE), changed)
         stale = progress.read().where(F.col("as_of") != today)
-        update_summary(
-            progress,
-            states,
-            changed.select("userid").union(stale.select("userid")),
-            lambda rows: sync_progress(rows, today).withColumn("as_of", F.lit(today)),
-        )
+        accounts = changed.select("userid").union(stale.select("userid")).distinct()
+        rows = sync_progress(accounts, states.matching(accounts), today)
+        progress.replace(accounts, rows.withColumn("as_of", F.lit(today)))
 
     log = follow_folder(store.spark, log_folder, STATS_STATUS.schema)
     return for_each_batch(current_status(log).drop("log_rows"), apply, checkpoint, every)
