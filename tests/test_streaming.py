@@ -20,6 +20,7 @@ from tests.samples import (
     totals_page,
     whole_run,
 )
+from viewledger.plans.status import slices_to_load
 from viewledger.schemas import ACCOUNTS, PHOTO_FAVES, RESPONSES, STATS_PHOTOS, STATS_STATUS
 from viewledger.streaming import live, load, monitors
 
@@ -35,7 +36,7 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_the_load_survives_split_runs_a_stop_and_a_later_run(spark, store, deliver, monkeypatch):
+def test_the_load_survives_split_runs_a_stop_and_late_pages(spark, store, deliver, monkeypatch):
     store[ACCOUNTS].create(table(spark, ACCOUNTS, [{"userid": "a"}, {"userid": "b"}]))
     store[STATS_STATUS].create(table(spark, STATS_STATUS, log_rows(("b", YESTERDAY, "frozen"))))
     start = partial(load.follow_load, store, clock=lambda: TODAY)
@@ -59,8 +60,12 @@ def test_the_load_survives_split_runs_a_stop_and_a_later_run(spark, store, deliv
         deliver(start, first[3:])
     assert report() == [("a", 16, "loaded", 1, 1, 1, 4, "frozen"), ignored]
 
+    deliver(start, [photos_page({}, pages=2, run_id=1, statdate=YESTERDAY)])
+    assert report() == [("a", 17, "waiting", None, None, None, None, None), ignored]
+    assert ("a", YESTERDAY) in listed(slices_to_load(store, TODAY))
+
     deliver(start, second)
-    assert report() == [("a", 32, "loaded", 2, 1, 2, 4, "frozen"), ignored]
+    assert report() == [("a", 33, "loaded", 2, 1, 2, 4, "frozen"), ignored]
     assert listed(store[STATS_PHOTOS].read(), "id") == [("run2",)]
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewledger.functions.json_bodies import decode, record_texts
+from viewledger.functions.reuse import built_once
 
 _COLLECTION = "id string, title string, collection array<string>"
 _NODE = "struct<id string, title string, parent_id string, path array<int>, nested array<string>>"
 
 
-def collection_nodes(payload: Column | str) -> Column:
-    """Every collection of a tree payload, at any depth, as one array.
+@built_once
+def collection_nodes() -> Column:
+    """Every collection in a page's `payload`, at any depth, as one array.
 
     A node has `id`, `title`, `parent_id`, its `path` of positions from the top, and the JSON of
     the collections directly `nested` in it. A tree arrives in a single body, so it is opened
@@ -36,10 +38,10 @@ def collection_nodes(payload: Column | str) -> Column:
         deeper = F.array_append(levels, F.flatten(F.transform(deepest, children)))
         return F.when(F.size(deepest) == 0, levels).otherwise(deeper)
 
-    tops = F.coalesce(record_texts(payload, "collection"), F.array())
+    tops = F.coalesce(record_texts("payload", "collection"), F.array())
     nothing = F.lit(None)
     above_the_top = F.array(F.array(F.struct(nothing, nothing, nothing, F.array(), tops)))
     # Every level opens a list, so a tree is never deeper than its count of brackets.
-    steps = F.array_repeat(F.lit(0), F.regexp_count(payload, F.lit(r"\[")))
+    steps = F.array_repeat(F.lit(0), F.regexp_count("payload", F.lit(r"\[")))
     levels = F.aggregate(steps, above_the_top.cast(f"array<array<{_NODE}>>"), descend)
     return F.filter(F.flatten(levels), lambda node: F.size(node["path"]) > 0)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.reuse import built_once
 from viewledger.operators.validation import JSON
 from viewledger.schemas import PARAM_NAMES, REFERRER_TABLES
 
@@ -86,7 +87,7 @@ DAILY_OPENINGS = (
 )
 
 
-@cache
+@built_once
 def is_opening() -> Column:
     """Whether a row is one of a slice's ten opening calls or an account's catalogue call."""
     return reduce(or_, (opening.matches() for opening in (*DAILY_OPENINGS, CATALOG)))

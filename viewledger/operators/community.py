@@ -21,17 +21,13 @@ def fan_counts(faves: DataFrame) -> DataFrame:
 def top_fans(faves: DataFrame, pages: Pages, limit: int = 10) -> DataFrame:
     """Each account's keenest fans. `is_contact` is null where its contact list is unknown."""
     fans = top_per_group(fan_counts(faves), ["userid"], [F.desc("photos"), "nsid"], limit)
-    # Every page also yields a null contact, which marks the account's list as known.
-    listed = F.array_append(F.coalesce("records._nsid", F.array()), F.lit(None).cast("string"))
-    contacts = contact_pages(pages).select("userid", F.explode(listed).alias("nsid")).distinct()
-    asked = fans.withColumn("asked", F.explode(F.array("nsid", F.lit(None))))
-    answers = contacts.select("userid", F.col("nsid").alias("asked"), F.lit(True).alias("found"))
-    is_contact = F.max(F.when(F.col("found"), F.col("asked").isNotNull()))
-    return (
-        lookup(asked, answers, ["userid", "asked"])
-        .groupBy("userid", "place", "nsid", "photos")
-        .agg(is_contact.alias("is_contact"))
-    )
+    lists = contact_pages(pages)
+    contacts = lists.select("userid", F.explode("records._nsid").alias("nsid")).distinct()
+    owners = lists.select("userid").distinct()
+    fans = lookup(fans, contacts.withColumn("listed", F.lit(True)), ["userid", "nsid"])
+    fans = lookup(fans, owners.withColumn("has_list", F.lit(True)), ["userid"])
+    is_contact = F.when(F.col("has_list"), F.col("listed").isNotNull())
+    return fans.select("userid", "place", "nsid", "photos", is_contact.alias("is_contact"))
 
 
 def fan_influence(faves: DataFrame, scratch: Scratch, iterations: int = 20) -> DataFrame:

@@ -157,7 +157,7 @@ def _counters(pages: Pages, method: str, argument: str, names: Sequence[str]) ->
 
 def _collections(pages: Pages) -> DataFrame:
     trees = pages.where(calls.DAY_COLLECTIONS.matches())
-    return trees.select(*SLICE, "response_id", F.inline(collection_nodes("payload")))
+    return trees.select(*SLICE, "response_id", F.inline(collection_nodes()))
 
 
 def _viewed_collections(pages: Pages) -> DataFrame:

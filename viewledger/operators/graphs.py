@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.text import sum_or_zero
 from viewledger.operators.skew import lookup
 from viewledger.sources.scratch import Scratch
 
@@ -14,18 +15,15 @@ _ITERATIONS_PER_SAVE = 5
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with one member of its `component`.
 
-    Every pass merges each node into the neighbour, or itself, that hashes lowest, and drops the
-    edges inside merged groups. A fresh hash shrinks any graph by a constant factor, so a chain
-    needs only logarithmically many passes (randomised contraction; Bögeholz, Brand and Todor).
+    In every pass each node points to the neighbour, or itself, that hashes lowest, and is merged
+    into the node that a few such steps lead to. Edges inside merged groups are dropped. A fresh
+    hash shrinks any graph by a constant factor, so even a chain needs only logarithmically many
+    passes (randomised contraction; Bögeholz, Brand and Todor).
     """
     merges = []
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        ends = (F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in ("a", "b"))
-        choices = edges.select(
-            F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice")
-        )
-        merge = scratch.save(choices.groupBy("node").agg(F.min("choice")["node"].alias("into")))
+        step = scratch.save(_lowest_neighbours(edges, seed=len(merges)))
+        merge = scratch.save(_follow(_follow(step, "into", step), "into", step))
         merges.append(merge)
         merged = _follow(_follow(edges, "a", merge), "b", merge).where("a <> b")
         edges = scratch.save(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
@@ -53,24 +51,26 @@ def page_rank(
     links = lookup(edges, out_weights, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
+    sent = links.select(F.col("source").alias("node"), F.col("share").alias("passed"))
+    got = links.select(F.col("target").alias("node"), F.col("share").alias("inflow"))
     nodes = scratch.save(
-        links.selectExpr("stack(2, source, share, NULL, target, NULL, share) AS (node, out, in)")
+        sent.unionByName(got, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.coalesce(F.sum("out"), F.lit(0.0)).alias("passed"), F.sum("in").alias("inflow"))
+        .agg(sum_or_zero("passed").alias("passed"), F.sum("inflow").alias("inflow"))
     )
-    size, passed = nodes.agg(F.count("*"), F.avg("passed")).first()
+    size, mean_passed = nodes.agg(F.count("*"), F.avg("passed")).first()
     if size == 0:
         return nodes.select("node", F.lit(1.0).alias("score"))
 
     pool = F.lit(None).cast(nodes.schema["node"].dataType)
     one_row = edges.sparkSession.range(1, numPartitions=1)
     targets = nodes.where(F.col("inflow").isNotNull())
-    steps = scratch.save(
-        lookup(links, targets.select(F.col("node").alias("source")), ["source"], "left_semi")
-        .union(targets.select("node", pool, 1 - F.col("passed")))
-        .union(targets.select(pool, "node", F.col("inflow") / size))
-        .union(one_row.select(pool, pool, F.lit(1 - passed)))
-    )
+    between_targets = lookup(links, targets.selectExpr("node AS source"), ["source"], "left_semi")
+    into_pool = targets.select("node", pool, 1 - F.col("passed"))
+    out_of_pool = targets.select(pool, "node", F.col("inflow") / size)
+    within_pool = one_row.select(pool, pool, F.lit(1 - mean_passed))
+    steps = scratch.save(between_targets.union(into_pool).union(out_of_pool).union(within_pool))
+
     held = one_row.select(pool.alias("source"), F.lit(float(size)).alias("amount"))
     for iteration in range(1, iterations + 1):
         held = (
@@ -86,6 +86,12 @@ def page_rank(
     return received.select("node", (base + F.coalesce("amount", F.lit(0.0))).alias("score"))
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("low"))
+    return choices.groupBy("node").agg(F.min("low")["node"].alias("into"))
+
+
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by what they were merged `into`, where they were."""
     moves = merge.select(F.col("node").alias(column), F.col("into").alias("moved"))

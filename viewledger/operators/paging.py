@@ -160,5 +160,9 @@ def _latest_attempts(attempts: DataFrame, content: list[str], *apart: Column) ->
 
 
 def _unpacked(pages: DataFrame) -> DataFrame:
-    """Later filters stop at a generator. Pushed into one side of a join, they would unshare it."""
+    """Spread the structs into columns through a generator, which later filters cannot pass.
+
+    A filter pushed into just one side of the join in `current_pages` would stop the two sides from
+    sharing their shuffle, and every body would be read and parsed twice.
+    """
     return pages.selectExpr("inline(array(struct(call.*, run_id, page, content.*)))")

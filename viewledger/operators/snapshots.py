@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import utc_date
 from viewledger.functions.json_bodies import records
+from viewledger.functions.reuse import built_once
 from viewledger.functions.text import after_first_dash
 from viewledger.functions.trees import collection_nodes
 from viewledger.operators import calls
@@ -37,27 +38,12 @@ _LEADS_TO = {
 
 def follow_ups(kept: DataFrame) -> DataFrame:
     """The run and call that each record of a complete opening fetch leads to; repeats stay."""
-    method = F.col("method")
-    short_ids = F.transform(collection_nodes("payload"), lambda node: after_first_dash(node["id"]))
-    entries = (
-        F.when(method == calls.SET_LIST, records("payload", "photoset", "id string")["id"])
-        .when(method == calls.COLLECTION_TREE, short_ids)
-        .when(method == calls.USER_PHOTOS, records("payload", "photo", "id string")["id"])
-        .otherwise(records("payload", "domain", "name string")["name"])
-    )
-    next_methods = F.create_map(*(F.lit(part) for pair in _LEADS_TO.items() for part in pair))
-    params = (
-        F.when(method == calls.SET_STATS, calls.dated_params(photoset_id="entry"))
-        .when(method == calls.COLLECTION_STATS, calls.dated_params(collection_id="entry"))
-        .when(method.isin(*calls.REFERRERS.values()), calls.dated_params(domain="entry"))
-        .otherwise(calls.params(photo_id="entry"))
-    )
-    listings = kept.where(method.isin(*_LEADS_TO) & calls.is_opening())
-    listed = listings.select(*_FETCH, F.explode(entries).alias("entry")).dropna(subset="entry")
+    listings = kept.where(F.col("method").isin(*_LEADS_TO) & calls.is_opening())
+    entries = listings.select(*_FETCH, F.explode(_listed_entries()).alias("entry"))
     return (
-        lookup(listed, complete_fetches(listings), _FETCH, "left_semi")
-        .withColumn("method", F.explode(next_methods[method]))
-        .withColumn("params", params)
+        lookup(entries.dropna(subset="entry"), complete_fetches(listings), _FETCH, "left_semi")
+        .withColumn("method", F.explode(_next_methods()))
+        .withColumn("params", _params_for_entry())
         .select(*_FETCH)
     )
 
@@ -123,5 +109,35 @@ def snapshot_slices(snapshot: DataFrame, responses: DataFrame) -> DataFrame:
     return slices.join(begun, RUN).select(*RUN, state.alias("stats_state"))
 
 
+@built_once
+def _listed_entries() -> Column:
+    """The names or ids on a listing's page, in the form that its follow-ups send."""
+    method = F.col("method")
+    short_ids = F.transform(collection_nodes(), lambda node: after_first_dash(node["id"]))
+    return (
+        F.when(method == calls.SET_LIST, records("payload", "photoset", "id string")["id"])
+        .when(method == calls.COLLECTION_TREE, short_ids)
+        .when(method == calls.USER_PHOTOS, records("payload", "photo", "id string")["id"])
+        .otherwise(records("payload", "domain", "name string")["name"])
+    )
+
+
+@built_once
+def _next_methods() -> Column:
+    leads_to = F.create_map(*(F.lit(part) for pair in _LEADS_TO.items() for part in pair))
+    return leads_to[F.col("method")]
+
+
+@built_once
+def _params_for_entry() -> Column:
+    method = F.col("method")
+    return (
+        F.when(method == calls.SET_STATS, calls.dated_params(photoset_id="entry"))
+        .when(method == calls.COLLECTION_STATS, calls.dated_params(collection_id="entry"))
+        .when(method.isin(*calls.REFERRERS.values()), calls.dated_params(domain="entry"))
+        .otherwise(calls.params(photo_id="entry"))
+    )
+
+
 def _newest_whole_run() -> Column:
     return F.max(F.when(F.col("whole"), F.col("run_id")))

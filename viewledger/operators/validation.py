@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions import json_bodies, xml_bodies
+from viewledger.functions.reuse import built_once
 from viewledger.functions.text import as_number
 from viewledger.operators.skew import spread_few_files
 
@@ -59,8 +58,7 @@ def failed_pages(responses: DataFrame) -> DataFrame:
     return distinct_pages(with_verdicts(responses).where(is_failure()))
 
 
-# These expressions never vary and take many calls to the JVM to build, so they are built once.
-@cache
+@built_once
 def _parsed_bodies() -> Column:
     """Parsing inside a generator keeps the optimizer from copying it into every later filter."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
@@ -71,7 +69,7 @@ def _parsed_bodies() -> Column:
     return F.inline(F.array(parses))
 
 
-@cache
+@built_once
 def _checks() -> list[dict[str, Column]]:
     """The columns to derive from parsed bodies; each step builds on those before it."""
 

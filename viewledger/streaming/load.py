@@ -5,7 +5,8 @@ only says which slices changed, and those are worked out again from all their pa
 batch therefore changes no facts.
 
 A slice that was frozen before the stream met it is counted but never applied. One that the stream
-froze itself stays open to it, since a newer whole run may merely have landed later.
+froze itself stays open to it, since a newer whole run may merely have landed later. If a late page
+shows that a loaded run was not whole after all, its slice is logged as live, to be polled again.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.load_log import pending_slices
+from viewledger.operators.load_log import LIVE, pending_slices
 from viewledger.plans.daily_load import replace_daily_tables
-from viewledger.plans.staging import stage_slices
+from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import (
     ACCOUNTS,
@@ -68,36 +69,43 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
     """Bring the slices that a batch of pages belongs to up to date."""
     pages, outcomes = store[STREAMED_PAGES], store[STREAMED_SLICES]
     touched = scratch.save(batch.select(*SLICE).distinct())
+    loaded_before = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
 
     def find_open_slices() -> DataFrame:
         accounts = store[ACCOUNTS].read().join(touched, "userid", "left_semi")
         pending = pending_slices(accounts, store[STATS_STATUS].read(), today)
-        ours = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
-        return scratch.save(touched.join(pending.union(ours), SLICE, "left_semi"))
+        return scratch.save(touched.join(pending.union(loaded_before), SLICE, "left_semi"))
 
     open_slices, _ = run_together(store.spark, [find_open_slices, partial(pages.append, batch)])
     landed = pages.matching(touched)
     snapshots = stage_slices(landed, open_slices, store, scratch)
 
+    undone = loaded_before.join(snapshots.slices, SLICE, "left_anti")
+    if not undone.isEmpty():
+        log_states(store, undone.withColumn("stats_state", F.lit(LIVE)))
+
+    note_outcomes = partial(outcomes.replace, touched, _outcomes(landed, open_slices, snapshots))
+    if snapshots.slices.isEmpty():
+        note_outcomes()
+        return
+    # Outcomes go before the log, or a stop between them would hide a slice as frozen by others.
+    run_together(store.spark, [partial(replace_daily_tables, store, snapshots), note_outcomes])
+    log_states(store, snapshots.slices)
+
+
+def _outcomes(landed: DataFrame, open_slices: DataFrame, snapshots: Snapshots) -> DataFrame:
     outcome = (
         F.when(F.col("run_id").isNotNull(), "loaded")
         .when(F.col("is_open"), "waiting")
         .otherwise("ignored")
     )
-    rows = (
+    return (
         landed.groupBy(*SLICE)
         .agg(F.count_distinct("response_id").alias("landed"))
         .join(open_slices.withColumn("is_open", F.lit(True)), SLICE, "left")
         .join(snapshots.slices, SLICE, "left")
         .select(*SLICE, "landed", outcome.alias("outcome"), "run_id", "stats_state")
     )
-    note_outcomes = partial(outcomes.replace, touched, rows)
-    if snapshots.slices.isEmpty():
-        note_outcomes()
-        return
-    # Outcomes go before the log, or a stop between them would hide a slice as frozen by others.
-    run_together(store.spark, [partial(replace_daily_tables, store, snapshots), note_outcomes])
-    log_states(store, snapshots.slices)
 
 
 def stream_report(store: Store) -> DataFrame:
