@@ -71,7 +71,7 @@ def page_rank(
     within_pool = one_row.select(pool, pool, F.lit(1 - mean_passed))
     steps = scratch.save(between_targets.union(into_pool).union(out_of_pool).union(within_pool))
 
-    held = one_row.select(pool.alias("source"), F.lit(float(size)).alias("amount"))
+    held = scratch.save(one_row.select(pool.alias("source"), F.lit(float(size)).alias("amount")))
     for iteration in range(1, iterations + 1):
         held = (
             lookup(steps, held, ["source"], "inner")

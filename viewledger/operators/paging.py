@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.skew import lookup, with_each_number
-from viewledger.operators.validation import check_pages, is_checkable, is_failure, is_good
+from viewledger.operators.validation import (
+    check_for_keeping,
+    check_pages,
+    is_checkable,
+    is_failure,
+    is_good,
+)
 from viewledger.schemas import CALL
 
 _FETCH = ["run_id", "call"]
@@ -40,11 +46,7 @@ def sift_pages(responses: DataFrame) -> DataFrame:
 
     Failed attempts also have their `http_status`, `body`, `code` and `message`.
     """
-    attempts = (
-        check_pages(responses)
-        .where(is_good() | is_failure())
-        .withColumn("body", F.when(is_failure(), F.col("body")))
-    )
+    attempts = check_for_keeping(responses).where(is_good() | is_failure())
     failed_id = F.when(is_failure(), F.col("response_id"))
     content = [*_CONTENT, "verdict", "http_status", "body", "code", "message"]
     return _unpacked(_latest_attempts(attempts, content, failed_id))

@@ -36,8 +36,9 @@ def first_stat_date(stats: DataFrame) -> DataFrame:
 
 
 def photo_history(stats: DataFrame, photo_id: str) -> DataFrame:
-    """One photo's rows in date order, and in a repeatable order within a day."""
-    return stats.where(F.col("id") == photo_id).orderBy("statdate", *stats.columns)
+    """One photo's rows in date order."""
+    # The second key lets the sort split a day that holds very many rows.
+    return stats.where(F.col("id") == photo_id).orderBy("statdate", F.spark_partition_id())
 
 
 def favorited_rows(stats: DataFrame, first: date, last: date) -> DataFrame:

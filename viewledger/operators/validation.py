@@ -9,6 +9,7 @@ from viewledger.functions import json_bodies, xml_bodies
 from viewledger.functions.reuse import built_once
 from viewledger.functions.text import as_number
 from viewledger.operators.skew import spread_few_files
+from viewledger.schemas import CHECKED_PAGE
 
 JSON = "json"
 XML = "rest"
@@ -36,13 +37,22 @@ def check_pages(responses: DataFrame) -> DataFrame:
     payload       the JSON object that holds the answer, or the whole XML document
     payload_name  the name of that JSON object
     page_count    the pages that a good page says its call has, at least 1
+
+    Pages that were checked before are passed through, so they can stand in for landed ones.
     """
+    if set(CHECKED_PAGE.names) <= set(responses.columns):
+        return responses
     checked = spread_few_files(responses).select("*", _parsed_bodies())
     for step in _checks():
         checked = checked.withColumns(step)
     return checked.drop("as_json", "as_xml", "entry")
 
 
+def check_for_keeping(responses: DataFrame) -> DataFrame:
+    """Checked pages that keep their `body` only if it failed; a good one has its `payload`."""
+    return check_pages(responses).withColumn("body", F.when(is_failure(), F.col("body")))
+
+
 def distinct_pages(responses: DataFrame) -> DataFrame:
     """Each attempt once, however often it was landed."""
     return responses.dropDuplicates(["response_id"])

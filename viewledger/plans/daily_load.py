@@ -96,7 +96,8 @@ def load_pending(
     pending = slices_to_load(store, today)
     recent = responses.where(in_calendar("statdate", today))
     with Scratch(store.spark) as scratch:
-        snapshots = stage_slices(recent, scratch.save(pending), store, scratch)
+        wanted = lookup(recent, scratch.save(pending), SLICE, "left_semi")
+        snapshots = stage_slices(wanted, store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
         last_seq = log_states(store, snapshots.slices)
     logged = store[schemas.STATS_STATUS].read().where(F.col("seq") > last_seq)

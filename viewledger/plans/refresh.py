@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.audits import slice_contents
 from viewledger.operators.load_log import dates_since, last_live_dates
+from viewledger.operators.skew import lookup
 from viewledger.plans.daily_load import PHOTO_TABLES
 from viewledger.plans.staging import stage_slices
 from viewledger.plans.status import log_states
@@ -78,17 +79,19 @@ def refresh_from_live(responses: DataFrame, store: Store, today: date) -> DataFr
     """
     from_dates = _open_rewind(store, today)
     days = dates_since(from_dates, today).toDF(*SLICE)
+    earliest = from_dates.agg(F.min("from_date")).first()[0]
+    recent = responses.where(F.col("statdate").between(F.lit(earliest), today))
     with Scratch(store.spark) as scratch:
-        dated = responses.where(F.col("statdate") <= today)
-        stage = partial(stage_slices, dated, scratch.save(days), store, scratch)
+        wanted = lookup(recent, scratch.save(days), SLICE, "left_semi")
+        stage = partial(stage_slices, wanted, store, scratch)
         snapshots, _ = run_together(store.spark, [stage, partial(rewind, store, from_dates)])
         appends = [partial(store[t.spec].append, t.build(snapshots.pages)) for t in PHOTO_TABLES]
         run_together(store.spark, appends)
         log_states(store, snapshots.slices)
     store[OPEN_REWINDS].truncate()
 
-    stored = slice_contents(*(store[spec].read() for spec in REWOUND_TABLES))
-    return days.join(stored.drop("status_rows"), SLICE, "left").fillna(0)
+    tables = (store[t].read().where(F.col(t.day) >= F.lit(earliest)) for t in REWOUND_TABLES)
+    return days.join(slice_contents(*tables).drop("status_rows"), SLICE, "left").fillna(0)
 
 
 def _open_rewind(store: Store, not_after: date) -> DataFrame:

@@ -8,11 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from viewledger.operators.paging import sift_pages
-from viewledger.operators.skew import lookup
 from viewledger.operators.snapshots import snapshot_pages, snapshot_slices
 from viewledger.operators.validation import is_failure, is_good
 from viewledger.plans.errors import record_errors
-from viewledger.schemas import SLICE
 from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
@@ -38,10 +36,7 @@ def stage_pages(responses: DataFrame, store: Store, scratch: Scratch) -> DataFra
     return pages
 
 
-def stage_slices(
-    responses: DataFrame, slices: DataFrame, store: Store, scratch: Scratch
-) -> Snapshots:
-    """Stage the given slices, parsing no others. Those without a whole run are left out."""
-    landed = lookup(responses, slices, SLICE, "left_semi")
-    pages = stage_pages(landed, store, scratch)
-    return Snapshots(pages, scratch.save(snapshot_slices(pages, landed)))
+def stage_slices(responses: DataFrame, store: Store, scratch: Scratch) -> Snapshots:
+    """Stage the daily slices of `responses`. Those without a whole run are left out."""
+    pages = stage_pages(responses, store, scratch)
+    return Snapshots(pages, scratch.save(snapshot_slices(pages, responses)))

@@ -70,6 +70,7 @@ _RESPONSE = dict(
     body=TEXT,
     fetched_at=TIME,
 )
+_VERDICT = dict(verdict=TEXT, code=LONG, message=TEXT)
 _TOTALS = dict.fromkeys(TOTAL_COUNTERS, LONG)
 _REFERRER = dict(domain=TEXT, url=TEXT, searchterm=TEXT)
 
@@ -77,7 +78,8 @@ ACCOUNTS = TableSpec("accounts", columns(userid=TEXT, username=TEXT))
 SHORT_LINKS = TableSpec("short_links", columns(link_id=LONG, short_id=TEXT, seen_at=TIME))
 REQUESTS = TableSpec("requests", columns(request_id=LONG, **CALL_TYPES))
 RESPONSES = TableSpec("responses", columns(**_RESPONSE))
-PAGE_ERRORS = TableSpec("page_errors", columns(**_RESPONSE, verdict=TEXT, code=LONG, message=TEXT))
+PAGE_ERRORS = TableSpec("page_errors", columns(**_RESPONSE, **_VERDICT))
+CHECKED_PAGE = columns(**_RESPONSE, **_VERDICT, payload=TEXT, payload_name=TEXT, page_count=LONG)
 
 STATS_STATUS = TableSpec(
     "stats_status",

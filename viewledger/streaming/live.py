@@ -12,12 +12,12 @@ from viewledger.operators.daily_tables import photo_stats
 from viewledger.operators.decoding import page_records
 from viewledger.operators.paging import CurrentPages
 from viewledger.operators.skew import top_per_group
-from viewledger.operators.validation import check_pages, is_good
+from viewledger.operators.validation import check_for_keeping, check_pages, is_good
 from viewledger.schemas import (
+    CHECKED_PAGE,
     INT,
     LONG,
     PHOTO_FAVES,
-    RESPONSES,
     SLICE,
     TEXT,
     TableSpec,
@@ -33,7 +33,7 @@ POLLS = daily_table("total_polls", run_id=LONG, total=LONG)
 LIVE_TOTALS = daily_table("live_totals", polls=LONG, run_id=LONG, total=LONG, growth=LONG)
 LEADERBOARD = daily_table("live_leaderboard", place=INT, id=TEXT, views=LONG)
 CONTENDERS = daily_table("live_leaderboard_contenders", id=TEXT, views=LONG)
-PHOTO_PAGES = TableSpec("live_leaderboard_pages", RESPONSES.schema, day="statdate")
+PHOTO_PAGES = TableSpec("live_leaderboard_pages", CHECKED_PAGE, day="statdate")
 NEW_FAVES = TableSpec("new_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT))
 TABLES = (POLLS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
 
@@ -101,7 +101,7 @@ def follow_leaderboard(
         update_summary(store[LEADERBOARD], contenders, batch.select("statdate"), best_of_days)
 
     stream = follow_folder(store.spark, landing).where(calls.DAY_PHOTOS.matches())
-    return for_each_batch(stream, apply, checkpoint, every)
+    return for_each_batch(check_for_keeping(stream).where(is_good()), apply, checkpoint, every)
 
 
 def seen_faves(responses: DataFrame) -> DataFrame:

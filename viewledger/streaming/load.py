@@ -1,8 +1,8 @@
 """The daily load, run continuously on newly landed pages.
 
-A run's pages can span batches and arrive in any order. So pages are kept in a table by day, a batch
-only says which slices changed, and those are worked out again from all their pages. Replaying a
-batch therefore changes no facts.
+A run's pages can span batches and arrive in any order. So pages are checked once and kept in a
+table by day. A batch only says which slices changed, and those are worked out again from all their
+pages. Replaying a batch therefore changes no facts.
 
 A slice that was frozen before the stream met it is counted but never applied. One that the stream
 froze itself stays open to it, since a newer whole run may merely have landed later. If a late page
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.load_log import LIVE, pending_slices
+from viewledger.operators.validation import check_for_keeping
 from viewledger.plans.daily_load import replace_daily_tables
 from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import (
     ACCOUNTS,
+    CHECKED_PAGE,
     LONG,
     REFERRER_TABLES,
-    RESPONSES,
     SLICE,
     STATS_PHOTOS,
     STATS_STATUS,
@@ -41,7 +42,7 @@ from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
 from viewledger.streaming.runner import for_each_batch
 
-STREAMED_PAGES = TableSpec("streamed_pages", RESPONSES.schema, day="statdate")
+STREAMED_PAGES = TableSpec("streamed_pages", CHECKED_PAGE, day="statdate")
 STREAMED_SLICES = daily_table(
     "streamed_slices", landed=LONG, outcome=TEXT, run_id=LONG, stats_state=TEXT
 )
@@ -58,7 +59,7 @@ def follow_load(
     """Load the pages that land in a folder. `clock` gives today's date for each batch."""
     daily_pages = follow_folder(store.spark, landing).where(F.col("statdate").isNotNull())
     return for_each_batch(
-        daily_pages,
+        check_for_keeping(daily_pages),
         lambda batch, scratch: load_batch(store, batch, clock(), scratch),
         checkpoint,
         every,
@@ -66,7 +67,7 @@ def follow_load(
 
 
 def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) -> None:
-    """Bring the slices that a batch of pages belongs to up to date."""
+    """Bring the slices that a batch of checked pages belongs to up to date."""
     pages, outcomes = store[STREAMED_PAGES], store[STREAMED_SLICES]
     touched = scratch.save(batch.select(*SLICE).distinct())
     loaded_before = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
@@ -77,14 +78,14 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
         return scratch.save(touched.join(pending.union(loaded_before), SLICE, "left_semi"))
 
     open_slices, _ = run_together(store.spark, [find_open_slices, partial(pages.append, batch)])
-    landed = pages.matching(touched)
-    snapshots = stage_slices(landed, open_slices, store, scratch)
+    snapshots = stage_slices(pages.matching(open_slices), store, scratch)
 
     undone = loaded_before.join(snapshots.slices, SLICE, "left_anti")
     if not undone.isEmpty():
         log_states(store, undone.withColumn("stats_state", F.lit(LIVE)))
 
-    note_outcomes = partial(outcomes.replace, touched, _outcomes(landed, open_slices, snapshots))
+    rows = _outcomes(pages.matching(touched), open_slices, snapshots)
+    note_outcomes = partial(outcomes.replace, touched, rows)
     if snapshots.slices.isEmpty():
         note_outcomes()
         return
