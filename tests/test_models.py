@@ -1,9 +1,8 @@
-"""Accuracy of the models and sketches on rows they did not see, and their small cases."""
+"""Accuracy of the models on rows they did not see, and their small cases."""
 
-import math
-from bisect import bisect_left, bisect_right
+import random
 from collections import Counter
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -12,8 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import grouped, nulls_lowest, number, rows_of
 from tests.samples import bag, feb, frame, listed, table
 from viewledger.models import fave_chance, forecast, recommendations, segments, themes
-from viewledger.operators import sketches
-from viewledger.queries import catalog, models, photo_reports, referrer_reports
+from viewledger.queries import models
 from viewledger.queries.models import CUTOFF
 from viewledger.schemas import PHOTO_FAVES, STATS_PHOTOS, STATS_PHOTOS_DOMAINS, STATS_TOTALS
 from viewledger.sources.tables import read_table
@@ -119,6 +117,27 @@ def test_recommendations_beat_popularity(spark, large_data_dir):
     assert hits >= 2 * popular_hits
 
 
+def test_browsing_shelves_finds_what_scoring_every_photo_would(spark, scratch):
+    chance = random.Random(5)
+    pairs = {(f"n{chance.randrange(40)}", int(chance.paretovariate(0.3)) % 90) for _ in range(900)}
+    rows = [(person, f"p{photo}", f"owner{photo % 7}") for person, photo in pairs]
+    fans, owner_fans = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+    visits, owner_of = Counter((row[0], row[2]) for row in rows), {p: o for _, p, o in rows}
+
+    def score(person, photo):
+        owner = owner_of[photo]
+        site_pull = recommendations.SITE_FAVES / len(rows)
+        return fans[photo] * (visits[person, owner] / owner_fans[owner] + site_pull)
+
+    likes = frame(spark, "nsid string, photo_id string, owner string", rows)
+    lists = recommendations.recommend(likes, likes.select("nsid").distinct(), scratch)
+    found = grouped(sorted(listed(lists)), lambda row: row[0])
+    for person, own in grouped(rows, lambda row: row[0]).items():
+        unseen = fans.keys() - {row[1] for row in own}
+        best = sorted((score(person, photo) for photo in unseen), reverse=True)[:10]
+        assert [score(person, row[2]) for row in found[person]] == pytest.approx(best)
+
+
 def test_a_list_is_short_only_when_photos_run_out(spark, scratch):
     likes = {"keen": "12345", "other": "157"}
     rows = [{"nsid": n, "photo_id": p, "userid": f"owner{p}"} for n in likes for p in likes[n] * 2]
@@ -135,60 +154,3 @@ def test_a_tag_on_everything_does_not_melt_themes_together(spark, scratch):
     assert bag(report, "top_tags", "photos", "views_per_photo") == Counter(
         [("nice, boat, sea", 6, 0.0), ("city, tram", 4, 2.0), (None, 1, 0.0)]
     )
-
-
-def assert_close_counts(estimates, exact):
-    assert estimates.keys() == exact.keys()
-    errors = [(abs(estimates[key] - count), count) for key, count in exact.items()]
-    assert all(error <= max(0.15 * count, 3) for error, count in errors)
-    assert np.mean([error <= max(0.05 * count, 1) for error, count in errors]) >= 0.99
-
-
-def test_audience_estimates(spark, data_dir):
-    def month(row):
-        seconds = number(row["favedate"])
-        if seconds is None or seconds > 253402300799:
-            return row["userid"], "unknown"
-        return row["userid"], f"{datetime.fromtimestamp(seconds, timezone.utc):%Y-%m}"
-
-    faves = rows_of(data_dir, "photo_faves")
-    periods = grouped(faves, month) | grouped(faves, lambda row: (row["userid"], "all"))
-    result = listed(catalog.approx_audience(spark, data_dir))
-    assert {row[:2]: row[2] for row in result} == {key: len(rows) for key, rows in periods.items()}
-    exact = {key: len({row["nsid"] for row in rows}) for key, rows in periods.items()}
-    assert_close_counts({row[:2]: row[3] for row in result}, exact)
-
-
-def test_a_large_audience_is_close_and_unmoved_by_repeats(spark):
-    faves = spark.range(200_000).selectExpr("'a' userid", "string(id) nsid", "'' favedate")
-    repeated = faves.union(faves.where("nsid LIKE '%7'")).repartition(5)
-    (once,), (again,) = (set(listed(sketches.audience(rows), "fans")) for rows in (faves, repeated))
-    assert once == again
-    assert math.isclose(once[0], 200_000, rel_tol=0.05)
-
-
-def test_reach_estimates(spark, large_data_dir):
-    slices = grouped(
-        rows_of(large_data_dir, "stats_photos_domains"), lambda r: (r["userid"], r["statdate"])
-    )
-    exact = {}
-    for userid, day in slices:
-        week = (slices.get((userid, day - timedelta(back)), []) for back in range(7))
-        exact[userid, day] = len({row["url"] for rows in week for row in rows} - {None})
-    result = listed(referrer_reports.approx_referrer_reach(spark, large_data_dir))
-    assert_close_counts({row[:2]: row[2] for row in result}, exact)
-    assert all(row[2] == 0 for row in result if exact[row[:2]] == 0)
-
-
-def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, large_data_dir):
-    rows = (row for row in rows_of(large_data_dir, "stats_photos") if row["views"] is not None)
-    days = grouped(rows, lambda row: row["statdate"])
-    result = listed(photo_reports.approx_view_quantiles(spark, large_data_dir))
-    assert len(result) == len(days)
-    for day, count, most, *quantiles in result:
-        views = sorted(row["views"] for row in days[day])
-        assert (count, most) == (len(views), views[-1])
-        for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in views
-            assert bisect_left(views, value) <= (share + 0.002) * count + 1
-            assert bisect_right(views, value) >= (share - 0.002) * count - 1

@@ -35,15 +35,22 @@ def as_if_large(settings):
     )
 
 
-@pytest.mark.parametrize("name", ["photo_stats", "collection_tree", "photo_urls", "walk_contacts"])
+@pytest.mark.parametrize("name", ["photo_stats", "daily_totals", "photo_urls", "walk_contacts"])
 def test_bodies_are_filtered_at_the_scan_and_parsed_once(spark, data_dir, as_if_large, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
     assert plan.count("FileScan") == 1
     assert "ReusedExchange" in plan
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 4
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(method,", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["audit_paging", "walk_set_photos", "catalog_changes", "top_fans"])
+def test_pages_that_are_used_twice_are_read_once(spark, data_dir, as_if_large, name):
+    plan = final_plan(QUERIES[name](spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[response_id", plan)) == 1
+
+
 def test_the_source_report_reads_two_columns_and_shuffles_once(spark, data_dir, as_if_large):
     plan = final_plan(QUERIES["referrer_categories"](spark, data_dir))
     assert "ReadSchema: struct<url:string,views:string>" in plan
@@ -70,6 +77,13 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, as_if_large, how)
     assert listed(looked_up) == listed(summary(rows.join(per_key, "k", how)))
 
 
+def test_a_lookup_matches_null_keys_and_refuses_unlike_ones(spark):
+    rows = spark.range(2).selectExpr("nullif(id, 0) AS k")
+    assert skew.lookup(rows, rows, ["k"], "inner").count() == 2
+    with pytest.raises(TypeError):
+        skew.lookup(rows, rows.selectExpr("int(k) AS k"), ["k"])
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS k", "id")
     plan = final_plan(skew.top_per_group(rows, ["k"], ["id"], 3))

@@ -10,7 +10,7 @@ from viewledger.operators.skew import lookup, top_per_group, with_each_number, w
 from viewledger.sources.scratch import Scratch
 
 # The taste of the whole site counts as this many of a person's own favourites.
-_SITE_FAVES = 8.0
+SITE_FAVES = 8.0
 
 
 def liked_photos(faves: DataFrame) -> DataFrame:
@@ -47,17 +47,19 @@ def recommend(likes: DataFrame, people: DataFrame, scratch: Scratch, limit: int
 
     loyalty = F.when(F.col("shelf").isNull(), 0.0).otherwise(F.col("seen") / F.col("shelf_fans"))
     pulls = lookup(visits, shelf_fans, ["shelf"]).select(
-        "nsid", "shelf", "seen", (loyalty + _SITE_FAVES / all_fans).alias("pull")
+        "nsid", "shelf", "seen", (loyalty + SITE_FAVES / all_fans).alias("pull")
     )
     browsed = with_each_number(pulls, "position", F.lit(1), F.col("seen") + limit, spread=True)
     candidates = (
         lookup(browsed, ranked, ["shelf", "position"], "inner")
-        .groupBy("nsid", "photo_id")
-        .agg(F.max(F.col("pull") * F.col("fans")).alias("score"))
+        .select("nsid", "photo_id", (F.col("pull") * F.col("fans")).alias("score"))
         .join(own, ["nsid", "photo_id"], "left_anti")
     )
-    best = top_per_group(candidates, ["nsid"], [F.desc("score"), "photo_id"], limit)
-    return best.select("nsid", "place", "photo_id")
+    order = [F.desc("score"), "photo_id"]
+    # A photo is on two shelves, so twice the limit is sure to hold enough different ones.
+    shortlist = top_per_group(candidates, ["nsid"], order, 2 * limit)
+    distinct = shortlist.groupBy("nsid", "photo_id").agg(F.max("score").alias("score"))
+    return top_per_group(distinct, ["nsid"], order, limit).select("nsid", "place", "photo_id")
 
 
 def backtest_recommendations(faves: DataFrame, scratch: Scratch, min_likes: int = 5) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.skew import lookup, with_each_number
+from viewledger.operators.skew import lookup, shared, with_each_number
 from viewledger.operators.validation import (
     check_for_keeping,
     check_pages,
@@ -32,8 +32,6 @@ from viewledger.schemas import CALL
 _FETCH = ["run_id", "call"]
 _PAGE = [*_FETCH, "page"]
 _CONTENT = ["response_id", "page_count", "fetched_at", "payload_name", "payload"]
-# Joins imply this filter. Stating it at the start lets both of their sides share one parse.
-_NUMBERED = "run_id IS NOT NULL AND page IS NOT NULL"
 
 
 def kept_pages(responses: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def complete_fetches(kept: DataFrame) -> DataFrame:
 
 def current_pages(responses: DataFrame) -> DataFrame:
     """The kept pages of each call's latest complete fetch."""
-    kept = _packed_kept_pages(responses)
+    # The join below implies this filter. With it here, both of its sides share one parse.
+    kept = _packed_kept_pages(responses.where("run_id IS NOT NULL AND page IS NOT NULL"))
     newest = (
         kept.select(*_PAGE, "content.page_count")
         .groupBy(*_FETCH)
@@ -71,7 +70,7 @@ def current_pages(responses: DataFrame) -> DataFrame:
     )
     wanted = with_each_number(newest, "page", F.lit(1), F.col("last_page"))
     # The kept pages are already partitioned and sorted for a merge join.
-    return _unpacked(kept.join(wanted.hint("merge"), _PAGE))
+    return shared(_unpacked(kept.join(wanted.hint("merge"), _PAGE)))
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,7 @@ def is_complete() -> Column:
 def audit_paging(responses: DataFrame) -> DataFrame:
     """One row per fetch: its failed attempts, missing pages and changes of page count."""
     attempts = (
-        check_pages(responses.where(is_checkable()).where(_NUMBERED))
+        check_pages(responses.where(is_checkable()))
         .select("response_id", "run_id", _call(), "page", "page_count")
         .distinct()
     )
@@ -112,6 +111,7 @@ def audit_paging(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("page_count").isNull()).alias("failed"),
         F.max_by("page_count", good_id).alias("page_count"),
     )
+    pages = shared(pages)
     fetches = pages.groupBy(*_FETCH).agg(
         F.min("first_response_id").alias("first_response_id"),
         F.sum("attempts").alias("attempts"),
@@ -122,6 +122,7 @@ def audit_paging(responses: DataFrame) -> DataFrame:
         (~F.min("page_count").eqNullSafe(F.max("page_count"))).alias("count_changed"),
         is_complete().alias("complete"),
     )
+    fetches = shared(fetches)
     # A page beyond its own count can still lie within the greater count of another page.
     beyond = pages.where(F.col("page") > F.col("page_count")).select(*_PAGE)
     changed = fetches.where("count_changed").select(*_FETCH, "page_count")
@@ -152,7 +153,7 @@ def _call() -> Column:
 
 
 def _packed_kept_pages(responses: DataFrame) -> DataFrame:
-    return _latest_attempts(check_pages(responses.where(_NUMBERED)).where(is_good()), _CONTENT)
+    return _latest_attempts(check_pages(responses).where(is_good()), _CONTENT)
 
 
 def _latest_attempts(attempts: DataFrame, content: list[str], *apart: Column) -> DataFrame:
@@ -162,9 +163,4 @@ def _latest_attempts(attempts: DataFrame, content: list[str], *apart: Column) ->
 
 
 def _unpacked(pages: DataFrame) -> DataFrame:
-    """Spread the structs into columns through a generator, which later filters cannot pass.
-
-    A filter pushed into just one side of the join in `current_pages` would stop the two sides from
-    sharing their shuffle, and every body would be read and parsed twice.
-    """
-    return pages.selectExpr("inline(array(struct(call.*, run_id, page, content.*)))")
+    return pages.select("call.*", "run_id", "page", "content.*")

@@ -25,10 +25,24 @@ def lookup(
     gives both sides their own shuffle. It also makes null keys equal. A table that Spark measures
     as small is still broadcast.
     """
-    key = F.struct(*on)
-    keyed = table.select(key.alias("lookup_key"), *(c for c in table.columns if c not in on))
-    matches = key == F.col("lookup_key")
-    return rows.join(keyed, matches if where is None else matches & where, how).drop("lookup_key")
+    if unlike := {name for name, _ in set(rows.dtypes) ^ set(table.dtypes)} & set(on):
+        raise TypeError(f"both sides need the keys {sorted(unlike)} with the same types")
+    # The hash adds nothing to the match, but rows sort much faster by a number than by a struct.
+    digest, key = F.xxhash64(*on), F.struct(*on)
+    values = (name for name in table.columns if name not in on)
+    keyed = table.select(digest.alias("lookup_digest"), key.alias("lookup_key"), *values)
+    matches = (digest == F.col("lookup_digest")) & (key == F.col("lookup_key"))
+    joined = rows.join(keyed, matches if where is None else matches & where, how)
+    return joined.drop("lookup_digest", "lookup_key")
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """Let every use of a frame within one query share its last shuffle.
+
+    Spark reuses a shuffle only where the plans below it are identical, and pushing one use's
+    filters or column choices down makes them differ. Neither can pass a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def spread_few_files(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from viewledger.functions.trees import collection_nodes
 from viewledger.operators import calls
 from viewledger.operators.load_log import state_of
 from viewledger.operators.paging import complete_fetches, is_complete
-from viewledger.operators.skew import lookup
+from viewledger.operators.skew import lookup, shared
 from viewledger.schemas import CALL, SLICE
 
 RUN = [*SLICE, "run_id"]
@@ -81,9 +81,8 @@ def run_progress(fetches: DataFrame) -> DataFrame:
 
 def choose_runs(responses: DataFrame, kept: DataFrame) -> DataFrame:
     """Every run of every slice in `responses`, with its progress and whether it is `chosen`."""
-    runs = run_progress(
-        required_fetches(kept).unionByName(responses.select(*RUN), allowMissingColumns=True)
-    )
+    fetches = required_fetches(kept).unionByName(responses.select(*RUN), allowMissingColumns=True)
+    runs = shared(run_progress(fetches))
     newest = runs.groupBy(*SLICE).agg(_newest_whole_run().alias("newest"))
     chosen = F.col("run_id").eqNullSafe(F.col("newest"))
     return lookup(runs, newest, SLICE).withColumn("chosen", chosen).drop("newest")
