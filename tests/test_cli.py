@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.samples import TODAY, bag, listed, table, whole_run
-from tests.test_crawl import service
+from tests.samples import TODAY, bag, listed, service, table, whole_run
 from viewledger import cli
 from viewledger.queries import referrer_reports
 from viewledger.schemas import ACCOUNTS

@@ -1,12 +1,11 @@
 """Crawling a service that is made up for the tests and runs inside the tasks."""
 
 import json
-import time
 from collections import Counter
 
 import pytest
 
-from tests.samples import TODAY, bag, frame, listed, page, table, whole_run
+from tests.samples import TODAY, bag, frame, listed, page, service, table, whole_run
 from viewledger.operators.calls import opening_calls
 from viewledger.plans.crawl import Crawler, queue_calls
 from viewledger.schemas import REQUESTS
@@ -14,25 +13,6 @@ from viewledger.sources.landing import read_responses
 from viewledger.sources.service import live_fetcher
 
 
-def service(rows, journal):
-    """Opens clients that answer from `rows`, raise for anything else, and note every call."""
-
-    def key(method, number, arguments):
-        return json.dumps([method, number, arguments], sort_keys=True)
-
-    answers = {
-        key(row["method"], row["page"], {k: v for k, v in row["params"].items() if v}): row["body"]
-        for row in rows
-    }
-
-    def client(userid, method, body_format, number, arguments):
-        with open(journal, "a") as notes:
-            notes.write(f"{time.time()} {key(method, number, arguments)}\n")
-        return 200, answers[key(method, number, arguments)]
-
-    return lambda: client
-
-
 def calls_in(journal):
     return [line.split(" ", 1) for line in journal.read_text().splitlines()]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import NOON, bag, feb, frame, landed, listed, page
 from viewledger.plans.status import bootstrap_status
-from viewledger.schemas import PHOTO_TAGS, STATS_STATUS, STATS_STREAMS
+from viewledger.schemas import PHOTO_TAGS, SLICE, STATS_STATUS, STATS_STREAMS
 from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import land_pages, read_loose_bodies, read_responses
@@ -81,6 +81,12 @@ def test_appends_go_by_column_name_and_keep_repeats(spark, store):
         tags.append(frame(spark, "colour string", [("red",)]))
 
 
+def test_appending_only_new_keys_can_be_repeated(spark, table):
+    offered = streams(spark, [("007", feb(1), 9), ("c", feb(1), 4)])
+    assert [table.append_new(offered, SLICE).rows_written for _ in range(2)] == [1, 0]
+    assert bag(table.read()) == Counter([*STORED, ("c", feb(1), 4)])
+
+
 def test_compaction_merges_appends_and_keeps_undated_rows(spark, table):
     more = [("c", feb(1), 4), ("c", None, 5)]
     table.append(streams(spark, more))

@@ -12,6 +12,7 @@ from tests.samples import (
     TODAY,
     YESTERDAY,
     bag,
+    landed,
     listed,
     log_rows,
     page,
@@ -22,6 +23,7 @@ from tests.samples import (
 )
 from viewledger.plans.status import slices_to_load
 from viewledger.schemas import ACCOUNTS, PHOTO_FAVES, RESPONSES, STATS_PHOTOS, STATS_STATUS
+from viewledger.sources.landing import land_pages
 from viewledger.streaming import live, load, monitors
 
 
@@ -90,6 +92,21 @@ def test_an_older_poll_arriving_late_changes_only_the_growth(store, deliver):
     assert listed(store[live.LIVE_TOTALS].read()) == [("a", TODAY, 2, 2, 9, 5)]
 
 
+def test_a_polling_stream_takes_pages_that_land_while_it_runs(spark, store, tmp_path):
+    def land(row):
+        land_pages(landed(spark, [row]), tmp_path / "in")
+
+    land(totals_page(1, run_id=1))
+    stream = live.follow_live_totals(store, tmp_path / "in", tmp_path / "checkpoint", "1 second")
+    try:
+        stream.processAllAvailable()
+        land(totals_page(6, run_id=2))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert listed(store[live.LIVE_TOTALS].read(), "total", "growth") == [(6, 5)]
+
+
 def test_a_poll_displaces_leaders_only_once_it_is_complete(store, deliver):
     start = partial(live.follow_leaderboard, store, size=2)
 

@@ -65,11 +65,11 @@ def related_tags(
 ) -> DataFrame:
     """The pairs of tags that at least `min_photos` photos share, with their Jaccard index.
 
-    Two exact filters keep a heavily tagged photo from pairing all of its tags. A tag on fewer than
-    `min_photos` photos is in no pair. And of each tag's photos, `min_photos - 1` can be set aside
-    without losing a pair (the prefix filter of set-similarity joins): those with the most tags
-    are, if they have more than `crowded`. They propose nothing, and are only asked whether they
-    carry the pairs that other photos propose.
+    A tag on fewer than `min_photos` photos is in no pair and is dropped first. A photo left with at
+    most `crowded` tags proposes its few pairs. Crowded photos are handled by the prefix filter of
+    set-similarity joins: any `min_photos - 1` of a tag's photos can be set aside without losing a
+    pair, so its most crowded ones are. Those propose nothing for the tag, and are only asked
+    whether they carry the pairs that others propose. Every count stays exact.
     """
     frequent = carried.groupBy("tag").agg(F.count("*").alias("photos"))
     useful = scratch.save(

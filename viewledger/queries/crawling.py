@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from viewledger.operators.calls import catalog_calls, opening_calls, params_text
 from viewledger.operators.load_log import pending_slices
 from viewledger.operators.paging import kept_pages
+from viewledger.operators.skew import lookup
 from viewledger.operators.snapshots import required_fetches
 from viewledger.operators.validation import JSON
 from viewledger.plans.crawl import Crawler, queue_calls
 from viewledger.queries import shared_sql as sql
 from viewledger.queries.common import TODAY, scratch_store
-from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, SLICE, STATS_STATUS
+from viewledger.schemas import ACCOUNTS, CALL, REQUESTS, RESPONSES, SLICE, STATS_STATUS
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.service import Fetcher, recorded_fetcher
 from viewledger.sources.tables import read_table, read_tables
@@ -64,20 +65,23 @@ FROM lead_pages"""
 
 def fetch_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
     """Fetch and land every page of each queued call."""
-    return _crawler(spark, data_dir, fetcher).fetch_pages(read_table(spark, data_dir, REQUESTS))
+    requests, responses = read_tables(spark, data_dir, REQUESTS, RESPONSES)
+    recorded = lookup(responses, requests.select(*CALL).distinct(), CALL, "left_semi")
+    return _crawler(fetcher, recorded).fetch_pages(requests)
 
 
 def crawl_live_service(
     spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, today: date = TODAY
 ) -> DataFrame:
     """Poll all pending slices, opening calls and then follow-ups; show how far each one got."""
-    return _crawler(spark, data_dir, fetcher).crawl(_pending_calls(spark, data_dir, today))
+    crawler = _crawler(fetcher, read_table(spark, data_dir, RESPONSES))
+    return crawler.crawl(_pending_calls(spark, data_dir, today))
 
 
 def crawl_catalog(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
     """Crawl every account's photos with their information and favourites; show how far it got."""
-    calls = catalog_calls(read_table(spark, data_dir, ACCOUNTS))
-    return _crawler(spark, data_dir, fetcher).crawl(calls).drop("statdate")
+    accounts, responses = read_tables(spark, data_dir, ACCOUNTS, RESPONSES)
+    return _crawler(fetcher, responses).crawl(catalog_calls(accounts)).drop("statdate")
 
 
 def _pending_calls(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
@@ -85,7 +89,7 @@ def _pending_calls(spark: SparkSession, data_dir: str, today: date) -> DataFrame
     return opening_calls(pending_slices(accounts, log, today))
 
 
-def _crawler(spark: SparkSession, data_dir: str, fetcher: Fetcher | None) -> Crawler:
-    scratch = Scratch(spark)
-    fetcher = fetcher or recorded_fetcher(read_table(spark, data_dir, RESPONSES), scratch)
+def _crawler(fetcher: Fetcher | None, recorded: DataFrame) -> Crawler:
+    scratch = Scratch(recorded.sparkSession)
+    fetcher = fetcher or recorded_fetcher(recorded, scratch)
     return Crawler(fetcher, landing=scratch.new_path(), run_id=1, scratch=scratch)
