@@ -1,5 +1,7 @@
 """The command line, from an import to reports on the loaded store."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.samples import TODAY, bag, listed, service, table, whole_run
@@ -28,13 +30,14 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     connect = service(whole_run({"p1": 5, "p2": 8}), tmp_path / "calls")
     monkeypatch.setattr(cli.pkgutil, "resolve_name", lambda name: connect)
     run("crawl", store, "days", "--client", "site:connect", "--rate", 5000, *today)
+    assert "frozen" not in run("load", store, "days", "--from-run", 2**62, *today)
     # The pages were fetched just now, long after their day ended.
     assert "frozen|    1|" in run("load", store, "days", *today)
 
     run("query", store, "daily_leaderboard", f"day={TODAY}", "--output", tmp_path / "out")
     assert bag(spark.read.parquet(f"{tmp_path}/out"), "id", "views") == {("p1", 5): 1, ("p2", 8): 1}
     assert "Trips" in run("sql", store, "SELECT title FROM stats_collections")
-    assert run("compact", store) == ""
+    assert {Path(line).parent.name for line in run("compact", store).split()} == {"page_errors"}
 
     run("stream", store, "totals")
     assert "13|" in run("sql", store, "SELECT total FROM live_totals")

@@ -40,7 +40,8 @@ def test_bodies_are_filtered_at_the_scan_and_parsed_once(spark, data_dir, as_if_
     plan = final_plan(QUERIES[name](spark, data_dir))
     assert plan.count("FileScan") == 1
     assert "ReusedExchange" in plan
-    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 4
+    with_bodies = re.findall(r"- Exchange hashpartitioning.*\n.*(?:payload|content)", plan)
+    assert len(with_bodies) == 1
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(method,", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
@@ -92,7 +93,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_numberings_are_exact_across_blocks(spark):
     size = 10_000
-    one_group = skew.with_each_number(spark.range(1), "n", F.lit(1), F.lit(size), spread=True)
+    one_group = skew.with_each_number(spark.range(1), "n", F.lit(1), F.lit(size))
     totals = skew.with_total_before(one_group, "before", ["id"], "n", F.col("n"))
     assert bag(totals, "n", "before") == Counter((n, n * (n - 1) // 2) for n in range(1, size + 1))
 

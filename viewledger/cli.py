@@ -69,7 +69,9 @@ def _crawl(store: Store, args: Arguments) -> None:
 
 def _load(store: Store, args: Arguments) -> None:
     """Load landed pages: pending days, everything since the last live day, or the catalogue."""
-    responses = read_responses(store.spark, args.landing)
+    responses = read_responses(store.spark, args.landing, args.landing_format)
+    if args.from_run is not None:
+        responses = responses.where(responses["run_id"] >= args.from_run)
     if args.what == "days":
         days = daily_load.load_pending(responses, store, _today(args))
         days.groupBy("stats_state").count().show()
@@ -203,8 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--rate", type=float, default=1.0, help="calls per second in all")
     crawl.add_argument("--pages-per-landing", type=int, default=100_000)
 
-    loads = ["days", "from-live", "catalog", "updates"]
-    command("load", _load, landed).add_argument("what", choices=loads)
+    batch = command("load", _load, landed)
+    batch.add_argument("what", choices=["days", "from-live", "catalog", "updates"])
+    batch.add_argument("--landing-format", choices=["parquet", "json"], default="parquet")
+    batch.add_argument("--from-run", type=int, help="ignore the pages of earlier runs")
 
     stream = command("stream", _stream, landed)
     streams = ["load", "sync-progress", "fetch-health", "totals", "leaderboard", "new-faves"]

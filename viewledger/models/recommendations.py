@@ -49,7 +49,7 @@ def recommend(likes: DataFrame, people: DataFrame, scratch: Scratch, limit: int
     pulls = lookup(visits, shelf_fans, ["shelf"]).select(
         "nsid", "shelf", "seen", (loyalty + SITE_FAVES / all_fans).alias("pull")
     )
-    browsed = with_each_number(pulls, "position", F.lit(1), F.col("seen") + limit, spread=True)
+    browsed = with_each_number(pulls, "position", F.lit(1), F.col("seen") + limit)
     candidates = (
         lookup(browsed, ranked, ["shelf", "position"], "inner")
         .select("nsid", "photo_id", (F.col("pull") * F.col("fans")).alias("score"))

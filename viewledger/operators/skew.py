@@ -1,4 +1,4 @@
-"""Joins and numberings that stay parallel when one key holds a large share of all rows."""
+"""Joins, rankings and numberings that stay parallel when one key or file holds most rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Consecutive numbers that one task handles together.
 _BLOCK = 4096
+# Pieces that the rows of a group with the same count are split into.
 _TIE_BLOCKS = 256
+# Independent counters that hand out ids.
+_LANES = 4096
 
 
 def lookup(
@@ -58,8 +62,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in `place`.
 
-    Spark applies the limit on each side of the shuffle, so a group of any size sends at most
-    `limit` rows per task to the task that ranks it.
+    Spark applies a limit of up to 1,000 on each side of the shuffle, so a group of any size sends
+    at most `limit` rows per task to the task that ranks it.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
@@ -71,25 +75,18 @@ def with_unique_ids(rows: DataFrame, name: str, key: Sequence[str], after: int =
     Rows are dealt to lanes by hash, and every lane counts in steps of the number of lanes. The
     numbers depend only on the data, so a task that is retried hands out the same ones.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(_BLOCK))
+    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
     position = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("long") - 1
-    return rows.withColumn(name, position * _BLOCK + lane + (after + 1))
+    return rows.withColumn(name, position * _LANES + lane + (after + 1))
 
 
-def with_each_number(
-    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
-) -> DataFrame:
-    """One row per number from `first` through `last`, never holding a long range as one array.
-
-    With `spread`, the blocks of a long range are also dealt out to different tasks.
-    """
+def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """One row per number from `first` through `last`. A long range is counted by many tasks."""
     starts = F.when(first <= last, F.sequence(first, last, F.lit(_BLOCK)))
     blocks = rows.withColumn("block_start", F.explode(starts))
-    if spread:
-        blocks = blocks.repartition(*blocks.columns)
     start = F.col("block_start")
-    numbers = F.sequence(start, F.least(start + (_BLOCK - 1), last))
-    return blocks.withColumn(name, F.explode(numbers)).drop("block_start")
+    numbers = F.explode(F.sequence(start, F.least(start + (_BLOCK - 1), last)))
+    return blocks.repartition(*blocks.columns).withColumn(name, numbers).drop("block_start")
 
 
 def with_total_before(

@@ -18,6 +18,7 @@ import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -178,21 +179,21 @@ class Table:
             for rows, is_new in ((new, True), (carried, False))
             if rows is not None
         ]
-        written = 0
-        if parts:
-            batch = f"batch=b{uuid.uuid4().hex}"
-            days = [self.spec.day] if self.spec.day else []
-            rows = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
-            if days:
-                # Gathers each day into full-sized files, and splits a day too large for one task.
-                rows = rows.hint("rebalance", *days)
-            counted = Observation()
-            rows = rows.observe(counted, F.count_if("is_new").alias("rows")).drop("is_new")
-            rows.write.partitionBy(*days).parquet(f"{self._root}/{batch}")
-            folders, written = folders + self._folders_of(batch), counted.get["rows"]
-        self._versions.publish(f"{version + 1:010d}.json", json.dumps(folders))
+        added, written = self._write_batch(reduce(DataFrame.union, parts)) if parts else ([], 0)
+        self._versions.publish(f"{version + 1:010d}.json", json.dumps(folders + added))
         return written
 
+    def _write_batch(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write rows to a new, unpublished batch; give its folders and its count of new rows."""
+        batch, counts = f"batch=b{uuid.uuid4().hex}", Observation()
+        days = [self.spec.day] if self.spec.day else []
+        if days:
+            # Gathers each day into full-sized files, and splits a day too large for one task.
+            rows = rows.hint("rebalance", *days)
+        rows = rows.observe(counts, F.count("*").alias("all"), F.count_if("is_new").alias("new"))
+        rows.drop("is_new").write.partitionBy(*days).parquet(f"{self._root}/{batch}")
+        return self._folders_of(batch) if counts.get["all"] else [], counts.get["new"]
+
 
 def _day_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
