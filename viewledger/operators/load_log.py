@@ -69,10 +69,7 @@ def dates_to_load(
     accounts: DataFrame, log: DataFrame, today: date, days_back: int = DAYS_BACK
 ) -> DataFrame:
     """The recent days of each account whose latest state is not 'frozen'."""
-    states = current_status(log.where(in_calendar("stats_date", today, days_back)))
-    calendar = date_spine(accounts, today, days_back).join(states, LOGGED_SLICE, "left")
-    state = F.coalesce("stats_state", F.lit(UNSYNCED))
-    return calendar.where(state != FROZEN).select(*LOGGED_SLICE, state.alias("stats_state"))
+    return _recent_states(accounts, log, today, days_back).where(F.col("stats_state") != FROZEN)
 
 
 def pending_slices(accounts: DataFrame, log: DataFrame, today: date) -> DataFrame:
@@ -118,17 +115,22 @@ def log_entries(slices: DataFrame, after_seq: int) -> DataFrame:
 
 
 def sync_progress(
-    accounts: DataFrame, states: DataFrame, today: date, days_back: int = DAYS_BACK
+    accounts: DataFrame, log: DataFrame, today: date, days_back: int = DAYS_BACK
 ) -> DataFrame:
-    """From one state per slice: each account's recent days by state, and its first pending one."""
-    recent = states.where(in_calendar("stats_date", today, days_back))
-    calendar = date_spine(accounts, today, days_back).join(recent, LOGGED_SLICE, "left")
-    state = F.coalesce("stats_state", F.lit(UNSYNCED))
+    """Each account's recent days counted by their latest state, and its first pending one."""
+    state = F.col("stats_state")
     days = (F.count_if(state == s).cast("int").alias(f"{s}_days") for s in (FROZEN, LIVE, UNSYNCED))
     first_pending = F.min(F.when(state != FROZEN, F.col("stats_date"))).alias("first_pending")
+    calendar = _recent_states(accounts, log, today, days_back)
     return calendar.groupBy("userid").agg(*days, first_pending)
 
 
+def _recent_states(accounts: DataFrame, log: DataFrame, today: date, days_back: int) -> DataFrame:
+    states = current_status(log.where(in_calendar("stats_date", today, days_back)))
+    calendar = date_spine(accounts, today, days_back).join(states, LOGGED_SLICE, "left")
+    return calendar.select(*LOGGED_SLICE, "stats_state").fillna(UNSYNCED, "stats_state")
+
+
 def _latest_date(log: DataFrame, state: str, name: str) -> DataFrame:
     rows = log.where(F.col("stats_state") == state)
     return rows.groupBy("userid").agg(F.max("stats_date").alias(name))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that follow the landing folder or the load log.
 
-Rows count however late they land, so no watermark may drop them. What has one entry per slice or
-poll is kept in Spark's state store. What would need an entry per landed row is kept in a table by
-day instead, where a batch reads only the days it touches and copies collapse before any shuffle.
+Rows count however late they land, so no watermark could ever clear Spark's state store. Each
+stream keeps what it must remember in a table by day instead. A batch reads only the days that it
+touches, copies collapse before any shuffle, and the checkpoint holds just the files already read.
 """

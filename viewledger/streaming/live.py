@@ -27,27 +27,27 @@ from viewledger.schemas import (
 from viewledger.sources.landing import follow_folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.streaming.runner import for_each_batch, update_summary
+from viewledger.streaming.runner import follow_summary, for_each_batch, update_summary
 
-POLLS = daily_table("total_polls", run_id=LONG, total=LONG)
+READINGS = daily_table("total_readings", run_id=LONG, response_id=LONG, total=LONG)
 LIVE_TOTALS = daily_table("live_totals", polls=LONG, run_id=LONG, total=LONG, growth=LONG)
 LEADERBOARD = daily_table("live_leaderboard", place=INT, id=TEXT, views=LONG)
 CONTENDERS = daily_table("live_leaderboard_contenders", id=TEXT, views=LONG)
 PHOTO_PAGES = TableSpec("live_leaderboard_pages", CHECKED_PAGE, day="statdate")
 NEW_FAVES = TableSpec("new_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT))
-TABLES = (POLLS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
+TABLES = (READINGS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
 
 
-def total_polls(responses: DataFrame) -> DataFrame:
-    """The view total that each run read for each slice, of a stream or a table."""
+def total_readings(responses: DataFrame) -> DataFrame:
+    """The view total in each good answer for a slice, of a stream or a table."""
     first_pages = responses.where(calls.DAY_TOTALS.matches() & (F.col("page") == 1))
-    total = as_number(F.get_json_object("payload", "$.total.views"))
-    good = check_pages(first_pages).where(is_good()).withColumn("total", total)
-    return good.groupBy(*SLICE, "run_id").agg(F.max_by("total", "response_id").alias("total"))
+    total = as_number(F.get_json_object("payload", "$.total.views")).alias("total")
+    return check_pages(first_pages).where(is_good()).select(*SLICE, "run_id", "response_id", total)
 
 
-def live_totals(polls: DataFrame) -> DataFrame:
+def live_totals(readings: DataFrame) -> DataFrame:
     """Each slice's latest total and its growth since the first poll, going by run, not arrival."""
+    polls = readings.groupBy(*SLICE, "run_id").agg(F.max_by("total", "response_id").alias("total"))
     latest = F.max_by("total", "run_id")
     return polls.groupBy(*SLICE).agg(
         F.count("*").alias("polls"),
@@ -61,14 +61,9 @@ def follow_live_totals(
     store: Store, landing: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per slice in the table `live_totals`."""
-    polls = store[POLLS]
-
-    def apply(changed: DataFrame, _: Scratch) -> None:
-        polls.replace(changed.select(*SLICE, "run_id"), changed)
-        update_summary(store[LIVE_TOTALS], polls, changed.select(*SLICE), live_totals)
-
-    stream = total_polls(follow_folder(store.spark, landing))
-    return for_each_batch(stream, apply, checkpoint, every)
+    stream = total_readings(follow_folder(store.spark, landing))
+    tables = store[READINGS], store[LIVE_TOTALS]
+    return follow_summary(stream, *tables, SLICE, live_totals, checkpoint, every)
 
 
 def follow_leaderboard(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.dates import utc_date
-from viewledger.operators.load_log import LOGGED_SLICE, current_status, sync_progress
+from viewledger.operators.load_log import current_status, sync_progress
 from viewledger.operators.validation import check_pages, is_checkable
 from viewledger.schemas import DATE, INT, LONG, STATS_STATUS, TEXT, TIME, TableSpec, columns
 from viewledger.sources.landing import follow_folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.streaming.runner import for_each_batch, update_summary
+from viewledger.streaming.runner import follow_summary, for_each_batch
 
 _WINDOW = dict(fetch_date=DATE, window_start=TIME, method=TEXT)
 FETCH_ATTEMPTS = TableSpec(
@@ -27,7 +27,7 @@ FETCH_HEALTH = TableSpec(
     columns(**_WINDOW, attempts=LONG, http_failures=LONG, body_failures=LONG),
     day="fetch_date",
 )
-SLICE_STATES = TableSpec("slice_states", STATS_STATUS.schema, day="stats_date")
+FOLLOWED_LOG = TableSpec("sync_progress_log", STATS_STATUS.schema, day="stats_date")
 SYNC_PROGRESS = TableSpec(
     "sync_progress",
     columns(
@@ -39,7 +39,7 @@ SYNC_PROGRESS = TableSpec(
         as_of=DATE,
     ),
 )
-TABLES = (FETCH_ATTEMPTS, FETCH_HEALTH, SLICE_STATES, SYNC_PROGRESS)
+TABLES = (FETCH_ATTEMPTS, FETCH_HEALTH, FOLLOWED_LOG, SYNC_PROGRESS)
 
 
 def fetch_attempts(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
@@ -67,14 +67,9 @@ def follow_fetch_health(
     store: Store, landing: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `fetch_health` up to date as pages land."""
-    attempts = store[FETCH_ATTEMPTS]
-
-    def apply(batch: DataFrame, _: Scratch) -> None:
-        attempts.append(batch.distinct())
-        update_summary(store[FETCH_HEALTH], attempts, batch.select(*_WINDOW), fetch_health)
-
     stream = fetch_attempts(follow_folder(store.spark, landing))
-    return for_each_batch(stream, apply, checkpoint, every)
+    tables = store[FETCH_ATTEMPTS], store[FETCH_HEALTH]
+    return follow_summary(stream, *tables, list(_WINDOW), fetch_health, checkpoint, every)
 
 
 def follow_sync_progress(
@@ -86,18 +81,17 @@ def follow_sync_progress(
 ) -> StreamingQuery:
     """Keep one row per account in the table `sync_progress` as log rows arrive.
 
-    The latest state of each slice is a table of its own and not tied to a calendar, so when the
-    date changes, the next batch also moves on the accounts that it does not mention.
+    When the date changes, the next batch also moves on the accounts that it does not mention.
     """
-    states, progress = store[SLICE_STATES], store[SYNC_PROGRESS]
+    log, progress = store[FOLLOWED_LOG], store[SYNC_PROGRESS]
 
-    def apply(changed: DataFrame, _: Scratch) -> None:
+    def apply(batch: DataFrame, _: Scratch) -> None:
         today = clock()
-        states.replace(changed.select(*LOGGED_SLICE), changed)
+        log.append(current_status(batch).drop("log_rows"))
         stale = progress.read().where(F.col("as_of") != today)
-        accounts = changed.select("userid").union(stale.select("userid")).distinct()
-        rows = sync_progress(accounts, states.matching(accounts), today)
+        accounts = batch.select("userid").union(stale.select("userid")).distinct()
+        rows = sync_progress(accounts, log.matching(accounts), today)
         progress.replace(accounts, rows.withColumn("as_of", F.lit(today)))
 
-    log = follow_folder(store.spark, log_folder, STATS_STATUS.schema)
-    return for_each_batch(current_status(log).drop("log_rows"), apply, checkpoint, every)
+    stream = follow_folder(store.spark, log_folder, STATS_STATUS.schema)
+    return for_each_batch(stream, apply, checkpoint, every)

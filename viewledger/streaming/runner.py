@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def for_each_batch(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand over each batch of new or changed rows, computed once, with a scratch folder.
+    """Hand over each batch of new rows, computed once, with a scratch folder.
 
     A batch is handed over again after a stop, so `handle` must be safe to repeat. The stream polls
     at an interval such as '5 minutes', or without one takes what is there and stops.
@@ -32,7 +32,7 @@ def for_each_batch(
             if not rows.isEmpty():
                 handle(rows, scratch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run)
+    writer = stream.writeStream.foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", str(checkpoint)).start()
 
@@ -48,6 +48,27 @@ def update_summary(
     summary.replace(keys, summarise(details.matching(keys)))
 
 
+def follow_summary(
+    stream: DataFrame,
+    details: Table,
+    summary: Table,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Append a stream's rows to `details`, and upsert the `summary` of each key they touch.
+
+    Rows can land or be replayed twice, so `summarise` must not be moved by copies.
+    """
+
+    def apply(batch: DataFrame, _: Scratch) -> None:
+        details.append(batch.distinct())
+        update_summary(summary, details, batch.select(*key), summarise)
+
+    return for_each_batch(stream, apply, checkpoint, every)
+
+
 def replay(
     rows: DataFrame, start: Callable[[str, str], StreamingQuery], deliveries: int = 3
 ) -> None:
