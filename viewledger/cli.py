@@ -19,7 +19,7 @@ from viewledger.operators.calls import catalog_calls, opening_calls
 from viewledger.plans import catalog_load, daily_load, refresh, status
 from viewledger.plans.crawl import Crawler
 from viewledger.queries import all_queries
-from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
+from viewledger.schemas import REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
 from viewledger.session import build_session
 from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
@@ -62,7 +62,8 @@ def _crawl(store: Store, args: Arguments) -> None:
             pending = status.slices_to_load(store, _today(args))
             crawler.crawl(opening_calls(pending)).groupBy("whole").count().show()
         elif args.what == "catalog":
-            crawler.crawl(catalog_calls(store[ACCOUNTS].read())).groupBy("whole").count().show()
+            accounts = status.stored_accounts(store)
+            crawler.crawl(catalog_calls(accounts)).groupBy("whole").count().show()
         else:
             crawler.fetch_pages(store[REQUESTS].read()).groupBy("good").count().show()
 

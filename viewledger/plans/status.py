@@ -12,11 +12,16 @@ from viewledger.schemas import ACCOUNTS, SLICE, STATS_STATUS
 from viewledger.sources.store import Store
 
 
-def slices_to_load(store: Store, today: date) -> DataFrame:
-    """The pending (`userid`, `statdate`) of the store's accounts."""
+def stored_accounts(store: Store) -> DataFrame:
+    """The accounts to load. Without that table a job would quietly do nothing, so this fails."""
     if not store[ACCOUNTS].exists():
         raise FileNotFoundError(f"the store {store.path} has no table of accounts")
-    return pending_slices(store[ACCOUNTS].read(), store[STATS_STATUS].read(), today)
+    return store[ACCOUNTS].read()
+
+
+def slices_to_load(store: Store, today: date) -> DataFrame:
+    """The pending (`userid`, `statdate`) of the store's accounts."""
+    return pending_slices(stored_accounts(store), store[STATS_STATUS].read(), today)
 
 
 def log_states(store: Store, slices: DataFrame) -> int:

@@ -23,9 +23,8 @@ from viewledger.operators.load_log import LIVE, pending_slices
 from viewledger.operators.validation import check_for_keeping
 from viewledger.plans.daily_load import replace_daily_tables
 from viewledger.plans.staging import Snapshots, stage_slices
-from viewledger.plans.status import log_states
+from viewledger.plans.status import log_states, stored_accounts
 from viewledger.schemas import (
-    ACCOUNTS,
     CHECKED_PAGE,
     LONG,
     REFERRER_TABLES,
@@ -73,7 +72,7 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
     loaded_before = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
 
     def find_open_slices() -> DataFrame:
-        accounts = store[ACCOUNTS].read().join(touched, "userid", "left_semi")
+        accounts = stored_accounts(store).join(touched, "userid", "left_semi")
         pending = pending_slices(accounts, store[STATS_STATUS].read(), today)
         return scratch.save(touched.join(pending.union(loaded_before), SLICE, "left_semi"))
 
