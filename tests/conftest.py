@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             # Far from UTC, so that a result which depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

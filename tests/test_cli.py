@@ -42,7 +42,7 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     run("stream", store, "totals")
     assert "13|" in run("sql", store, "SELECT total FROM live_totals")
 
-    database = Database("jdbc:derby:memory:exported;create=true")
+    database = Database.in_memory(spark)
     run("export", store, "stats_photos", database.url, "--where", "views > 5")
     assert listed(database.read_table(spark, "stats_photos"), "id", "statdate") == [("p2", TODAY)]
 

@@ -10,6 +10,7 @@ from tests.samples import bag, feb, listed
 from viewledger.operators import photo_reports, skew
 from viewledger.queries import all_queries
 from viewledger.schemas import STATS_PHOTOS
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.tables import import_tables
 
 QUERIES = all_queries()
@@ -52,6 +53,20 @@ def test_pages_that_are_used_twice_are_read_once(spark, data_dir, as_if_large, n
     assert len(re.findall(r"FileScan parquet \[response_id", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["fan_influence", "related_tags", "recommend_photos"])
+def test_no_intermediate_step_joins_without_a_key(spark, data_root, monkeypatch, name):
+    plans, save = [], Scratch.save
+
+    def note_and_save(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", note_and_save)
+    plans.append(final_plan(QUERIES[name](spark, data_root / "sf0.001")))
+    assert len(plans) > 1
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+
+
 def test_the_source_report_reads_two_columns_and_shuffles_once(spark, data_dir, as_if_large):
     plan = final_plan(QUERIES["referrer_categories"](spark, data_dir))
     assert "ReadSchema: struct<url:string,views:string>" in plan

@@ -1,6 +1,5 @@
 """Stored tables, landing files, SQL databases and scratch space."""
 
-import uuid
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -128,7 +127,7 @@ def test_loose_files_are_read_whole(spark, tmp_path):
 
 
 def test_a_database_keeps_text_and_answers_queries(spark):
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database.in_memory(spark)
     rows = [(1, None), (2, ""), (3, " é🐾\n"), (4, "long " * 10_000)]
     for _ in range(2):
         database.append(frame(spark, "n long, title string", rows), "photos", connections=2)
@@ -145,7 +144,10 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     assert SharedPath(spark, shared_folder(spark)).exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_cluster_must_name_a_shared_folder_and_a_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(cluster)
+    with pytest.raises(ValueError, match="every executor"):
+        Database.in_memory(cluster)

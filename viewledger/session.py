@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 10
 ) -> list[T]:

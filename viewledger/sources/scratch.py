@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.session import is_local
 from viewledger.sources.files import TemporaryFolder
 
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
