@@ -56,6 +56,13 @@ def test_queries_read_a_store_like_an_export(spark, run, data_root, tmp_path):
     assert from_store == from_export
 
 
+def test_accounts_are_added_once(spark, run, tmp_path):
+    rows = [{"userid": userid} for userid in ("a", "b", "a")]
+    table(spark, ACCOUNTS, rows).write.parquet(f"{tmp_path}/in/accounts.parquet")
+    for added in (2, 0):
+        assert run("add-accounts", tmp_path, tmp_path / "in") == f"{added} accounts added\n"
+
+
 def test_mistakes_are_explained(run, tmp_path):
     assert "search_photos(words, first, last): " in run("queries")
     for words, message in [
@@ -67,6 +74,8 @@ def test_mistakes_are_explained(run, tmp_path):
             run("query", tmp_path, *words)
     with pytest.raises(SystemExit, match="does not exist"):
         run("load", tmp_path / "mistyped", "days")
+    with pytest.raises(SystemExit, match="does not exist.*responses.parquet"):
+        run("load", tmp_path, "days")
     with pytest.raises(SystemExit, match="no table of accounts"):
         run("load", tmp_path, "days", "--landing", tmp_path)
     assert not list(tmp_path.iterdir())

@@ -13,13 +13,14 @@ from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from viewledger.operators.calls import catalog_calls, opening_calls
 from viewledger.plans import catalog_load, daily_load, refresh, status
 from viewledger.plans.crawl import Crawler
 from viewledger.queries import all_queries
-from viewledger.schemas import REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
+from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
 from viewledger.session import build_session
 from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
@@ -45,6 +46,12 @@ def _import(store: Store, args: Arguments) -> None:
     print("imported", *(spec.name for spec in found))
 
 
+def _add_accounts(store: Store, args: Arguments) -> None:
+    """Add those accounts of a folder of Parquet exports that the store does not have yet."""
+    accounts = read_table(store.spark, args.source, ACCOUNTS).dropDuplicates(["userid"])
+    print(store[ACCOUNTS].append_new(accounts, ["userid"]).rows_written, "accounts added")
+
+
 def _bootstrap_log(store: Store, _: Arguments) -> None:
     """Create the load log from the photo facts that are already stored."""
     status.bootstrap_status(store, store[STATS_PHOTOS].read())
@@ -196,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("import", _import).add_argument("source")
+    command("add-accounts", _add_accounts).add_argument("source")
     command("bootstrap-log", _bootstrap_log)
 
     crawl = command("crawl", _crawl, landed)
@@ -246,5 +254,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{args.store} does not exist; start a store with 'viewledger import'")
     try:
         args.run(Store(spark, args.store), args)
-    except (FileExistsError, FileNotFoundError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from None
