@@ -43,7 +43,7 @@ def check_pages(responses: DataFrame) -> DataFrame:
     if set(CHECKED_PAGE.names) <= set(responses.columns):
         return responses
     checked = spread_few_files(responses).select("*", _parsed_bodies())
-    for step in _checks():
+    for step in _derived_columns():
         checked = checked.withColumns(step)
     return checked.drop("as_json", "as_xml", "entry")
 
@@ -80,7 +80,7 @@ def _parsed_bodies() -> Column:
 
 
 @built_once
-def _checks() -> list[dict[str, Column]]:
+def _derived_columns() -> list[dict[str, Column]]:
     """The columns to derive from parsed bodies; each step builds on those before it."""
 
     def by_format(for_json: Column, for_xml: Column) -> Column:
