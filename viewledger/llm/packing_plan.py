@@ -8,8 +8,9 @@ mixture of the best and nearly best, and each weight is multiplied by a power of
 demand over its supply. The tolerance for "nearly" shrinks from step to step.
 
 To round the solution, configurations are drawn from it for half of the sequences, and the program
-is solved again for what is left. The last few pieces are placed by best fit, longest first. The
-work depends on the capacity and on the logarithm of the corpus size.
+is solved again for what is left. After each rounding the rest is also tried by best fit, longest
+first. The shortest of these complete plans wins, and one that wastes next to nothing ends the
+search. The work depends on the capacity and on the logarithm of the corpus size.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 Configuration = tuple[int, ...]
 
 # Tolerances of the steps as shares of a sequence: from a cold start, and after a rounding.
-_FIRST_STEPS = np.geomspace(1 / 50, 1 / 4000, 80)
-_LATER_STEPS = np.geomspace(1 / 1500, 1 / 4000, 5)
+_FIRST_STEPS = np.geomspace(1 / 20, 1 / 8000, 80)
+_LATER_STEPS = np.geomspace(1 / 2000, 1 / 8000, 8)
 # The power of demand over supply that a weight is multiplied by, and the greatest such ratio.
 _LEARNING_RATE, _GREATEST_RATIO = 0.6, 8.0
+# The share of a step's change of weights that the next step repeats.
+_MOMENTUM = 0.6
 # Configurations drawn in one rounding. This bounds the plan.
 _DRAWS = 4096
-# Pieces that are few enough to leave to best fit.
-_LAST_PIECES = 24
+# The search ends once a plan is within this share of the tokens' own lower bound.
+_NEGLIGIBLE_WASTE = 1e-4
 
 
 def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
@@ -43,15 +46,18 @@ def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
     capacity, demand = len(histogram) - 1, histogram.astype(np.int64)
     plan = +Counter({(capacity,): int(demand[capacity])})
     demand[capacity] = 0
+    fewest = -(-int(histogram @ np.arange(capacity + 1)) // capacity)
     prices, steps = np.linspace(0, 1, capacity + 1), _FIRST_STEPS
-    random = np.random.default_rng(0)
-    while demand.sum() > _LAST_PIECES:
+    random, best = np.random.default_rng(0), None
+    while demand.any():
         taken = _round(solve(demand, prices, steps), demand, random)
-        if not taken:
-            break
         plan.update(taken)
+        completed = best_fit(demand, plan)
+        best = min(best or completed, completed, key=Counter.total)
+        if not taken or best.total() <= fewest * (1 + _NEGLIGIBLE_WASTE):
+            break
         steps = _LATER_STEPS
-    return best_fit(demand, plan)
+    return best or plan
 
 
 @dataclass(frozen=True)
@@ -70,13 +76,14 @@ class Mixture:
 def solve(demand: np.ndarray, prices: np.ndarray, tolerances: Iterable[float]) -> Mixture:
     """Take one step of multiplicative weights per tolerance, updating `prices` in place."""
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
-    wanted = demand[lengths].astype(np.float64)
+    wanted, change = demand[lengths].astype(np.float64), 0
     for tolerance in tolerances:
         choices = _near_best(lengths, prices[lengths], wanted / wanted.mean(), capacity, tolerance)
         supplied = np.maximum(_supply(lengths, choices), 1e-30)
         sequences = (wanted @ lengths) / (supplied @ lengths)
         ratios = np.clip(wanted / (sequences * supplied), 1 / _GREATEST_RATIO, _GREATEST_RATIO)
-        prices[lengths] += tolerance * _LEARNING_RATE * np.log(ratios)
+        change = _MOMENTUM * change + _LEARNING_RATE * np.log(ratios)
+        prices[lengths] += tolerance * change
     return Mixture(lengths, choices, sequences)
 
 
