@@ -6,6 +6,8 @@ Where SQL can state a result, a constant beside the query does so for DuckDB.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from viewledger.llm import (
 )
 from viewledger.llm.frames import text_or_empty, words_of
 
+_WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_BLANKS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_LINES_SQL = "string_split(coalesce(text, ''), chr(10))"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -66,6 +72,27 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+DEDUP_SUBSTRINGS_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(every) AS word, generate_subscripts(every, 1) AS place
+    FROM (SELECT doc_id, {_WORDS_SQL} AS every FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT doc_id, word, place,
+           width = 50 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
+    FROM windows
+), marked AS (
+    SELECT *, bool_or(repeated) OVER behind AS removed FROM judged
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models of nine tenths of the documents."""
     held_out = in_fold(0, 10)
@@ -90,6 +117,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           CAST(list_inner_product(q.vector, c.vector) AS BIGINT) AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, CAST(row_number() OVER best AS INT) AS rank, vec_id, score FROM scored
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5"""
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_manifest(read_documents(spark, data_dir))
@@ -108,9 +148,53 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DEDUP_LINES_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(every) AS line, generate_subscripts(every, 1) AS place
+    FROM (SELECT doc_id, {_LINES_SQL} AS every FROM documents)
+), keyed AS (
+    SELECT *, translate(trim(line, {_BLANKS_SQL}), '{ascii_uppercase}', '{ascii_lowercase}') AS key
+    FROM lines
+), shared AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place)
+                       FILTER (keeper IS NULL OR doc_id = keeper), '')) AS kept_sha256
+FROM keyed LEFT JOIN shared USING (key) GROUP BY doc_id"""
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document, whether it fails the base rules, and whether all rules keep it."""
     reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.apply_rules(read_documents(spark, data_dir), reported=reported)
     base_failed = quality.first_broken(quality.base_rules(judged)).isNotNull()
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")
+
+
+JUDGE_QUALITY_SQL = rf"""
+WITH parts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, {_WORDS_SQL} AS words,
+           [line FOR line IN {_LINES_SQL} IF trim(line, {_BLANKS_SQL}) <> ''] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, list(word) OVER ahead AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(phrase) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY 1
+)
+SELECT doc_id, len(words) AS n_words,
+       length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND 100 * n_symbols <= 10 * n_words AND 100 * n_dup_lines <= 40 * len(lines)
+           AND word_chars BETWEEN 3 * n_words AND 12 * n_words
+           AND 100 * len(regexp_extract_all(whole, '[\pL\pM]')) >= 50 * word_chars
+           AND 100 * len(regexp_extract_all(whole, '\p{{Lu}}')) <= 40 * word_chars AS kept
+FROM parts LEFT JOIN covered USING (doc_id)"""
