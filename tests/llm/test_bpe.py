@@ -13,7 +13,7 @@ from viewledger.llm import bpe
 from viewledger.llm.vocabulary import SegmentEncoder, default_tokenizer_path, read_tokenizer
 
 BLANKS = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-FRAGMENTS = [*BLANKS, *"aeilnst'.,|<>=-019é日", " ", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*BLANKS, *"aeilnst'.,|<>=-019é日", " ", "  ", "'ll", "!\v", "<|endoftext|>"]
 
 
 @cache
@@ -26,6 +26,11 @@ def encoder():
     return bpe.BacktrackingEncoder(read_tokenizer(None))
 
 
+@cache
+def segment_encoder():
+    return SegmentEncoder.of_library(read_tokenizer(None))
+
+
 def expected_ids(text):
     return library().encode(text or "", add_special_tokens=False).ids
 
@@ -43,7 +48,7 @@ def test_documents_encode_as_the_library_does_and_decode_to_themselves(spark):
 def test_any_text_encodes_alike_whole_and_in_segments(fragments):
     text = "".join(fragments)
     assert encoder().encode(text) == expected_ids(text)
-    in_segments = SegmentEncoder.of_tokenizer(library()).encode(pa.array([text, "", text]))
+    in_segments = segment_encoder().encode(pa.array([text, "", text]))
     assert [ids.tolist() for ids in in_segments] == [expected_ids(text), [], expected_ids(text)]
 
 

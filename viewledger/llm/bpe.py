@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from math import inf
 
@@ -163,4 +164,9 @@ def _spell(ids: pa.ListArray, table: Ragged) -> pa.Array:
 
 def _segment_encoder(definition: bytes) -> SegmentEncoder:
     encoder = BacktrackingEncoder(definition)
-    return SegmentEncoder(lambda segments: list(map(encoder.encode, segments)), encoder.special_tokens)
+
+    def encode_each(segments: Sequence[bytes]) -> Ragged:
+        ids = (encoder.encode(segment.decode(errors="replace")) for segment in segments)
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
+    return SegmentEncoder(encode_each, encoder.special_tokens)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.batches import Ragged, ranges
 from viewledger.llm.frames import per_worker, text_function, with_found
 from viewledger.llm.packing_plan import Configuration, plan_packing
-from viewledger.llm.vocabulary import SegmentEncoder, load_tokenizer, read_byte_level
+from viewledger.llm.vocabulary import SegmentEncoder, read_byte_level
 from viewledger.operators.skew import with_place_by_count
 from viewledger.sources.scratch import Scratch
 
@@ -31,7 +31,7 @@ def cut_pieces(
     Only a document longer than `capacity` is cut, and only its first piece may be shorter. `ids`
     holds little-endian 32-bit integers. Every row gives its own pieces, whatever its id.
     """
-    encoder = per_worker(docs.sparkSession, _encoder, read_byte_level(tokenizer_path))
+    encoder = per_worker(docs.sparkSession, SegmentEncoder.of_library, read_byte_level(tokenizer_path))
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
         tokens = encoder().encode(texts)
@@ -92,10 +92,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def _encoder(definition: bytes) -> SegmentEncoder:
-    return SegmentEncoder.of_tokenizer(load_tokenizer(definition))
-
-
 def _slots(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each place in each configuration, by length: its first piece, first sequence and offset.
 

@@ -128,7 +128,7 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         self._tokenizer = load_tokenizer(definition)
         by_segment = is_plain_byte_level(json.loads(definition))
-        self._segments = SegmentEncoder.of_tokenizer(self._tokenizer) if by_segment else None
+        self._segments = SegmentEncoder.of_library(definition) if by_segment else None
 
     def count(self, texts: pa.Array) -> Sequence[int]:
         """The lengths of texts of one chunk, which have no seam and so need no offsets."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -18,7 +19,9 @@ from viewledger.llm.batches import Ragged
 # Segments that one worker remembers, at about 150 bytes each, and the longest worth remembering.
 _REMEMBERED, _REMEMBERED_BYTES = 600_000, 64
 # Segments handed to the encoder in one call.
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 512
+# Texts are always cut between these two characters, so no segment holds them.
+_SEPARATOR = "!\v"
 # Last but one byte in UTF-8 of every white-space character beyond ASCII.
 _WIDE_BLANK_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -78,9 +81,7 @@ class SegmentEncoder:
     """
 
     def __init__(
-        self,
-        encode_segments: Callable[[list[str]], Sequence[Sequence[int]]],
-        special_tokens: Iterable[str],
+        self, encode_segments: Callable[[Sequence[bytes]], Ragged], special_tokens: Iterable[str]
     ):
         self._encode_segments = encode_segments
         self._known: dict[bytes, bytes] = {}
@@ -93,11 +94,20 @@ class SegmentEncoder:
                 self._cuts[pair] = False
 
     @classmethod
-    def of_tokenizer(cls, tokenizer: Tokenizer) -> SegmentEncoder:
-        def encode(segments: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    def of_library(cls, definition: bytes) -> SegmentEncoder:
+        """Leave new segments to the tokenizers library, many to a call and kept apart by a token."""
+        tokenizer = load_tokenizer(definition)
+        special_tokens = list(map(str, tokenizer.get_added_tokens_decoder().values()))
+        tokenizer.add_special_tokens([_SEPARATOR])
 
-        return cls(encode, map(str, tokenizer.get_added_tokens_decoder().values()))
+        def encode(segments: Sequence[bytes]) -> Ragged:
+            joined = _SEPARATOR.encode().join([*segments, b""]).decode(errors="replace")
+            (tokens,) = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(tokens.ids, np.int32)
+            is_end = ids == tokenizer.token_to_id(_SEPARATOR)
+            return Ragged(ids, np.append(0, np.flatnonzero(is_end) + 1)).where(~is_end)
+
+        return cls(encode, special_tokens)
 
     def encode(self, texts: pa.Array) -> Ragged:
         places, ids = self._look_up(texts)
@@ -113,18 +123,16 @@ class SegmentEncoder:
         starts = self._segment_starts(text)
         coded = Ragged(text.values, starts).to_binary().dictionary_encode()
         segments = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, segments))
-        unknown = (place for place, ids in enumerate(packed) if ids is None)
-        while places := list(islice(unknown, _ENCODED_AT_ONCE)):
-            for place, ids in zip(places, self._learn(segments[places])):
-                packed[place] = ids
+        packed = np.fromiter(map(self._known.get, segments), object, len(segments))
+        unknown = np.flatnonzero(pd.isna(packed))
+        for first in range(0, len(unknown), _ENCODED_AT_ONCE):
+            places = unknown[first : first + _ENCODED_AT_ONCE]
+            packed[places] = self._learn(segments[places])
         numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text.offsets))
         return numbers, Ragged.of_bytes(pa.array(packed, pa.large_binary()), np.int32)
 
     def _learn(self, segments: Sequence[bytes]) -> np.ndarray:
-        ids = self._encode_segments([segment.decode(errors="replace") for segment in segments])
-        flat = Ragged.of_lengths(np.fromiter(chain(*ids), np.int32), list(map(len, ids)))
-        packed = flat.to_binary().to_numpy(zero_copy_only=False)
+        packed = self._encode_segments(segments).to_binary().to_numpy(zero_copy_only=False)
         # Common words are met first, so the latest entries are the ones to forget.
         for _ in range(len(self._known) + len(segments) - _REMEMBERED):
             self._known.popitem()
