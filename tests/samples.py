@@ -90,6 +90,13 @@ def tree_page(collections, userid="a", **other):
     )
 
 
+def deep_tree_page(levels):
+    """A chain of collections, each of which gives its id only after those nested in it."""
+    ends = (f'], "set": [{{"id": "not one"}}], "id": "9-level{n}"}}' for n in range(levels, 0, -1))
+    chain = '{"collection": [' * levels + "".join(ends)
+    return tree_page([]) | {"body": f'{{"collections": {{"collection": [{chain}]}}}}'}
+
+
 def whole_run(views, userid="a", **context):
     """Every page of one slice: the given photos, a set, a collection and a referrer per scope."""
     context["userid"] = userid
@@ -144,6 +151,7 @@ def service(rows, journal):
     def client(userid, method, body_format, number, arguments):
         with open(journal, "a") as notes:
             notes.write(f"{time.time()} {key(method, number, arguments)}\n")
+        arguments.pop("per_page", None)
         return 200, answers[key(method, number, arguments)]
 
     return lambda: client

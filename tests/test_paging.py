@@ -5,6 +5,7 @@ from collections import Counter
 
 from tests import brute_force
 from tests.samples import bag, landed, listed, page, photos_page
+from viewledger.operators.decoding import json_envelopes, xml_fields
 from viewledger.operators.paging import audit_paging, current_pages, kept_pages, sift_pages
 from viewledger.operators.validation import check_pages, failed_pages
 
@@ -23,6 +24,9 @@ JSON_BODIES = [
     '{"p": {}}{"p": {}}',
     '{"p": {}},{"p": {}}',
     '{"p": {}}]',
+    '{"a":{}},null]junk',
+    '{"a":{}},{"landed":"0"}]junk',
+    '{"note": "\\u007b", "landed": [1], "p": {"pages": 2, "r": {"id": 1, "id": 2}}}',
     '[{"p": {}}]',
     "{'p': {}}",
     '{"p": NaN}',
@@ -45,6 +49,14 @@ XML_BODIES = [
     '<rsp stat="ok"/>',
     '\ufeff<rsp stat="ok"/>',
     "<rsp/>",
+    '<reply stat="ok"><a pages="3"/></reply>',
+    '<reply stat="fail"><err code="7" msg="No"/></reply>',
+    '<!-- c --><!DOCTYPE rsp><rsp stat="ok"><a/></rsp>',
+    '<!DOCTYPE rsp [<!ENTITY n "&m;2"><!ENTITY m "1">]><rsp stat="ok"><a pages="&n;"/></rsp>',
+    """<!DOCTYPE r [<!-- ]> --><!ENTITY q '"]>'>]><r><err msg="&q;&q;"/></r>""",
+    '<!DOCTYPE r [<!ENTITY loop "&loop;">]><r stat="ok">&loop;</r>',
+    '<rsp stat="ok"><a/></rsp></landed>junk',
+    '<?xml version="1.1"?><rsp stat="ok"><a><b c="&#1;"/></a></rsp>',
     "<!DOCTYPE html><html><body>Resting</body></html>",
     "<html/>",
     "<html><body>Resting<br></body></html>",
@@ -118,3 +130,30 @@ def test_an_absurd_page_count_is_only_a_number(spark):
     responses = landed(spark, [photos_page({}, 10**17)])
     assert current_pages(responses).isEmpty()
     assert listed(audit_paging(responses), "missing_pages") == [(10**17 - 1,)]
+
+
+def test_no_depth_or_length_makes_a_valid_body_malformed(spark):
+    deep = "[" * 3000 + '"]\\","' + "]" * 3000
+    bodies = {
+        f' {{"s": "{{", "p" : {{"deep": {deep}, "pages": 2, "more": [1, {{}}]}} }} ': ("ok", 2),
+        f'{{"deep": {deep}, "st\\u0061t": "fail", "code": null}}': ("service", None),
+        f'{{"p": {{"n": {"7" * 1200}, "pages": 3}}}}': ("ok", 3),
+        f'{{"p": {{"deep": {deep[:-1]}}}}}': ("malformed", None),
+    }
+    responses = landed(spark, [page("any", body) for body in bodies])
+    checked = check_pages(responses).orderBy("response_id")
+    assert listed(checked, "verdict", "page_count") == list(bodies.values())
+    assert bag(json_envelopes(responses), "payload", "records") == {("p", 3): 1, ("p", 0): 1}
+
+
+def test_entities_that_expand_without_end_make_a_page_malformed(spark):
+    # An attack that is made up for the test.
+    entities = "".join(f'<!ENTITY e{n} "{f"&e{n + 1};" * 10}">' for n in range(12))
+    body = f'<!DOCTYPE r [{entities}<!ENTITY e12 "x">]><r stat="ok">&e0;</r>'
+    checked = check_pages(landed(spark, [page("any", body, format="rest")]))
+    assert listed(checked, "verdict") == [("malformed",)]
+
+
+def test_no_body_fails_the_xml_decoder(spark):
+    pages = landed(spark, [page("any", body, format="rest") for body in XML_BODIES])
+    assert bag(xml_fields(pages), "field", "content") == {("@pages", "7"): 1, ("s", "</s>"): 1}

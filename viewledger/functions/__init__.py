@@ -1 +1,8 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few that run in Python travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,48 +8,70 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from viewledger.functions.reuse import let
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'{STRING}|[{{}}\[\],:]|[^"{{}}\[\],:]++'
 
 
 def decode(document: Column | str, schema: str) -> Column:
     """Parse JSON with a DDL schema. A field that is absent or of another shape is null."""
-    return F.from_json(document, schema, _STRICT)
+    return F.from_json(document, schema, _OPTIONS)
+
+
+def field(document: Column | str, name: str) -> Column:
+    """One field of a JSON object as text."""
+    return decode(document, f"`{name}` string")[name]
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a whole body for `root_fields`.
+def object_fields(document: Column) -> Column:
+    """The top-level fields of a document as (`key`, `value`) texts; null unless it is one object.
 
-    The parser ignores whatever follows the first value. Reading the body as the first entry of a
-    list makes it check every character.
+    Spark's parser can pass over values of any depth, but fails to copy very deep ones out as text.
+    A well-formed document that it fails on is cut at its own commas and colons instead.
     """
-    return decode(F.concat(F.lit("["), body, F.lit(",null]")), "array<map<string,string>>")
 
+    def pair_up(parts: Column) -> Column:
+        pairs = F.transform(parts, lambda key, i: F.struct(key, F.get(parts, i + 1)))
+        entries = F.filter(pairs, lambda _, i: i % 2 == 0)
+        return entries.cast("array<struct<key string, value string>>")
 
-def root_fields(parsed: Column) -> Column:
-    """The top-level fields of a parsed body as text; null unless it is exactly one object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    well_formed = _whole(document, "struct<landed string>").isNotNull()
+    cut = F.when(well_formed, let(_parts(document), pair_up))
+    return F.coalesce(F.map_entries(_whole(document, "map<string,string>")), cut)
 
 
-def payload_entry(root: Column, body: Column) -> Column:
-    """The first top-level field that holds an object, as a struct of `key` and `value`."""
+def value_of(fields: Column, name: str) -> Column:
+    """The first of an object's `fields` with this name."""
+    return F.get(F.filter(fields, lambda entry: entry["key"] == name), 0)["value"]
 
-    def holds_object(entry: Column) -> Column:
-        # As text, a string can pass for an object. Only a body with such a string is read again.
-        typed = decode(body, "map<string,variant>")[entry["key"]]
-        return entry["value"].startswith("{") & ~(body.contains('"{') & _is_string(typed))
 
-    return F.get(F.filter(F.map_entries(root), holds_object), 0)
+def payload_entry(fields: Column, body: Column) -> Column:
+    """The first of a body's `fields` that holds an object, as a struct of `key` and `value`."""
 
+    def first_object(kinds: Column) -> Column:
+        return F.get(F.filter(fields, lambda _, i: _is_within(F.get(kinds, i)["value"], "{}")), 0)
 
-def listed_entries(document: Column | str) -> Column:
+    # As text, a string can pass for an object. Only a body with such a string is read again.
+    ambiguous = body.contains('"{') | body.contains(r'"\u007')
+    return let(F.when(ambiguous, _marked_fields(body)).otherwise(fields), first_object)
+
+
+def listed_entries(document: Column) -> Column:
     """The summed length of the lists that lie directly in a JSON object."""
 
-    def add(total: Column, value: Column) -> Column:
-        return total + F.coalesce(F.array_size(value.try_cast("array<variant>")), F.lit(0))
+    def add(total: Column, entry: Column) -> Column:
+        value = entry["value"]
+        length = F.coalesce(F.json_array_length(value), F.array_size(_parts(value)))
+        return total + F.when(_is_within(value, "[]"), length).otherwise(0)
 
     zero = F.lit(0).cast("long")
-    values = F.map_values(decode(document, "map<string,variant>"))
-    return F.coalesce(F.aggregate(values, zero, add), zero)
+    return F.coalesce(F.aggregate(_marked_fields(document), zero, add), zero)
 
 
 def records(document: Column | str, list_name: str, fields: str) -> Column:
@@ -59,15 +81,21 @@ def records(document: Column | str, list_name: str, fields: str) -> Column:
     read again entry by entry, so that its neighbours survive.
     """
     at_once = decode(document, f"`{list_name}` array<struct<{fields}>>")[list_name]
-    one_by_one = F.transform(
-        record_texts(document, list_name), lambda entry: decode(entry, f"struct<{fields}>")
-    )
-    return F.coalesce(at_once, one_by_one)
+    texts = decode(document, f"`{list_name}` array<string>")[list_name]
+    return F.coalesce(at_once, F.transform(texts, lambda entry: decode(entry, f"struct<{fields}>")))
+
 
+def record_texts(document: Column, *path: str) -> Column:
+    """The entries of the list at the end of a path of field names, each still as JSON."""
 
-def record_texts(document: Column | str, list_name: str) -> Column:
-    """The entries of a list in a JSON object, each still as JSON."""
-    return decode(document, f"`{list_name}` array<string>")[list_name]
+    def entries(text: Column) -> Column:
+        wrapped = F.concat(F.lit('{"entries":'), text, F.lit("}"))
+        parsed = _whole(wrapped, "struct<landed string, entries array<string>>")["entries"]
+        return F.when(text.startswith("["), F.coalesce(parsed, _parts(text)))
+
+    for name in path:
+        document = value_of(let(document, object_fields), name)
+    return let(document, entries)
 
 
 def open_fields(document: Column) -> Column:
@@ -76,17 +104,63 @@ def open_fields(document: Column) -> Column:
     The content is the text of a string or an integer, and null for any other kind of value.
     """
 
-    def entry(as_text: Column, typed: Column) -> Column:
-        text = as_text["value"]
-        is_scalar = text.rlike(r"\A-?[0-9]+\z") | _is_string(typed)
-        return F.struct(as_text["key"].alias("field"), F.when(is_scalar, text).alias("content"))
+    def unmarked(text: Column) -> Column:
+        return F.left(text, F.length(text) - 1)
+
+    def entry(marked: Column) -> Column:
+        text = marked["value"]
+        content = F.when(text.endswith("$"), unmarked(text)).when(text.rlike(r"\A-?[0-9]+\z"), text)
+        return F.struct(unmarked(marked["key"]).alias("field"), content.alias("content"))
+
+    return F.transform(_marked_fields(document), entry)
+
+
+def _is_within(text: Column, brackets: str) -> Column:
+    return text.startswith(brackets[0]) & text.endswith(brackets[1])
+
+
+def _whole(document: Column, schema: str) -> Column:
+    """Parse a document with a schema that has room for `landed`; null unless all of it parses.
+
+    The parser ignores whatever follows the first value. So the document is read as the first entry
+    of a list, which must end with the one thing that it cannot hold itself: its own hash.
+    """
+    digest = F.xxhash64(document).cast("string")
+    listed = F.concat(F.lit("["), document, F.lit(',{"landed":"'), digest, F.lit('"}]'))
+
+    def first_of_two(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["landed"] == digest), parsed[0])
+
+    return let(decode(listed, f"array<{schema}>"), first_of_two)
+
+
+def _marked_fields(document: Column) -> Column:
+    """`object_fields` with a dollar sign after each string, which tells it from any other value."""
+    return let(F.regexp_replace(document, f'({STRING[:-1]})"', r'$1\$"'), object_fields)
+
+
+def _parts(document: Column) -> Column:
+    """As text, the entries of a well-formed list, or the keys and values of such an object."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        place = state["place"] + 1
+        is_cut = F.when(depth == 0, token.isin("}", "]")).when(depth == 1, token.isin(*"{[,:"))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            return F.transform(
+                F.slice(cuts, 2, F.size(cuts)),
+                lambda cut, i: F.array_join(F.slice(tokens, cuts[i] + 1, cut - cuts[i] - 1), ""),
+            )
 
-    return F.zip_with(
-        F.map_entries(decode(document, "map<string,string>")),
-        F.map_values(decode(document, "map<string,variant>")),
-        entry,
-    )
+        start = F.expr("CAST((0, 0, array()) AS struct<depth int, place int, cuts array<int>>)")
+        return let(F.aggregate(tokens, start, step)["cuts"], between)
 
+    def as_text(part: Column) -> Column:
+        scalar = F.get(decode(F.concat(F.lit("["), part, F.lit("]")), "array<string>"), 0)
+        return F.when(part.rlike(r"\A\s*[{\[]"), F.btrim(part, F.lit(" \t\r\n"))).otherwise(scalar)
 
-def _is_string(variant: Column) -> Column:
-    return F.schema_of_variant(variant).eqNullSafe("STRING")
+    return F.transform(let(F.regexp_extract_all(document, F.lit(_TOKEN), 0), split), as_text)

@@ -1,4 +1,4 @@
-"""Reusing large column expressions."""
+"""Reusing column expressions and their values."""
 
 from __future__ import annotations
 
@@ -7,16 +7,23 @@ from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 
-def built_once(build: Callable[[], T]) -> Callable[[], T]:
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Build fixed expressions once per Spark context, as each node costs a call to the JVM."""
-    for_context = lru_cache(maxsize=1)(lambda _: build())
+    for_context = lru_cache(maxsize=32)(lambda _, *names: build(*names))
 
     @wraps(build)
-    def built() -> T:
-        return for_context(SparkContext.getOrCreate())
+    def built(*names: str) -> T:
+        return for_context(SparkContext.getOrCreate(), *names)
 
     return built
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, computing the value once however often the body or its lambdas read it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

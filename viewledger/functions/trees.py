@@ -2,46 +2,86 @@
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
+
+from viewledger.functions.json_bodies import STRING
+from viewledger.schemas import INT, TEXT, columns
 
-from viewledger.functions.json_bodies import decode, record_texts
-from viewledger.functions.reuse import built_once
+_NODES = ArrayType(
+    columns(
+        **dict.fromkeys(["id", "title", "parent_id"], TEXT),
+        **dict.fromkeys(["depth", "children", "height", "opens", "closes"], INT),
+    )
+)
+_TOKEN = re.compile(rf"{STRING}|[{{}}\[\]]|[\w.+-]+")
 
-_COLLECTION = "id string, title string, collection array<string>"
-_NODE = "struct<id string, title string, parent_id string, path array<int>, nested array<string>>"
 
+def collection_nodes(payload: Column | str) -> Column:
+    """Every collection in the payload of a good page, at any depth, as one array.
 
-@built_once
-def collection_nodes() -> Column:
-    """Every collection in a page's `payload`, at any depth, as one array.
+    A node has `id`, `title`, `parent_id`, `depth`, its number of `children`, and the `height` of
+    the tree below it. A walk through the tree `opens` and `closes` it at the steps so named, and
+    visits all its descendants in between.
 
-    A node has `id`, `title`, `parent_id`, its `path` of positions from the top, and the JSON of
-    the collections directly `nested` in it. A tree arrives in a single body, so it is opened
-    level by level within its row: its depth costs no join, shuffle or extra job.
+    Spark's JSON functions would parse a subtree again at each level, and stop at a few hundred. So
+    this step runs in Python, in one pass and without recursion.
     """
+    layout = to_arrow_type(_NODES)
+
+    def flatten(payloads: pa.Array) -> pa.Array:
+        return pa.array([_walk(_parse(text or "{}")) for text in payloads.to_pylist()], layout)
+
+    return F.arrow_udf(flatten, _NODES)(payload)
+
+
+def _parse(document: str) -> dict:
+    """A well-formed JSON object, with numbers and truth values left as their text."""
+    levels = [[]]
+    for token in _TOKEN.findall(document):
+        if token in "{[":
+            levels.append([])
+        elif token in "}]":
+            items = levels.pop()
+            levels[-1].append(dict(zip(items[::2], items[1::2])) if token == "}" else items)
+        else:
+            levels[-1].append(json.loads(token) if token[0] in '"n' else token)
+    return levels[0][0]
+
+
+def _walk(payload: dict) -> list[dict]:
+    nodes, step = [], 0
+    path = [({"id": None, "height": 0}, _nested(payload))]
+    while path:
+        (parent, waiting), step = path[-1], step + 1
+        if waiting:
+            collection = waiting.pop()
+            nested = _nested(collection)
+            node = {name: _text(collection.get(name)) for name in ("id", "title")}
+            node |= {"parent_id": parent["id"], "depth": len(path), "children": len(nested)}
+            nodes.append(node | {"height": 0, "opens": step})
+            path.append((nodes[-1], nested))
+        else:
+            parent["closes"] = step
+            path.pop()
+            for above, _ in path[-1:]:
+                above["height"] = max(above["height"], parent["height"] + 1)
+    return nodes
+
+
+def _nested(collection: dict) -> list[dict]:
+    """The collections directly inside one, last first. An entry that is no object has no fields."""
+    listed = collection.get("collection")
+    entries = reversed(listed) if isinstance(listed, list) else []
+    return [entry if isinstance(entry, dict) else {} for entry in entries]
+
 
-    def children(parent: Column) -> Column:
-        def node(collection: Column, position: Column) -> Column:
-            return F.struct(
-                collection["id"].alias("id"),
-                collection["title"].alias("title"),
-                parent["id"].alias("parent_id"),
-                F.array_append(parent["path"], position).alias("path"),
-                F.coalesce(collection["collection"], F.array()).alias("nested"),
-            )
-
-        return F.transform(F.transform(parent["nested"], lambda c: decode(c, _COLLECTION)), node)
-
-    def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        deeper = F.array_append(levels, F.flatten(F.transform(deepest, children)))
-        return F.when(F.size(deepest) == 0, levels).otherwise(deeper)
-
-    tops = F.coalesce(record_texts("payload", "collection"), F.array())
-    nothing = F.lit(None)
-    above_the_top = F.array(F.array(F.struct(nothing, nothing, nothing, F.array(), tops)))
-    # Every level opens a list, so a tree is never deeper than its count of brackets.
-    steps = F.array_repeat(F.lit(0), F.regexp_count("payload", F.lit(r"\[")))
-    levels = F.aggregate(steps, above_the_top.cast(f"array<array<{_NODE}>>"), descend)
-    return F.filter(F.flatten(levels), lambda node: F.size(node["path"]) > 0)
+def _text(value: object) -> str | None:
+    # An escape can spell half of a surrogate pair, which UTF-8 cannot hold.
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewledger.functions.reuse import let
+
 _AS_SENT = {"ignoreSurroundingSpaces": "false"}
 
-_PROLOG = r"\A\uFEFF?((?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE[^>]*>)?)"
-_ATTRIBUTES = r"""(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
-_PAYLOAD_TAG = rf"(?s)<rsp\b{_ATTRIBUTES}>(?:[^<]++|<!--.*?-->|<\?.*?\?>)*+(<\w{_ATTRIBUTES})"
-_ENVELOPE = """
-    rsp array<struct<_stat string, err array<struct<_code string, _msg string>>>>,
-    xs_any array<string>, _VALUE array<string>, broken string
-"""
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_ASIDE = r"(?s:<!--.*?-->|<\?.*?\?>)"
+_SETTING = rf"\s++(?:version|encoding|standalone)\s*=\s*{_QUOTED}"
+_DECLARATION = rf"\A﻿?(?:<\?xml(?:{_SETTING})++\s*\?>)?"
+_SUBSET = rf"""\[(?:{_ASIDE}|{_QUOTED}|[^\]"'<]++|<)*+\]"""
+_DOCTYPE = rf"""\A((?:\s++|{_ASIDE})*+)<!DOCTYPE\s(?:[^>\["']++|{_QUOTED})++((?:{_SUBSET})?)\s*>"""
+_ENTITY = rf"<!ENTITY\s+([^\s%]+)\s+({_QUOTED})\s*>"
+_ATTRIBUTES = rf"""(?:[^>"'/]++|{_QUOTED})*+"""
+_NO_ELEMENT = rf"(?:[^<]++|{_ASIDE}|(?s:<!\[CDATA\[.*?\]\]>))*+"
+_PAYLOAD_TAG = rf"\A{_NO_ELEMENT}<{_ATTRIBUTES}>{_NO_ELEMENT}(<[^/]{_ATTRIBUTES})"
+_ROOT = "struct<_stat string, err array<struct<_code string, _msg string>>>"
+_ENVELOPE = f"rsp array<{_ROOT}>, xs_any array<string>, _VALUE array<string>, broken string"
+# Entities that would add more characters than this are an attack, and leave their page malformed.
+_MOST_EXPANSION = 8 << 20
 
 
 def decode(document: Column | str, schema: str) -> Column:
@@ -21,35 +35,109 @@ def decode(document: Column | str, schema: str) -> Column:
     return F.from_xml(document, schema, _AS_SENT)
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a whole body for `is_well_formed` and `root_element`.
+def without_prolog(body: Column) -> Column:
+    """A body without its XML and document type declarations, and with their entities spelled out.
 
-    The parser ignores whatever follows the root. Reading the body inside a further element makes
-    it check every character.
+    Parsers differ mostly in how they treat these, so pages are judged and decoded in this form.
     """
-    enclosed = F.concat(F.regexp_replace(body, _PROLOG, "$1<landed>"), F.lit("</landed>"))
-    return F.from_xml(enclosed, _ENVELOPE, {**_AS_SENT, "columnNameOfCorruptRecord": "broken"})
 
+    def without_doctype(text: Column) -> Column:
+        subset = F.regexp_replace(F.regexp_extract(text, _DOCTYPE, 2), _ASIDE, "")
+        entities = F.regexp_extract_all(subset, F.lit(_ENTITY), 0)
+
+        def expand(document: Column, entity: Column) -> Column:
+            use = F.regexp_replace(entity, _ENTITY, "&$1;")
+            value = F.regexp_extract(F.regexp_extract(entity, _ENTITY, 2), "(?s).(.*).", 1)
+            # A quote in plain text must not end the attribute that uses the entity.
+            escaped = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
+            uses = (F.length(document) - F.length(F.replace(document, use))) / F.length(use)
+            added = F.length(document) + uses * F.length(value) - F.length(text)
+            content = F.when(value.contains("<"), value).otherwise(escaped)
+            spelled = F.replace(document, use, content)
+            return F.when(added <= _MOST_EXPANSION, spelled).otherwise(document)
 
-def is_well_formed(parsed: Column) -> Column:
-    """Whether a parsed body is one element with nothing but white space around it."""
-    roots = sum(F.coalesce(F.array_size(parsed[name]), F.lit(0)) for name in ("rsp", "xs_any"))
-    stray_text = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S")
-    return parsed["broken"].isNull() & (roots == 1) & ~stray_text
+        def expand_all(state: Column, _: Column) -> Column:
+            """One pass, from (text before the last pass, text after it), unless those are equal."""
+            expanded = F.array(state[1], F.aggregate(entities, state[1], expand))
+            return F.when(state[0] == state[1], state).otherwise(expanded)
 
+        # An entity may use others, so there are up to as many passes as entities.
+        start = F.array(text, F.regexp_replace(text, _DOCTYPE, "$1"))
+        expanded = F.aggregate(entities, start, expand_all)[1]
+        return F.when(text.contains("<!DOCTYPE"), expanded).otherwise(text)
 
-def root_element(parsed: Column) -> Column:
-    """The `rsp` root of a parsed body, with its `_stat` and its `err` children."""
-    return F.get(parsed["rsp"], 0)
+    return let(F.regexp_replace(body, _DECLARATION, ""), without_doctype)
 
 
-def payload_attribute(body: Column, name: str) -> Column:
-    """An attribute of the first element under the root, whatever that element is called."""
-    start_tag = F.regexp_extract(body, _PAYLOAD_TAG, 1)
+def root_element(document: Column) -> Column:
+    """The `_stat` and `err` children of the root; null unless a document is exactly one element.
+
+    The parser ignores whatever follows the root. So the document is read inside a further element,
+    which it cannot close because that is named after its own hash.
+    """
+
+    def only_root(parsed: Column) -> Column:
+        roots = sum(F.coalesce(F.array_size(parsed[name]), F.lit(0)) for name in ("rsp", "xs_any"))
+        stray_text = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S")
+        root = F.coalesce(F.get(parsed["rsp"], 0), decode(document, _ROOT))
+        return F.when(parsed["broken"].isNull() & (roots == 1) & ~stray_text, root)
+
+    enclosed = F.format_string("<e%1$x>%2$s</e%1$x>", F.xxhash64(document), document)
+    options = {**_AS_SENT, "columnNameOfCorruptRecord": "broken"}
+    return let(F.from_xml(enclosed, _ENVELOPE, options), only_root)
+
+
+def payload_attribute(document: Column, name: str) -> Column:
+    """An attribute of the first element under the root, whatever either is called."""
+    start_tag = F.regexp_extract(document, _PAYLOAD_TAG, 1)
     return decode(F.concat(start_tag, F.lit("/>")), f"`_{name}` string")[f"_{name}"]
 
 
-def records(body: Column | str, payload: str, element: str, fields: str) -> Column:
+def records(document: Column | str, payload: str, element: str, fields: str) -> Column:
     """The `element` children of the `payload` element, as structs with the DDL `fields`."""
-    parsed = decode(body, f"`{payload}` array<struct<`{element}` array<struct<{fields}>>>>")
+    parsed = decode(document, f"`{payload}` array<struct<`{element}` array<struct<{fields}>>>>")
     return F.get(parsed[payload], 0)[element]
+
+
+def records_with_texts(
+    document: Column | str, element: str, attributes: Sequence[str], children: Sequence[str]
+) -> Column:
+    """The payload's `element` records with attributes and the own text of named first children.
+
+    Where a child has elements inside it, Spark's parser gives their markup as part of its text. So
+    this runs in Python.
+    """
+    names = [*(f"_{name}" for name in attributes), *children]
+    layout = pa.list_(pa.struct(dict.fromkeys(names, pa.string())))
+
+    def fields(record: Element) -> tuple[str | None, ...]:
+        texts = {child.tag: own_text(child) for child in reversed(record)}
+        return *map(record.get, attributes), *map(texts.get, children)
+
+    def read(documents: pa.Array) -> pa.Array:
+        pages = map(record_elements, documents.to_pylist())
+        return pa.array([[fields(r) for r in page if r.tag == element] for page in pages], layout)
+
+    return F.arrow_udf(read, f"array<struct<{', '.join(f'{n} string' for n in names)}>>")(document)
+
+
+def parse_tree(document: str) -> Element | None:
+    """The root of a document, if it is well-formed. Prefixed names are taken as written."""
+    tree, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler = tree.data
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return None
+    return tree.close()
+
+
+def record_elements(document: str) -> list[Element]:
+    """The children of the first element under the root."""
+    root = parse_tree(document)
+    return [] if root is None or len(root) == 0 else list(root[0])
+
+
+def own_text(element: Element) -> str:
+    return "".join(filter(None, [element.text, *(inner.tail for inner in element)]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.json_bodies import decode
@@ -62,6 +62,7 @@ def set_catalog(pages: Pages) -> DataFrame:
 
 def set_stats(pages: Pages) -> DataFrame:
     """Views and comments of each listed set; null where its own call has no answer."""
+    pages = pages.where(calls.DAY_SETS.matches() | calls.is_method(calls.SET_STATS))
     counters = _counters(pages, calls.SET_STATS, "photoset_id", ["views", "comments"])
     sets = set_catalog(pages).withColumn("photoset_id", F.col("id"))
     joined = sets.join(counters, [*SLICE, "photoset_id"], "left")
@@ -70,14 +71,7 @@ def set_stats(pages: Pages) -> DataFrame:
 
 def collection_tree(pages: Pages) -> DataFrame:
     """One row per collection at any depth, with its parent, depth and number of children."""
-    return _collections(pages).select(
-        *SLICE,
-        "id",
-        "title",
-        "parent_id",
-        F.size("path").alias("depth"),
-        F.size("nested").alias("children"),
-    )
+    return _collections(pages).select(*SLICE, "id", "title", "parent_id", "depth", "children")
 
 
 def collection_stats(pages: Pages) -> DataFrame:
@@ -88,36 +82,34 @@ def collection_stats(pages: Pages) -> DataFrame:
 def collection_rollup(pages: Pages) -> DataFrame:
     """Size, views and height of the subtree under each collection.
 
-    Ids may repeat, so a collection is known by its page and path. The prefixes of a path name
-    all of its ancestors, which turns the rollup into one aggregation at any depth.
+    Ids may repeat, so a collection is known by its page and by where a walk through that page's
+    tree opens it. Its subtree holds what the walk's running totals gain until it is closed, which
+    takes two rows per collection at any depth.
     """
-    depth = F.size("path")
-    each_level = F.explode(F.sequence(F.lit(1), depth))
-    credited = _viewed_collections(pages).withColumn("level", each_level)
-    below = depth - F.col("level")
-    subtrees = credited.groupBy(
-        "response_id", F.slice("path", 1, F.col("level")).alias("ancestor"), *SLICE
-    ).agg(
-        F.min_by("id", below).alias("id"),
-        F.count("*").alias("subtree_size"),
-        sum_or_zero("views").alias("subtree_views"),
-        F.count_if(F.col("views").isNull()).alias("unknown_views"),
-        F.max(below).alias("height"),
-    )
-    return subtrees.drop("response_id", "ancestor")
+    steps = _viewed_collections(pages).withColumn("step", F.explode(F.array("opens", "closes")))
+    closing = F.col("step") == F.col("closes")
+    so_far = Window.partitionBy("response_id").orderBy("step")
+    amounts = {"subtree_views": F.col("views"), "unknown_views": F.isnull("views").cast("long")}
+    totals = {name: F.sum(F.when(closing, amount)).over(so_far) for name, amount in amounts.items()}
+    gains = (sum_or_zero(F.when(closing, 1).otherwise(-1) * F.col(n)).alias(n) for n in amounts)
+    size = F.expr("(closes - opens + 1) DIV 2").alias("subtree_size")
+    collection = ["response_id", "opens", *SLICE, "id", size, "height"]
+    subtrees = steps.withColumns(totals).groupBy(*collection)
+    return subtrees.agg(*gains).select(*SLICE, "id", "subtree_size", *amounts, "height")
 
 
 def referrers(pages: Pages, scopes: Iterable[str] = tuple(calls.REFERRERS)) -> DataFrame:
     """One row per referring URL of an account's photos, photostream, sets or collections."""
     methods = [calls.REFERRERS[scope] for scope in scopes]
     scope = F.regexp_extract("method", r"get(\w+)Referrers", 1).alias("scope")
-    listed = page_records(
-        pages.where(calls.is_method(*methods) & F.col("params.photo_id").isNull()),
-        "referrer",
-        "url string, searchterm string, views string",
-        context=[scope, *SLICE, "params.domain"],
-    )
-    return listed.withColumn("views", as_number("views"))
+    account_wide = pages.where(calls.is_method(*methods) & F.col("params.photo_id").isNull())
+    return _referring_urls(account_wide, [scope, *SLICE])
+
+
+def photo_referrers(pages: Pages) -> DataFrame:
+    """One row per URL that referred to one single photo on a day, with any search term."""
+    for_one_photo = calls.is_method(calls.REFERRERS["Photo"]) & F.col("params.photo_id").isNotNull()
+    return _referring_urls(pages.where(for_one_photo), [*SLICE, "params.photo_id"])
 
 
 def account_domains(pages: Pages) -> DataFrame:
@@ -131,6 +123,12 @@ def photo_domains(pages: Pages) -> DataFrame:
     return _domains(pages.where(for_one_photo))
 
 
+def _referring_urls(pages: DataFrame, context: Sequence[Column | str]) -> DataFrame:
+    fields = "url string, searchterm string, views string"
+    listed = page_records(pages, "referrer", fields, [*context, "params.domain"])
+    return listed.withColumn("views", as_number("views"))
+
+
 def _domains(pages: DataFrame) -> DataFrame:
     listed = page_records(pages, "domain", "name string, views string", [*SLICE, "params.photo_id"])
     return listed.select(*SLICE, "photo_id", F.col("name").alias("domain"), *numbers("views"))
@@ -157,10 +155,11 @@ def _counters(pages: Pages, method: str, argument: str, names: Sequence[str]) ->
 
 def _collections(pages: Pages) -> DataFrame:
     trees = pages.where(calls.DAY_COLLECTIONS.matches())
-    return trees.select(*SLICE, "response_id", F.inline(collection_nodes()))
+    return trees.select(*SLICE, "response_id", F.inline(collection_nodes("payload")))
 
 
 def _viewed_collections(pages: Pages) -> DataFrame:
+    pages = pages.where(calls.DAY_COLLECTIONS.matches() | calls.is_method(calls.COLLECTION_STATS))
     counters = _counters(pages, calls.COLLECTION_STATS, "collection_id", ["views"])
     nodes = _collections(pages).withColumn("collection_id", after_first_dash("id"))
     return nodes.join(counters, [*SLICE, "collection_id"], "left")

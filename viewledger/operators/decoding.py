@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions import json_bodies
+from viewledger.functions import json_bodies, xml_bodies
 from viewledger.functions.text import as_number
 from viewledger.operators.calls import is_method
 from viewledger.operators.paging import Pages
@@ -42,7 +40,7 @@ def json_envelopes(responses: DataFrame) -> DataFrame:
         F.col("payload_name").alias("payload"),
         as_number("fields.page").alias("body_page"),
         *numbers("pages", "perpage", "total", within="fields"),
-        json_bodies.listed_entries("payload").alias("records"),
+        json_bodies.listed_entries(F.col("payload")).alias("records"),
     )
     return envelopes.distinct()
 
@@ -62,23 +60,12 @@ def xml_fields(responses: DataFrame) -> DataFrame:
         ]
     )
 
-    def root_of(body: str) -> Element:
-        """Like the check of the page, this takes a prefixed name as it is written."""
-        tree, parser = TreeBuilder(), expat.ParserCreate()
-        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-        parser.CharacterDataHandler = tree.data
-        parser.Parse(body, True)
-        return tree.close()
-
-    def fields_of(response_id: int, body: str) -> Iterator[tuple]:
-        for payload in root_of(body)[:1]:
-            for record_no, record in enumerate(payload, start=1):
-                for name, value in record.attrib.items():
-                    yield response_id, record_no, record.tag, f"@{name}", value
-                for child in record:
-                    own_text = [child.text, *(inner.tail for inner in child)]
-                    content = "".join(filter(None, own_text))
-                    yield response_id, record_no, record.tag, child.tag, content
+    def fields_of(response_id: int, payload: str) -> Iterator[tuple]:
+        for record_no, record in enumerate(xml_bodies.record_elements(payload), start=1):
+            for name, value in record.attrib.items():
+                yield response_id, record_no, record.tag, f"@{name}", value
+            for child in record:
+                yield response_id, record_no, record.tag, child.tag, xml_bodies.own_text(child)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +77,7 @@ def xml_fields(responses: DataFrame) -> DataFrame:
 
     landed = responses.where(F.col("format") == XML)
     attempts = distinct_pages(landed.select("response_id", "format", "http_status", "body"))
-    good = check_pages(attempts).where(is_good()).select("response_id", "body")
+    good = check_pages(attempts).where(is_good()).select("response_id", "payload")
     return good.mapInArrow(
         decode, "response_id bigint, record_no int, element string, field string, content string"
     )

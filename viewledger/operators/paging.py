@@ -36,7 +36,7 @@ _CONTENT = ["response_id", "page_count", "fetched_at", "payload_name", "payload"
 
 def kept_pages(responses: DataFrame) -> DataFrame:
     """The kept pages of every fetch, complete or not."""
-    return _unpacked(_packed_kept_pages(responses))
+    return _unpacked(_latest_attempts(check_pages(responses).where(is_good()), _CONTENT))
 
 
 def sift_pages(responses: DataFrame) -> DataFrame:
@@ -58,8 +58,13 @@ def complete_fetches(kept: DataFrame) -> DataFrame:
 
 def current_pages(responses: DataFrame) -> DataFrame:
     """The kept pages of each call's latest complete fetch."""
+    return current_among(check_pages(responses).where(is_good()), _CONTENT)
+
+
+def current_among(good: DataFrame, content: list[str]) -> DataFrame:
+    """The current pages among good attempts, with the `content` columns such as `page_count`."""
     # The join below implies this filter. With it here, both of its sides share one parse.
-    kept = _packed_kept_pages(responses.where("run_id IS NOT NULL AND page IS NOT NULL"))
+    kept = _latest_attempts(good.where("run_id IS NOT NULL AND page IS NOT NULL"), content)
     newest = (
         kept.select(*_PAGE, "content.page_count")
         .groupBy(*_FETCH)
@@ -88,6 +93,11 @@ class CurrentPages:
 Pages = DataFrame | CurrentPages
 
 
+def leads_on() -> Column:
+    """Whether a walk goes on past a page: it is good and says that there are more."""
+    return F.col("page_count") > F.col("page")
+
+
 def is_complete() -> Column:
     """Aggregates a fetch's pages; those without a good attempt have a null `page_count`."""
     page = "if(page_count IS NULL, NULL, page)"
@@ -152,10 +162,6 @@ def _call() -> Column:
     return F.struct(*CALL).alias("call")
 
 
-def _packed_kept_pages(responses: DataFrame) -> DataFrame:
-    return _latest_attempts(check_pages(responses).where(is_good()), _CONTENT)
-
-
 def _latest_attempts(attempts: DataFrame, content: list[str], *apart: Column) -> DataFrame:
     """One row per page and value of `apart`. Copies collapse before the shuffle."""
     latest = F.max_by(F.struct(*content), "response_id").alias("content")

@@ -49,14 +49,6 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def spread_few_files(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal out rows read from too few files to occupy the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM, since a large table has far too many file names to fetch.
-    few = not rows.isStreaming and 0 < len(rows._jdf.inputFiles()) < cores / 2
-    return rows.repartition(cores) if few else rows
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -112,7 +112,8 @@ def snapshot_slices(snapshot: DataFrame, responses: DataFrame) -> DataFrame:
 def _listed_entries() -> Column:
     """The names or ids on a listing's page, in the form that its follow-ups send."""
     method = F.col("method")
-    short_ids = F.transform(collection_nodes(), lambda node: after_first_dash(node["id"]))
+    collections = collection_nodes(F.when(method == calls.COLLECTION_TREE, F.col("payload")))
+    short_ids = F.transform(collections, lambda node: after_first_dash(node["id"]))
     return (
         F.when(method == calls.SET_LIST, records("payload", "photoset", "id string")["id"])
         .when(method == calls.COLLECTION_TREE, short_ids)

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions import json_bodies, xml_bodies
-from viewledger.functions.reuse import built_once
+from viewledger.functions.reuse import built_once, let
 from viewledger.functions.text import as_number
-from viewledger.operators.skew import spread_few_files
 from viewledger.schemas import CHECKED_PAGE
 
 JSON = "json"
@@ -34,7 +33,7 @@ def check_pages(responses: DataFrame) -> DataFrame:
     verdict       'http' without status 200, 'unchecked' for a format that is never decoded,
                   'malformed', 'service' for a failure that the service reports, or 'ok'
     code, message what the service said about its failure
-    payload       the JSON object that holds the answer, or the whole XML document
+    payload       the JSON object that holds the answer, or the XML document without its prolog
     payload_name  the name of that JSON object
     page_count    the pages that a good page says its call has, at least 1
 
@@ -42,7 +41,7 @@ def check_pages(responses: DataFrame) -> DataFrame:
     """
     if set(CHECKED_PAGE.names) <= set(responses.columns):
         return responses
-    checked = spread_few_files(responses).select("*", _parsed_bodies())
+    checked = responses.select("*", _parsed_bodies())
     for step in _derived_columns():
         checked = checked.withColumns(step)
     return checked.drop("as_json", "as_xml", "entry")
@@ -71,10 +70,14 @@ def failed_pages(responses: DataFrame) -> DataFrame:
 @built_once
 def _parsed_bodies() -> Column:
     """Parsing inside a generator keeps the optimizer from copying it into every later filter."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
+    answered_in = F.when(F.col("http_status") == 200, F.col("format"))
+    as_xml = let(
+        xml_bodies.without_prolog(F.col("body")),
+        lambda text: F.struct(text.alias("text"), xml_bodies.root_element(text).alias("root")),
+    )
     parses = F.struct(
-        F.when(F.col("format") == JSON, json_bodies.parse_body(body)).alias("as_json"),
-        F.when(F.col("format") == XML, xml_bodies.parse_body(body)).alias("as_xml"),
+        F.when(answered_in == JSON, json_bodies.object_fields(F.col("body"))).alias("as_json"),
+        F.when(answered_in == XML, as_xml).alias("as_xml"),
     )
     return F.inline(F.array(parses))
 
@@ -86,10 +89,10 @@ def _derived_columns() -> list[dict[str, Column]]:
     def by_format(for_json: Column, for_xml: Column) -> Column:
         return F.when(F.col("format") == JSON, for_json).otherwise(for_xml)
 
-    fields = json_bodies.root_fields(F.col("as_json"))
-    root = xml_bodies.root_element(F.col("as_xml"))
-    well_formed = by_format(fields.isNotNull(), xml_bodies.is_well_formed(F.col("as_xml")))
-    refused = by_format(fields["stat"].eqNullSafe("fail"), ~root["_stat"].eqNullSafe("ok"))
+    fields, root, document = F.col("as_json"), F.col("as_xml.root"), F.col("as_xml.text")
+    sent = {name: json_bodies.value_of(fields, name) for name in ("stat", "code", "message")}
+    well_formed = by_format(fields.isNotNull(), root.isNotNull())
+    refused = by_format(sent["stat"].eqNullSafe("fail"), ~root["_stat"].eqNullSafe("ok"))
     verdict = (
         F.when(~F.col("http_status").eqNullSafe(200), "http")
         .when(~is_checkable(), "unchecked")
@@ -100,15 +103,15 @@ def _derived_columns() -> list[dict[str, Column]]:
 
     body, payload, error = F.col("body"), F.col("entry.value"), F.get(root["err"], 0)
     pages = by_format(
-        F.get_json_object(payload, "$.pages"), xml_bodies.payload_attribute(body, "pages")
+        json_bodies.field(payload, "pages"), xml_bodies.payload_attribute(document, "pages")
     )
     is_refusal = F.col("verdict") == "service"
     return [
         {"verdict": verdict, "entry": json_bodies.payload_entry(fields, body)},
         {
-            "code": F.when(is_refusal, as_number(by_format(fields["code"], error["_code"]))),
-            "message": F.when(is_refusal, by_format(fields["message"], error["_msg"])),
-            "payload": by_format(payload, body),
+            "code": F.when(is_refusal, as_number(by_format(sent["code"], error["_code"]))),
+            "message": F.when(is_refusal, by_format(sent["message"], error["_msg"])),
+            "payload": by_format(payload, document),
             "payload_name": F.col("entry.key"),
             "page_count": F.when(is_good(), pages),
         },

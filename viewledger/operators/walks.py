@@ -43,19 +43,17 @@ def contacts(pages: Pages) -> DataFrame:
 
 def photosets(pages: Pages) -> DataFrame:
     """Every set of each account."""
-    fields = """_id string, _primary string, _photos string,
-                title array<string>, description array<string>"""
-    return (
-        _with_records(pages, calls.SET_LIST, "photosets", "photoset", fields)
-        .select("userid", F.inline("records"))
-        .select(
-            "userid",
-            F.col("_id").alias("id"),
-            F.col("_primary").alias("primary_id"),
-            as_number("_photos").alias("photos"),
-            F.get("title", 0).alias("title"),
-            F.get("description", 0).alias("description"),
-        )
+    sets = xml_bodies.records_with_texts(
+        "payload", "photoset", ["id", "primary", "photos"], ["title", "description"]
+    )
+    listed = pages.where(calls.is_method(calls.SET_LIST, body_format=XML))
+    return listed.select("userid", F.inline(sets)).select(
+        "userid",
+        F.col("_id").alias("id"),
+        F.col("_primary").alias("primary_id"),
+        as_number("_photos").alias("photos"),
+        "title",
+        "description",
     )
 
 

@@ -196,3 +196,17 @@ SELECT userid, statdate, params.photo_id AS photo_id, {sql.field("r", "name")} A
        {sql.count("r", "views")} AS views
 FROM current_pages, {sql.entries("payload", "domain")}
 WHERE method = 'stats.getPhotoDomains' AND params.photo_id IS NOT NULL"""
+
+
+def photo_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referring URLs and search terms of single photos per day."""
+    return daily_tables.photo_referrers(landed_pages(spark, data_dir))
+
+
+PHOTO_REFERRERS_SQL = f"""
+WITH {sql.PAGES}
+SELECT userid, statdate, params.photo_id AS photo_id, params.domain AS domain,
+       {sql.field("r", "url")} AS url, {sql.field("r", "searchterm")} AS searchterm,
+       {sql.count("r", "views")} AS views
+FROM current_pages, {sql.entries("payload", "referrer")}
+WHERE method = 'stats.getPhotoReferrers' AND params.photo_id IS NOT NULL"""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.skew import spread_few_files
 from viewledger.sources.files import SharedPath
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Table
@@ -81,7 +80,7 @@ def replay(
     with Scratch(rows.sparkSession) as scratch:
         staged, folder = (SharedPath(scratch.spark, scratch.new_path()) for _ in range(2))
         checkpoint = scratch.new_path()
-        dealt = spread_few_files(rows).withColumn("delivery", delivery)
+        dealt = rows.withColumn("delivery", delivery)
         dealt.write.partitionBy("delivery").parquet(str(staged))
         for name in staged.names("delivery=*"):
             (staged / name).move_to(folder / name)
