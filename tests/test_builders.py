@@ -2,7 +2,17 @@
 
 from collections import Counter
 
-from tests.samples import TODAY, bag, dated_page, landed, listed, page, tree_page, xml_page
+from tests.samples import (
+    TODAY,
+    bag,
+    dated_page,
+    deep_tree_page,
+    landed,
+    listed,
+    page,
+    tree_page,
+    xml_page,
+)
 from viewledger.operators import catalog_tables, daily_tables, decoding, walks
 from viewledger.operators.paging import CurrentPages
 
@@ -35,20 +45,32 @@ def test_odd_records_keep_their_rows_and_spare_their_neighbours(spark):
 
 
 def test_collections_of_any_depth_are_flattened_and_rolled_up(spark):
-    chain = {"id": "9-level150"}
-    for level in range(149, 0, -1):
-        chain = {"id": f"9-level{level}", "collection": [chain], "set": [{"id": "not one"}]}
-    pages = pages_of(spark, tree_page([chain]), lookup_page("level150", 5))
+    pages = pages_of(spark, deep_tree_page(2000), lookup_page("level2000", 5))
     tree = daily_tables.collection_tree(pages)
     assert bag(tree, "id", "parent_id", "depth", "children") == Counter(
-        (f"9-level{n}", f"9-level{n - 1}" if n > 1 else None, n, int(n < 150))
-        for n in range(1, 151)
+        (f"9-level{n}", f"9-level{n - 1}" if n > 1 else None, n, int(n < 2000))
+        for n in range(1, 2001)
     )
     assert bag(daily_tables.collection_rollup(pages)) == Counter(
-        ("a", TODAY, f"9-level{n}", 151 - n, 5, 150 - n, 150 - n) for n in range(1, 151)
+        ("a", TODAY, f"9-level{n}", 2001 - n, 5, 2000 - n, 2000 - n) for n in range(1, 2001)
     )
 
 
+def test_a_repeated_key_loses_no_record_and_no_field(spark):
+    records = '{"id": "1", "id": "2"}, {"stats": {"a": "x$", "b": {"c": 1, "c": 2}}}'
+    body = f'{{"photos": {{"s": "[1]", "photo": [{records}]}}}}'
+    pages = pages_of(spark, dated_page("m", body))
+    assert listed(decoding.json_envelopes(pages.responses), "records") == [(2,)]
+    fields = decoding.flatten_records(pages, "m", "photos", "photo", [], "stats")
+    assert bag(fields, "field", "content") == Counter([(None, None), ("a", "x$"), ("b", None)])
+
+
+def test_a_title_with_elements_inside_gives_its_own_text(spark):
+    sets = "<photosets><photoset><title>a<b>x</b> &amp; c</title><title/></photoset></photosets>"
+    found = walks.photosets(pages_of(spark, xml_page("photosets.getList", sets)))
+    assert listed(found, "title", "description") == [("a & c", None)]
+
+
 def test_repeated_collection_ids_stay_apart_and_failed_lookups_stay_null(spark):
     tops = [{"id": "1-2-3", "collection": [{"id": "x"}, {"title": "no id"}]}, {"id": "1-2-3"}]
     failed = dated_page("stats.getCollectionStats", {"stat": "fail"}, collection_id="x")
@@ -109,7 +131,9 @@ def test_photo_info_gives_tags_urls_and_always_three_dates(spark):
         "urls": {"url": [{"type": "page", "_content": "a.example/5"}]},
     }
     pages = pages_of(spark, page("photos.getInfo", {"photo": info}, statdate=None, photo_id="05"))
-    assert listed(catalog_tables.photo_tags(pages)) == [("a", "05", " Sea ", None, 0)]
+    assert listed(catalog_tables.photo_tags(pages)) == [
+        ("a", "05", " Sea ", None, 0, '{"raw":" Sea ","machine_tag":"0"}')
+    ]
     assert listed(catalog_tables.photo_urls(pages)) == [("a", "05", "page", "a.example/5")]
     assert bag(catalog_tables.photo_dates(pages)) == Counter(
         [("a", "5", "posted", "10"), ("a", "5", "taken", ""), ("a", "5", "lastupdate", None)]

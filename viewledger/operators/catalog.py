@@ -114,11 +114,12 @@ def catalog_changes(pages: Pages, details: DataFrame) -> DataFrame:
 def merge_updates(details: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalogue after an upsert, with the `action` taken: 'inserted', 'updated' or 'kept'.
 
-    Only a newer update wins. Updates do not carry `posted` and `taken`, so the stored ones stay.
+    Only a newer update wins. The columns that updates do not carry keep their stored values.
     """
     changing = ["lastupdate", "title", "ispublic"]
-    stored = latest_details(details, ["title", "ispublic", "posted", "taken"]).select(
-        *PHOTO, F.struct(*changing).alias("stored"), "posted", "taken"
+    staying = details.drop(*PHOTO, *changing).columns
+    stored = latest_details(details, ["title", "ispublic", *staying]).select(
+        *PHOTO, F.struct(*changing).alias("stored"), *staying
     )
     offered = updates.groupBy(*PHOTO).agg(F.max(F.struct(*changing)).alias("offered"))
     action = (
@@ -129,7 +130,7 @@ def merge_updates(details: DataFrame, updates: DataFrame) -> DataFrame:
     winner = F.when(action == "kept", F.col("stored")).otherwise(F.col("offered"))
     merged = stored.join(offered, PHOTO, "full").withColumns({"action": action, "winner": winner})
     return merged.select(
-        *PHOTO, "winner.title", "winner.ispublic", "posted", "taken", "winner.lastupdate", "action"
+        *PHOTO, "winner.title", "winner.ispublic", *staying, "winner.lastupdate", "action"
     )
 
 

@@ -6,70 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions import json_bodies
+from viewledger.functions.reuse import built_once
 from viewledger.functions.text import as_number
 from viewledger.operators import calls
-from viewledger.operators.decoding import numbers, page_records
 from viewledger.operators.paging import Pages
 
-# The known fields of a listed photo, and those among them that are numbers.
+# The known fields of a listed photo, and the fields of any record that are numbers.
 _LISTED = ["id", "owner", "secret", "server", "farm", "title", "ispublic", "isfriend", "isfamily"]
-_NUMERIC = {"farm", "ispublic", "isfriend", "isfamily"}
+_NUMERIC = {"farm", "ispublic", "isfriend", "isfamily", "favedate", "machine_tag"}
 _DATES = ["posted", "taken", "lastupdate"]
 _PHOTO = ["userid", "params.photo_id"]
 
 
 def photo_details(pages: Pages) -> DataFrame:
-    """One row per listed photo. Fields beyond the known ones are kept as 'a=1&b=2' in `extra`."""
-    listed = pages.where(calls.CATALOG.matches()).select(
-        "userid", F.explode(json_bodies.record_texts("payload", "photo")).alias("record")
-    )
-    known = json_bodies.decode("record", ", ".join(f"{name} string" for name in _LISTED))
-    others = F.filter(
-        json_bodies.open_fields(F.col("record")),
-        lambda entry: ~entry["field"].isin(_LISTED) & entry["content"].isNotNull(),
-    )
-    pairs = F.transform(F.sort_array(others), lambda e: F.concat_ws("=", e["field"], e["content"]))
-    photos = listed.select("userid", known.alias("photo"), F.concat_ws("&", pairs).alias("extra"))
-    read = (
-        (as_number if name in _NUMERIC else F.col)(f"photo.{name}").alias(name) for name in _LISTED
-    )
-    return photos.select("userid", *read, "extra")
+    """One row per listed photo, with the `record` as it was sent.
+
+    Text and integer fields beyond the known ones are also shown as 'a=1&b=2' in `extra`.
+    """
+    photos = _entries(pages.where(calls.CATALOG.matches()), ["photo"], _LISTED, ["userid"])
+    return photos.withColumn("extra", _other_fields())
 
 
 def dated_photo_details(pages: Pages) -> DataFrame:
     """Rows of the stored catalogue: each listed photo that has an id, with its dates."""
-    photos = page_records(
-        pages.where(calls.CATALOG.matches()),
-        "photo",
-        "id string, title string, ispublic string",
-        context=["userid"],
-    ).where(F.col("id").isNotNull())
-    dates = _dates(pages).where(F.col("page") == 1).withColumn("id", F.col("photo_id"))
-    dated = photos.join(dates, ["userid", "id"], "left")
-    return dated.select("userid", "id", "title", *numbers("ispublic"), *_DATES)
+    dates = _dates(pages).where(F.col("page") == 1).selectExpr("userid", "photo_id AS id", *_DATES)
+    return photo_details(pages).dropna(subset="id").join(dates, ["userid", "id"], "left")
 
 
 def photo_faves(pages: Pages) -> DataFrame:
     """Who made each photo a favourite, from all pages, with the total that each page reports."""
-    total = as_number(F.get_json_object("payload", "$.total"))
-    people = page_records(
-        pages.where(calls.is_method(calls.PHOTO_FAVORITES)).withColumn("total", total),
-        "person",
-        "nsid string, username string, favedate string",
-        context=[*_PHOTO, "total"],
-    )
-    return people.select("userid", "photo_id", "nsid", "username", *numbers("favedate"), "total")
+    total = as_number(json_bodies.field("payload", "total"))
+    listed = pages.where(calls.is_method(calls.PHOTO_FAVORITES)).withColumn("total", total)
+    people = _entries(listed, ["person"], ["nsid", "username", "favedate"], [*_PHOTO, "total"])
+    return people.select("userid", "photo_id", "nsid", "username", "favedate", "total", "record")
 
 
 def photo_tags(pages: Pages) -> DataFrame:
     """One row per tag on a photo, as it was typed."""
-    tags = _info_entries(pages, "tags", "tag", "raw string, author string, machine_tag string")
-    return tags.withColumn("machine_tag", as_number("machine_tag"))
+    info = pages.where(calls.is_method(calls.PHOTO_INFO))
+    return _entries(info, ["tags", "tag"], ["raw", "author", "machine_tag"], _PHOTO)
 
 
 def photo_urls(pages: Pages) -> DataFrame:
     """One row per web address of a photo."""
-    urls = _info_entries(pages, "urls", "url", "type string, _content string")
+    info = pages.where(calls.is_method(calls.PHOTO_INFO))
+    urls = _entries(info, ["urls", "url"], ["type", "_content"], _PHOTO).drop("record")
     return urls.withColumnsRenamed({"type": "url_type", "_content": "url"})
 
 
@@ -85,6 +66,24 @@ def _dates(pages: Pages) -> DataFrame:
     return decoded.select(*_PHOTO, "page", "info.id", "info.dates.*")
 
 
-def _info_entries(pages: Pages, holder: str, list_name: str, fields: str) -> DataFrame:
-    entries = json_bodies.records(F.get_json_object("payload", f"$.{holder}"), list_name, fields)
-    return pages.where(calls.is_method(calls.PHOTO_INFO)).select(*_PHOTO, F.inline(entries))
+def _entries(pages: DataFrame, path: list[str], names: list[str], context: list[str]) -> DataFrame:
+    """Each `record` of the payload's list at `path`, with its named fields and the `context`."""
+    listed = pages.select(*context, F.explode(_records_at(*path)).alias("record"))
+    fields = json_bodies.decode("record", ", ".join(f"{name} string" for name in names))
+    read = ((as_number if n in _NUMERIC else F.col)(f"fields.{n}").alias(n) for n in names)
+    return listed.withColumn("fields", fields).select(*listed.columns[:-1], *read, "record")
+
+
+@built_once
+def _records_at(*path: str) -> Column:
+    return json_bodies.record_texts(F.col("payload"), *path)
+
+
+@built_once
+def _other_fields() -> Column:
+    others = F.filter(
+        json_bodies.open_fields(F.col("record")),
+        lambda entry: ~entry["field"].isin(_LISTED) & entry["content"].isNotNull(),
+    )
+    pairs = F.transform(F.sort_array(others), lambda e: F.concat_ws("=", e["field"], e["content"]))
+    return F.concat_ws("&", pairs)

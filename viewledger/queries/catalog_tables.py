@@ -11,7 +11,7 @@ from viewledger.queries.common import landed_pages
 
 def build_photo_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's photo list, with every field that the service sends."""
-    return catalog_tables.photo_details(landed_pages(spark, data_dir))
+    return catalog_tables.photo_details(landed_pages(spark, data_dir)).drop("record")
 
 
 BUILD_PHOTO_DETAILS_SQL = f"""
@@ -31,7 +31,7 @@ FROM current_pages, {sql.entries("payload", "photo")} WHERE {sql.IS_CATALOG_CALL
 
 def build_photo_faves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who made each photo a favourite."""
-    return catalog_tables.photo_faves(landed_pages(spark, data_dir))
+    return catalog_tables.photo_faves(landed_pages(spark, data_dir)).drop("record")
 
 
 BUILD_PHOTO_FAVES_SQL = f"""
@@ -44,7 +44,7 @@ FROM current_pages, {sql.entries("payload", "person")} WHERE method = 'photos.ge
 
 def build_photo_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of each crawled photo."""
-    return catalog_tables.photo_tags(landed_pages(spark, data_dir))
+    return catalog_tables.photo_tags(landed_pages(spark, data_dir)).drop("record")
 
 
 BUILD_PHOTO_TAGS_SQL = f"""

@@ -176,4 +176,4 @@ def merge_recent_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert recently updated photos into the catalogue, and show what happened to each."""
     store = scratch_store(spark, data_dir, PHOTO_DETAILS)
     merged = catalog_load.merge_recent_updates(read_table(spark, data_dir, RESPONSES), store)
-    return merged.drop("posted", "taken")
+    return merged.select("userid", "id", "title", "ispublic", "lastupdate", "action")

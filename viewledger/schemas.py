@@ -108,15 +108,27 @@ REFERRER_TABLES = {
     "Collection": STATS_COLLECTIONS_DOMAINS,
 }
 
+BASIC_DETAILS = dict(
+    userid=TEXT, id=TEXT, title=TEXT, ispublic=LONG, posted=TEXT, taken=TEXT, lastupdate=TEXT
+)
+# In the catalogue, `record` is the JSON that the service sent, with every field. Exports that lack
+# it or other columns read as null there.
 PHOTO_DETAILS = TableSpec(
     "photo_details",
     columns(
-        userid=TEXT, id=TEXT, title=TEXT, ispublic=LONG, posted=TEXT, taken=TEXT, lastupdate=TEXT
+        **BASIC_DETAILS,
+        **dict(owner=TEXT, secret=TEXT, server=TEXT, farm=LONG, isfriend=LONG, isfamily=LONG),
+        extra=TEXT,
+        record=TEXT,
     ),
 )
-PHOTO_TAGS = TableSpec("photo_tags", columns(userid=TEXT, photo_id=TEXT, raw=TEXT, author=TEXT))
+_ON_PHOTO = dict(userid=TEXT, photo_id=TEXT)
+PHOTO_TAGS = TableSpec(
+    "photo_tags", columns(**_ON_PHOTO, raw=TEXT, author=TEXT, machine_tag=LONG, record=TEXT)
+)
 PHOTO_FAVES = TableSpec(
-    "photo_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT, username=TEXT, favedate=TEXT)
+    "photo_faves",
+    columns(**_ON_PHOTO, nsid=TEXT, username=TEXT, favedate=TEXT, total=LONG, record=TEXT),
 )
 
 STORED_TABLES = (
