@@ -154,3 +154,20 @@ def test_a_tag_on_everything_does_not_melt_themes_together(spark, scratch):
     assert bag(report, "top_tags", "photos", "views_per_photo") == Counter(
         [("nice, boat, sea", 6, 0.0), ("city, tram", 4, 2.0), (None, 1, 0.0)]
     )
+
+
+def test_planted_themes_are_recovered_despite_stray_tags(spark, scratch):
+    chance, rows = random.Random(5), set()
+    for photo in range(1500):
+        own = chance.choices(range(12), weights=range(12, 0, -1), k=chance.randint(2, 6))
+        tags = [f"{photo % 10}:{tag}" for tag in own]
+        tags += [f"{chance.randrange(10)}:{chance.randrange(12)}"] * (chance.random() < 0.3)
+        rows |= {(str(photo), tag) for tag in tags}
+    carried = frame(spark, "photo_id string, tag string", sorted(rows))
+    learned = themes.learn_themes(carried, scratch)
+    assert {(tag[0], theme[0]) for tag, theme in listed(learned, "tag", "theme")} == {
+        (digit, digit) for digit in "0123456789"
+    }
+    assert len(bag(learned, "theme")) <= 12
+    assigned = listed(themes.assign_photos(carried, learned))
+    assert sum(photo[-1] == theme[0] for photo, theme in assigned) >= 0.98 * 1500

@@ -129,8 +129,8 @@ def test_only_newer_updates_win_and_dates_survive_them(spark):
     ]
 
 
-@pytest.mark.parametrize(("min_photos", "crowded"), [(3, 64), (3, 4), (2, 0), (1, 4)])
-def test_setting_crowded_photos_aside_loses_no_pair(spark, scratch, min_photos, crowded):
+@pytest.mark.parametrize("min_photos", [1, 2, 3, 4])
+def test_setting_crowded_photos_aside_loses_no_pair(spark, scratch, min_photos):
     chance = random.Random(3)
     words = [f"t{number}" for number in range(40)]
     sizes = [40, 35, 30, 12, *(chance.randint(1, 6) for _ in range(60))]
@@ -142,7 +142,7 @@ def test_setting_crowded_photos_aside_loses_no_pair(spark, scratch, min_photos,
         if (shared := len(photos[a] & photos[b])) >= min_photos
     )
     carried = frame(spark, "photo_id string, tag string", rows)
-    assert bag(tags.related_tags(carried, scratch, min_photos, crowded)) == expected
+    assert bag(tags.related_tags(carried, scratch, min_photos)) == expected
 
 
 def test_long_chains_stars_and_pairs_each_become_one_component(spark, scratch):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import bag, feb, listed
-from viewledger.operators import photo_reports, skew
+from viewledger.operators import photo_reports, skew, tags
 from viewledger.queries import all_queries
 from viewledger.schemas import STATS_PHOTOS
 from viewledger.sources.scratch import Scratch
@@ -47,7 +47,17 @@ def test_bodies_are_filtered_at_the_scan_and_parsed_once(spark, data_dir, as_if_
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["audit_paging", "walk_set_photos", "catalog_changes", "top_fans"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_paging",
+        "walk_set_photos",
+        "catalog_changes",
+        "top_fans",
+        "set_stats",
+        "collection_rollup",
+    ],
+)
 def test_pages_that_are_used_twice_are_read_once(spark, data_dir, as_if_large, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[response_id", plan)) == 1
@@ -93,6 +103,17 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, as_if_large, how)
     assert listed(looked_up) == listed(summary(rows.join(per_key, "k", how)))
 
 
+def test_the_pairs_of_three_giant_photos_are_spread_over_all_tasks(spark, as_if_large):
+    giants = spark.range(6000).selectExpr(
+        "string(id % 3) AS photo_id", "string(id DIV 3) AS tag", "3 AS photos", "2000 AS tags"
+    )
+    pairs = tags.tag_pairs(giants)
+    per_task = [n for _, n in listed(pairs.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) == 64 and max(per_task) < 2 * min(per_task)
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("photos"))
+    assert listed(counts.groupBy("photos").count()) == [(3, 2000 * 1999 // 2)]
+
+
 def test_a_lookup_matches_null_keys_and_refuses_unlike_ones(spark):
     rows = spark.range(2).selectExpr("nullif(id, 0) AS k")
     assert skew.lookup(rows, rows, ["k"], "inner").count() == 2

@@ -12,19 +12,24 @@ from viewledger.operators.tags import carried_tags, photo_traffic, related_tags
 from viewledger.sources.scratch import Scratch
 
 
-def learn_themes(carried: DataFrame, scratch: Scratch) -> DataFrame:
+def learn_themes(carried: DataFrame, scratch: Scratch, nearly: float = 0.7) -> DataFrame:
     """The `theme` and `photos` of each `tag` that regularly shares photos with another.
 
-    Every tag is linked to the one it is most alike, and the linked groups are the themes. With a
-    single link each, a tag that is put on everything does not melt themes together, and their
-    number need not be guessed. A theme is named after its most used tag.
+    Every tag is linked to the one it is most alike, and two tags are linked if they are `nearly`
+    that alike for both. The linked groups are the themes, so their number need not be guessed. A
+    tag that is put on everything has a single link and does not melt themes together. A theme is
+    named after its most used tag.
     """
-    links = (
-        related_tags(carried, scratch)
-        .selectExpr("stack(2, tag_a, tag_b, tag_b, tag_a) AS (a, b)", "jaccard")
+    related = scratch.save(related_tags(carried, scratch).drop("photos").toDF("a", "b", "jaccard"))
+    closest = (
+        related.selectExpr("stack(2, a, b, b, a) AS (a, b)", "jaccard")
         .groupBy("a")
-        .agg(F.max(F.struct("jaccard", "b"))["b"].alias("b"))
+        .agg(F.max(F.struct("jaccard", "b"))["b"].alias("b"), F.max("jaccard").alias("best"))
     )
+    for end in "ab":
+        bars = closest.select(F.col("a").alias(end), (nearly * F.col("best")).alias("bar"))
+        related = lookup(related, bars, [end], "left_semi", F.col("jaccard") >= F.col("bar"))
+    links = closest.select("a", "b").union(related.select("a", "b"))
     uses = carried.groupBy("tag").agg(F.count("*").alias("photos"))
     groups = connected_components(scratch.save(links), scratch)
     tags = groups.withColumnRenamed("node", "tag").join(uses, "tag")

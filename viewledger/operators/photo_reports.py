@@ -48,14 +48,13 @@ def favorited_rows(stats: DataFrame, first: date, last: date) -> DataFrame:
 
 def daily_average(stats: DataFrame, metric: str, first: date, last: date) -> DataFrame:
     """Each account's mean daily `metric`, to a whole number, over the days that had any."""
-    day = F.when(_active(metric, first, last), F.col("statdate")).alias("active_day")
-    days = stats.groupBy("userid", day).agg(F.sum(metric).alias("total"))
+    active = stats.where(_active(metric, first, last))
+    days = active.groupBy("userid", "statdate").agg(F.sum(metric).alias("total"))
+    everyone = days.unionByName(stats.select("userid"), allowMissingColumns=True)
     # Decimal division keeps an exact half exact, however large the counts are.
-    total = F.sum(F.when(F.col("active_day").isNotNull(), F.col("total"))).cast("decimal(19,0)")
-    mean = F.try_divide(total, F.count("active_day"))
-    return days.groupBy("userid").agg(
-        F.count("active_day").alias("active_days"),
-        F.round(mean).cast("long").alias(f"avg_{metric}"),
+    mean = F.try_divide(F.sum("total").cast("decimal(19,0)"), F.count("total"))
+    return everyone.groupBy("userid").agg(
+        F.count("total").alias("active_days"), F.round(mean).cast("long").alias(f"avg_{metric}")
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import as_term, contains_text, sum_or_zero
-from viewledger.operators.skew import lookup, top_per_group
+from viewledger.operators.skew import lookup, shared, top_per_group
 from viewledger.sources.scratch import Scratch
 
 _PAIR = ["tag_a", "tag_b", "photos_a", "photos_b"]
+_TAGS_PER_BLOCK = 32
 
 
 def carried_tags(photo_tags: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def tag_performance(photo_tags: DataFrame, stats: DataFrame, word: str) -> DataF
         .groupBy("photo_id")
         .agg(F.count("*").alias("matching_tags"))
     )
-    photos = matches.join(photo_traffic(stats), "photo_id", "left").select(
+    matched = stats.join(matches.selectExpr("photo_id AS id"), "id", "left_semi")
+    photos = matches.join(photo_traffic(matched), "photo_id", "left").select(
         "photo_id",
         "matching_tags",
         (F.col("views") * F.col("matching_tags")).alias("views"),
@@ -60,46 +62,53 @@ def tag_leaderboard(photo_tags: DataFrame, stats: DataFrame) -> DataFrame:
     return tags.withColumn("views_per_photo", F.col("views") / F.col("photos"))
 
 
-def related_tags(
-    carried: DataFrame, scratch: Scratch, min_photos: int = 3, crowded: int = 64
-) -> DataFrame:
+def related_tags(carried: DataFrame, scratch: Scratch, min_photos: int = 3) -> DataFrame:
     """The pairs of tags that at least `min_photos` photos share, with their Jaccard index.
 
-    A tag on fewer than `min_photos` photos is in no pair and is dropped first. A photo left with at
-    most `crowded` tags proposes its few pairs. Crowded photos are handled by the prefix filter of
-    set-similarity joins: any `min_photos - 1` of a tag's photos can be set aside without losing a
-    pair, so its most crowded ones are. Those propose nothing for the tag, and are only asked
-    whether they carry the pairs that others propose. Every count stays exact.
+    A tag on fewer than `min_photos` photos is in no pair and is dropped first. Next is the prefix
+    filter of set-similarity joins: any `min_photos - 1` of a tag's photos can be set aside without
+    losing a pair, so its most crowded ones are. Those propose nothing for the tag, and are only
+    asked whether they carry the pairs that others propose. Every count stays exact.
     """
     frequent = carried.groupBy("tag").agg(F.count("*").alias("photos"))
-    useful = scratch.save(
-        lookup(carried, frequent.where(F.col("photos") >= min_photos), ["tag"], "inner")
-    )
+    frequent = frequent.where(F.col("photos") >= min_photos)
+    useful = shared(lookup(carried, frequent, ["tag"], "inner"))
     sizes = useful.groupBy("photo_id").agg(F.count("*").alias("tags"))
-    heavy = sizes.where(F.col("tags") > crowded)
-    if heavy.isEmpty():
-        pairs = _pair_counts(useful)
-    else:
-        on_heavy = lookup(useful, heavy, ["photo_id"], "inner")
-        heaviest = top_per_group(on_heavy, ["tag"], [F.desc("tags"), "photo_id"], min_photos - 1)
-        pairs = _pair_counts_around(useful, scratch.save(heaviest.select("photo_id", "tag")))
+    tagged = scratch.save(lookup(useful, sizes, ["photo_id"]))
+    heaviest = top_per_group(tagged, ["tag"], [F.desc("tags"), "photo_id"], min_photos - 1)
+    pairs = _pair_counts_around(tagged, scratch.save(heaviest.select("photo_id", "tag")), scratch)
     jaccard = F.col("photos") / (F.col("photos_a") + F.col("photos_b") - F.col("photos"))
     related = pairs.where(F.col("photos") >= min_photos)
     return related.select("tag_a", "tag_b", "photos", jaccard.alias("jaccard"))
 
 
-def _pair_counts(tagged: DataFrame) -> DataFrame:
+def tag_pairs(tagged: DataFrame) -> DataFrame:
+    """Each pair of tags on a photo, from rows of `photo_id`, `tag`, `photos` and number of `tags`.
+
+    A photo's tags are dealt to blocks, and each pair of blocks is a join key of its own. So a photo
+    with very many tags is spread over all tasks.
+    """
+    blocks = F.ceil(F.col("tags") / _TAGS_PER_BLOCK)
+    cell = ["photo_id", "block_a", "block_b"]
+    # A stated number keeps Spark from merging partitions whose input is small but output is not.
+    partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, second = (
-        tagged.withColumnsRenamed({"tag": f"tag_{side}", "photos": f"photos_{side}"})
-        for side in "ab"
+        tagged.select(
+            "photo_id",
+            F.col("tag").alias(f"tag_{own}"),
+            F.col("photos").alias(f"photos_{own}"),
+            F.pmod(F.xxhash64("tag"), blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
+        ).repartition(partitions, *cell)
+        for own, other in ("ab", "ba")
     )
-    together = first.join(second, "photo_id").where(F.col("tag_a") < F.col("tag_b"))
-    return together.groupBy(*_PAIR).agg(F.count("*").alias("photos"))
+    return first.join(second, cell).where(F.col("tag_a") < F.col("tag_b"))
 
 
-def _pair_counts_around(tagged: DataFrame, aside: DataFrame) -> DataFrame:
+def _pair_counts_around(tagged: DataFrame, aside: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair up the rows outside `aside`, then add the set-aside photos that carry each pair."""
-    proposed = _pair_counts(tagged.join(aside, ["photo_id", "tag"], "left_anti"))
+    pairs = tag_pairs(tagged.join(aside, ["photo_id", "tag"], "left_anti"))
+    proposed = scratch.save(pairs.groupBy(*_PAIR).agg(F.count("*").alias("photos")))
 
     def also_on_aside_photos(own: str, other: str) -> DataFrame:
         asked = lookup(proposed, aside.withColumnRenamed("tag", own), [own], "inner")
