@@ -116,6 +116,45 @@ def recording(responses):
     return answers
 
 
+def crawl_progress(responses, openings):
+    """Complete opening calls and needed and missing follow-ups per (userid, statdate).
+
+    The service answers with the kept pages of each call's latest run.
+    """
+    latest = {call_of(tried[0]): kept for tried, kept, _ in fetches(responses)}
+
+    def payloads(userid, method, statdate, sent):
+        params = dict.fromkeys(responses[0]["params"]) | sent
+        kept = latest.get((userid, method, statdate, "json", *params.values()), {})
+        count = kept[1]["page_count"] if 1 in kept else 1
+        if all(kept.get(n, {}).get("page_count") == count for n in range(1, count + 1)):
+            return [kept[n]["payload"] or {} for n in range(1, count + 1)]
+
+    def follow_ups(method, day, pages):
+        def named(list_name, key):
+            entries = (entry for page in pages for entry in page.get(list_name) or [])
+            return {str(e[key]) for e in entries if isinstance(e, dict) and e.get(key) is not None}
+
+        if method.endswith("Domains"):
+            referrers = method.replace("Domains", "Referrers")
+            return [(referrers, day | {"domain": name}) for name in named("domain", "name")]
+        if method == "photosets.getList":
+            ids = named("photoset", "id")
+            return [("stats.getPhotosetStats", day | {"photoset_id": name}) for name in ids]
+        ids = named("photo", "id") if method == "people.getPhotos" else []
+        methods = "photos.getInfo", "photos.getFavorites"
+        return [(each, {"photo_id": name}) for name in ids for each in methods]
+
+    progress = defaultdict(lambda: [0, 0, 0])
+    for userid, method, statdate, sent in openings:
+        counts, pages = progress[userid, statdate], payloads(userid, method, statdate, sent)
+        counts[0] += pages is not None
+        for next_method, next_sent in follow_ups(method, {"date": str(statdate)}, pages or []):
+            counts[1] += 1
+            counts[2] += payloads(userid, next_method, statdate, next_sent) is None
+    return progress
+
+
 def components(nodes, edges):
     """The set of nodes that each node is connected with."""
     group_of = {node: {node} for node in nodes}

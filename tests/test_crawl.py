@@ -3,14 +3,23 @@
 import json
 from collections import Counter
 
-import pytest
-
-from tests.samples import TODAY, bag, frame, listed, page, service, table, whole_run
-from viewledger.operators.calls import opening_calls
-from viewledger.plans.crawl import Crawler, queue_calls
+from tests.samples import (
+    TODAY,
+    bag,
+    frame,
+    landed,
+    listed,
+    page,
+    service,
+    table,
+    whole_run,
+    xml_page,
+)
+from viewledger.operators.calls import opening_calls, page_sizes
+from viewledger.plans.crawl import Crawler, drain_queue, queue_calls
 from viewledger.schemas import REQUESTS
 from viewledger.sources.landing import read_responses
-from viewledger.sources.service import live_fetcher
+from viewledger.sources.service import live_fetcher, recorded_fetcher
 
 
 def calls_in(journal):
@@ -30,8 +39,7 @@ def requests_for(spark, methods):
     return table(spark, REQUESTS, rows)
 
 
-@pytest.mark.parametrize("read_ahead", [1, 64])
-def test_walks_follow_each_pages_own_count(spark, scratch, tmp_path, read_ahead):
+def test_walks_follow_each_pages_own_count(spark, scratch, tmp_path):
     counts = {
         "grows": [2, 4, 4, 4],
         "shrinks": [4, 2, 4, 4],
@@ -42,7 +50,7 @@ def test_walks_follow_each_pages_own_count(spark, scratch, tmp_path, read_ahead)
     }
     rows = [row for method, found in counts.items() for row in paged(method, found)]
     fetcher = live_fetcher(service(rows, tmp_path / "calls"), 2, calls_per_second=5000)
-    crawler = Crawler(fetcher, str(tmp_path / "landing"), 1, scratch, read_ahead)
+    crawler = Crawler(fetcher, str(tmp_path / "landing"), 1, scratch)
     reached = crawler.fetch_pages(requests_for(spark, [*counts, "grows"]))
     assert sorted(listed(reached, "request_id", "page", "good")) == [
         *((0, number, True) for number in (1, 2, 3, 4)),
@@ -53,7 +61,7 @@ def test_walks_follow_each_pages_own_count(spark, scratch, tmp_path, read_ahead)
     ]
     ids = listed(read_responses(spark, crawler.landing), "response_id")
     assert len(ids) == len(set(ids)) == len(calls_in(tmp_path / "calls"))
-    assert read_ahead > 1 or len(ids) == reached.count()
+    assert len(ids) == reached.count()
 
 
 def test_a_resumed_crawl_asks_only_for_what_it_lacks(spark, scratch, tmp_path):
@@ -62,7 +70,7 @@ def test_a_resumed_crawl_asks_only_for_what_it_lacks(spark, scratch, tmp_path):
 
     def crawl(answers, journal):
         fetcher = live_fetcher(service(answers, journal), 2, calls_per_second=5000)
-        crawler = Crawler(fetcher, str(tmp_path / "landing"), 7, scratch, pages_per_landing=6)
+        crawler = Crawler(fetcher, str(tmp_path / "landing"), 7, scratch, calls_per_landing=6)
         return listed(crawler.crawl(openings))
 
     outage = [row for row in rows if row["method"] != "photosets.getList"]
@@ -83,7 +91,47 @@ def test_calls_are_paced_across_connections(spark, scratch, tmp_path):
     assert max(times) - min(times) >= 0.95
 
 
-def test_queued_calls_get_distinct_ids(spark, store):
-    openings = opening_calls(frame(spark, "userid string, statdate date", [("a", TODAY)]))
-    assert [queue_calls(store, openings) for _ in range(2)] == [10, 10]
+def test_a_dry_run_lands_no_page_beyond_a_break(spark, scratch, tmp_path):
+    rows = paged("breaks", [1000] * 70)
+    rows[1]["http_status"] = 500
+    crawler = Crawler(recorded_fetcher(landed(spark, rows), scratch), f"{tmp_path}/in", 1, scratch)
+    reached = crawler.fetch_pages(requests_for(spark, ["breaks"]))
+    assert bag(reached, "page") == bag(crawler.landed(), "page") == {(1,): 1, (2,): 1}
+
+
+def test_walks_go_on_through_xml_and_very_deep_json_and_resume_midway(spark, scratch, tmp_path):
+    deep = f'{{"p": {{"pages": 3, "x": {"[" * 20_000}{"]" * 20_000}}}}}'
+    rows = [page("deep", deep, number=n) for n in (1, 2, 3)]
+    rows += [xml_page("xml", '<list pages="2"/>', number=n) for n in (1, 2)]
+    requests = table(spark, REQUESTS, [rows[0] | {"request_id": 1}, rows[3] | {"request_id": 2}])
+    for journal, answers, made in [("first", rows[:2] + rows[3:], 5), ("second", rows, 1)]:
+        fetcher = live_fetcher(service(answers, tmp_path / journal), 2, calls_per_second=5000)
+        reached = Crawler(fetcher, f"{tmp_path}/in", 1, scratch).fetch_pages(requests)
+        assert len(calls_in(tmp_path / journal)) == made
+    assert bag(reached, "request_id", "good") == {(1, True): 3, (2, True): 2}
+
+
+def test_page_sizes_are_sent_with_paged_methods_only(spark, scratch, tmp_path):
+    methods = ["photos.getFavorites", "photos.getInfo", "photosets.getList"]
+    fetcher = live_fetcher(service([], tmp_path / "calls"), 1, calls_per_second=5000)
+    crawler = Crawler(fetcher, f"{tmp_path}/in", 1, scratch, page_sizes())
+    crawler.fetch_pages(requests_for(spark, methods))
+    sent = sorted(json.loads(call) for _, call in calls_in(tmp_path / "calls"))
+    assert [arguments for *_, arguments in sent] == [{"per_page": "50"}, {}, {"per_page": "100"}]
+
+
+def test_calls_are_queued_once_under_distinct_ids(spark, store):
+    def openings(*userids):
+        slices = frame(spark, "userid string, statdate date", [(name, TODAY) for name in userids])
+        return opening_calls(slices)
+
+    assert [queue_calls(store, openings(*userids)) for userids in ("a", "a", "ab")] == [10, 0, 10]
     assert len(bag(store[REQUESTS].read(), "request_id")) == 20
+
+
+def test_only_calls_that_broke_off_stay_in_the_queue(spark, store, scratch, tmp_path):
+    store[REQUESTS].create(requests_for(spark, ["done", "done", "breaks"]))
+    rows = paged("done", [2, 2]) + paged("breaks", [2, None])
+    fetcher = live_fetcher(service(rows, tmp_path / "calls"), 1, calls_per_second=5000)
+    drain_queue(store, Crawler(fetcher, f"{tmp_path}/in", 1, scratch))
+    assert listed(store[REQUESTS].read(), "method") == [("breaks",)]

@@ -7,16 +7,21 @@ import pytest
 from tests import brute_force
 from tests.brute_force import grouped, nulls_lowest, number, rows_of, xml_pages, xml_records
 from tests.samples import TODAY, bag, listed
+from viewledger.operators.calls import params_text
+from viewledger.plans import errors
 from viewledger.queries import (
     catalog,
     catalog_tables,
     crawling,
+    daily_tables,
     load_log,
     loads,
     pages,
     photo_reports,
     streams,
 )
+from viewledger.schemas import PAGE_ERRORS, REQUESTS, RESPONSES
+from viewledger.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -113,15 +118,49 @@ def test_fetch_pages(spark, any_dir):
     assert bag(crawling.fetch_pages(spark, any_dir)) == expected
 
 
-def test_crawls_report_on_everything_they_were_asked_for(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    days = crawling.crawl_live_service(spark, folder).collect()
-    pending = bag(load_log.dates_to_load(spark, folder), "userid", "stats_date")
-    assert Counter((row.userid, row.statdate) for row in days) == pending
-    accounts = crawling.crawl_catalog(spark, folder).collect()
-    assert len(accounts) == len(rows_of(folder, "accounts"))
-    for report in (days, accounts):
-        assert {row.whole for row in report} == {True, False}
+def test_crawl_live_service(spark, any_dir, tmp_path):
+    openings = [
+        (userid, method, day, dict(pair.split("=", 1) for pair in params.split("&") if pair))
+        for userid, day, method, params in listed(crawling.plan_opening_requests(spark, any_dir))
+    ]
+    progress = brute_force.crawl_progress(rows_of(any_dir, "responses"), openings)
+    expected = Counter((*key, 1, *n, n[0] == 10 and not n[2]) for key, n in progress.items())
+    assert {row[-1] for row in expected} == {True, False}
+    assert bag(crawling.crawl_live_service(spark, any_dir, landing=f"{tmp_path}/in")) == expected
+    assert set(bag(spark.read.parquet(f"{tmp_path}/in"), "response_id").values()) == {1}
+
+
+def test_crawl_catalog(spark, any_dir):
+    userids = [row["userid"] for row in rows_of(any_dir, "accounts")]
+    openings = [(userid, "people.getPhotos", None, {"user_id": userid}) for userid in userids]
+    progress = brute_force.crawl_progress(rows_of(any_dir, "responses"), openings)
+    expected = Counter((key[0], 1, *n, n[0] == 1 and not n[2]) for key, n in progress.items())
+    assert {row[-1] for row in expected} == {True, False}
+    assert bag(crawling.crawl_catalog(spark, any_dir)) == expected
+
+
+def test_failed_pages_are_routed_to_their_own_table(spark, any_dir, attempts, tmp_path):
+    errors.split_errors(read_table(spark, any_dir, RESPONSES), f"{tmp_path}/out")
+    for route, is_accepted in (("accepted", True), ("errors", False)):
+        rows = (r for r in attempts if (r["verdict"] in ("ok", "unchecked")) == is_accepted)
+        written = spark.read.parquet(f"{tmp_path}/out/route={route}")
+        expected = Counter((row["response_id"], row["body"]) for row in rows)
+        assert bag(written, "response_id", "body") == expected
+
+
+def test_failed_collection_lookups_are_recorded(spark, any_dir, attempts, store, monkeypatch):
+    monkeypatch.setattr(daily_tables, "scratch_store", lambda *_: store)
+    daily_tables.collection_stats(spark, any_dir)
+    lookups = (row for row in attempts if row["method"] == "stats.getCollectionStats")
+    failed = {(r["response_id"],): 1 for r in lookups if r["verdict"] not in ("ok", "unchecked")}
+    assert failed and bag(store[PAGE_ERRORS].read(), "response_id") == failed
+
+
+def test_follow_ups_that_are_not_done_are_queued(spark, any_dir, store, monkeypatch):
+    monkeypatch.setattr(crawling, "scratch_store", lambda *_: store)
+    lacking = crawling.plan_dependent_requests(spark, any_dir).where("NOT done")
+    queued = bag(store[REQUESTS].read(), "userid", "statdate", "method", params_text())
+    assert queued and queued == bag(lacking.drop("run_id", "done").distinct())
 
 
 def test_merge_recent_updates(spark, any_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -112,10 +113,18 @@ def _calls_for(slices: DataFrame, openings: tuple[Opening, ...]) -> DataFrame:
     return calls.select("userid", "method", "statdate", F.lit(JSON).alias("format"), "params")
 
 
-def sent_arguments() -> Column:
-    """The arguments of a row's call as a map, without those that are null."""
-    pairs = ", ".join(f"'{name}', params.{name}" for name in PARAM_NAMES)
-    return F.expr(f"map_filter(map({pairs}), (name, value) -> value IS NOT NULL)")
+def page_sizes(records: int = 100, favorites: int = 50) -> dict[str, dict[str, int]]:
+    """For each paged method, the argument that asks for pages of this many records."""
+    lists = POPULAR_PHOTOS, SET_LIST, SET_PHOTOS, USER_PHOTOS, RECENT_UPDATES, CONTACT_LIST
+    sizes = dict.fromkeys([*lists, *DOMAINS.values(), *REFERRERS.values()], records)
+    return {method: {"per_page": n} for method, n in (sizes | {PHOTO_FAVORITES: favorites}).items()}
+
+
+def sent_arguments(further: Mapping[str, object]) -> Column:
+    """The arguments of a row's call and any `further` ones as a map, without nulls."""
+    own = F.expr(f"map({', '.join(f"'{name}', params.{name}" for name in PARAM_NAMES)})")
+    others = (F.create_map(F.lit(name), F.lit(v).cast("string")) for name, v in further.items())
+    return F.map_filter(F.map_concat(own, *others), lambda _, value: value.isNotNull())
 
 
 def params_text() -> Column:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import time
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.calls import is_opening, sent_arguments
-from viewledger.operators.paging import is_complete, kept_pages
-from viewledger.operators.skew import lookup, with_each_number, with_unique_ids
+from viewledger.operators.paging import is_complete, kept_pages, leads_on
+from viewledger.operators.skew import lookup, with_unique_ids
 from viewledger.operators.snapshots import required_fetches, run_progress
 from viewledger.operators.validation import check_pages, is_good
 from viewledger.schemas import CALL, REQUESTS, SLICE
@@ -24,43 +27,50 @@ _PAGE = [*CALL, "page"]
 _OUTCOME = ["response_id", "http_status", "page_count"]
 
 
+def new_run_id() -> int:
+    """The time in microseconds, so that a run begun later has a greater id."""
+    return time.time_ns() // 1000
+
+
 def queue_calls(store: Store, calls: DataFrame) -> int:
-    """Add distinct calls to the store's request table under new ids, and count them."""
+    """Add those distinct calls that are not waiting yet to the store's queue, and count them."""
     queue = store[REQUESTS]
     last_id = queue.read().agg(F.max("request_id")).first()[0] or 0
-    numbered = with_unique_ids(calls.select(*CALL), "request_id", CALL, last_id)
-    return queue.append(numbered).rows_written
+    new = lookup(calls.select(*CALL), queue.read().select(*CALL).distinct(), CALL, "left_anti")
+    return queue.append(with_unique_ids(new, "request_id", CALL, last_id)).rows_written
+
+
+def drain_queue(store: Store, crawler: Crawler) -> DataFrame:
+    """Fetch the queued calls and list the pages reached. Only calls that broke off stay queued."""
+    requests = store[REQUESTS].read()
+    reached = crawler.scratch.save(crawler.fetch_pages(requests))
+    finished = reached.where(F.col("page") >= F.col("page_count")).select("request_id")
+    store[REQUESTS].delete(requests.join(finished, "request_id").select(*CALL))
+    return reached
 
 
 @dataclass(frozen=True)
 class Crawler:
     """One polling run. Starting it again under the same `run_id` resumes it.
 
-    A resumed run asks again only for the pages that have no good answer in the landing folder.
-    Answers are landed in portions of about `pages_per_landing`, which is the most that a stop can
-    lose; without it, each wave of pages is landed at once.
+    A resumed run takes up each walk after its last good page in the landing folder. Answers are
+    landed in portions of about `calls_per_landing`, which is the most that a stop can lose; without
+    it, all at once. `arguments` holds what to send with each method beyond a call's own parameters,
+    such as a page size.
     """
 
     fetcher: Fetcher
     landing: str
     run_id: int
     scratch: Scratch
-    read_ahead: int = 64
-    pages_per_landing: int | None = None
+    arguments: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+    calls_per_landing: int | None = None
 
     def fetch_pages(self, requests: DataFrame) -> DataFrame:
-        """Walk every distinct call of a request table, and list the pages that were reached.
-
-        A walk goes on past a page only if that page is good and says that there are more. To
-        avoid one Spark job per page, the pages that a call has announced are asked for together,
-        up to `read_ahead` times as many as it has had, and the walk is then cut where it broke.
-        """
+        """Walk every distinct call of a request table, and list the pages that were reached."""
         calls = requests.groupBy(*CALL).agg(F.min("request_id").alias("request_id"))
-        asked = self._walk(calls, self._good_answers())
-        ends = asked.groupBy("request_id").agg(_end_of_walk().alias("end"))
-        reached = lookup(asked, ends, ["request_id"], "left_semi", F.col("page") <= F.col("end"))
         good = F.col("page_count").isNotNull().alias("good")
-        return reached.select(
+        return lookup(self.walk(calls), calls, CALL).select(
             "request_id", "page", "response_id", "http_status", good, "page_count"
         )
 
@@ -68,10 +78,10 @@ class Crawler:
         """Fetch distinct opening calls and then their follow-ups; report progress per slice."""
         answered = self._good_answers()
         self._walk(openings, answered)
-        listed = self.scratch.save(kept_pages(self._landed().where(is_opening())))
+        listed = self.scratch.save(kept_pages(self.landed().where(is_opening())))
         required = self.scratch.save(required_fetches(listed).drop("run_id"))
         follow_ups = (
-            self._walk(required.where("NOT opening").select(*CALL), answered)
+            self._walk(required.where("NOT opening"), answered)
             .groupBy(*CALL)
             .agg(F.lit(False).alias("opening"), is_complete().alias("done"))
         )
@@ -82,66 +92,67 @@ class Crawler:
         )
         return run_progress(self._in_run(fetches))
 
-    def _in_run(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_id", F.lit(self.run_id).cast("long"))
+    def walk(self, calls: DataFrame) -> DataFrame:
+        """Fetch distinct calls, and give the outcome of every page reached."""
+        return self._walk(calls, self._good_answers())
 
-    def _landed(self) -> DataFrame:
+    def landed(self) -> DataFrame:
+        """The pages that this run has landed."""
         landed = read_responses(self.scratch.spark, self.landing)
         return landed.where(F.col("run_id") == self.run_id)
 
+    def _in_run(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.lit(self.run_id).cast("long"))
+
     def _walk(self, calls: DataFrame, answered: DataFrame | None) -> DataFrame:
-        """The outcome of every page that was asked for, with the columns of its call."""
-        asked = self._ask(calls.withColumn("page", F.lit(1)), answered)
+        """One wave does it, unless the fetcher ends a walk on a page that turns out to lead on."""
+        calls = calls.select(*CALL)
+        walks, outcomes = calls.withColumn("page", F.lit(1)), []
+        if answered is not None:
+            outcomes.append(lookup(answered, calls, CALL, "left_semi"))
+            walks = lookup(walks, answered, _PAGE, "left_anti").union(_open_walks(outcomes[0]))
         while True:
-            walks = asked.groupBy(*calls.columns).agg(
-                _end_of_walk().alias("end"),
-                F.max("page").cast("long").alias("had"),
-                F.max_by("page_count", "page").alias("announced"),
-            )
-            unfinished = self.scratch.save(walks.where(F.col("end").isNull()))
-            if unfinished.isEmpty():
-                return asked
-            first = F.col("had") + 1
-            last = F.least("announced", F.greatest(first, F.col("had") * self.read_ahead))
-            wave = with_each_number(unfinished, "page", first, last)
-            wave = wave.select(*calls.columns, F.col("page").cast("int"))
-            asked = asked.unionByName(self._ask(wave, answered))
+            outcomes.append(self._fetch_and_land(walks))
+            if (walks := _open_walks(outcomes[-1])).isEmpty():
+                return reduce(DataFrame.unionByName, outcomes)
 
     def _good_answers(self) -> DataFrame | None:
         """The outcome of each page that this run has already fetched well, if there are any."""
-        if not SharedPath(self.scratch.spark, self.landing).exists() or self._landed().isEmpty():
+        if not SharedPath(self.scratch.spark, self.landing).exists() or self.landed().isEmpty():
             return None
-        good = check_pages(self._landed()).where(is_good())
+        good = check_pages(self.landed()).where(is_good())
         latest = (F.max_by(name, "response_id").alias(name) for name in _OUTCOME)
         return self.scratch.save(good.groupBy(*_PAGE).agg(*latest))
 
-    def _ask(self, wave: DataFrame, answered: DataFrame | None) -> DataFrame:
-        if answered is None:
-            return self._fetch_and_land(wave)
-        fresh = self._fetch_and_land(lookup(wave, answered, _PAGE, "left_anti"))
-        return fresh.unionByName(lookup(wave, answered, _PAGE, "inner"))
-
-    def _fetch_and_land(self, wave: DataFrame) -> DataFrame:
+    def _fetch_and_land(self, walks: DataFrame) -> DataFrame:
         """Every answer is written before it is used, so that no plan calls the service twice."""
         folder = self.scratch.new_path()
-        for number, portion in enumerate(self._portions(wave)):
-            answers = self.fetcher(portion.withColumn("arguments", sent_arguments()))
-            saved = self.scratch.save(answers.drop("arguments"), f"{folder}/portion={number}")
+        for number, portion in enumerate(self._portions(walks)):
+            answers = self.fetcher(portion.withColumn("arguments", self._all_arguments()))
+            saved = self.scratch.save(answers, f"{folder}/portion={number}")
             land_pages(self._in_run(saved.where("response_id IS NOT NULL")), self.landing)
         answers = self.scratch.spark.read.schema(saved.schema).parquet(folder)
-        return self.scratch.save(check_pages(answers).select(*wave.columns, *_OUTCOME))
+        return self.scratch.save(check_pages(answers).select(*_PAGE, *_OUTCOME))
+
+    def _all_arguments(self) -> Column:
+        chosen = (
+            F.when(F.col("method") == method, sent_arguments(further))
+            for method, further in self.arguments.items()
+        )
+        return F.coalesce(*chosen, sent_arguments({}))
 
-    def _portions(self, wave: DataFrame) -> list[DataFrame]:
-        count = math.ceil(wave.count() / self.pages_per_landing) if self.pages_per_landing else 1
-        if count <= 1:
-            return [wave]
-        dealt = wave.withColumn("portion", F.pmod(F.xxhash64(*_PAGE), F.lit(count)))
+    def _portions(self, walks: DataFrame) -> list[DataFrame]:
+        if self.calls_per_landing is None:
+            return [walks]
+        count = max(1, math.ceil(walks.count() / self.calls_per_landing))
+        dealt = walks.withColumn("portion", F.pmod(F.xxhash64(*CALL), F.lit(count)))
         # In sorted files, reading one portion skips the others.
         saved = self.scratch.save(dealt.orderBy("portion"))
         return [saved.where(F.col("portion") == number).drop("portion") for number in range(count)]
 
 
-def _end_of_walk() -> Column:
-    """Aggregates a call's pages to the first that is not good or promises no further one."""
-    goes_on = F.col("page_count") > F.col("page")
-    return F.min(F.when(goes_on, None).otherwise(F.col("page")))
+def _open_walks(outcomes: DataFrame) -> DataFrame:
+    """The next page of each call whose last page leads on."""
+    of_last_page = (F.max_by(name, "page").alias(name) for name in ("page", "page_count"))
+    last = outcomes.groupBy(*CALL).agg(*of_last_page)
+    return last.where(leads_on()).select(*CALL, (F.col("page") + 1).alias("page"))

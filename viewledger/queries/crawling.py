@@ -1,4 +1,8 @@
-"""Queries that plan and make calls. The landed pages stand in for the service by default."""
+"""Queries that plan and make calls. The landed pages stand in for the service by default.
+
+Answers land in a scratch folder unless `landing` names another. Running a query again with the same
+`landing` and `run_id` resumes it, and no good page is fetched twice.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators.calls import catalog_calls, opening_calls, params_text
+from viewledger.operators.calls import catalog_calls, opening_calls, page_sizes, params_text
 from viewledger.operators.load_log import pending_slices
 from viewledger.operators.paging import kept_pages
 from viewledger.operators.skew import lookup
@@ -15,7 +19,7 @@ from viewledger.operators.snapshots import required_fetches
 from viewledger.operators.validation import JSON
 from viewledger.plans.crawl import Crawler, queue_calls
 from viewledger.queries import shared_sql as sql
-from viewledger.queries.common import TODAY, scratch_store
+from viewledger.queries.common import TODAY, recorded_service, scratch_store
 from viewledger.schemas import ACCOUNTS, CALL, REQUESTS, RESPONSES, SLICE, STATS_STATUS
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.service import Fetcher, recorded_fetcher
@@ -63,33 +67,55 @@ SELECT DISTINCT run_id, userid, statdate, method,
 FROM lead_pages"""
 
 
-def fetch_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession,
+    data_dir: str,
+    fetcher: Fetcher | None = None,
+    landing: str = "",
+    run_id: int = 1,
+) -> DataFrame:
     """Fetch and land every page of each queued call."""
     requests, responses = read_tables(spark, data_dir, REQUESTS, RESPONSES)
     recorded = lookup(responses, requests.select(*CALL).distinct(), CALL, "left_semi")
-    return _crawler(fetcher, recorded).fetch_pages(requests)
+    scratch = Scratch(spark)
+    fetcher = fetcher or recorded_fetcher(recorded, scratch)
+    return Crawler(fetcher, landing or scratch.new_path(), run_id, scratch).fetch_pages(requests)
 
 
 def crawl_live_service(
-    spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    fetcher: Fetcher | None = None,
+    today: date = TODAY,
+    landing: str = "",
+    run_id: int = 1,
 ) -> DataFrame:
-    """Poll all pending slices, opening calls and then follow-ups; show how far each one got."""
-    crawler = _crawler(fetcher, read_table(spark, data_dir, RESPONSES))
-    return crawler.crawl(_pending_calls(spark, data_dir, today))
-
+    """Poll all pending slices, opening calls and then follow-ups; show how far each one got.
 
-def crawl_catalog(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+    The run is stopped once, after the opening calls, and is resumed from the landing folder alone.
+    """
+    scratch = Scratch(spark)
+    fetcher, landing = fetcher or recorded_service(scratch, data_dir), landing or scratch.new_path()
+    openings = scratch.save(_pending_calls(spark, data_dir, today))
+    with Scratch(spark) as lost_at_the_stop:
+        Crawler(fetcher, landing, run_id, lost_at_the_stop, page_sizes()).walk(openings)
+    return Crawler(fetcher, landing, run_id, scratch, page_sizes()).crawl(openings)
+
+
+def crawl_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    fetcher: Fetcher | None = None,
+    landing: str = "",
+    run_id: int = 1,
+) -> DataFrame:
     """Crawl every account's photos with their information and favourites; show how far it got."""
-    accounts, responses = read_tables(spark, data_dir, ACCOUNTS, RESPONSES)
-    return _crawler(fetcher, responses).crawl(catalog_calls(accounts)).drop("statdate")
+    scratch = Scratch(spark)
+    fetcher = fetcher or recorded_service(scratch, data_dir)
+    crawler = Crawler(fetcher, landing or scratch.new_path(), run_id, scratch, page_sizes())
+    return crawler.crawl(catalog_calls(read_table(spark, data_dir, ACCOUNTS))).drop("statdate")
 
 
 def _pending_calls(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     accounts, log = read_tables(spark, data_dir, ACCOUNTS, STATS_STATUS)
     return opening_calls(pending_slices(accounts, log, today))
-
-
-def _crawler(fetcher: Fetcher | None, recorded: DataFrame) -> Crawler:
-    scratch = Scratch(recorded.sparkSession)
-    fetcher = fetcher or recorded_fetcher(recorded, scratch)
-    return Crawler(fetcher, landing=scratch.new_path(), run_id=1, scratch=scratch)

@@ -1,15 +1,20 @@
 """Fetchers: ways of getting answers from the statistics service.
 
-A fetcher takes a DataFrame of page requests (the call's columns, `page`, and the map `arguments`,
-which never holds a null) and returns each of them with the columns of `ANSWER` added. They are
-all null for a request that got no answer.
+A fetcher takes a DataFrame of walks: distinct calls, each with the `page` to begin at and the map
+`arguments`, which never holds a null. A walk goes on past a page only if that page is good and says
+that there are more. The fetcher returns the call and `page` of every page reached, with the columns
+of `ANSWER`. They are all null for a page that got no answer.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,8 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewledger.operators.skew import lookup
-from viewledger.schemas import CALL, INT, LONG, TEXT, TIME, columns
+from viewledger.functions.xml_bodies import parse_tree
+from viewledger.operators.paging import leads_on
+from viewledger.operators.skew import lookup, shared
+from viewledger.operators.validation import JSON, XML, check_pages, is_good
+from viewledger.schemas import CALL, CALL_TYPES, INT, LONG, TEXT, TIME, columns
 from viewledger.sources.scratch import Scratch
 
 ANSWER = columns(response_id=LONG, http_status=INT, body=TEXT, fetched_at=TIME)
@@ -28,7 +36,9 @@ Fetcher = Callable[[DataFrame], DataFrame]
 # Takes the account, method, format, page and arguments; gives the HTTP status and the body.
 Client = Callable[[str, str, str, int, dict[str, str]], tuple[int, str]]
 
+_REACHED = StructType([*columns(**CALL_TYPES, page=INT), *ANSWER])
 _MAX_CONNECTIONS = 1 << 10
+_PAGES_PER_BATCH = 1000
 
 
 def live_fetcher(
@@ -36,54 +46,85 @@ def live_fetcher(
 ) -> Fetcher:
     """Call the service from the executors, over clients that `connect` opens and signs in.
 
-    All connections together stay within `calls_per_second`. A call that raises is answered like
-    a timeout, with a null status and body, and the others go on.
+    Each connection walks its calls page by page, and all together stay within `calls_per_second`.
+    A call that raises is answered like a timeout, with a null status and body. The others go on.
     """
     if not 1 <= connections <= _MAX_CONNECTIONS:
         raise ValueError(f"connections must be from 1 to {_MAX_CONNECTIONS}")
-    interval = connections / calls_per_second
-
-    def fetch(requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema.toNullable(), *ANSWER])
-        layout = to_arrow_schema(ANSWER)
-
-        def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            connection = TaskContext.get().partitionId()
-            client, micros = None, 0
-            # Connections take turns instead of all calling at the start of an interval.
-            due = time.monotonic() + connection / calls_per_second
-            for batch in batches:
-                client, answers = client or connect(), []
-                for row in batch.to_pylist():
-                    time.sleep(max(0.0, due - time.monotonic()))
-                    due = time.monotonic() + interval
-                    # The time and the connection make an id that is unique and grows.
-                    micros = max(micros + 1, time.time_ns() // 1000)
-                    asked_at = datetime.now(timezone.utc)
-                    call = row["userid"], row["method"], row["format"], row["page"]
-                    try:
-                        status, body = client(*call, dict(row["arguments"]))
-                    except Exception:
-                        status, body = None, None
-                    answers.append((micros * _MAX_CONNECTIONS + connection, status, body, asked_at))
-                added = pa.record_batch(list(zip(*answers)), schema=layout)
-                yield pa.record_batch([*batch.columns, *added.columns], names=schema.names)
-
-        return requests.repartition(connections, *CALL, "page").mapInArrow(call_service, schema)
-
-    return fetch
-
-
-def recorded_fetcher(responses: DataFrame, scratch: Scratch) -> Fetcher:
+    interval, layout = connections / calls_per_second, to_arrow_schema(_REACHED)
+
+    def announced_pages(body_format: str, body: str) -> int:
+        """0 unless the body is plainly good. A crawler takes up a walk that stopped too soon."""
+        payloads = []
+        if body_format == XML and (root := parse_tree(body)) is not None:
+            payloads = list(root) if root.get("stat") == "ok" else []
+        elif body_format == JSON:
+            with suppress(ValueError, RecursionError):
+                fields = json.loads(body, parse_constant=int)
+                if isinstance(fields, dict) and fields.get("stat") != "fail":
+                    payloads = [value for value in fields.values() if isinstance(value, dict)]
+        pages = str(payloads[0].get("pages")) if payloads else ""
+        return int(pages) if re.fullmatch(" *[0-9]{1,18} *", pages) else 0
+
+    def walk(walks: Iterator[dict]) -> Iterator[dict]:
+        connection = TaskContext.get().partitionId()
+        client, micros = None, 0
+        # Connections take turns instead of all calling at the start of an interval.
+        due = time.monotonic() + connection / calls_per_second
+        for row in walks:
+            client, call = client or connect(), (row["userid"], row["method"], row["format"])
+            for page in count(row["page"]):
+                time.sleep(max(0.0, due - time.monotonic()))
+                due = time.monotonic() + interval
+                # The time and the connection make an id that is unique and grows.
+                micros = max(micros + 1, time.time_ns() // 1000)
+                asked_at = datetime.now(timezone.utc)
+                try:
+                    status, body = client(*call, page, dict(row["arguments"]))
+                except Exception:
+                    status, body = None, None
+                answer = micros * _MAX_CONNECTIONS + connection, status, body, asked_at
+                yield row | {"page": page} | dict(zip(ANSWER.names, answer))
+                if status != 200 or announced_pages(row["format"], body or "") <= page:
+                    break
+
+    def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = walk(row for batch in batches for row in batch.to_pylist())
+        for pages in batched(reached, _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(pages, layout)
+
+    return lambda walks: walks.repartition(connections, *CALL).mapInArrow(call_service, _REACHED)
+
+
+def recorded_fetcher(responses: DataFrame, scratch: Scratch, kept_only: bool = False) -> Fetcher:
     """Answer from pages landed earlier, for dry runs that must not touch the service.
 
-    A page is answered with its last attempt, good or not, in the latest run of its call.
+    A page is answered with its last attempt in the latest run of its call, or with `kept_only` its
+    last good one. Each walk is cut where it breaks, by one aggregation however long it is.
     """
     last_runs = responses.groupBy(*CALL).agg(F.max("run_id").alias("run_id"))
+    attempts = check_pages(lookup(responses, last_runs, [*CALL, "run_id"], "left_semi"))
+    answer = F.struct("response_id", "http_status", "body", "page_count")
     recording = scratch.save(
-        lookup(responses, last_runs, [*CALL, "run_id"], "left_semi")
+        (attempts.where(is_good()) if kept_only else attempts)
         .groupBy(*CALL, "page")
-        .agg(F.max_by(F.struct(*ANSWER.names), "response_id").alias("answer"))
+        .agg(F.max_by(answer, "response_id").alias("answer"))
         .select(*CALL, "page", "answer.*")
     )
-    return lambda requests: lookup(requests, recording, [*CALL, "page"])
+
+    def fetch(walks: DataFrame) -> DataFrame:
+        page, starts = F.col("page"), walks.select(*CALL, F.col("page").alias("first"))
+        ahead = page >= F.col("first")
+        passed = lookup(recording.where(leads_on()), starts, CALL, "left_semi", ahead)
+        steps = shared(
+            walks.select(*CALL, "page", F.lit(False).alias("passed"))
+            .union(passed.selectExpr(*CALL, "stack(2, page, true, page + 1, false)"))
+            .groupBy(*CALL, "page")
+            .agg(F.bool_or("passed").alias("passed"))
+        )
+        ends = steps.where("NOT passed").groupBy(*CALL).agg(F.min("page").alias("last"))
+        reached = lookup(steps, ends, CALL, "left_semi", page <= F.col("last"))
+        answered = lookup(reached, recording, [*CALL, "page"])
+        return answered.withColumn("fetched_at", F.current_timestamp()).select(*_REACHED.names)
+
+    return fetch
