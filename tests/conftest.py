@@ -1,6 +1,7 @@
 """The shared session, and the sample tables under the folder named in TEST_DATA_DIR."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.messy import Mess
 from viewledger.session import build_session
 from viewledger.sources.scratch import Scratch
-from viewledger.sources.store import Store
+from viewledger.sources.store import Buckets, Store, Table
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +68,30 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def split_store(spark, tmp_path):
+    """A store whose days and catalogue tables are split into buckets of accounts."""
+    return Store.create(spark, tmp_path / "split", Buckets(undated=4, daily=4))
+
+
+@pytest.fixture
+def buckets_used(monkeypatch):
+    """The buckets that any table has been read or written in since the set was last cleared."""
+    used, scan, write = set(), Table._scan, Table._write_batch
+
+    def note(folders):
+        used.update(re.findall(r"bucket=\d+", " ".join(folders)))
+        return folders
+
+    def write_and_note(table, rows):
+        folders, count = write(table, rows)
+        return note(folders), count
+
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: scan(table, note(folders)))
+    monkeypatch.setattr(Table, "_write_batch", write_and_note)
+    return used
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:

@@ -10,6 +10,7 @@ from tests.samples import (
     TODAY,
     YESTERDAY,
     bag,
+    deep_tree_page,
     feb,
     landed,
     listed,
@@ -138,6 +139,59 @@ def test_a_stopped_refresh_resumes_without_rewinding_further(spark, store, monke
     assert store[refresh.OPEN_REWINDS].read().isEmpty()
 
 
+def test_a_stopped_refresh_is_forgotten_once_another_load_has_run(spark, store, monkeypatch):
+    fill(store, schemas.ACCOUNTS, [{"userid": "a"}])
+    fill(store, STATS_STATUS, log_rows(("a", feb(14), "live"), ("idle", YESTERDAY, "live")))
+    todays = whole_run({"today": 1})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "log_states", stop)
+        refresh.refresh_from_live(landed(spark, todays), store, TODAY)
+
+    final = whole_run({"final": 1}, statdate=feb(14))
+    daily_load.load_pending(landed(spark, todays + final), store, TODAY)
+    fill(store, STATS_STATUS, [log_rows(("new", TODAY, "live"))[0] | {"seq": 10**6}])
+    days = refresh.refresh_from_live(landed(spark, todays), store, TODAY)
+    refreshed = [("a", TODAY), ("idle", YESTERDAY), ("idle", TODAY), ("new", TODAY)]
+    assert sorted(listed(days, "userid", "statdate")) == refreshed
+    assert stored_photos(store) == Counter([("a", feb(14), "final"), ("a", TODAY, "today")])
+    assert store[refresh.OPEN_REWINDS].read().isEmpty()
+
+
+def test_a_refresh_leaves_a_stopped_rewind_of_future_days_to_its_own_job(spark, store, monkeypatch):
+    fill(store, STATS_STATUS, log_rows(("a", feb(10), "live"), ("a", feb(20), "live")))
+    fill(store, STATS_PHOTOS, old_photos(("a", feb(10)), ("a", feb(20))))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "run_together", stop)
+        refresh.rewind_to_live(store)
+    assert refresh.refresh_from_live(landed(spark, []), store, TODAY).isEmpty()
+    refresh.rewind_to_live(store)
+    assert stored_photos(store) == {("a", feb(10), "old"): 1}
+
+
+def test_a_slice_with_a_very_deep_tree_loads(spark, store):
+    fill(store, schemas.ACCOUNTS, [{"userid": "a"}])
+    daily_load.load_pending(landed(spark, [*whole_run({}), deep_tree_page(2000)]), store, TODAY)
+    assert store[schemas.STATS_COLLECTIONS].read().count() == 2000
+
+
+def test_catalogue_changes_of_one_account_stay_in_its_bucket(spark, split_store, buckets_used):
+    for spec in catalog_load.CATALOG_TABLES:
+        fill(split_store, spec, [{"userid": userid} for userid in "abcdefghijklmnop"])
+    assert len(buckets_used) == 4
+    buckets_used.clear()
+    emptied = page("people.getPhotos", {"photos": {}}, statdate=None, user_id="a")
+    catalog_load.load_catalog(landed(spark, [emptied]), split_store)
+    assert len(buckets_used) == 1
+
+    details = split_store[PHOTO_DETAILS]
+    fill(split_store, PHOTO_DETAILS, [{"userid": "a", "id": "1"}])
+    before = set(details.read().inputFiles())
+    update = xml_page("photos.recentlyUpdated", '<photos><photo id="1" lastupdate="6"/></photos>')
+    catalog_load.merge_recent_updates(landed(spark, [update]), split_store)
+    assert len(before & set(details.read().inputFiles())) == 3
+    assert bag(details.read(), "lastupdate") == {("6",): 1, (None,): 15}
+
+
 def test_only_finished_crawls_replace_an_account(spark, store):
     def crawl(userid, names):
         call = {"userid": userid, "statdate": None}
@@ -157,16 +211,20 @@ def test_only_finished_crawls_replace_an_account(spark, store):
         assert sorted(listed(catalog_load.load_catalog(responses, store))) == [("a",), ("c",)]
         details = bag(store[PHOTO_DETAILS].read(), "userid", "id", "posted")
         assert details == {("a", "1", "5"): 2, ("b", "old", None): 1}
-        assert listed(store[schemas.PHOTO_TAGS].read()) == [("a", "1", "sea", None)]
+        assert listed(store[schemas.PHOTO_TAGS].read()) == [
+            ("a", "1", "sea", None, None, '{"raw":"sea"}')
+        ]
         faves = listed(store[schemas.PHOTO_FAVES].read(), "nsid", "favedate")
         assert sorted(faves) == [("fan1", "9"), ("fan2", "9")]
 
 
 def test_merging_updates_twice_changes_nothing(spark, store):
-    fill(store, PHOTO_DETAILS, [{"userid": "a", "id": "1", "taken": "then", "lastupdate": "5"}])
+    stored = {"userid": "a", "id": "1", "taken": "then", "lastupdate": "5"}
+    fill(store, PHOTO_DETAILS, [stored | {"secret": "s"}])
     photos = '<photos><photo id="1" title="new" lastupdate="6"/><photo id="2"/></photos>'
     responses = landed(spark, [xml_page("photos.recentlyUpdated", photos)])
     for action in ("updated", "kept"):
         assert listed(catalog_load.merge_recent_updates(responses, store), "action") == [(action,)]
-        assert listed(store[PHOTO_DETAILS].read()) == [("a", "1", "new", None, None, "then", "6")]
+        details = listed(store[PHOTO_DETAILS].read(), *schemas.BASIC_DETAILS, "secret")
+        assert details == [("a", "1", "new", None, None, "then", "6", "s")]
         assert listed(store[catalog_load.REJECTED_UPDATES].read(), "id") == [("2",)]

@@ -14,7 +14,7 @@ from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import land_pages, read_loose_bodies, read_responses
 from viewledger.sources.scratch import Scratch, shared_folder
-from viewledger.sources.store import Change
+from viewledger.sources.store import Change, Store
 
 STORED = [("007", feb(1), 1), ("007", feb(1), 1), ("b", feb(1), 2), ("007", feb(2), 3)]
 
@@ -75,7 +75,7 @@ def test_appends_go_by_column_name_and_keep_repeats(spark, store):
     tags = store[PHOTO_TAGS]
     for _ in range(2):
         tags.append(frame(spark, "raw string, userid string", [("", "007")]))
-    assert listed(tags.read()) == [("007", None, "", None)] * 2
+    assert listed(tags.read()) == [("007", None, "", None, None, None)] * 2
     with pytest.raises(ValueError, match="colour"):
         tags.append(frame(spark, "colour string", [("red",)]))
 
@@ -95,6 +95,16 @@ def test_compaction_merges_appends_and_keeps_undated_rows(spark, table):
     assert table.delete(slices(spark, [("c", None)])) == Change(1, 0)
 
 
+def test_buckets_are_declared_once_and_every_job_finds_them(spark, split_store):
+    split_store[STATS_STREAMS].create(streams(spark, [*STORED, (None, None, 5)]))
+    reopened = Store(spark, split_store.path)[STATS_STREAMS]
+    assert reopened.delete(slices(spark, [("007", feb(1)), (None, None)])) == Change(3, 0)
+    assert bag(reopened.read()) == Counter(STORED[2:])
+    assert [Path(folder).name[:7] for folder in reopened.unused_folders()] == ["bucket="] * 2
+    with pytest.raises(FileExistsError):
+        Store.create(spark, split_store.path)
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = SharedPath(spark, tmp_path)
     folder.publish("1.json", "first")

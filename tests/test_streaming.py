@@ -21,6 +21,8 @@ from tests.samples import (
     totals_page,
     whole_run,
 )
+from viewledger.operators.load_log import current_status
+from viewledger.plans.daily_load import DAILY_TABLES, load_pending
 from viewledger.plans.status import slices_to_load
 from viewledger.schemas import ACCOUNTS, PHOTO_FAVES, RESPONSES, STATS_PHOTOS, STATS_STATUS
 from viewledger.sources.landing import land_pages
@@ -71,6 +73,80 @@ def test_the_load_survives_split_runs_a_stop_and_late_pages(spark, store, delive
     assert listed(store[STATS_PHOTOS].read(), "id") == [("run2",)]
 
 
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]], [[0], [1], [0, 1]]], ids=str)
+def test_batches_order_and_copies_change_no_table(spark, store, split_store, deliver, batches):
+    parts = [
+        whole_run({"first": 1}, "broken") + whole_run({"first": 1}, "a"),
+        [photos_page({}, pages=2, userid="broken"), *whole_run({"second": 2}, "a", run_id=2)],
+    ]
+    for each in (store, split_store):
+        given = [{"userid": userid, "statdate": TODAY, "id": "given"} for userid in ("a", "broken")]
+        each[ACCOUNTS].create(table(spark, ACCOUNTS, given))
+        each[STATS_PHOTOS].create(table(spark, STATS_PHOTOS, given * 2))
+        each[STATS_STATUS].create(table(spark, STATS_STATUS, log_rows(("a", TODAY, "live"))))
+    load_pending(landed(spark, parts[0] + parts[1]), store, TODAY)
+    for batch in batches:
+        rows = [row for part in batch for row in parts[part]]
+        deliver(partial(load.follow_load, split_store, clock=lambda: TODAY), rows)
+
+    def contents(each):
+        states = current_status(each[STATS_STATUS].read()).drop("seq", "log_rows")
+        return bag(states), [bag(each[daily.spec].read()) for daily in DAILY_TABLES]
+
+    assert contents(split_store) == contents(store)
+    assert bag(store[STATS_PHOTOS].read(), "id") == {("given",): 2, ("second",): 1}
+
+
+def test_an_unchanged_snapshot_writes_no_facts_and_no_log_row(spark, store, deliver):
+    store[ACCOUNTS].create(table(spark, ACCOUNTS, [{"userid": "a"}]))
+    start = partial(load.follow_load, store, clock=lambda: TODAY)
+    rows, files = whole_run({"1": 1}), []
+    for batch in (rows, [rows[0], totals_page(5, run_id=2)]):
+        deliver(start, batch)
+        files.append([store[spec].read().inputFiles() for spec in (STATS_PHOTOS, STATS_STATUS)])
+    assert all(files[0]) and files[0] == files[1]
+
+
+@pytest.mark.parametrize("stream", ["load", "new_faves", "sync_progress", "totals"])
+def test_one_accounts_batch_stays_in_its_bucket(spark, split_store, deliver, buckets_used, stream):
+    def rows(userid, n):
+        if stream == "sync_progress":
+            return [log_rows((userid, TODAY, "live"))[0] | {"seq": n}]
+        fans = {"photo": {"person": [{"nsid": f"fan{n}"}]}}
+        faves = page("photos.getFavorites", fans, userid=userid, statdate=None, photo_id="1")
+        return [*whole_run({"1": n}, userid, run_id=n), faves]
+
+    follow = {
+        "load": partial(load.follow_load, clock=lambda: TODAY),
+        "new_faves": live.follow_new_faves,
+        "sync_progress": partial(monitors.follow_sync_progress, clock=lambda: TODAY),
+        "totals": live.follow_live_totals,
+    }[stream]
+    userids, spec = "abcdefghijklmnop", STATS_STATUS if stream == "sync_progress" else RESPONSES
+    for given in (ACCOUNTS, PHOTO_FAVES):
+        split_store[given].create(table(spark, given, [{"userid": userid} for userid in userids]))
+    deliver(partial(follow, split_store), [row for each in userids for row in rows(each, 1)], spec)
+    assert len(buckets_used) == 4
+    buckets_used.clear()
+    deliver(partial(follow, split_store), rows("a", 2), spec)
+    assert len(buckets_used) == 1
+
+
+def test_the_leaderboard_keeps_no_bodies_and_redoes_one_bucket(split_store, deliver):
+    start, contenders = partial(live.follow_leaderboard, split_store), split_store[live.CONTENDERS]
+    deliver(start, [photos_page({"1": 1}, userid=userid) for userid in "abcdefghijklmnop"])
+    before = set(contenders.read().inputFiles())
+    deliver(start, [photos_page({"1": 2}, run_id=2)])
+    assert len(before) == 4 and len(before - set(contenders.read().inputFiles())) == 1
+    assert not {"body", "payload"} & set(split_store[live.PHOTO_PAGES].read().columns)
+
+
+def test_progress_refuses_a_folder_that_is_no_load_log(store, deliver):
+    with pytest.raises(StreamingQueryException, match="not a load log"):
+        start = partial(monitors.follow_sync_progress, store, clock=lambda: TODAY)
+        deliver(start, [totals_page(1)])
+
+
 def test_health_counts_late_rows_but_not_copies(store, deliver):
     start = partial(monitors.follow_fetch_health, store)
     long_ago, edge = NOON - timedelta(days=400), NOON + timedelta(minutes=10)

@@ -3,7 +3,8 @@
 Log rows are removed before facts and written after them, so a stop never leaves a logged day
 without its facts. Removing them also forgets where each account's rewind began, so those dates are
 stored first and cleared last: a job that finds them finishes that rewind and does not go further
-back.
+back. A date counts only while the account's log is as the rewind left it. Once another load has
+logged the account, its start is worked out afresh.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from viewledger.plans.staging import stage_slices
 from viewledger.plans.status import log_states
 from viewledger.schemas import (
     DATE,
+    LONG,
     SLICE,
     STATS_PHOTOS,
     STATS_PHOTOS_DOMAINS,
@@ -34,7 +36,8 @@ from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
 
-OPEN_REWINDS = TableSpec("open_rewinds", columns(userid=TEXT, from_date=DATE))
+# `kept_seq` is the account's last log row that the rewind spares.
+OPEN_REWINDS = TableSpec("open_rewinds", columns(userid=TEXT, from_date=DATE, kept_seq=LONG))
 REWOUND_TABLES = (STATS_PHOTOS, STATS_PHOTOS_DOMAINS, STATS_STATUS)
 
 
@@ -50,7 +53,7 @@ def rewind_to_live(store: Store) -> DataFrame:
     before = [store[spec].read() for spec in REWOUND_TABLES]
     from_dates = _open_rewind(store, date.max)
     rewind(store, from_dates)
-    store[OPEN_REWINDS].truncate()
+    store[OPEN_REWINDS].delete(from_dates)
 
     rows = [
         version.select(F.lit(spec.name), "userid", spec.day, F.lit(is_left))
@@ -88,16 +91,22 @@ def refresh_from_live(responses: DataFrame, store: Store, today: date) -> DataFr
         appends = [partial(store[t.spec].append, t.build(snapshots.pages)) for t in PHOTO_TABLES]
         run_together(store.spark, appends)
         log_states(store, snapshots.slices)
-    store[OPEN_REWINDS].truncate()
+    store[OPEN_REWINDS].delete(from_dates)
 
     tables = (store[t].read().where(F.col(t.day) >= F.lit(earliest)) for t in REWOUND_TABLES)
     return days.join(slice_contents(*tables).drop("status_rows"), SLICE, "left").fillna(0)
 
 
 def _open_rewind(store: Store, not_after: date) -> DataFrame:
-    """The dates of an unfinished rewind, or else newly stored ones."""
-    rewinds = store[OPEN_REWINDS]
-    if rewinds.read().isEmpty():
-        from_dates = last_live_dates(store[STATS_STATUS].read())
-        rewinds.append(from_dates.where(F.col("from_date") <= not_after))
-    return rewinds.read()
+    """Store each account's `from_date`, which is that of its unfinished rewind if it has one."""
+    rewinds, log = store[OPEN_REWINDS], store[STATS_STATUS].read()
+    last_rows = log.groupBy("userid").agg(F.max("seq").alias("last_seq"))
+    marked = rewinds.read().join(last_rows, "userid", "left")
+    unfinished = marked.where("last_seq <=> kept_seq").drop("last_seq")
+
+    in_reach = F.col("from_date") <= not_after
+    fresh = last_live_dates(log).where(in_reach).join(unfinished, "userid", "left_anti")
+    spared = F.max(F.when(F.col("stats_date") < F.col("from_date"), F.col("seq"))).alias("kept_seq")
+    begun = lookup(log, fresh, ["userid"], "inner").groupBy("userid", "from_date").agg(spared)
+    rewinds.overwrite(unfinished.unionByName(begun))
+    return rewinds.read().where(in_reach).drop("kept_seq")

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.load_log import FROZEN, log_entries, pending_slices, state_of
 from viewledger.schemas import ACCOUNTS, SLICE, STATS_STATUS
-from viewledger.sources.store import Store
+from viewledger.sources.store import Store, Table
 
 
-def stored_accounts(store: Store) -> DataFrame:
+def accounts_table(store: Store) -> Table:
     """The accounts to load. Without that table a job would quietly do nothing, so this fails."""
     if not store[ACCOUNTS].exists():
         raise FileNotFoundError(f"the store {store.path} has no table of accounts")
-    return store[ACCOUNTS].read()
+    return store[ACCOUNTS]
 
 
 def slices_to_load(store: Store, today: date) -> DataFrame:
     """The pending (`userid`, `statdate`) of the store's accounts."""
-    return pending_slices(stored_accounts(store), store[STATS_STATUS].read(), today)
+    return pending_slices(accounts_table(store).read(), store[STATS_STATUS].read(), today)
 
 
 def log_states(store: Store, slices: DataFrame) -> int:

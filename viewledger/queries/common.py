@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from viewledger.operators.paging import CurrentPages
 from viewledger.schemas import RESPONSES, TableSpec
 from viewledger.sources.scratch import Scratch
-from viewledger.sources.store import Store
+from viewledger.sources.service import Fetcher, recorded_fetcher
+from viewledger.sources.store import Buckets, Store
 from viewledger.sources.tables import import_tables, read_table
 
 # The date that queries take as today unless they are given another.
@@ -20,8 +21,15 @@ def landed_pages(spark: SparkSession, data_dir: str) -> CurrentPages:
     return CurrentPages(read_table(spark, data_dir, RESPONSES))
 
 
-def scratch_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
+def recorded_service(scratch: Scratch, data_dir: str) -> Fetcher:
+    """A stand-in for the service that answers with the good pages of each call's latest run."""
+    return recorded_fetcher(read_table(scratch.spark, data_dir, RESPONSES), scratch, kept_only=True)
+
+
+def scratch_store(
+    spark: SparkSession, data_dir: str, *specs: TableSpec, buckets: Buckets = Buckets()
+) -> Store:
     """A new store that starts with copies of the named tables."""
-    store = Store(spark, Scratch(spark).new_path())
+    store = Store.create(spark, Scratch(spark).new_path(), buckets)
     import_tables(store, data_dir, specs)
     return store

@@ -12,14 +12,17 @@ from viewledger.queries.common import TODAY, scratch_store
 from viewledger.queries.daily_tables import PHOTO_STATS_SQL
 from viewledger.queries.loads import DAILY_STORE
 from viewledger.schemas import PHOTO_FAVES, RESPONSES, STATS_STATUS
+from viewledger.sources.store import Buckets
 from viewledger.sources.tables import read_table
 from viewledger.streaming import live, load, monitors
 from viewledger.streaming.runner import replay
 
+_SPLIT_DAYS = Buckets(daily=4)
+
 
 def stream_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the daily load as a stream, and report what became of every landed slice."""
-    store = scratch_store(spark, data_dir, *DAILY_STORE)
+    store = scratch_store(spark, data_dir, *DAILY_STORE, buckets=_SPLIT_DAYS)
     start = partial(load.follow_load, store, clock=lambda: today)
     replay(read_table(spark, data_dir, RESPONSES), start)
     return load.stream_report(store)
@@ -72,7 +75,7 @@ LEFT JOIN states USING (userid, statdate) GROUP BY userid"""
 
 def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slice's latest view total and its growth between polls."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data_dir, buckets=_SPLIT_DAYS)
     replay(read_table(spark, data_dir, RESPONSES), partial(live.follow_live_totals, store))
     return store[live.LIVE_TOTALS].read()
 
@@ -91,7 +94,7 @@ FROM polled"""
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 most viewed photos, with newer polls replacing older ones."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data_dir, buckets=_SPLIT_DAYS)
     replay(read_table(spark, data_dir, RESPONSES), partial(live.follow_leaderboard, store))
     return store[live.LEADERBOARD].read().select("statdate", "place", "userid", "id", "views")
 

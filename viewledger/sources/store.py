@@ -4,11 +4,12 @@ Parquet has no DELETE, and overwriting a day in place would lose other accounts'
 died halfway. So every write goes to a new folder, and then publishes a short list of the folders
 that make up the table:
 
-    stats_photos/batch=<id>/statdate=2020-02-16/part-*.parquet
+    stats_photos/batch=<id>/statdate=2020-02-16/bucket=3/part-*.parquet
     stats_photos/_versions/0000000002.json
 
-A failed write publishes nothing, a reader keeps the version it opened, and no file is ever changed
-or removed. Each table takes one writer at a time.
+A *partition* is one day of one bucket of accounts, and only those that hold a changed row are read
+and rewritten. A failed write publishes nothing, a reader keeps the version it opened, and no file
+is ever changed or removed. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.skew import lookup
@@ -30,7 +31,25 @@ from viewledger.sources.files import SharedPath
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Keeps a stream that appends all day from leaving ever more folders to list.
-_MOST_FOLDERS_PER_DAY = 100
+_MOST_FOLDERS_PER_PARTITION = 100
+_BUCKETS_FILE = "_buckets.json"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Into how many parts, by a hash of `userid`, a store splits its tables.
+
+    `undated` is for tables without days, such as the catalogue. `daily` splits each day of the
+    others. A daily batch rewrites its days for nearly all accounts anyway and gains nothing from
+    that, but a stream with short intervals does.
+    """
+
+    undated: int = 8
+    daily: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.undated, self.daily) < 1:
+            raise ValueError("a table needs at least one bucket")
 
 
 @dataclass(frozen=True)
@@ -44,9 +63,10 @@ class Change:
 class Table:
     """One table of a store. It reads as empty until its first write."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: Buckets):
         self.spark = spark
         self.spec = spec
+        self._buckets = buckets.daily if spec.day else buckets.undated
         self._root = SharedPath(spark, path)
         self._versions = self._root / "_versions"
 
@@ -58,19 +78,17 @@ class Table:
         return self._scan(self._current()[1])
 
     def matching(self, keys: DataFrame, since: str | None = None) -> DataFrame:
-        """The rows that equal a row of `keys` in all its columns, reading only the keys' days.
+        """The rows that equal a row of `keys` in all its columns, from the keys' partitions.
 
         `since` may name a date column of `keys`, to match the rows dated on or after it.
         """
         folders = self._current()[1]
+        if folders and (levels := self._levels(keys.columns)):
+            wanted = _rows_per_partition(keys, levels)
+            folders = [folder for folder in folders if _partition_of(folder, levels) in wanted]
+        rows = self._scan(folders)
         if since:
-            first_day = keys.agg(F.min(since)).first()[0]
-            rows = self._scan(folders).where(F.col(self.spec.day) >= F.lit(first_day))
-        elif folders and self.spec.day in keys.columns:
-            days = self._rows_per_day(keys)
-            rows = self._scan([folder for folder in folders if _day_of(folder) in days])
-        else:
-            rows = self._scan(folders)
+            rows = rows.where(F.col(self.spec.day) >= F.lit(keys.agg(F.min(since)).first()[0]))
         return self._join(rows, keys, since, "left_semi")
 
     def create(self, rows: DataFrame) -> Change:
@@ -81,7 +99,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Change:
         """Add rows by column name. Missing columns are stored as null; repeats stay."""
-        self.compact(_MOST_FOLDERS_PER_DAY)
+        self.compact(_MOST_FOLDERS_PER_PARTITION)
         version, folders = self._current()
         return Change(0, self._commit(version, folders, new=rows))
 
@@ -90,9 +108,9 @@ class Table:
         known = self.matching(rows.select(*key)).select(*key).distinct()
         return self.append(lookup(rows, known, key, "left_anti"))
 
-    def truncate(self) -> None:
-        """Leave the table without rows."""
-        self._commit(self._current()[0], [])
+    def overwrite(self, rows: DataFrame) -> None:
+        """Leave the table with just these rows, in one step."""
+        self._commit(self._current()[0], [], new=rows)
 
     def delete(self, keys: DataFrame, since: str | None = None) -> Change:
         """Remove the rows that are `matching` the keys. A missing table stays missing."""
@@ -101,28 +119,29 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame | None, since: str | None = None) -> Change:
         """Remove the rows that are `matching` the keys and add `rows`, in one step.
 
-        Only the days that hold such a row are rewritten. `keys` is read more than once, so it must
-        give the same rows every time.
+        Only the partitions that hold such a row are rewritten. `keys` is read more than once, so it
+        must give the same rows every time.
         """
         version, folders = self._current()
-        hits = self._rows_per_day(self.matching(keys, since)) if folders else {}
+        levels = self._levels(self.spec.schema.names)
+        hits = _rows_per_partition(self.matching(keys, since), levels) if folders else {}
         if not hits:
             return Change(0, 0) if rows is None else self.append(rows)
-        touched = [folder for folder in folders if _day_of(folder) in hits]
+        touched = [folder for folder in folders if _partition_of(folder) in hits]
         survivors = self._join(self._scan(touched), keys, since, "left_anti")
         written = self._commit(version, sorted(set(folders) - set(touched)), rows, survivors)
         return Change(sum(hits.values()), written)
 
     def compact(self, from_folders: int = 2) -> None:
-        """Merge the folders of every day that appends have split into at least this many."""
+        """Merge the folders of every partition that appends have split into at least this many."""
         version, folders = self._current()
-        writes = Counter(map(_day_of, folders))
-        split = [folder for folder in folders if writes[_day_of(folder)] >= from_folders]
+        writes = Counter(map(_partition_of, folders))
+        split = [folder for folder in folders if writes[_partition_of(folder)] >= from_folders]
         if split:
             self._commit(version, sorted(set(folders) - set(split)), carried=self._scan(split))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced days and failed writes, for the site's retention job to expire."""
+        """Folders of replaced rows and failed writes, for the site's retention job to expire."""
         used = set(self._current()[1])
         present = (f for batch in self._root.names("batch=*") for f in self._folders_of(batch))
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
@@ -156,15 +175,19 @@ class Table:
         dated = F.col(self.spec.day) >= F.col(since) if since else None
         return lookup(rows, keys, [name for name in keys.columns if name != since], how, dated)
 
-    def _rows_per_day(self, rows: DataFrame) -> dict[str, int]:
-        """Collects one row per calendar day, named as in its folder. Undated tables have one."""
-        day = f"nvl(CAST({self.spec.day} AS STRING), '{_NULL_DAY}')" if self.spec.day else "''"
-        return dict(rows.groupBy(F.expr(day)).count().collect())
+    def _levels(self, columns: Sequence[str]) -> dict[str, Column]:
+        """Those levels of the table's folders that follow from the given columns."""
+        levels = {self.spec.day: F.col(self.spec.day)} if self.spec.day in columns else {}
+        if self._buckets > 1 and "userid" in columns:
+            levels["bucket"] = F.pmod(F.xxhash64("userid"), F.lit(self._buckets))
+        return levels
 
     def _folders_of(self, batch: str) -> list[str]:
-        if self.spec.day is None:
-            return [batch]
-        return [f"{batch}/{day}" for day in (self._root / batch).names(f"{self.spec.day}=*")]
+        folders = [batch]
+        for level in self._levels(self.spec.schema.names):
+            below = ((folder, (self._root / folder).names(f"{level}=*")) for folder in folders)
+            folders = [f"{folder}/{name}" for folder, names in below for name in names]
+        return folders
 
     def _commit(
         self,
@@ -179,24 +202,39 @@ class Table:
             for rows, is_new in ((new, True), (carried, False))
             if rows is not None
         ]
-        added, written = self._write_batch(reduce(DataFrame.union, parts)) if parts else ([], 0)
+        added, written = self._write_batch(reduce(DataFrame.union, parts))
         self._versions.publish(f"{version + 1:010d}.json", json.dumps(folders + added))
         return written
 
     def _write_batch(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write rows to a new, unpublished batch; give its folders and its count of new rows."""
-        batch, counts = f"batch=b{uuid.uuid4().hex}", Observation()
-        days = [self.spec.day] if self.spec.day else []
-        if days:
-            # Gathers each day into full-sized files, and splits a day too large for one task.
-            rows = rows.hint("rebalance", *days)
-        rows = rows.observe(counts, F.count("*").alias("all"), F.count_if("is_new").alias("new"))
-        rows.drop("is_new").write.partitionBy(*days).parquet(f"{self._root}/{batch}")
-        return self._folders_of(batch) if counts.get["all"] else [], counts.get["new"]
+        batch, seen = f"batch=b{uuid.uuid4().hex}", Observation()
+        levels = self._levels(self.spec.schema.names)
+        if levels:
+            # Gathers each partition into full-sized files, and splits one too large for a task.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        folders = F.collect_set(F.concat_ws("/", F.lit(batch), *_folder_names(levels)))
+        rows = rows.observe(seen, folders.alias("folders"), F.count_if("is_new").alias("new"))
+        rows.drop("is_new").write.partitionBy(*levels).parquet(f"{self._root}/{batch}")
+        return sorted(seen.get["folders"]), seen.get["new"]
+
 
+def _folder_names(levels: dict[str, Column]) -> list[Column]:
+    return [
+        F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_DAY)))
+        for name, value in levels.items()
+    ]
 
-def _day_of(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
+
+def _rows_per_partition(rows: DataFrame, levels: dict[str, Column]) -> dict[str, int]:
+    """Collects at most one row per calendar day and bucket, named as by `_partition_of`."""
+    return dict(rows.groupBy(F.concat_ws("/", *_folder_names(levels))).count().collect())
+
+
+def _partition_of(folder: str, levels: dict[str, Column] | None = None) -> str:
+    """A folder's path below its batch, or only the given levels of that."""
+    names = folder.split("/")[1:]
+    return "/".join(name for name in names if levels is None or name.partition("=")[0] in levels)
 
 
 class Store:
@@ -206,5 +244,23 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, buckets: Buckets = Buckets()) -> Store:
+        """Start a store with the given buckets, which all later jobs then use."""
+        if cls(spark, path).is_started():
+            raise FileExistsError(f"the store {path} exists")
+        SharedPath(spark, path).publish(_BUCKETS_FILE, json.dumps(asdict(buckets)))
+        return cls(spark, path)
+
+    def is_started(self) -> bool:
+        root = SharedPath(self.spark, self.path)
+        return (root / _BUCKETS_FILE).exists() or bool(root.names("*/_versions"))
+
+    @cached_property
+    def buckets(self) -> Buckets:
+        """As declared when the store was created. Without that, tables are not split by account."""
+        declared = SharedPath(self.spark, self.path) / _BUCKETS_FILE
+        return Buckets(**json.loads(declared.read_text())) if declared.exists() else Buckets(1, 1)
+
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.buckets)

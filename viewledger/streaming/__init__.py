@@ -1,6 +1,7 @@
 """Structured Streaming jobs that follow the landing folder or the load log.
 
 Rows count however late they land, so no watermark could ever clear Spark's state store. Each
-stream keeps what it must remember in a table by day instead. A batch reads only the days that it
-touches, copies collapse before any shuffle, and the checkpoint holds just the files already read.
+stream keeps what it must remember in a table instead. A batch reads only the days and buckets of
+accounts that it touches, copies collapse before any shuffle, and the checkpoint holds just the
+files already read.
 """

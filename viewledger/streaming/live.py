@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
+from viewledger.functions.json_bodies import decode, records
 from viewledger.functions.text import as_number
 from viewledger.operators import calls
-from viewledger.operators.daily_tables import photo_stats
 from viewledger.operators.decoding import page_records
-from viewledger.operators.paging import CurrentPages
+from viewledger.operators.paging import current_among
 from viewledger.operators.skew import top_per_group
-from viewledger.operators.validation import check_for_keeping, check_pages, is_good
+from viewledger.operators.validation import check_pages, is_good
 from viewledger.schemas import (
-    CHECKED_PAGE,
+    CALL_TYPES,
     INT,
     LONG,
     PHOTO_FAVES,
@@ -33,7 +34,15 @@ READINGS = daily_table("total_readings", run_id=LONG, response_id=LONG, total=LO
 LIVE_TOTALS = daily_table("live_totals", polls=LONG, run_id=LONG, total=LONG, growth=LONG)
 LEADERBOARD = daily_table("live_leaderboard", place=INT, id=TEXT, views=LONG)
 CONTENDERS = daily_table("live_leaderboard_contenders", id=TEXT, views=LONG)
-PHOTO_PAGES = TableSpec("live_leaderboard_pages", CHECKED_PAGE, day="statdate")
+PHOTO_PAGES = TableSpec(
+    "live_leaderboard_readings",
+    columns(
+        **CALL_TYPES,
+        **dict(run_id=LONG, page=INT, response_id=LONG, page_count=LONG),
+        photos=ArrayType(columns(id=TEXT, views=LONG)),
+    ),
+    day="statdate",
+)
 NEW_FAVES = TableSpec("new_faves", columns(userid=TEXT, photo_id=TEXT, nsid=TEXT))
 TABLES = (READINGS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES)
 
@@ -41,7 +50,8 @@ TABLES = (READINGS, LIVE_TOTALS, LEADERBOARD, CONTENDERS, PHOTO_PAGES, NEW_FAVES
 def total_readings(responses: DataFrame) -> DataFrame:
     """The view total in each good answer for a slice, of a stream or a table."""
     first_pages = responses.where(calls.DAY_TOTALS.matches() & (F.col("page") == 1))
-    total = as_number(F.get_json_object("payload", "$.total.views")).alias("total")
+    answer = decode("payload", "total struct<views string>")
+    total = as_number(answer["total"]["views"]).alias("total")
     return check_pages(first_pages).where(is_good()).select(*SLICE, "run_id", "response_id", total)
 
 
@@ -66,21 +76,32 @@ def follow_live_totals(
     return follow_summary(stream, *tables, SLICE, live_totals, checkpoint, every)
 
 
+def photo_readings(responses: DataFrame) -> DataFrame:
+    """Each good page of popular photos, reduced to its header and the ids and views on it."""
+    pages = check_pages(responses.where(calls.DAY_PHOTOS.matches())).where(is_good())
+    photos = F.transform(
+        records("payload", "photo", "id string, stats struct<views string>"),
+        lambda p: F.struct(p["id"].alias("id"), as_number(p["stats"]["views"]).alias("views")),
+    )
+    return pages.withColumn("photos", photos).select(*PHOTO_PAGES.schema.names)
+
+
 def follow_leaderboard(
     store: Store, landing: str, checkpoint: str, every: str | None = None, size: int = 100
 ) -> StreamingQuery:
     """Keep each day's most viewed photos in the table `live_leaderboard`.
 
-    A fetch may span batches and a newer poll may lower a count, so pages are kept, and a batch
-    only says which slices to work out again. Each slice stores its own best `size` photos, which
-    is all that its day's leaderboard can ever need from it.
+    A fetch may span batches and a newer poll may lower a count, so readings are kept, and a
+    batch only says which slices to work out again. Each slice stores its own best `size` photos,
+    which is all that its day's leaderboard can ever need from it.
     """
     pages, contenders = store[PHOTO_PAGES], store[CONTENDERS]
     order = [F.desc("views"), "id", "userid"]
 
-    def best_of_slices(responses: DataFrame) -> DataFrame:
+    def best_of_slices(readings: DataFrame) -> DataFrame:
         photos = (
-            photo_stats(CurrentPages(responses))
+            current_among(readings, ["page_count", "photos"])
+            .select(*SLICE, F.inline("photos"))
             .where("id IS NOT NULL AND views IS NOT NULL")
             .groupBy(*SLICE, "id")
             .agg(F.max("views").alias("views"))
@@ -95,8 +116,8 @@ def follow_leaderboard(
         update_summary(contenders, pages, batch.select(*SLICE), best_of_slices)
         update_summary(store[LEADERBOARD], contenders, batch.select("statdate"), best_of_days)
 
-    stream = follow_folder(store.spark, landing).where(calls.DAY_PHOTOS.matches())
-    return for_each_batch(check_for_keeping(stream).where(is_good()), apply, checkpoint, every)
+    stream = photo_readings(follow_folder(store.spark, landing))
+    return for_each_batch(stream, apply, checkpoint, every)
 
 
 def seen_faves(responses: DataFrame) -> DataFrame:

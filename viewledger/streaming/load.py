@@ -1,12 +1,13 @@
 """The daily load, run continuously on newly landed pages.
 
-A run's pages can span batches and arrive in any order. So pages are checked once and kept in a
-table by day. A batch only says which slices changed, and those are worked out again from all their
-pages. Replaying a batch therefore changes no facts.
+A run's pages can span batches and arrive in any order. So pages are checked once and kept by day
+and bucket. A batch only says which slices to work out again from all their pages, and a slice is
+written only if its snapshot is then a different one.
 
 A slice that was frozen before the stream met it is counted but never applied. One that the stream
-froze itself stays open to it, since a newer whole run may merely have landed later. If a late page
-shows that a loaded run was not whole after all, its slice is logged as live, to be polled again.
+loaded itself stays open to it, since a newer whole run may merely have landed later. A late page
+can also show that a loaded run was not whole after all. The rows that a slice's first load
+displaced are therefore kept, and are put back in that case, as if all pages had come at once.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.load_log import LIVE, pending_slices
+from viewledger.operators.load_log import LOGGED_SLICE, current_status, pending_slices
+from viewledger.operators.skew import lookup
 from viewledger.operators.validation import check_for_keeping
-from viewledger.plans.daily_load import replace_daily_tables
+from viewledger.plans.daily_load import DAILY_TABLES, replace_daily_tables
 from viewledger.plans.staging import Snapshots, stage_slices
-from viewledger.plans.status import log_states, stored_accounts
+from viewledger.plans.status import accounts_table, log_states
 from viewledger.schemas import (
     CHECKED_PAGE,
     LONG,
@@ -41,11 +43,18 @@ from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
 from viewledger.streaming.runner import for_each_batch
 
+_FACTS = tuple(table.spec for table in DAILY_TABLES)
+
 STREAMED_PAGES = TableSpec("streamed_pages", CHECKED_PAGE, day="statdate")
+# `pages_hash` stands for the set of pages in the slice's snapshot.
 STREAMED_SLICES = daily_table(
-    "streamed_slices", landed=LONG, outcome=TEXT, run_id=LONG, stats_state=TEXT
+    "streamed_slices", landed=LONG, outcome=TEXT, run_id=LONG, stats_state=TEXT, pages_hash=LONG
+)
+# One displaced row, under the name of its table. Each slice also has a row that holds none.
+DISPLACED_ROWS = daily_table(
+    "streamed_displaced", **{spec.name: spec.schema for spec in (STATS_STATUS, *_FACTS)}
 )
-TABLES = (STREAMED_PAGES, STREAMED_SLICES)
+TABLES = (STREAMED_PAGES, STREAMED_SLICES, DISPLACED_ROWS)
 
 
 def follow_load(
@@ -66,34 +75,68 @@ def follow_load(
 
 
 def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) -> None:
-    """Bring the slices that a batch of checked pages belongs to up to date."""
+    """Bring the slices that a batch of checked pages belongs to up to date.
+
+    Each step finds from the store what is left for it to do, so a replay after a stop at any point
+    finishes the batch, and a replay of a finished batch writes no facts and no log rows.
+    """
     pages, outcomes = store[STREAMED_PAGES], store[STREAMED_SLICES]
     touched = scratch.save(batch.select(*SLICE).distinct())
-    loaded_before = outcomes.matching(touched).where("outcome = 'loaded'").select(*SLICE)
+    log = store[STATS_STATUS].matching(touched.toDF(*LOGGED_SLICE))
+    taken_over = scratch.save(store[DISPLACED_ROWS].matching(touched).select(*SLICE).distinct())
 
     def find_open_slices() -> DataFrame:
-        accounts = stored_accounts(store).join(touched, "userid", "left_semi")
-        pending = pending_slices(accounts, store[STATS_STATUS].read(), today)
-        return scratch.save(touched.join(pending.union(loaded_before), SLICE, "left_semi"))
+        accounts = accounts_table(store).matching(touched.select("userid").distinct())
+        pending = pending_slices(accounts, log, today)
+        return scratch.save(touched.join(pending.union(taken_over), SLICE, "left_semi"))
 
     open_slices, _ = run_together(store.spark, [find_open_slices, partial(pages.append, batch)])
     snapshots = stage_slices(pages.matching(open_slices), store, scratch)
+    pages_hash = F.bit_xor(F.xxhash64("response_id")).alias("pages_hash")
+    hashes = snapshots.pages.groupBy(*SLICE).agg(pages_hash)
+    loaded = scratch.save(snapshots.slices.join(hashes, SLICE))
+    changed = scratch.save(loaded.join(outcomes.matching(touched), hashes.columns, "left_anti"))
+
+    if not (undone := taken_over.join(loaded, SLICE, "left_anti")).isEmpty():
+        _put_back(store, undone, scratch)
+    if not (new := changed.select(*SLICE).join(taken_over, SLICE, "left_anti")).isEmpty():
+        _set_aside(store, scratch.save(new))
+    if not changed.isEmpty():
+        chosen = lookup(snapshots.pages, changed.select(*SLICE), SLICE, "left_semi")
+        replace_daily_tables(store, Snapshots(chosen, changed))
+    outcomes.replace(touched, _outcomes(pages.matching(touched), open_slices, loaded))
+
+    logged = current_status(log).withColumnRenamed("stats_date", "statdate")
+    if not (unlogged := loaded.join(logged, [*SLICE, "stats_state"], "left_anti")).isEmpty():
+        log_states(store, unlogged)
+
+
+def _set_aside(store: Store, slices: DataFrame) -> None:
+    """Keep the log rows and facts of slices that are about to be loaded for the first time."""
+
+    def rows_of(spec: TableSpec) -> DataFrame:
+        rows = store[spec].matching(slices.toDF("userid", spec.day))
+        return rows.select("userid", spec.day, F.struct("*")).toDF(*SLICE, spec.name)
+
+    rows = run_together(store.spark, [partial(rows_of, spec) for spec in (STATS_STATUS, *_FACTS)])
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows, slices)
+    store[DISPLACED_ROWS].append(together)
+
+
+def _put_back(store: Store, slices: DataFrame, scratch: Scratch) -> None:
+    """Undo the loads of these slices. The log goes first, so no day is final without its facts."""
+    displaced = scratch.save(store[DISPLACED_ROWS].matching(slices))
 
-    undone = loaded_before.join(snapshots.slices, SLICE, "left_anti")
-    if not undone.isEmpty():
-        log_states(store, undone.withColumn("stats_state", F.lit(LIVE)))
+    def restore(spec: TableSpec) -> None:
+        rows = displaced.dropna(subset=spec.name).select(f"{spec.name}.*")
+        store[spec].replace(slices.toDF("userid", spec.day), rows)
 
-    rows = _outcomes(pages.matching(touched), open_slices, snapshots)
-    note_outcomes = partial(outcomes.replace, touched, rows)
-    if snapshots.slices.isEmpty():
-        note_outcomes()
-        return
-    # Outcomes go before the log, or a stop between them would hide a slice as frozen by others.
-    run_together(store.spark, [partial(replace_daily_tables, store, snapshots), note_outcomes])
-    log_states(store, snapshots.slices)
+    restore(STATS_STATUS)
+    run_together(store.spark, [partial(restore, spec) for spec in _FACTS])
+    store[DISPLACED_ROWS].delete(slices)
 
 
-def _outcomes(landed: DataFrame, open_slices: DataFrame, snapshots: Snapshots) -> DataFrame:
+def _outcomes(landed: DataFrame, open_slices: DataFrame, loaded: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("run_id").isNotNull(), "loaded")
         .when(F.col("is_open"), "waiting")
@@ -103,8 +146,8 @@ def _outcomes(landed: DataFrame, open_slices: DataFrame, snapshots: Snapshots) -
         landed.groupBy(*SLICE)
         .agg(F.count_distinct("response_id").alias("landed"))
         .join(open_slices.withColumn("is_open", F.lit(True)), SLICE, "left")
-        .join(snapshots.slices, SLICE, "left")
-        .select(*SLICE, "landed", outcome.alias("outcome"), "run_id", "stats_state")
+        .join(loaded, SLICE, "left")
+        .select(*SLICE, "landed", outcome.alias("outcome"), "run_id", "stats_state", "pages_hash")
     )
 
 

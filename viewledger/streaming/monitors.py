@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.dates import utc_date
-from viewledger.operators.load_log import current_status, sync_progress
+from viewledger.operators.load_log import DAYS_BACK, current_status, sync_progress
 from viewledger.operators.validation import check_pages, is_checkable
 from viewledger.schemas import DATE, INT, LONG, STATS_STATUS, TEXT, TIME, TableSpec, columns
 from viewledger.sources.landing import follow_folder
@@ -27,7 +27,8 @@ FETCH_HEALTH = TableSpec(
     columns(**_WINDOW, attempts=LONG, http_failures=LONG, body_failures=LONG),
     day="fetch_date",
 )
-FOLLOWED_LOG = TableSpec("sync_progress_log", STATS_STATUS.schema, day="stats_date")
+LATEST_STATES = TableSpec("sync_progress_states", STATS_STATUS.schema)
+PROGRESS_DATE = TableSpec("sync_progress_date", columns(as_of=DATE))
 SYNC_PROGRESS = TableSpec(
     "sync_progress",
     columns(
@@ -39,7 +40,7 @@ SYNC_PROGRESS = TableSpec(
         as_of=DATE,
     ),
 )
-TABLES = (FETCH_ATTEMPTS, FETCH_HEALTH, FOLLOWED_LOG, SYNC_PROGRESS)
+TABLES = (FETCH_ATTEMPTS, FETCH_HEALTH, LATEST_STATES, PROGRESS_DATE, SYNC_PROGRESS)
 
 
 def fetch_attempts(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
@@ -81,17 +82,27 @@ def follow_sync_progress(
 ) -> StreamingQuery:
     """Keep one row per account in the table `sync_progress` as log rows arrive.
 
-    When the date changes, the next batch also moves on the accounts that it does not mention.
+    Only the latest state of each recent slice is remembered, and a batch reads and rewrites only
+    the buckets of its accounts. The first batch on a new date also moves all other accounts on. A
+    row without a `seq` fails the stream, as the folder is then not a load log.
     """
-    log, progress = store[FOLLOWED_LOG], store[SYNC_PROGRESS]
+    states, progress, dates = store[LATEST_STATES], store[SYNC_PROGRESS], store[PROGRESS_DATE]
 
-    def apply(batch: DataFrame, _: Scratch) -> None:
+    def apply(batch: DataFrame, scratch: Scratch) -> None:
+        if not batch.where(F.col("seq").isNull()).isEmpty():
+            raise ValueError(f"{log_folder} holds rows without a seq, so it is not a load log")
         today = clock()
-        log.append(current_status(batch).drop("log_rows"))
-        stale = progress.read().where(F.col("as_of") != today)
-        accounts = batch.select("userid").union(stale.select("userid")).distinct()
-        rows = sync_progress(accounts, log.matching(accounts), today)
-        progress.replace(accounts, rows.withColumn("as_of", F.lit(today)))
+        is_new_date = dates.read().where(F.col("as_of") == today).isEmpty()
+        concerned = batch.unionByName(progress.read(), True) if is_new_date else batch
+        accounts = scratch.save(concerned.select("userid").distinct())
+        log = states.matching(accounts).unionByName(batch)
+        recent = log.where(F.col("stats_date") >= today - timedelta(DAYS_BACK))
+        latest = scratch.save(current_status(recent).drop("log_rows"))
+        states.replace(accounts, latest)
+        rows = sync_progress(accounts, latest, today).withColumn("as_of", F.lit(today))
+        progress.replace(accounts, rows)
+        if is_new_date:
+            dates.overwrite(store.spark.range(1).select(F.lit(today).alias("as_of")))
 
     stream = follow_folder(store.spark, log_folder, STATS_STATUS.schema)
     return for_each_batch(stream, apply, checkpoint, every)
