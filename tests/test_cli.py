@@ -1,13 +1,19 @@
 """The command line, from an import to reports on the loaded store."""
 
-from pathlib import Path
+import json
 
 import pytest
 
-from tests.samples import TODAY, bag, listed, service, table, whole_run
+from tests.samples import TODAY, bag, feb, listed, log_rows, page, service, table, whole_run
 from viewledger import cli
 from viewledger.queries import referrer_reports
-from viewledger.schemas import ACCOUNTS
+from viewledger.schemas import (
+    ACCOUNTS,
+    PHOTO_DETAILS,
+    STATS_PHOTOS,
+    STATS_PHOTOS_DOMAINS,
+    STATS_STATUS,
+)
 from viewledger.sources.database import Database
 
 
@@ -37,7 +43,7 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     run("query", store, "daily_leaderboard", f"day={TODAY}", "--output", tmp_path / "out")
     assert bag(spark.read.parquet(f"{tmp_path}/out"), "id", "views") == {("p1", 5): 1, ("p2", 8): 1}
     assert "Trips" in run("sql", store, "SELECT title FROM stats_collections")
-    assert {Path(line).parent.name for line in run("compact", store).split()} == {"page_errors"}
+    assert run("compact", store) == ""
 
     run("stream", store, "totals")
     assert "13|" in run("sql", store, "SELECT total FROM live_totals")
@@ -47,6 +53,48 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     assert listed(database.read_table(spark, "stats_photos"), "id", "statdate") == [("p2", TODAY)]
 
 
+def test_syncing_fetches_and_loads_days_and_every_field_of_the_catalogue(
+    spark, run, store, tmp_path, monkeypatch
+):
+    store[ACCOUNTS].create(table(spark, ACCOUNTS, [{"userid": "a"}]))
+    photos = {"photos": {"photo": [{"id": "1", "farm": "7", "license": 4, "geo": {"lat": 1.5}}]}}
+    rows = [*whole_run({"1": 5}), page("people.getPhotos", photos, user_id="a")]
+    rows += [page(f"photos.get{m}", {"photo": {}}, photo_id="1") for m in ("Info", "Favorites")]
+    monkeypatch.setattr(cli.pkgutil, "resolve_name", lambda _: service(rows, tmp_path / "calls"))
+    options = "--client", "site:connect", "--rate", 5000, "--today", TODAY
+    assert "live|    1|" in run("sync", store.path, "days", *options)
+    assert listed(store[STATS_PHOTOS].read(), "id", "views") == [("1", 5)]
+    assert "true|    1|" in run("sync", store.path, "catalog", *options)
+    ((farm, extra, record),) = listed(store[PHOTO_DETAILS].read(), "farm", "extra", "record")
+    assert (farm, extra, [json.loads(record)]) == (7, "license=4", photos["photos"]["photo"])
+
+
+def test_a_database_is_imported_exactly_and_differences_are_reported(spark, run, store, caplog):
+    database, titles = Database.in_memory(spark), [None, "", " é🐾\n", "x" * 50_000, ""]
+    photos = [dict(userid="007", statdate=feb(1 + n % 3), title=t) for n, t in enumerate(titles)]
+    log = log_rows(("a", TODAY, "live"))
+    given = {STATS_PHOTOS: photos, STATS_PHOTOS_DOMAINS: [], STATS_STATUS: log}
+    for spec, rows in given.items():
+        database.append(table(spark, spec, rows), spec.name, connections=1)
+    for _ in range(2):
+        run("import-database", store.path, database.url)
+        assert all(bag(store[s].read()) == bag(table(spark, s, rows)) for s, rows in given.items())
+    assert "the database has" not in caplog.text
+
+    store[STATS_PHOTOS].append(table(spark, STATS_PHOTOS, [{"userid": "b", "statdate": feb(1)}]))
+    run("import-database", store.path, database.url)
+    assert "stats_photos on 2020-02-01: the database has 2 rows and the store 3" in caplog.text
+
+
+def test_loose_files_are_gathered_once(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "7").write_bytes(" é\r\n\n".encode())
+    for added in (1, 0):
+        assert run("gather", tmp_path, tmp_path / "in") == f"{added} files gathered\n"
+    shown = run("sql", tmp_path, "SELECT file_name, hex(body) FROM loose_bodies")
+    assert "7|20C3A90D0A0A|" in shown
+
+
 def test_queries_read_a_store_like_an_export(spark, run, data_root, tmp_path):
     export = data_root / "sf0.001"
     run("import", tmp_path, export)
@@ -78,4 +126,6 @@ def test_mistakes_are_explained(run, tmp_path):
         run("load", tmp_path, "days")
     with pytest.raises(SystemExit, match="no table of accounts"):
         run("load", tmp_path, "days", "--landing", tmp_path)
+    with pytest.raises(SystemExit, match="--log-folder"):
+        run("stream", tmp_path, "sync-progress")
     assert not list(tmp_path.iterdir())

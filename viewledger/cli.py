@@ -7,7 +7,6 @@ import inspect
 import json
 import logging
 import pkgutil
-import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
@@ -16,25 +15,27 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from viewledger.operators.calls import catalog_calls, opening_calls
-from viewledger.plans import catalog_load, daily_load, refresh, status
-from viewledger.plans.crawl import Crawler
+from viewledger.operators.calls import catalog_calls, opening_calls, page_sizes
+from viewledger.plans import catalog_load, daily_load, refresh, status, sync
+from viewledger.plans.crawl import Crawler, drain_queue, new_run_id
+from viewledger.plans.database_import import import_history
+from viewledger.plans.loose_bodies import LOOSE_BODIES, gather_bodies
 from viewledger.queries import all_queries
-from viewledger.schemas import ACCOUNTS, REQUESTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
+from viewledger.schemas import ACCOUNTS, RESPONSES, STATS_PHOTOS, STORED_TABLES
 from viewledger.session import build_session
 from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import read_responses
 from viewledger.sources.scratch import Scratch
-from viewledger.sources.service import live_fetcher
-from viewledger.sources.store import Store
+from viewledger.sources.service import Fetcher, live_fetcher
+from viewledger.sources.store import Buckets, Store
 from viewledger.sources.tables import export_path, has_table, import_tables, read_table
 from viewledger.streaming import live, load, monitors
 
 _log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
-_TABLES = (*STORED_TABLES, *live.TABLES, *load.TABLES, *monitors.TABLES)
+_TABLES = (*STORED_TABLES, LOOSE_BODIES, *live.TABLES, *load.TABLES, *monitors.TABLES)
 
 
 def _import(store: Store, args: Arguments) -> None:
@@ -42,10 +43,21 @@ def _import(store: Store, args: Arguments) -> None:
     found = [spec for spec in STORED_TABLES if has_table(store.spark, args.source, spec)]
     if not found:
         raise SystemExit(f"no tables in {args.source}")
-    import_tables(store, args.source, found)
+    import_tables(_started(store, args), args.source, found)
     print("imported", *(spec.name for spec in found))
 
 
+def _import_database(store: Store, args: Arguments) -> None:
+    """Copy photo facts, referrers and the load log out of a SQL database, and check the counts."""
+    counts = import_history(_database(args), _started(store, args), connections=args.connections)
+    counts.groupBy("table_name").sum("source_rows", "stored_rows").show()
+
+
+def _gather(store: Store, args: Arguments) -> None:
+    """Gather a folder of raw answers, one to a file, into the table loose_bodies."""
+    print(gather_bodies(args.folder, store[LOOSE_BODIES]), "files gathered")
+
+
 def _add_accounts(store: Store, args: Arguments) -> None:
     """Add those accounts of a folder of Parquet exports that the store does not have yet."""
     accounts = read_table(store.spark, args.source, ACCOUNTS).dropDuplicates(["userid"])
@@ -59,20 +71,29 @@ def _bootstrap_log(store: Store, _: Arguments) -> None:
 
 def _crawl(store: Store, args: Arguments) -> None:
     """Fetch pending days, photo catalogues or queued requests into the landing folder."""
-    fetcher = live_fetcher(pkgutil.resolve_name(args.client), args.connections, args.rate)
-    _log.info("to resume this run after a stop, pass --run-id %d", args.run_id)
     with Scratch(store.spark) as scratch:
         crawler = Crawler(
-            fetcher, args.landing, args.run_id, scratch, pages_per_landing=args.pages_per_landing
+            _fetcher(args), args.landing, args.run_id, scratch, page_sizes(), args.calls_per_landing
         )
         if args.what == "days":
             pending = status.slices_to_load(store, _today(args))
             crawler.crawl(opening_calls(pending)).groupBy("whole").count().show()
         elif args.what == "catalog":
-            accounts = status.stored_accounts(store)
+            accounts = status.accounts_table(store).read()
             crawler.crawl(catalog_calls(accounts)).groupBy("whole").count().show()
         else:
-            crawler.fetch_pages(store[REQUESTS].read()).groupBy("good").count().show()
+            drain_queue(store, crawler).groupBy("good").count().show()
+
+
+def _sync(store: Store, args: Arguments) -> None:
+    """Fetch pending days or photo catalogues, and load what was fetched whole."""
+    run = {"run_id": args.run_id, "calls_per_landing": args.calls_per_landing}
+    if args.what == "days":
+        days = sync.sync_days(_fetcher(args), args.landing, store, _today(args), **run)
+        days.groupBy("stats_state").count().show()
+    else:
+        accounts = sync.sync_catalog(_fetcher(args), args.landing, store, **run)
+        accounts.groupBy("whole").count().show()
 
 
 def _load(store: Store, args: Arguments) -> None:
@@ -104,7 +125,10 @@ def _stream(store: Store, args: Arguments) -> None:
         "new-faves": live.follow_new_faves,
     }[args.what]
     checkpoint = args.checkpoint or f"{store.path}/_checkpoints/{args.what}"
-    follow(store, args.landing, checkpoint, every=args.every).awaitTermination()
+    folder = args.log_folder if args.what == "sync-progress" else args.landing
+    if folder is None:
+        raise SystemExit("sync-progress needs --log-folder")
+    follow(store, folder, checkpoint, every=args.every).awaitTermination()
 
 
 def _query(store: Store, args: Arguments) -> None:
@@ -136,9 +160,8 @@ def _sql(store: Store, args: Arguments) -> None:
 def _export(store: Store, args: Arguments) -> None:
     """Append a table, or its rows that meet a condition, to a SQL database."""
     spec = next(spec for spec in _TABLES if spec.name == args.table)
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
     rows = read_table(store.spark, store.path, spec).where(args.where)
-    Database(args.url, properties).append(rows, args.into or spec.name, args.connections)
+    _database(args).append(rows, args.into or spec.name, args.connections)
 
 
 def _compact(store: Store, _: Arguments) -> None:
@@ -149,6 +172,22 @@ def _compact(store: Store, _: Arguments) -> None:
             print(folder)
 
 
+def _started(store: Store, args: Arguments) -> Store:
+    """The store, created with the buckets asked for unless it has been started before."""
+    if store.is_started():
+        return store
+    return Store.create(store.spark, store.path, Buckets(args.buckets, args.daily_buckets))
+
+
+def _fetcher(args: Arguments) -> Fetcher:
+    _log.info("to resume this run after a stop, pass --run-id %d", args.run_id)
+    return live_fetcher(pkgutil.resolve_name(args.client), args.connections, args.rate)
+
+
+def _database(args: Arguments) -> Database:
+    return Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+
+
 def _today(args: Arguments) -> date:
     return args.today or datetime.now(timezone.utc).date()
 
@@ -190,6 +229,18 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--today", type=date.fromisoformat, help="default: the date in UTC")
     landed = argparse.ArgumentParser(add_help=False, parents=[dated])
     landed.add_argument("--landing", help="default: responses.parquet in the store")
+    fetching = argparse.ArgumentParser(add_help=False, parents=[landed])
+    fetching.add_argument("--client", required=True, help="module:function that opens a client")
+    fetching.add_argument("--run-id", type=int, default=new_run_id())
+    fetching.add_argument("--connections", type=int, default=8)
+    fetching.add_argument("--rate", type=float, default=1.0, help="calls per second in all")
+    fetching.add_argument("--calls-per-landing", type=int, default=100_000)
+    starting = argparse.ArgumentParser(add_help=False)
+    starting.add_argument("--buckets", type=int, default=Buckets.undated, help="per undated table")
+    starting.add_argument("--daily-buckets", type=int, default=Buckets.daily, help="per day")
+    connected = argparse.ArgumentParser(add_help=False)
+    connected.add_argument("--properties", type=Path, help="a JSON file of connection properties")
+    connected.add_argument("--connections", type=int, default=8)
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write all rows to this new Parquet folder")
     shown.add_argument("--show", type=int, default=30, help="rows to print without --output")
@@ -202,17 +253,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run, landing=None)
         return sub
 
-    command("import", _import).add_argument("source")
+    command("import", _import, starting).add_argument("source")
+    history = command("import-database", _import_database, starting, connected)
+    history.add_argument("url", help="a JDBC URL")
+    command("gather", _gather).add_argument("folder")
     command("add-accounts", _add_accounts).add_argument("source")
     command("bootstrap-log", _bootstrap_log)
 
-    crawl = command("crawl", _crawl, landed)
-    crawl.add_argument("what", choices=["days", "catalog", "requests"])
-    crawl.add_argument("--client", required=True, help="module:function that opens a client")
-    crawl.add_argument("--run-id", type=int, default=time.time_ns() // 1000)
-    crawl.add_argument("--connections", type=int, default=8)
-    crawl.add_argument("--rate", type=float, default=1.0, help="calls per second in all")
-    crawl.add_argument("--pages-per-landing", type=int, default=100_000)
+    command("crawl", _crawl, fetching).add_argument("what", choices=["days", "catalog", "requests"])
+    command("sync", _sync, fetching).add_argument("what", choices=["days", "catalog"])
 
     batch = command("load", _load, landed)
     batch.add_argument("what", choices=["days", "from-live", "catalog", "updates"])
@@ -222,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, landed)
     streams = ["load", "sync-progress", "fetch-health", "totals", "leaderboard", "new-faves"]
     stream.add_argument("what", choices=streams)
+    stream.add_argument("--log-folder", help="where load log rows arrive, for sync-progress")
     stream.add_argument("--checkpoint", help="default: a folder in the store")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
 
@@ -231,13 +281,11 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, shown).add_argument("statement")
     command("compact", _compact)
 
-    export = command("export", _export)
+    export = command("export", _export, connected)
     export.add_argument("table", choices=[spec.name for spec in _TABLES], metavar="table")
     export.add_argument("url", help="a JDBC URL")
-    export.add_argument("--properties", type=Path, help="a JSON file of connection properties")
     export.add_argument("--into", help="the table in the database; default: the same name")
     export.add_argument("--where", default="true", help="a Spark SQL condition")
-    export.add_argument("--connections", type=int, default=8)
     return parser
 
 
@@ -250,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     args.landing = args.landing or export_path(args.store, RESPONSES)
     spark = build_session()
-    if args.run is not _import and not SharedPath(spark, args.store).exists():
+    if args.run not in (_import, _import_database) and not SharedPath(spark, args.store).exists():
         raise SystemExit(f"{args.store} does not exist; start a store with 'viewledger import'")
     try:
         args.run(Store(spark, args.store), args)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.functions.text import sum_or_zero
 from viewledger.operators import daily_tables
-from viewledger.operators.load_log import in_calendar
+from viewledger.operators.load_log import LIVE, in_calendar
 from viewledger.operators.paging import Pages
 from viewledger.operators.referrer_reports import views_of
 from viewledger.operators.skew import lookup
@@ -88,10 +88,12 @@ def load_pending(
     today: date,
     progress: Progress = log_progress,
     at_once: int = 10,
+    today_is_live: bool = False,
 ) -> DataFrame:
     """Load every pending slice of the store's accounts that has a whole run in `responses`.
 
-    Returns the loaded slices with the `stats_state` that was logged for them.
+    Returns the loaded slices with the `stats_state` that was logged for them. That goes by when a
+    slice was fetched, but with `today_is_live` no clock can freeze a slice dated `today`.
     """
     pending = slices_to_load(store, today)
     recent = responses.where(in_calendar("statdate", today))
@@ -99,7 +101,9 @@ def load_pending(
         wanted = lookup(recent, scratch.save(pending), SLICE, "left_semi")
         snapshots = stage_slices(wanted, store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
-        last_seq = log_states(store, snapshots.slices)
+        running = F.lit(today_is_live) & (F.col("statdate") == today)
+        state = F.when(running, LIVE).otherwise(F.col("stats_state"))
+        last_seq = log_states(store, snapshots.slices.withColumn("stats_state", state))
     logged = store[schemas.STATS_STATUS].read().where(F.col("seq") > last_seq)
     return logged.select("userid", F.col("stats_date").alias("statdate"), "stats_state")
 

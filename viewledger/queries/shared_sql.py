@@ -51,6 +51,26 @@ def is_daily_call(method: str, **values: str) -> str:
     return f"(statdate IS NOT NULL AND {is_call(method, **values)})"
 
 
+def on_recorded_service(statement: str) -> str:
+    """A statement over the latest run of each call in `responses`, as if all were one new run.
+
+    A walk never reaches the pages after one that says it is the last, so those are left out.
+    """
+    return f"""
+WITH recorded AS (
+    SELECT * FROM responses
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY userid, method, statdate, format, params)
+),
+reached AS (
+    WITH responses AS (FROM recorded WHERE page >= 1), {PAGES}
+    SELECT response_id FROM kept QUALIFY page <= min(page) FILTER (page >= page_count)
+        OVER (PARTITION BY userid, method, statdate, params)
+)
+FROM (WITH responses AS (SELECT * REPLACE (CAST(1 AS BIGINT) AS run_id)
+                         FROM recorded SEMI JOIN reached USING (response_id))
+      FROM ({statement}))"""
+
+
 def collection_nodes(pages: str) -> str:
     """The recursive table `nodes`, with each collection `r` of the tree pages in `pages`."""
     return f"""
