@@ -134,14 +134,18 @@ def word_hashes(texts: pa.Array, seed: int = 0) -> Ragged:
     return Ragged(hashes[places.values], places.offsets)
 
 
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers."""
+    bits = numbers.view(np.uint64)
+    return (bits ^ (bits >> np.uint64(31))) * _MIX
+
+
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of `width` consecutive hashes, in about log(width) passes."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = hashes[:-step] * _SPREAD + hashes[step:]
-        hashes ^= hashes >> np.uint64(31)
-        hashes *= _MIX
+        hashes = mixed(hashes[:-step] * _SPREAD + hashes[step:])
         covered += step
     return hashes
 

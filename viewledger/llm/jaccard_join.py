@@ -126,28 +126,28 @@ def _count_shared(texts: DataFrame, width: int) -> DataFrame:
     """At least as many `n_shared` as each text has shingles that another text has too."""
     shards = parcels.shard_count(texts, rough_word_count(texts))
 
-    def emit(batch: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+    def emit(batch: pa.RecordBatch) -> Records:
         shingles = _shingles(batch["text"], width)
         copies, originals = parcels.repeats(shingles.values)
         is_shared = np.zeros(len(shingles.values), bool)
         is_shared[copies] = is_shared[originals] = True
-        return parcels.route(shingles.values, copies, shards), {
-            "text_id": np.repeat(batch["text_id"].to_numpy(), shingles.lengths),
+        return {
+            "shard": parcels.route(shingles.values, copies, shards),
+            "owner": np.repeat(batch["text_id"].to_numpy(), shingles.lengths),
             "shingle": shingles.values,
             "is_shared": is_shared,
         }
 
-    def answer(records: Records) -> pa.Table:
+    def answer(records: Records) -> tuple[np.ndarray, np.ndarray]:
         copies, originals = parcels.repeats(records["shingle"])
         is_shared = records["is_shared"].copy()
         is_shared[copies] = is_shared[originals] = True
-        text_ids, counts = np.unique(records["text_id"][is_shared], return_counts=True)
-        return pa.table({"text_id": text_ids, "n_shared": counts})
+        return np.unique(records["owner"][is_shared], return_counts=True)
 
     fields = {"shingle": np.uint32, "is_shared": np.bool_}
-    slim = texts.select("text_id", "text")
-    counts = parcels.exchange(slim, emit, fields, answer, "text_id long, n_shared long")
-    return counts.groupBy("text_id").agg(F.sum("n_shared").alias("n_shared"))
+    counts = parcels.exchange(texts.select("text_id", "text"), shards, emit, fields, answer)
+    total = F.aggregate("answers", F.lit(0).cast("long"), lambda before, more: before + more)
+    return counts.select(F.col("owner").alias("text_id"), total.alias("n_shared"))
 
 
 def _shingle_sets(

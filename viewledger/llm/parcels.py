@@ -1,8 +1,12 @@
 """Shuffling one small record per word of a corpus, packed into parcels.
 
 As rows of their own, such records would cost several times the text in framing alone. So a task
-packs its records into one parcel per shard, Spark shuffles the parcels, and each shard is unpacked
-into arrays again. The number of shards grows with the corpus and their size does not.
+packs its records into parcels by destination, Spark shuffles the parcels, and each shard is
+unpacked into arrays again. Answers return to their owners in the same way.
+
+The number of shards grows with the corpus and their size does not. One parcel for each shard would
+therefore shrink to single records. Instead no batch makes more than a fixed number of parcels, and
+records reach their shard in as many hops as its number has digits in that base.
 """
 
 from __future__ import annotations
@@ -14,21 +18,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from viewledger.llm.batches import Ragged, run_starts, text_slices
+from viewledger.llm.batches import Ragged, mixed, run_starts, text_slices
 
-# Arrays of one length, by field. `text_id` says whose records they are.
+# Arrays of one length, by field. `owner` says whose records they are, and `shard` where they go.
 Records = dict[str, np.ndarray]
 
 _RECORDS_PER_SHARD = 1 << 20
+_PARCELS_PER_BATCH = 256
 _SCATTERED_TOGETHER = 256
-# A parcel names its first text, and each record its distance from that in this many bits.
-_OFFSET_BITS = 16
+_ANSWER_FIELDS = {"owner": np.int64, "answer": np.int64}
 
 
 def shard_count(texts: DataFrame, records: int) -> int:
-    """Enough shards to keep each small, and to fill every shuffle partition about evenly."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, ceil(records / _RECORDS_PER_SHARD))
+    """Enough shards to keep each small, and to give one to every shuffle partition."""
+    return max(shuffle_partitions(texts), ceil(records / _RECORDS_PER_SHARD))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def route(hashes: np.ndarray, scattered: np.ndarray, shards: int) -> np.ndarray:
@@ -36,7 +43,7 @@ def route(hashes: np.ndarray, scattered: np.ndarray, shards: int) -> np.ndarray:
 
     The records numbered in `scattered` need not meet their equals, and are dealt out in runs.
     """
-    homes = (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+    homes = _home(hashes, shards)
     homes[scattered] = (homes[:1] + scattered // _SCATTERED_TOGETHER) % shards
     return homes
 
@@ -55,59 +62,95 @@ def repeats(*key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return suspects[~first], suspects[first][np.cumsum(first) - 1][~first]
 
 
-def lists_by_text(text_ids: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
-    """One row per `text_id`, with the list of its values."""
-    order = np.argsort(text_ids)
-    starts = np.flatnonzero(run_starts(text_ids[order]))
-    lists = Ragged(values[order], np.append(starts, len(order))).to_lists()
-    return pa.table({"text_id": text_ids[order[starts]], name: lists})
-
-
 def exchange(
     texts: DataFrame,
-    emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Records]],
+    shards: int,
+    emit: Callable[[pa.RecordBatch], Records],
     fields: Mapping[str, type],
-    answer: Callable[[Records], pa.Table],
-    schema: str,
+    answer: Callable[[Records], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
     """Send the records that `emit` makes of `texts` to their shards, and `answer` each shard.
 
-    `emit` returns each record's shard and the records, with `text_id` and the given `fields`. It
-    must scatter equal keys, so that no key fills a shard. Where a record goes thus depends on its
-    batch, and so `texts` must be saved or sorted for a retried task to send the same parcels.
+    `answer` gives owners and an integer for each. The result has one row for every `owner`
+    that got any, with the list of its `answers`.
+
+    `emit` must scatter equal keys, so that no key fills a shard. Where a record goes thus depends
+    on its batch, and `texts` must be saved or sorted for a retried task to send the same parcels.
     """
+    fields = {"owner": np.int64, **fields}
+    span = 1
+    while span * _PARCELS_PER_BATCH < shards:
+        span *= _PARCELS_PER_BATCH
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield _pack(*emit(batch[rows].sort_by("text_id")), fields)
+                (origin,) = _home(mixed(batch["text_id"][rows][:1].to_numpy()), span)
+                yield from _pack(emit(batch[rows]), fields, origin, span).to_batches()
 
-    def unpack(parcels: pa.Table) -> pa.Table:
-        def field(name: str, dtype: type) -> Ragged:
-            return Ragged.of_bytes(parcels[name].combine_chunks(), dtype)
+    def reply(records: Records, shard: int) -> pa.Table:
+        owners, answers = answer(records | {"shard": np.int64(shard)})
+        replies = {"owner": owners, "answer": answers, "shard": _home(mixed(owners), shards)}
+        return _pack(replies, _ANSWER_FIELDS, shard, span)
 
-        offsets = field("text_offset", np.uint16)
-        text_ids = np.repeat(parcels["text_base"].to_numpy(), offsets.lengths) + offsets.values
-        return answer({"text_id": text_ids} | {n: field(n, t).values for n, t in fields.items()})
+    def gather(replies: Records, _: int) -> pa.Table:
+        order = np.argsort(replies["owner"])
+        starts = np.flatnonzero(run_starts(replies["owner"][order]))
+        lists = Ragged(replies["answer"][order], np.append(starts, len(order))).to_lists()
+        return pa.table({"owner": replies["owner"][order[starts]], "answers": lists})
 
-    packed = ", ".join(f"{name} binary" for name in ["text_offset", *fields])
-    parcels = texts.mapInArrow(pack, f"shard int, text_base long, {packed}")
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return parcels.repartitionById(partitions, "shard").groupBy("shard").applyInArrow(unpack, schema)
+    sent = texts.mapInArrow(send, _schema(fields, span))
+    replied = _deliver(sent, fields, span, reply, _schema(_ANSWER_FIELDS, span))
+    return _deliver(replied, _ANSWER_FIELDS, span, gather, "owner long, answers array<long>")
 
 
-def _pack(shards: np.ndarray, records: Records, fields: Mapping[str, type]) -> pa.RecordBatch:
-    order = _grouping_order(shards)
-    shards, text_ids = shards[order], records["text_id"][order]
-    bases = text_ids >> _OFFSET_BITS << _OFFSET_BITS
-    starts = np.flatnonzero(run_starts(shards, bases))
-    contents = {"text_offset": text_ids.astype(np.uint16)}
-    contents |= {name: records[name].astype(dtype)[order] for name, dtype in fields.items()}
+def _deliver(
+    parcels: DataFrame,
+    fields: Mapping[str, type],
+    span: int,
+    receive: Callable[[Records, int], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Take parcels to their stops, which are within `span` of their shards, and on from there."""
+    nearer = span // _PARCELS_PER_BATCH
+
+    def at_stop(arrived: pa.Table) -> pa.Table:
+        stop = arrived["stop"][0].as_py()
+        records = {
+            name: Ragged.of_bytes(arrived[name].combine_chunks(), dtype).values
+            for name, dtype in _carried(fields, span).items()
+        }
+        return _pack(records, fields, stop, nearer) if nearer else receive(records, stop)
+
+    stops = parcels.repartitionById(shuffle_partitions(parcels), "stop").groupBy("stop")
+    left = stops.applyInArrow(at_stop, _schema(fields, nearer) if nearer else schema)
+    return _deliver(left, fields, nearer, receive, schema) if nearer else left
+
+
+def _pack(records: Records, fields: Mapping[str, type], origin: int, span: int) -> pa.Table:
+    """One parcel per next stop, whose leading digits are the shard's and the rest the origin's."""
+    stops = records["shard"] // span * span + origin % span
+    order = _grouping_order(stops)
+    starts = np.flatnonzero(run_starts(stops[order]))
     offsets = np.append(starts, len(order))
-    return pa.record_batch(
-        {"shard": shards[starts].astype(np.int32), "text_base": bases[starts]}
-        | {name: Ragged(values, offsets).to_binary() for name, values in contents.items()}
-    )
+    contents = {
+        name: Ragged(records[name].astype(dtype)[order], offsets).to_binary()
+        for name, dtype in _carried(fields, span).items()
+    }
+    return pa.table({"stop": stops[order[starts]].astype(np.int32), **contents})
+
+
+def _carried(fields: Mapping[str, type], span: int) -> Mapping[str, type]:
+    """On its last hop a record needs no address."""
+    return {**fields, "shard": np.int32} if span > 1 else fields
+
+
+def _schema(fields: Mapping[str, type], span: int) -> str:
+    return ", ".join(["stop int", *(f"{name} binary" for name in _carried(fields, span))])
+
+
+def _home(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
 def _grouping_order(keys: np.ndarray) -> np.ndarray:

@@ -38,7 +38,13 @@ from viewledger.llm.parcels import Records
 from viewledger.sources.scratch import Scratch
 
 _PROBE_FIELDS = {"anchor": np.int32, "is_block": np.bool_, "is_hit": np.bool_}
-_WINDOW_FIELDS = {"low": np.uint32, "high": np.uint64, "first_id": np.int64, "start": np.int32}
+_WINDOW_FIELDS = {
+    "low": np.uint32,
+    "high": np.uint64,
+    "first_id": np.int64,
+    "start": np.int32,
+    "is_repeat": np.bool_,
+}
 _RESULT_FIELDS = (
     "n_words long, n_removed long, repeats array<struct<start: long, end: long>>, kept_text string"
 )
@@ -73,36 +79,30 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 def _find_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The hashes of each text's `anchors`."""
     shards = parcels.shard_count(texts, rough_word_count(texts))
-    hits = parcels.exchange(
-        texts.select("text_id", "text"),
-        partial(_probes, window=window, shards=shards),
-        _PROBE_FIELDS,
-        _hits,
-        "text_id long, anchors array<int>",
-    )
-    return hits.groupBy("text_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    probes = partial(_probes, window=window, shards=shards)
+    hits = parcels.exchange(texts.select("text_id", "text"), shards, probes, _PROBE_FIELDS, _hits)
+    return hits.select("owner", F.col("answers").cast("array<int>")).toDF("text_id", "anchors")
 
 
 def _extend_anchors(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """The `starts` of each text's windows that an earlier document has too."""
     (found,) = anchors.agg(F.sum(F.size("anchors"))).first()
     shards = parcels.shard_count(texts, (found or 0) * (window - _block(window) + 1))
+    dealt = texts.repartition(parcels.shuffle_partitions(texts), "text_id")
+    anchored = dealt.select("text_id", "first_id", "text").join(anchors, "text_id")
+    extensions = partial(_extensions, window=window, shards=shards)
     confirmed = parcels.exchange(
-        texts.select("text_id", "first_id", "text").join(anchors, "text_id"),
-        partial(_extensions, window=window, shards=shards),
-        _WINDOW_FIELDS | {"is_repeat": np.bool_},
-        _confirmed,
-        "text_id long, starts array<int>",
+        anchored.sortWithinPartitions("text_id"), shards, extensions, _WINDOW_FIELDS, _confirmed
     )
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return confirmed.groupBy("text_id").agg(starts.alias("starts"))
+    starts = F.sort_array(F.col("answers").cast("array<int>"))
+    return confirmed.select("owner", starts).toDF("text_id", "starts")
 
 
 def _block(window: int) -> int:
     return (window + 1) // 2
 
 
-def _probes(batch: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray, Records]:
+def _probes(batch: pa.RecordBatch, window: int, shards: int) -> Records:
     """A probe at every word, marked where it is also a block of the index.
 
     Equal probes within the batch are taken as hits at once. One of them goes on for all, and the
@@ -119,24 +119,25 @@ def _probes(batch: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray
     is_block[originals[is_block[copies]]] = True
     is_hit = np.zeros(len(hashes), bool)
     is_hit[copies] = is_hit[originals] = True
-    return parcels.route(hashes, copies, shards), {
-        "text_id": batch["text_id"].to_numpy()[owners],
+    return {
+        "shard": parcels.route(hashes, copies, shards),
+        "owner": batch["text_id"].to_numpy()[owners],
         "anchor": hashes,
         "is_block": is_block,
         "is_hit": is_hit,
     }
 
 
-def _hits(probes: Records) -> pa.Table:
+def _hits(probes: Records) -> tuple[np.ndarray, np.ndarray]:
     copies, originals = parcels.repeats(probes["anchor"])
     indexed = np.zeros(len(probes["anchor"]), bool)
     indexed[originals[probes["is_block"][copies] | probes["is_block"][originals]]] = True
     indexed[copies] = indexed[originals]
     hit = indexed | probes["is_hit"]
-    return parcels.lists_by_text(probes["text_id"][hit], "anchors", probes["anchor"][hit])
+    return probes["owner"][hit], probes["anchor"][hit]
 
 
-def _extensions(batch: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray, Records]:
+def _extensions(batch: pa.RecordBatch, window: int, shards: int) -> Records:
     """The fingerprint of every window that holds an anchor.
 
     A window that an earlier document of the batch has is confirmed at once and scattered.
@@ -152,19 +153,20 @@ def _extensions(batch: pa.RecordBatch, window: int, shards: int) -> tuple[np.nda
     owners = starts.owners()
     low = rolling_hashes(words.values, window)[starts.values]
     windows = {
-        "text_id": batch["text_id"].to_numpy()[owners],
+        "owner": batch["text_id"].to_numpy()[owners],
         "low": low,
         "high": rolling_hashes(word_hashes(batch["text"], seed=1).values, window)[starts.values],
         "first_id": batch["first_id"].to_numpy()[owners],
         "start": starts.values - words.offsets[owners],
     }
     is_repeat = _is_in_earlier(windows)
-    return parcels.route(low, np.flatnonzero(is_repeat), shards), windows | {"is_repeat": is_repeat}
+    homes = parcels.route(low, np.flatnonzero(is_repeat), shards)
+    return windows | {"shard": homes, "is_repeat": is_repeat}
 
 
-def _confirmed(windows: Records) -> pa.Table:
+def _confirmed(windows: Records) -> tuple[np.ndarray, np.ndarray]:
     repeat = windows["is_repeat"] | _is_in_earlier(windows)
-    return parcels.lists_by_text(windows["text_id"][repeat], "starts", windows["start"][repeat])
+    return windows["owner"][repeat], windows["start"][repeat]
 
 
 def _is_in_earlier(windows: Records) -> np.ndarray:
