@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from viewledger.llm import parcels
 from viewledger.llm.batches import Ragged, ranges, rolling_hashes, window_starts, word_hashes
 from viewledger.llm.distinct_texts import distinct_texts, rough_word_count, text_digest
-from viewledger.llm.frames import text_function, with_found, working_space
+from viewledger.llm.frames import with_found, working_space
 from viewledger.llm.parcels import Records
 from viewledger.operators.graphs import connected_components
 from viewledger.operators.skew import lookup, shared
@@ -36,6 +36,10 @@ from viewledger.sources.scratch import Scratch
 _LEADER_GROWTH = 32
 # How often the suffix filter halves two suffixes.
 _SUFFIX_DEPTH = 3
+_WORDS_PER_BLOCK = 1 << 19
+# The part of a token that holds a hash.
+_HASH_BITS = 56
+_HASH_MASK = (1 << _HASH_BITS) - 1
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -53,11 +57,9 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int =
         raise ValueError("the threshold must be in (0, 1] and a shingle needs a word")
     similarity = Similarity(Fraction(threshold).limit_denominator(10_000))
     with working_space(docs.sparkSession) as scratch:
-        texts = distinct_texts(docs, scratch)
-        counts = scratch.save(_count_shared(texts, width))
-        sets = scratch.save(_shingle_sets(texts, counts, width, similarity))
-        ranked = scratch.save(_rare_first(sets))
-        members = sets.drop("shingles").join(_connect(ranked, similarity, scratch), "text_id", "left")
+        ranked = scratch.save(_rare_first(distinct_texts(docs, scratch), width, similarity, scratch))
+        components = _connect(ranked, similarity, scratch)
+        members = ranked.drop("tokens", "centrality").join(components, "text_id", "left")
         members = shared(members.withColumn("component", F.coalesce("component", "text_id")))
         names = members.groupBy("component").agg(F.min("first_id").alias("least_id"))
         found = lookup(members, names, ["component"]).select("digest", "size", "least_id")
@@ -122,71 +124,74 @@ def _shingles(texts: pa.Array, width: int) -> Ragged:
     return hashes.where(distinct)
 
 
-def _count_shared(texts: DataFrame, width: int) -> DataFrame:
-    """At least as many `n_shared` as each text has shingles that another text has too."""
-    shards = parcels.shard_count(texts, rough_word_count(texts))
+def _rare_first(texts: DataFrame, width: int, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each text's `size` and its shared shingles as sorted `tokens`, after those it alone has.
+
+    A token is a shingle's hash below seven bits of the logarithm of its frequency. A text whose
+    prefix holds only shingles of its own can be linked with nothing, and gets no tokens. In a group
+    of near copies, the text with the greatest `centrality` is the one most like all the others.
+
+    Frequencies are asked for by blocks of texts, each of which sends every distinct shingle once.
+    """
+    words = rough_word_count(texts)
+    shards = parcels.shard_count(texts, words)
+    per_block = ceil(_WORDS_PER_BLOCK * max(texts.count(), 1) / max(words, _WORDS_PER_BLOCK))
+    texts = texts.withColumn("block", F.expr(f"text_id DIV {per_block}"))
+
+    def rank(block: pa.Table, replies: pa.Table) -> pa.Table:
+        shingles = _shingles(block["text"].combine_chunks(), width)
+        answers = pc.list_flatten(replies["answers"]).to_numpy()
+        keys = _count_key(parcels.home(shingles.values, shards), shingles.values)
+        found = pc.index_in(keys, pa.array(answers & _HASH_MASK))
+        common = shingles.where(found.is_valid().to_numpy(zero_copy_only=False))
+        bands = answers[found.drop_null().to_numpy()] & ~_HASH_MASK
+        tokens = Ragged(bands | (common.values.view(np.int64) & _HASH_MASK), common.offsets)
+        may_link = similarity.is_share(tokens.lengths, shingles.lengths)
+        kept = tokens.where(np.repeat(may_link, tokens.lengths))
+        described = [shingles.lengths, common.sums(bands >> _HASH_BITS), kept.to_lists()]
+        names = ["text_id", "first_id", "digest"]
+        return pa.table([*block.select(names), *described], [*names, "size", "bands", "tokens"])
+
+    replies = scratch.save(_frequencies(texts, width, shards))
+    blocks = texts.groupBy("block").cogroup(replies.groupBy("owner"))
+    schema = "text_id long, first_id long, digest binary, size long, bands long, tokens array<long>"
+    centrality = F.try_divide(F.col("bands") + _draw(), "size")
+    ranked = blocks.applyInArrow(rank, schema).withColumn("tokens", F.sort_array("tokens"))
+    return ranked.withColumn("centrality", centrality).drop("bands")
+
+
+def _frequencies(texts: DataFrame, width: int, shards: int) -> DataFrame:
+    """For each block, the frequency band and key of its shingles that several texts hold."""
 
     def emit(batch: pa.RecordBatch) -> Records:
         shingles = _shingles(batch["text"], width)
-        copies, originals = parcels.repeats(shingles.values)
-        is_shared = np.zeros(len(shingles.values), bool)
-        is_shared[copies] = is_shared[originals] = True
-        return {
-            "shard": parcels.route(shingles.values, copies, shards),
-            "owner": np.repeat(batch["text_id"].to_numpy(), shingles.lengths),
-            "shingle": shingles.values,
-            "is_shared": is_shared,
+        hashes, blocks = shingles.values, np.repeat(batch["block"].to_numpy(), shingles.lengths)
+        copies, originals = parcels.repeats(hashes, blocks)
+        records = {
+            "shard": parcels.home(hashes, shards),
+            "owner": blocks,
+            "shingle": hashes,
+            "count": 1 + np.bincount(originals, minlength=len(hashes)),
         }
+        return {name: np.delete(values, copies) for name, values in records.items()}
 
     def answer(records: Records) -> tuple[np.ndarray, np.ndarray]:
         copies, originals = parcels.repeats(records["shingle"])
-        is_shared = records["is_shared"].copy()
-        is_shared[copies] = is_shared[originals] = True
-        return np.unique(records["owner"][is_shared], return_counts=True)
-
-    fields = {"shingle": np.uint32, "is_shared": np.bool_}
-    counts = parcels.exchange(texts.select("text_id", "text"), shards, emit, fields, answer)
-    total = F.aggregate("answers", F.lit(0).cast("long"), lambda before, more: before + more)
-    return counts.select(F.col("owner").alias("text_id"), total.alias("n_shared"))
-
-
-def _shingle_sets(
-    texts: DataFrame, counts: DataFrame, width: int, similarity: Similarity
-) -> DataFrame:
-    """Each text's `size`, and its `shingles` unless ones that no other text has fill its prefix."""
+        totals = records["count"].astype(np.int64)
+        np.add.at(totals, originals, totals[copies])
+        totals[copies] = totals[originals]
+        common = totals > 1
+        bands = (3 * np.log2(totals[common])).astype(np.int64) << _HASH_BITS
+        keys = _count_key(records["shard"], records["shingle"][common])
+        return records["owner"][common], bands | keys
 
-    def describe(batch: pa.Array, n_shared: pa.Array) -> dict[str, object]:
-        shingles = _shingles(batch, width)
-        may_link = similarity.is_share(n_shared.fill_null(0).to_numpy(), shingles.lengths)
-        kept = shingles.where(np.repeat(may_link, shingles.lengths))
-        signed = Ragged(kept.values.view(np.int64), kept.offsets)
-        return {"size": shingles.lengths, "shingles": signed.to_lists()}
+    fields = {"shingle": np.uint32, "count": np.uint32}
+    return parcels.exchange(texts.select("text_id", "block", "text"), shards, emit, fields, answer)
 
-    described = text_function(describe, "size long, shingles array<long>")("text", "n_shared")
-    sets = texts.join(counts, "text_id", "left").withColumn("described", described)
-    return sets.select("text_id", "first_id", "digest", "described.*")
 
-
-def _rare_first(sets: DataFrame) -> DataFrame:
-    """Each text's shared shingles as sorted `tokens`. Those that it alone has would come first.
-
-    A token is a shingle's hash below seven bits of the logarithm of its frequency. The text with
-    the greatest `centrality` in a group of near copies is the one most like all the others.
-    """
-    held = sets.select("text_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = held.groupBy("shingle").count().where(F.col("count") > 1)
-    commonness = F.log2("count")
-    token = F.shiftleft(F.floor(3 * commonness), 56) + F.shiftrightunsigned("shingle", 8)
-    return (
-        lookup(held, frequencies, ["shingle"], "inner")
-        .select("text_id", "size", token.alias("token"))
-        .repartition("text_id")
-        .groupBy("text_id", "size")
-        .agg(
-            F.sort_array(F.collect_list("token")).alias("tokens"),
-            ((F.sum(F.shiftright("token", 56)) + _draw()) / F.col("size")).alias("centrality"),
-        )
-    )
+def _count_key(shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """What shingles are counted by. Two with the same key merely seem more common, to all texts."""
+    return (shards << 32) | hashes.astype(np.uint32)
 
 
 def _connect(ranked: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -195,8 +200,11 @@ def _connect(ranked: DataFrame, similarity: Similarity, scratch: Scratch) -> Dat
     components = holders.select("text_id", "component").limit(0)
     verdicts = ranked.sparkSession.createDataFrame([], "a long, b long, linked boolean").limit(0)
     quota = 0
-    while not (holders := scratch.save(_unfinished(holders, quota, similarity))).isEmpty():
-        pairs = _candidates(holders, similarity).join(verdicts, ["a", "b"], "left_anti")
+    while True:
+        holders = scratch.save(_unfinished(holders, quota, similarity))
+        if holders.where("NOT in_largest").isEmpty():
+            return components
+        pairs = scratch.save(_candidates(holders, similarity).join(verdicts, ["a", "b"], "left_anti"))
         latest = scratch.save(_verified(pairs, ranked, similarity))
         verdicts = verdicts.union(latest)
         if not latest.where("linked").isEmpty():
@@ -206,7 +214,6 @@ def _connect(ranked: DataFrame, similarity: Similarity, scratch: Scratch) -> Dat
         holders = waiting.join(components, "text_id", "left")
         holders = holders.withColumn("component", F.coalesce("component", "text_id"))
         quota = max(quota, 1) * _LEADER_GROWTH
-    return components
 
 
 def _prefixes(ranked: DataFrame, similarity: Similarity) -> DataFrame:
@@ -282,11 +289,11 @@ def _verified(pairs: DataFrame, ranked: DataFrame, similarity: Similarity) -> Da
         sets = Ragged.of_lists(ours), Ragged.of_lists(theirs)
         return pa.array(map(similarity.verify, *sets, sizes.to_pylist()), pa.bool_())
 
-    for end in ("a", "b"):
-        sets = ranked.select("text_id", "size", "tokens").toDF(end, f"size_{end}", f"tokens_{end}")
-        pairs = lookup(pairs, sets, [end], "inner")
-    linked = F.arrow_udf(verify, "boolean")("tokens_a", "tokens_b", F.col("size_a") + F.col("size_b"))
-    return pairs.select("a", "b", linked.alias("linked"))
+    ends = pairs.withColumn("text_id", F.explode(F.array("a", "b")))
+    met = lookup(ends, ranked.select("text_id", "size", "tokens"), ["text_id"], "inner")
+    both = met.groupBy("a", "b").agg(F.collect_list("tokens").alias("sets"), F.sum("size").alias("sizes"))
+    linked = F.arrow_udf(verify, "boolean")(F.col("sets")[0], F.col("sets")[1], "sizes")
+    return both.select("a", "b", linked.alias("linked"))
 
 
 def _draw() -> Column:

@@ -38,12 +38,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def route(hashes: np.ndarray, scattered: np.ndarray, shards: int) -> np.ndarray:
-    """Each record's shard, from the upper half of its hash. The lower half is left to compare.
+def home(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each hash, from its upper half. The lower half is left to compare there."""
+    return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
-    The records numbered in `scattered` need not meet their equals, and are dealt out in runs.
-    """
-    homes = _home(hashes, shards)
+
+def route(hashes: np.ndarray, scattered: np.ndarray, shards: int) -> np.ndarray:
+    """Like `home`, but the records numbered in `scattered` are dealt out over all shards in runs."""
+    homes = home(hashes, shards)
     homes[scattered] = (homes[:1] + scattered // _SCATTERED_TOGETHER) % shards
     return homes
 
@@ -74,8 +76,8 @@ def exchange(
     `answer` gives owners and an integer for each. The result has one row for every `owner`
     that got any, with the list of its `answers`.
 
-    `emit` must scatter equal keys, so that no key fills a shard. Where a record goes thus depends
-    on its batch, and `texts` must be saved or sorted for a retried task to send the same parcels.
+    `emit` must merge or scatter equal keys, so that no key fills a shard. Records thus depend
+    on their batch, and `texts` must be saved or sorted for a retried task to send the same parcels.
     """
     fields = {"owner": np.int64, **fields}
     span = 1
@@ -85,12 +87,12 @@ def exchange(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                (origin,) = _home(mixed(batch["text_id"][rows][:1].to_numpy()), span)
+                (origin,) = home(mixed(batch["text_id"][rows][:1].to_numpy()), span)
                 yield from _pack(emit(batch[rows]), fields, origin, span).to_batches()
 
     def reply(records: Records, shard: int) -> pa.Table:
         owners, answers = answer(records | {"shard": np.int64(shard)})
-        replies = {"owner": owners, "answer": answers, "shard": _home(mixed(owners), shards)}
+        replies = {"owner": owners, "answer": answers, "shard": home(mixed(owners), shards)}
         return _pack(replies, _ANSWER_FIELDS, shard, span)
 
     def gather(replies: Records, _: int) -> pa.Table:
@@ -149,10 +151,6 @@ def _schema(fields: Mapping[str, type], span: int) -> str:
     return ", ".join(["stop int", *(f"{name} binary" for name in _carried(fields, span))])
 
 
-def _home(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
-
-
 def _grouping_order(keys: np.ndarray) -> np.ndarray:
     """A stable order that sorts keys of up to 32 bits, several times faster than `argsort`."""
     tagged = (keys.astype(np.uint64) << np.uint64(32)) | np.arange(len(keys), dtype=np.uint64)
