@@ -7,19 +7,23 @@ each piece of each document goes. An empty table passes through every stage as a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import working_space
+from viewledger.llm.frames import releasing_shuffles
 from viewledger.llm.jaccard_join import group_near_duplicates
 from viewledger.llm.language_id import fit_dictionaries, identify_language
 from viewledger.llm.line_dedup import drop_repeated_lines
+from viewledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from viewledger.llm.queries import in_fold, packing_manifest, read_documents
 from viewledger.llm.substring_dedup import remove_repeated_passages
 from viewledger.operators.skew import top_per_group
+from viewledger.session import build_session
 from viewledger.sources.scratch import Scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -88,14 +92,27 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder and rereading it."""
+def run(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Stage]] = STAGES) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    A stage's input is released once its result is written, so at most two copies exist at a time.
+    """
     docs = read_documents(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
-    with working_space(spark) as scratch:
-        for _, stage in cleaning:
+    with releasing_shuffles(spark), ExitStack() as earlier:
+        for _, stage in stages:
+            scratch = Scratch(spark)
             docs = scratch.save(stage(spark, docs, sf_dir))
-        return Scratch(spark).save(last(spark, docs, sf_dir))
+            earlier.close()
+            earlier.enter_context(scratch)
+        earlier.pop_all()
+    return docs
+
+
+def write_training_data(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the cleaned `documents` and their `sequences` of token ids to a new data folder."""
+    run(spark, data_dir, STAGES[:-1]).write.parquet(f"{output_dir}/documents.parquet")
+    packed = pack_pieces(cut_pieces(read_documents(spark, output_dir)))
+    assemble_sequences(packed).write.parquet(f"{output_dir}/sequences.parquet")
 
 
 def _with_kept_text(docs: DataFrame, removals: str) -> DataFrame:
@@ -108,3 +125,11 @@ def _with_kept_text(docs: DataFrame, removals: str) -> DataFrame:
             if name in docs.columns
         }
     )
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=write_training_data.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir")
+    folders = vars(parser.parse_args())
+    write_training_data(build_session(), **folders)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose, rows_of
+from viewledger.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 OTHER = ("zy", "qu", "wix", "ph", "og")
@@ -18,7 +19,8 @@ def corpus(spark):
     texts |= {doc_id: f"{OWN[doc_id]} {PASSAGE}" for doc_id in (6, 7)}
     texts |= {20: OWN[8], 21: f"{OWN[9]} more", 22: "1 2 3", 23: None, 24: ""}
     rows = [(doc_id, text, None if doc_id == 10 else "aa", None) for doc_id, text in texts.items()]
-    rows += [(n, " ".join(prose(n, 20_000 if n == 30 else 99, OTHER)), "bb", "web") for n in range(30, 40)]
+    lengths = {30: 20_000} | dict.fromkeys(range(31, 40), 99)
+    rows += [(n, " ".join(prose(n, length, OTHER)), "bb", "web") for n, length in lengths.items()]
     rows += [rows[11], (None, OWN[12], "aa", None)]
     return spark.createDataFrame(rows, SCHEMA).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -44,3 +46,12 @@ def test_a_run_packs_what_the_stages_kept(spark, corpus, tmp_path, empty):
     kept = [] if empty else [*range(20), *range(30, 40)]
     assert rows_of(packed.where("piece = 0"), "doc_id") == {(doc_id,): 1 for doc_id in kept}
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
+
+
+def test_written_sequences_hold_every_token_of_the_written_documents(spark, corpus, tmp_path):
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write_training_data(spark, str(tmp_path), f"{tmp_path}/out")
+    docs = count_tokens(spark.read.parquet(f"{tmp_path}/out/documents.parquet")).collect()
+    sequences = spark.read.parquet(f"{tmp_path}/out/sequences.parquet").collect()
+    assert len(docs) == 30
+    assert sum(len(row.ids) for row in sequences) == 4 * sum(row.n_tokens + 1 for row in docs)

@@ -30,11 +30,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing the value once however often the body or its lambdas read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """The documents with each field of the struct `result` as a column."""
     return _restore(docs, _set_aside(docs, {"result": result}))
@@ -87,21 +82,26 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object)
 
 
 @contextmanager
-def working_space(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a job of several steps, each of which ends in a saved table.
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For a job whose steps each end in a saved table, have Spark release their shuffle files.
 
-    Nothing reads a step's shuffle files once its table is saved, so Spark is told to release them
-    then. Disk use peaks with the largest step and not with the sum of all.
+    Nothing reads those again, and disk use then peaks with the largest step and not with all.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with Scratch(spark) as scratch:
-            yield scratch
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for the steps of one job. Their tables and shuffle files go when it ends."""
+    with releasing_shuffles(spark), Scratch(spark) as scratch:
+        yield scratch
+
+
 def _set_aside(docs: DataFrame, needed: Mapping[str, Column]) -> DataFrame:
     """The `needed` columns, after the input's own under numbered names that clash with nothing."""
     numbered = (f"input_{place}" for place in range(len(docs.columns)))

@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import BLANKS, let, text_or_empty, with_found
+from viewledger.functions.reuse import let
+from viewledger.llm.frames import BLANKS, text_or_empty, with_found
 from viewledger.operators.skew import lookup, shared
 
 

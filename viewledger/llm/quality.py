@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import BLANKS, let, text_or_empty, words_of
+from viewledger.functions.reuse import let
+from viewledger.llm.frames import BLANKS, text_or_empty, words_of
 from viewledger.sources.scratch import Scratch
 
 _SYMBOL = r"[#*$%&|<>]"
