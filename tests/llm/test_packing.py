@@ -47,7 +47,7 @@ def test_sequences_give_back_every_document(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(" ".join(prose(n, n)) for n in [*range(60), 20_000])]
     texts += [" a" * count for count in (62, 63, 64, 127)]
     packed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), 64), 64)
-    sequences = {key: np.frombuffer(ids, "<u4") for key, ids in assemble_sequences(packed).collect()}
+    sequences = {n: np.frombuffer(ids, "<u4") for n, ids in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) == 64
 
     rebuilt = defaultdict(list)

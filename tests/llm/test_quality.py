@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words
 from viewledger.llm.quality import Rule, apply_rules, estimate_rules, first_broken
+from viewledger.llm.queries import judge_quality
 
 REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -66,3 +67,11 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
 def test_rules_after_a_broken_one_are_not_evaluated(spark):
     rules = [Rule("first", F.col("text") == "x"), Rule("second", F.raise_error("reached").isNull())]
     assert rows_of(documents(spark, [(1, "x")]), first_broken(rules)) == {("first",): 1}
+
+
+def test_verdicts_agree_with_the_quality_labels(spark, large_data_dir):
+    labels = spark.read.parquet(f"{large_data_dir}/labels.parquet")
+    judged = judge_quality(spark, large_data_dir).where("NOT base_failed").join(labels, "doc_id")
+    counts = rows_of(judged, "quality", "kept")
+    assert counts[1, False] < 0.01 * counts[1, True]
+    assert counts[0, True] < 0.05 * counts[0, False]

@@ -57,7 +57,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int =
         raise ValueError("the threshold must be in (0, 1] and a shingle needs a word")
     similarity = Similarity(Fraction(threshold).limit_denominator(10_000))
     with working_space(docs.sparkSession) as scratch:
-        ranked = scratch.save(_rare_first(distinct_texts(docs, scratch), width, similarity, scratch))
+        texts = distinct_texts(docs, scratch)
+        ranked = scratch.save(_rare_first(texts, width, similarity, scratch))
         components = _connect(ranked, similarity, scratch)
         members = ranked.drop("tokens", "centrality").join(components, "text_id", "left")
         members = shared(members.withColumn("component", F.coalesce("component", "text_id")))
@@ -86,14 +87,15 @@ class Similarity:
         return overlap * needed.denominator >= (size + other_size) * needed.numerator
 
     def verify(self, ours: np.ndarray, theirs: np.ndarray, sizes: int) -> bool:
-        """Whether two sets are linked, given their shared shingles in order and their summed size."""
+        """Whether two sets are linked, given their sorted shared shingles and summed size."""
         needed = ceil(sizes * self.threshold / (1 + self.threshold))
         if min(len(ours), len(theirs)) < needed:
             return False
         prefix_end = min(ours[-needed], theirs[-needed])
         i, j = ours.searchsorted(prefix_end, "right"), theirs.searchsorted(prefix_end, "right")
         needed -= _overlap(ours[:i], theirs[:j])
-        return suffix_bound(ours[i:], theirs[j:]) >= needed and _overlap(ours[i:], theirs[j:]) >= needed
+        suffixes = ours[i:], theirs[j:]
+        return suffix_bound(*suffixes) >= needed and _overlap(*suffixes) >= needed
 
 
 def suffix_bound(ours: np.ndarray, theirs: np.ndarray, depth: int = _SUFFIX_DEPTH) -> int:
@@ -124,7 +126,9 @@ def _shingles(texts: pa.Array, width: int) -> Ragged:
     return hashes.where(distinct)
 
 
-def _rare_first(texts: DataFrame, width: int, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _rare_first(
+    texts: DataFrame, width: int, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """Each text's `size` and its shared shingles as sorted `tokens`, after those it alone has.
 
     A token is a shingle's hash below seven bits of the logarithm of its frequency. A text whose
@@ -204,7 +208,8 @@ def _connect(ranked: DataFrame, similarity: Similarity, scratch: Scratch) -> Dat
         holders = scratch.save(_unfinished(holders, quota, similarity))
         if holders.where("NOT in_largest").isEmpty():
             return components
-        pairs = scratch.save(_candidates(holders, similarity).join(verdicts, ["a", "b"], "left_anti"))
+        candidates = _candidates(holders, similarity)
+        pairs = scratch.save(candidates.join(verdicts, ["a", "b"], "left_anti"))
         latest = scratch.save(_verified(pairs, ranked, similarity))
         verdicts = verdicts.union(latest)
         if not latest.where("linked").isEmpty():
@@ -291,7 +296,9 @@ def _verified(pairs: DataFrame, ranked: DataFrame, similarity: Similarity) -> Da
 
     ends = pairs.withColumn("text_id", F.explode(F.array("a", "b")))
     met = lookup(ends, ranked.select("text_id", "size", "tokens"), ["text_id"], "inner")
-    both = met.groupBy("a", "b").agg(F.collect_list("tokens").alias("sets"), F.sum("size").alias("sizes"))
+    both = met.groupBy("a", "b").agg(
+        F.collect_list("tokens").alias("sets"), F.sum("size").alias("sizes")
+    )
     linked = F.arrow_udf(verify, "boolean")(F.col("sets")[0], F.col("sets")[1], "sizes")
     return both.select("a", "b", linked.alias("linked"))
 

@@ -31,11 +31,13 @@ def cut_pieces(
     Only a document longer than `capacity` is cut, and only its first piece may be shorter. `ids`
     holds little-endian 32-bit integers. Every row gives its own pieces, whatever its id.
     """
-    encoder = per_worker(docs.sparkSession, SegmentEncoder.of_library, read_byte_level(tokenizer_path))
+    definition = read_byte_level(tokenizer_path)
+    encoder = per_worker(docs.sparkSession, SegmentEncoder.of_library, definition)
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
         tokens = encoder().encode(texts)
-        ended = Ragged.of_lengths(np.insert(tokens.values, tokens.offsets[1:], end_id), tokens.lengths + 1)
+        with_ends = np.insert(tokens.values, tokens.offsets[1:], end_id)
+        ended = Ragged.of_lengths(with_ends, tokens.lengths + 1)
         counts = -(-ended.lengths // capacity)
         numbers = Ragged.of_lengths(ranges(np.zeros_like(counts), counts), counts)
         owners = numbers.owners()

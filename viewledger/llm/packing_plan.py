@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -156,14 +157,14 @@ def _supply(lengths: np.ndarray, choices: np.ndarray) -> np.ndarray:
 def _round(
     mixture: Mixture, demand: np.ndarray, random: np.random.Generator
 ) -> Counter[Configuration]:
-    """Draw configurations for half of the sequences, and take them out of `demand` while it lasts."""
+    """Draw configurations for half of the sequences, taking from `demand` while it lasts."""
     draws = int(np.clip(mixture.sequences / 2, 1, _DRAWS))
     copies = max(1, int(mixture.sequences / 2 / draws))
     thresholds, lengths = mixture.choices.cumsum(axis=1), mixture.lengths.tolist()
-    taken = Counter()
+    taken, chance = Counter(), partial(random.random, dtype=np.float32)
     for _ in range(draws):
         room, pieces = len(thresholds) - 1, Counter()
-        while (i := thresholds[room].searchsorted(random.random(dtype="f"), "right")) < len(lengths):
+        while (i := thresholds[room].searchsorted(chance(), "right")) < len(lengths):
             pieces[lengths[i]] += 1
             room -= lengths[i]
         available = min((int(demand[length]) // n for length, n in pieces.items()), default=0)

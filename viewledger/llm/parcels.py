@@ -44,7 +44,7 @@ def home(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def route(hashes: np.ndarray, scattered: np.ndarray, shards: int) -> np.ndarray:
-    """Like `home`, but the records numbered in `scattered` are dealt out over all shards in runs."""
+    """Like `home`, but the records numbered in `scattered` are dealt to all shards in runs."""
     homes = home(hashes, shards)
     homes[scattered] = (homes[:1] + scattered // _SCATTERED_TOGETHER) % shards
     return homes

@@ -85,7 +85,8 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     They come from a sample of 32 vectors per pivot. The choice affects the time, never the result.
     """
     shuffled = vectors.orderBy(F.xxhash64("vec_id", "vector")).select("vector")
-    sample = _matrix(shuffled.limit(count * _SAMPLED_PER_PIVOT).toArrow()["vector"].combine_chunks())
+    sampled = shuffled.limit(count * _SAMPLED_PER_PIVOT).toArrow()
+    sample = _matrix(sampled["vector"].combine_chunks())
     pivots = [np.zeros(sample.shape[1], np.int64)]
     nearest = np.full(len(sample), np.inf)
     for _ in range(min(count - 1, len(sample))):

@@ -29,6 +29,9 @@ from viewledger.llm.frames import per_worker, text_function, with_found, working
 from viewledger.operators.skew import lookup
 from viewledger.sources.scratch import Scratch
 
+# Lists what a model counts in each text: its n-grams, or its tokens.
+Items = Callable[[pa.Array], pa.ListArray]
+
 # Stands before a text as its first context, and after it as its end. No word can hold it.
 _EDGE = "\n"
 _SMOOTHING = 0.1
@@ -63,11 +66,14 @@ def score_documents(
         token_counts = scratch.save(_count(corpus, _tokens, "string"))
         token_prices, train_tokens = _price_tokens(token_counts)
 
-        tables = {"grams": (grams, gram_prices), "tokens": (_tokens, token_prices)}
-        frequent = (_add_frequent(*table, broadcast_rows).alias(n) for n, table in tables.items())
-        begun = docs.select(text_digest().alias("digest"), *frequent).dropDuplicates(["digest"])
-        begun = scratch.save(begun)
-        by_bytes, by_words = (_add_rare(begun, name, prices) for name, (_, prices) in tables.items())
+        begun = docs.select(
+            text_digest().alias("digest"),
+            _add_frequent(grams, gram_prices, broadcast_rows).alias("grams"),
+            _add_frequent(_tokens, token_prices, broadcast_rows).alias("tokens"),
+        )
+        begun = scratch.save(begun.dropDuplicates(["digest"]))
+        by_bytes = _add_rare(begun, "grams", gram_prices)
+        by_words = _add_rare(begun, "tokens", token_prices)
         scores = Scratch(spark).save(lookup(by_bytes, by_words, ["digest"]))
 
     total = F.lit(train_tokens).cast("long").alias("train_tokens")
@@ -100,7 +106,8 @@ class Level:
 
     def _total(self, amounts: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
         running = np.append(0, np.cumsum(amounts))
-        return running[self.grams.searchsorted(first + width)] - running[self.grams.searchsorted(first)]
+        start, end = self.grams.searchsorted([first, first + width])
+        return running[end] - running[start]
 
 
 def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
@@ -113,7 +120,8 @@ def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
         total = level.in_context(level.counts, grams) - excluded_count
         count = level.count(grams)
         pays = escaping & (symbols > 0)
-        result[pays] += np.log10(np.where(count > 0, count, symbols)[pays] / (total + symbols)[pays])
+        chosen = np.where(count > 0, count, symbols)
+        result[pays] += np.log10(chosen[pays] / (total + symbols)[pays])
         escaping &= count == 0
         # A context has seen all that its longer contexts have, so its bytes are all the excluded.
         excluded_symbols = all_symbols
@@ -147,7 +155,7 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(ended, " ")
 
 
-def _count(corpus: DataFrame, items: Callable[[pa.Array], pa.ListArray], kind: str) -> DataFrame:
+def _count(corpus: DataFrame, items: Items, kind: str) -> DataFrame:
     """Each `item` of the corpus, its `count` in training, and how often it is `used` in all."""
 
     def merge(parts: list[pa.Table]) -> pa.Table:
@@ -184,7 +192,8 @@ def _price_grams(counts: DataFrame, order: int) -> DataFrame:
     def price(part: pa.Table) -> pa.Table:
         grams, seen = part["item"].to_numpy(), part["count"].to_numpy()
         levels = [*top, *(Level.of(depth, grams, seen) for depth in range(2, order + 1))]
-        return part.select(["item", "used"]).append_column("score", [log_probabilities(levels, grams)])
+        scores = log_probabilities(levels, grams)
+        return part.select(["item", "used"]).append_column("score", [scores])
 
     parts = counts.withColumn("part", F.shiftright("item", 8) % 256**2).groupBy("part")
     return parts.applyInArrow(price, "item long, used long, score double")
@@ -199,7 +208,7 @@ def _price_tokens(counts: DataFrame) -> tuple[DataFrame, int]:
     return counts.withColumns(figures | {"base_score": F.log10(share)}).drop("count"), total
 
 
-def _add_frequent(items: Callable[[pa.Array], pa.ListArray], prices: DataFrame, limit: int) -> Column:
+def _add_frequent(items: Items, prices: DataFrame, limit: int) -> Column:
     """A text's figures summed over its most frequent items, and the list of its `rare` ones."""
     kinds = dict(prices.drop("used").dtypes)
     frequent = _most_used(prices, limit).select(*kinds).toArrow()

@@ -194,11 +194,13 @@ def _cut(texts: pa.Array, starts: pa.Array, is_copy: pa.Array, window: int) -> d
     edges = np.append(np.flatnonzero(run_starts(owners, removed)), len(removed))
     begins, ends = edges[:-1][removed[edges[:-1]]], edges[1:][removed[edges[:-1]]]
     rows = owners[begins]
-    spans = pa.record_batch({"start": begins - words.offsets[rows], "end": ends - words.offsets[rows]})
+    earlier_words = words.offsets[rows]
+    spans = pa.record_batch({"start": begins - earlier_words, "end": ends - earlier_words})
     span_offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
 
     next_word = np.append(words.values, len(text.values))[ends]
-    cut = covered(words.values[begins], np.minimum(next_word, text.offsets[rows + 1]), len(text.values))
+    cut_ends = np.minimum(next_word, text.offsets[rows + 1])
+    cut = covered(words.values[begins], cut_ends, len(text.values))
     return {
         "n_words": words.lengths,
         "n_removed": words.sums(removed),
