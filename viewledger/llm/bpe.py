@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import inf
 
@@ -53,11 +53,12 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     Null and unknown ids are skipped, a null array gives the empty text, and bytes that are not
     UTF-8 become the replacement character.
     """
-    table = per_worker(encoded.sparkSession, offset_table, read_byte_level(tokenizer_path))
+    table = offset_table(read_byte_level(tokenizer_path))
 
-    def spell(ids: pa.Array) -> pa.Array:
-        slices = sized_slices(pc.list_value_length(ids).fill_null(0), _DECODED_AT_ONCE)
-        return pa.concat_arrays([_spell(ids[rows], table()) for rows in slices])
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for rows in sized_slices(pc.list_value_length(ids).fill_null(0), _DECODED_AT_ONCE):
+                yield _spell(ids[rows], table)
 
     spelled = F.arrow_udf(spell, "binary")("ids")
     return encoded.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))

@@ -59,11 +59,13 @@ def text_function(compute: Callable[..., Mapping[str, object]], fields: str) ->
     returns one array or list for each field.
     """
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
-        texts = texts.fill_null("")
-        parts = (compute(texts[rows], *(c[rows] for c in others)) for rows in text_slices(texts))
-        return pa.concat_arrays([pa.record_batch(dict(part)).to_struct_array() for part in parts])
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch if isinstance(batch, tuple) else [batch]
+            texts = texts.fill_null("")
+            for rows in text_slices(texts):
+                results = compute(texts[rows], *(column[rows] for column in others))
+                yield pa.record_batch(dict(results)).to_struct_array()
 
     return F.arrow_udf(in_slices, fields)
 
