@@ -1,4 +1,4 @@
-"""The ready-made corpus queries against their SQL, on the sample tables."""
+"""The ready-made corpus queries against their SQL, and the shape of their plans."""
 
 from collections import Counter
 
@@ -26,3 +26,12 @@ def test_a_query_gives_the_rows_of_its_sql(spark, data_dir, query, sql):
         result = query(spark, data_dir)
         assert result.columns == expected.columns
         assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    "name", ["count_tokens", "bpe_round_trip", "identify_languages", "judge_quality"]
+)
+def test_work_on_single_documents_reads_two_columns_and_shuffles_nothing(spark, data_dir, name):
+    plan = getattr(queries, name)(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+    assert "Exchange" not in plan and plan.count("in_slices(") <= 1

@@ -88,14 +88,15 @@ class SegmentEncoder:
         # Whether a text may be cut between two bytes.
         self._cuts = np.zeros((256, 256), bool)
         self._cuts[ord("!") :, list(whitespace.encode())] = True
-        self._cuts[np.ix_(list((ascii_letters + digits).encode()), list(punctuation.encode()))] = True
+        word_bytes = list((ascii_letters + digits).encode())
+        self._cuts[np.ix_(word_bytes, list(punctuation.encode()))] = True
         for token in special_tokens:
             for pair in pairwise(token.encode()):
                 self._cuts[pair] = False
 
     @classmethod
     def of_library(cls, definition: bytes) -> SegmentEncoder:
-        """Leave new segments to the tokenizers library, many to a call and kept apart by a token."""
+        """Leave new segments to the tokenizers library, many to a call, kept apart by a token."""
         tokenizer = load_tokenizer(definition)
         special_tokens = list(map(str, tokenizer.get_added_tokens_decoder().values()))
         tokenizer.add_special_tokens([_SEPARATOR])
