@@ -1,6 +1,7 @@
 """The command line, from an import to reports on the loaded store."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from viewledger.schemas import (
     STATS_STATUS,
 )
 from viewledger.sources.database import Database
+from viewledger.sources.store import Store
 
 
 @pytest.fixture
@@ -43,7 +45,9 @@ def test_import_crawl_load_and_report(spark, run, tmp_path, monkeypatch):
     run("query", store, "daily_leaderboard", f"day={TODAY}", "--output", tmp_path / "out")
     assert bag(spark.read.parquet(f"{tmp_path}/out"), "id", "views") == {("p1", 5): 1, ("p2", 8): 1}
     assert "Trips" in run("sql", store, "SELECT title FROM stats_collections")
-    assert run("compact", store) == ""
+    Store(spark, store)[ACCOUNTS].append(table(spark, ACCOUNTS, [{"userid": "a"}]))
+    unused = [Path(line).relative_to(store).parts[0] for line in run("compact", store).split()]
+    assert unused == ["accounts", "accounts"]
 
     run("stream", store, "totals")
     assert "13|" in run("sql", store, "SELECT total FROM live_totals")

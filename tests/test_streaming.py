@@ -114,7 +114,8 @@ def test_one_accounts_batch_stays_in_its_bucket(spark, split_store, deliver, buc
             return [log_rows((userid, TODAY, "live"))[0] | {"seq": n}]
         fans = {"photo": {"person": [{"nsid": f"fan{n}"}]}}
         faves = page("photos.getFavorites", fans, userid=userid, statdate=None, photo_id="1")
-        return [*whole_run({"1": n}, userid, run_id=n), faves]
+        failed = totals_page(0, userid=userid, http_status=500)
+        return [*whole_run({"1": n}, userid, run_id=n), faves, failed]
 
     follow = {
         "load": partial(load.follow_load, clock=lambda: TODAY),
