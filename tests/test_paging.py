@@ -49,6 +49,9 @@ XML_BODIES = [
     '<rsp stat="ok"/>',
     '\ufeff<rsp stat="ok"/>',
     "<rsp/>",
+    '<?xml version="1.0" encoding="u?-8"?><rsp stat="ok"/>',
+    '<!DOCTYPE r [<!ENTTY a "b">]><r stat="ok"/>',
+    '<!DOCTYPE r PUBLIC "a" "b" [<!ELEMENT r (#PCDATA)>]><r stat="ok"/>',
     '<reply stat="ok"><a pages="3"/></reply>',
     '<reply stat="fail"><err code="7" msg="No"/></reply>',
     '<!-- c --><!DOCTYPE rsp><rsp stat="ok"><a/></rsp>',

@@ -14,13 +14,21 @@ from viewledger.functions.reuse import let
 
 _AS_SENT = {"ignoreSurroundingSpaces": "false"}
 
+# The grammar of an XML prolog.
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _ASIDE = r"(?s:<!--.*?-->|<\?.*?\?>)"
-_SETTING = rf"\s++(?:version|encoding|standalone)\s*=\s*{_QUOTED}"
-_DECLARATION = rf"\A﻿?(?:<\?xml(?:{_SETTING})++\s*\?>)?"
-_SUBSET = rf"""\[(?:{_ASIDE}|{_QUOTED}|[^\]"'<]++|<)*+\]"""
-_DOCTYPE = rf"""\A((?:\s++|{_ASIDE})*+)<!DOCTYPE\s(?:[^>\["']++|{_QUOTED})++((?:{_SUBSET})?)\s*>"""
-_ENTITY = rf"<!ENTITY\s+([^\s%]+)\s+({_QUOTED})\s*>"
+_NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}_:.-]*+"
+_DECLARATION = r"""(?x) \A ﻿? (?: <\?xml
+    \s+ version \s*=\s* (["']) [\w.-]* \1
+    (?: \s+ encoding \s*=\s* (["']) [A-Za-z][\w.-]* \2 )?
+    (?: \s+ standalone \s*=\s* (["']) (?:yes|no) \3 )? \s* \?> )?"""
+_EXTERNAL = rf"(?:SYSTEM|PUBLIC\s++{_QUOTED})\s++{_QUOTED}"
+_ANY_ENTITY = rf"ENTITY\s++(?:%\s++)?{_NAME}\s++(?:{_QUOTED}|{_EXTERNAL}(?:\s++NDATA\s++{_NAME})?)"
+_DEFINITION = rf"""(?:ELEMENT|ATTLIST|NOTATION)\s(?:[^<>"']++|{_QUOTED})++"""
+_SUBSET = rf"\[(?:\s++|{_ASIDE}|%{_NAME};|<!(?:{_ANY_ENTITY}|{_DEFINITION})\s*>)*+\]"
+_DOCTYPE = rf"\A((?:\s++|{_ASIDE})*+)<!DOCTYPE\s++{_NAME}(?:\s++{_EXTERNAL})?\s*+({_SUBSET}|)\s*>"
+_ENTITY = rf"<!ENTITY\s+({_NAME})\s+({_QUOTED})\s*>"
+
 _ATTRIBUTES = rf"""(?:[^>"'/]++|{_QUOTED})*+"""
 _NO_ELEMENT = rf"(?:[^<]++|{_ASIDE}|(?s:<!\[CDATA\[.*?\]\]>))*+"
 _PAYLOAD_TAG = rf"\A{_NO_ELEMENT}<{_ATTRIBUTES}>{_NO_ELEMENT}(<[^/]{_ATTRIBUTES})"
