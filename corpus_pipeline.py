@@ -68,8 +68,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Wordless texts are in no group and stay. Rows without an id go, as no group can place them.
     """
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     first = group_near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return top_per_group(first, ["doc_id"], [F.xxhash64("text")], 1)
+    # Only keys are carried through the grouping. Whole rows are shuffled once, and by their id.
+    chosen = first.groupBy("doc_id").agg(F.min("text_hash").alias("chosen_hash"))
+    kept = docs.join(chosen, "doc_id")
+    return top_per_group(kept, ["doc_id"], [F.col("text_hash") != F.col("chosen_hash")], 1)
 
 
 @_keeping_columns
