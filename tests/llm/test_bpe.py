@@ -35,9 +35,10 @@ def expected_ids(text):
     return library().encode(text or "", add_special_tokens=False).ids
 
 
-def test_documents_encode_as_the_library_does_and_decode_to_themselves(spark):
+@pytest.mark.parametrize("both_ways", [bpe.round_trip, lambda docs: bpe.decode(bpe.encode(docs))])
+def test_documents_encode_as_the_library_does_and_decode_to_themselves(spark, both_ways):
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(prose(1, 30_000))]
-    rows = bpe.decode(bpe.encode(documents(spark, enumerate(texts)))).collect()
+    rows = both_ways(documents(spark, enumerate(texts))).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.ids, row.decoded) == (expected_ids(row.text), row.text or "")

@@ -20,6 +20,7 @@ from viewledger.llm.token_counts import count_tokens
 OPERATORS = {
     "n_tokens": count_tokens,
     "component_id": group_near_duplicates,
+    "ids": bpe.round_trip,
     "decoded": lambda docs: bpe.decode(bpe.encode(docs)),
     "n_removed": remove_repeated_passages,
     "n_known": lambda docs: score_documents(docs, F.lit(True)),

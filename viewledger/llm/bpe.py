@@ -64,6 +64,19 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`decode(encode(docs))` with one Python worker for each task instead of two."""
+    definition = read_byte_level(tokenizer_path)
+    encoder = per_worker(docs.sparkSession, _segment_encoder, definition)
+    table = offset_table(definition)
+
+    def both(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = encoder().encode(texts).to_lists()
+        return {"ids": ids, "decoded": _spell(ids, table).cast(pa.string())}
+
+    return with_fields(docs, text_function(both, "ids array<int>, decoded string")("text"))
+
+
 class BacktrackingEncoder:
     """The tables of one vocabulary, and the search through them."""
 
