@@ -66,11 +66,9 @@ def score_documents(
         token_counts = scratch.save(_count(corpus, _tokens, "string"))
         token_prices, train_tokens = _price_tokens(token_counts)
 
-        begun = docs.select(
-            text_digest().alias("digest"),
-            _add_frequent(grams, gram_prices, broadcast_rows).alias("grams"),
-            _add_frequent(_tokens, token_prices, broadcast_rows).alias("tokens"),
-        )
+        models = {"grams": (grams, gram_prices), "tokens": (_tokens, token_prices)}
+        sums = _add_frequent(models, broadcast_rows).alias("sums")
+        begun = docs.select(text_digest().alias("digest"), sums).select("digest", "sums.*")
         begun = scratch.save(begun.dropDuplicates(["digest"]))
         by_bytes = _add_rare(begun, "grams", gram_prices)
         by_words = _add_rare(begun, "tokens", token_prices)
@@ -208,24 +206,40 @@ def _price_tokens(counts: DataFrame) -> tuple[DataFrame, int]:
     return counts.withColumns(figures | {"base_score": F.log10(share)}).drop("count"), total
 
 
-def _add_frequent(items: Items, prices: DataFrame, limit: int) -> Column:
-    """A text's figures summed over its most frequent items, and the list of its `rare` ones."""
+def _add_frequent(models: dict[str, tuple[Items, DataFrame]], limit: int) -> Column:
+    """For each model, a text's figures summed over its frequent items, and its `rare` items.
+
+    All models share one function, so that a task needs only one Python worker.
+    """
+    adders = {name: _frequent_adder(*model, limit) for name, model in models.items()}
+
+    def add_all(texts: pa.Array) -> dict[str, pa.Array]:
+        return {name: add_up(texts).to_struct_array() for name, (add_up, _) in adders.items()}
+
+    schema = ", ".join(f"{name} struct<{fields}>" for name, (_, fields) in adders.items())
+    return text_function(add_all, schema)(F.make_valid_utf8("text"))
+
+
+def _frequent_adder(
+    items: Items, prices: DataFrame, limit: int
+) -> tuple[Callable[[pa.Array], pa.RecordBatch], str]:
+    """Broadcast a model's frequent prices. Gives the function that sums them, and its fields."""
     kinds = dict(prices.drop("used").dtypes)
     frequent = _most_used(prices, limit).select(*kinds).toArrow()
     table = per_worker(prices.sparkSession, _by_item, frequent)
 
-    def add_up(texts: pa.Array) -> dict[str, object]:
+    def add_up(texts: pa.Array) -> pa.RecordBatch:
         places, distinct = numbered(items(texts))
         rows = table().index.get_indexer(distinct.to_numpy(zero_copy_only=False))
         rare = places.where((rows < 0)[places.values])
         listed = pa.ListArray.from_arrays(rare.to_lists().offsets, distinct.take(rare.values))
-        return {"rare": listed} | {
+        sums = {
             name: places.sums(np.append(figure, 0)[rows][places.values])
             for name, figure in table().items()
         }
+        return pa.record_batch({"rare": listed, **sums})
 
-    fields = [f"rare array<{kinds.pop('item')}>", *map(" ".join, kinds.items())]
-    return text_function(add_up, ", ".join(fields))(F.make_valid_utf8("text"))
+    return add_up, ", ".join([f"rare array<{kinds.pop('item')}>", *map(" ".join, kinds.items())])
 
 
 def _most_used(prices: DataFrame, limit: int) -> DataFrame:
