@@ -25,8 +25,9 @@ def decode(document: Column | str, schema: str) -> Column:
 
 
 def field(document: Column | str, name: str) -> Column:
-    """One field of a JSON object as text."""
-    return decode(document, f"`{name}` string")[name]
+    """One field of a JSON object as text. An object that cannot hold the name is not parsed."""
+    may_hold = F.contains(document, F.lit(name)) | F.contains(document, F.lit("\\"))
+    return F.when(may_hold, decode(document, f"`{name}` string")[name])
 
 
 def object_fields(document: Column) -> Column:
