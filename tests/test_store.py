@@ -1,5 +1,6 @@
 """Stored tables, landing files, SQL databases and scratch space."""
 
+import json
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import NOON, bag, feb, frame, landed, listed, page
-from viewledger.plans.status import bootstrap_status
+from viewledger.plans.status import bootstrap_status, mark_loaded
 from viewledger.schemas import PHOTO_TAGS, SLICE, STATS_STATUS, STATS_STREAMS
 from viewledger.sources.database import Database
 from viewledger.sources.files import SharedPath
 from viewledger.sources.landing import land_pages, read_loose_bodies, read_responses
 from viewledger.sources.scratch import Scratch, shared_folder
-from viewledger.sources.store import Change, Store
+from viewledger.sources.store import Change, Store, Table
 
 STORED = [("007", feb(1), 1), ("007", feb(1), 1), ("b", feb(1), 2), ("007", feb(2), 3)]
 
@@ -113,6 +114,37 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert (folder / "1.json").read_text() == "first"
 
 
+def test_days_before_the_first_wanted_one_are_not_listed(spark, table, monkeypatch):
+    table.append(streams(spark, [("007", None, 4), ("007", feb(10), 5)]))
+    opened, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda t, names: opened.extend(names) or scan(t, names))
+    later = Counter([("007", feb(2), 3), ("007", feb(10), 5)])
+    assert bag(table.read(since=feb(2))) == later
+    starts = frame(spark, "userid string, from_date date", [("007", feb(2))])
+    assert bag(table.matching(starts, since="from_date")) == later
+    assert {Path(name).name for name in opened} == {"statdate=2020-02-02", "statdate=2020-02-10"}
+    assert table.read(since=feb(11)).isEmpty()
+
+
+def test_log_numbers_are_not_reused_after_their_rows_are_removed(spark, store):
+    removed = mark_loaded(store, streams(spark, STORED), feb(2)).agg(F.max("seq")).first()[0]
+    store[STATS_STATUS].delete(frame(spark, "userid string", [("007",), ("b",)]))
+    assert store[STATS_STATUS].read().isEmpty() and store[STATS_STATUS].last_serial() == removed
+    logged = mark_loaded(store, streams(spark, STORED), feb(3)).collect()
+    assert len(logged) == 3 and min(row.seq for row in logged) > removed
+
+
+def test_a_version_that_is_a_bare_list_of_folders_can_be_continued(spark, store):
+    bootstrap_status(store, streams(spark, STORED))
+    log = store[STATS_STATUS]
+    last_seq, versions = log.last_serial(), Path(store.path, STATS_STATUS.name, "_versions")
+    folders = json.loads((versions / "0000000001.json").read_text())["folders"]
+    (versions / "0000000002.json").write_text(json.dumps(folders))
+    assert log.last_serial() == last_seq
+    log.append(frame(spark, "seq long, userid string, stats_date date", [(0, "early", feb(1))]))
+    assert (log.last_serial(), log.read().count()) == (last_seq, 4)
+
+
 def test_bootstrapping_refuses_an_existing_log(spark, store):
     bootstrap_status(store, streams(spark, STORED))
     before = bag(store[STATS_STATUS].read())

@@ -27,13 +27,17 @@ def state_of(day: Column, as_of: Column) -> Column:
     return F.when(day == as_of, LIVE).otherwise(FROZEN)
 
 
+def calendar_start(today: date, days_back: int = DAYS_BACK) -> date:
+    return today - timedelta(days_back)
+
+
 def in_calendar(day: str, today: date, days_back: int = DAYS_BACK) -> Column:
-    return F.col(day).between(today - timedelta(days_back), today)
+    return F.col(day).between(calendar_start(today, days_back), today)
 
 
 def date_spine(accounts: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
     """Each account with each date from `days_back` days ago through today."""
-    days = each_day(F.lit(today - timedelta(days_back)), F.lit(today))
+    days = each_day(F.lit(calendar_start(today, days_back)), F.lit(today))
     return accounts.select("userid", days.alias("stats_date"))
 
 

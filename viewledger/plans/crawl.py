@@ -35,7 +35,7 @@ def new_run_id() -> int:
 def queue_calls(store: Store, calls: DataFrame) -> int:
     """Add those distinct calls that are not waiting yet to the store's queue, and count them."""
     queue = store[REQUESTS]
-    last_id = queue.read().agg(F.max("request_id")).first()[0] or 0
+    last_id = queue.last_serial()
     new = lookup(calls.select(*CALL), queue.read().select(*CALL).distinct(), CALL, "left_anti")
     return queue.append(with_unique_ids(new, "request_id", CALL, last_id)).rows_written
 

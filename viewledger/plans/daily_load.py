@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from viewledger import schemas
 from viewledger.functions.text import sum_or_zero
 from viewledger.operators import daily_tables
-from viewledger.operators.load_log import LIVE, in_calendar
+from viewledger.operators.load_log import LIVE, calendar_start, in_calendar
 from viewledger.operators.paging import Pages
 from viewledger.operators.referrer_reports import views_of
 from viewledger.operators.skew import lookup
@@ -75,10 +75,11 @@ def replace_daily_tables(
     """Replace the snapshots' slices, even by nothing, in all ten tables, `at_once` at a time."""
 
     def replace(table: DailyTable) -> None:
-        change = store[table.spec].replace(keys, table.build(snapshots.pages))
+        change = store[table.spec].replace(keys, table.build(snapshots.pages), within=partitions)
         progress(table.spec, change)
 
     keys = snapshots.slices.select(*SLICE)
+    partitions = store[schemas.STATS_PHOTOS].partitions_of(keys)
     run_together(store.spark, [partial(replace, table) for table in DAILY_TABLES], at_once)
 
 
@@ -104,13 +105,14 @@ def load_pending(
         running = F.lit(today_is_live) & (F.col("statdate") == today)
         state = F.when(running, LIVE).otherwise(F.col("stats_state"))
         last_seq = log_states(store, snapshots.slices.withColumn("stats_state", state))
-    logged = store[schemas.STATS_STATUS].read().where(F.col("seq") > last_seq)
+    log = store[schemas.STATS_STATUS].read(since=calendar_start(today))
+    logged = log.where(F.col("seq") > last_seq)
     return logged.select("userid", F.col("stats_date").alias("statdate"), "stats_state")
 
 
 def load_and_report(responses: DataFrame, store: Store, today: date) -> DataFrame:
     """Run the load, and count each loaded slice in each table as it was before and is after."""
-    reads = [store[table.spec].read for table in DAILY_TABLES]
+    reads = [partial(store[table.spec].read, calendar_start(today)) for table in DAILY_TABLES]
     before = run_together(store.spark, reads)
     slices = Scratch(store.spark).save(load_pending(responses, store, today))
     after = run_together(store.spark, reads)

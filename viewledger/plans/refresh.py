@@ -93,7 +93,7 @@ def refresh_from_live(responses: DataFrame, store: Store, today: date) -> DataFr
         log_states(store, snapshots.slices)
     store[OPEN_REWINDS].delete(from_dates)
 
-    tables = (store[t].read().where(F.col(t.day) >= F.lit(earliest)) for t in REWOUND_TABLES)
+    tables = (store[spec].read(since=earliest or today) for spec in REWOUND_TABLES)
     return days.join(slice_contents(*tables).drop("status_rows"), SLICE, "left").fillna(0)
 
 

@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.load_log import FROZEN, log_entries, pending_slices, state_of
+from viewledger.operators.load_log import (
+    FROZEN,
+    calendar_start,
+    log_entries,
+    pending_slices,
+    state_of,
+)
 from viewledger.schemas import ACCOUNTS, SLICE, STATS_STATUS
 from viewledger.sources.store import Store, Table
 
@@ -21,13 +27,14 @@ def accounts_table(store: Store) -> Table:
 
 def slices_to_load(store: Store, today: date) -> DataFrame:
     """The pending (`userid`, `statdate`) of the store's accounts."""
-    return pending_slices(accounts_table(store).read(), store[STATS_STATUS].read(), today)
+    log = store[STATS_STATUS].read(since=calendar_start(today))
+    return pending_slices(accounts_table(store).read(), log, today)
 
 
 def log_states(store: Store, slices: DataFrame) -> int:
     """Log the `stats_state` of distinct slices. Returns the `seq` that all new rows exceed."""
     log = store[STATS_STATUS]
-    last_seq = log.read().agg(F.max("seq")).first()[0] or 0
+    last_seq = log.last_serial()
     log.append(log_entries(slices, last_seq))
     return last_seq
 

@@ -47,11 +47,15 @@ def columns(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name and columns of a table, and the date column that partitions it, if any."""
+    """Name and columns of a table, and the date column that partitions it, if any.
+
+    `serial` may name a column of growing numbers, whose greatest value the store then remembers.
+    """
 
     name: str
     schema: StructType
     day: str | None = None
+    serial: str | None = None
 
 
 def daily_table(name: str, **types: DataType) -> TableSpec:
@@ -76,7 +80,7 @@ _REFERRER = dict(domain=TEXT, url=TEXT, searchterm=TEXT)
 
 ACCOUNTS = TableSpec("accounts", columns(userid=TEXT, username=TEXT))
 SHORT_LINKS = TableSpec("short_links", columns(link_id=LONG, short_id=TEXT, seen_at=TIME))
-REQUESTS = TableSpec("requests", columns(request_id=LONG, **CALL_TYPES))
+REQUESTS = TableSpec("requests", columns(request_id=LONG, **CALL_TYPES), serial="request_id")
 RESPONSES = TableSpec("responses", columns(**_RESPONSE))
 PAGE_ERRORS = TableSpec("page_errors", columns(**_RESPONSE, **_VERDICT))
 CHECKED_PAGE = columns(**_RESPONSE, **_VERDICT, payload=TEXT, payload_name=TEXT, page_count=LONG)
@@ -85,6 +89,7 @@ STATS_STATUS = TableSpec(
     "stats_status",
     columns(seq=LONG, userid=TEXT, stats_date=DATE, stats_state=TEXT),
     day="stats_date",
+    serial="seq",
 )
 
 STATS_PHOTOS = daily_table(

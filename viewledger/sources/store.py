@@ -19,6 +19,7 @@ import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,6 +61,29 @@ class Change:
     rows_written: int
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """Where some keys lie: folder `names` made of the `levels` that follow from their columns."""
+
+    levels: tuple[str, ...]
+    names: frozenset[str]
+
+    def __contains__(self, folder: str) -> bool:
+        return _partition_of(folder, self.levels) in self.names
+
+
+@dataclass(frozen=True)
+class _Version:
+    """What one write published. Number 0 stands for a table that was never written."""
+
+    number: int = 0
+    folders: Sequence[str] = ()
+    last_serial: int | None = None
+
+    def without(self, folders: Sequence[str]) -> list[str]:
+        return sorted(set(self.folders) - set(folders))
+
+
 class Table:
     """One table of a store. It reads as empty until its first write."""
 
@@ -71,25 +95,41 @@ class Table:
         self._versions = self._root / "_versions"
 
     def exists(self) -> bool:
-        return self._current()[0] > 0
+        return self._current().number > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned frame."""
-        return self._scan(self._current()[1])
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not show in the returned frame.
 
-    def matching(self, keys: DataFrame, since: str | None = None) -> DataFrame:
+        With `since`, only the rows dated on or after it. Earlier days are not even listed.
+        """
+        return self._scan_since(self._current().folders, since)
+
+    def last_serial(self) -> int:
+        """The greatest value ever stored in the `serial` column, or 0. No row is read for it.
+
+        Removing rows does not lower it, so a number is never handed out twice.
+        """
+        return self._last_serial(self._current())
+
+    def partitions_of(self, keys: DataFrame) -> Partitions:
+        """Where rows with these keys lie, in this table and all of its store with the same `day`."""
+        levels = self._levels(keys.columns)
+        names = _rows_per_partition(keys, levels) if levels else [""]
+        return Partitions(tuple(levels), frozenset(names))
+
+    def matching(
+        self, keys: DataFrame, since: str | None = None, within: Partitions | None = None
+    ) -> DataFrame:
         """The rows that equal a row of `keys` in all its columns, from the keys' partitions.
 
-        `since` may name a date column of `keys`, to match the rows dated on or after it.
+        `since` may name a date column of `keys`, to match the rows dated on or after it. A job that
+        uses the same keys on several tables can pass their `partitions_of` as `within`.
         """
-        folders = self._current()[1]
-        if folders and (levels := self._levels(keys.columns)):
-            wanted = _rows_per_partition(keys, levels)
-            folders = [folder for folder in folders if _partition_of(folder, levels) in wanted]
-        rows = self._scan(folders)
-        if since:
-            rows = rows.where(F.col(self.spec.day) >= F.lit(keys.agg(F.min(since)).first()[0]))
-        return self._join(rows, keys, since, "left_semi")
+        if folders := self._current().folders:
+            within = within or self.partitions_of(keys)
+            folders = [folder for folder in folders if folder in within]
+        earliest = keys.agg(F.min(since)).first()[0] if since else None
+        return self._join(self._scan_since(folders, earliest), keys, since, "left_semi")
 
     def create(self, rows: DataFrame) -> Change:
         """Write the first rows. Fails, changing nothing, if the table exists."""
@@ -100,8 +140,8 @@ class Table:
     def append(self, rows: DataFrame) -> Change:
         """Add rows by column name. Missing columns are stored as null; repeats stay."""
         self.compact(_MOST_FOLDERS_PER_PARTITION)
-        version, folders = self._current()
-        return Change(0, self._commit(version, folders, new=rows))
+        version = self._current()
+        return Change(0, self._commit(version, version.folders, new=rows))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Change:
         """Append those of `rows` whose key the table lacks. Doing so twice adds nothing."""
@@ -110,49 +150,71 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Leave the table with just these rows, in one step."""
-        self._commit(self._current()[0], [], new=rows)
+        self._commit(self._current(), [], new=rows)
 
     def delete(self, keys: DataFrame, since: str | None = None) -> Change:
         """Remove the rows that are `matching` the keys. A missing table stays missing."""
         return self.replace(keys, None, since)
 
-    def replace(self, keys: DataFrame, rows: DataFrame | None, since: str | None = None) -> Change:
+    def replace(
+        self,
+        keys: DataFrame,
+        rows: DataFrame | None,
+        since: str | None = None,
+        within: Partitions | None = None,
+    ) -> Change:
         """Remove the rows that are `matching` the keys and add `rows`, in one step.
 
         Only the partitions that hold such a row are rewritten. `keys` is read more than once, so it
         must give the same rows every time.
         """
-        version, folders = self._current()
+        version = self._current()
         levels = self._levels(self.spec.schema.names)
-        hits = _rows_per_partition(self.matching(keys, since), levels) if folders else {}
+        hits = version.folders and _rows_per_partition(self.matching(keys, since, within), levels)
         if not hits:
             return Change(0, 0) if rows is None else self.append(rows)
-        touched = [folder for folder in folders if _partition_of(folder) in hits]
+        touched = [folder for folder in version.folders if _partition_of(folder) in hits]
         survivors = self._join(self._scan(touched), keys, since, "left_anti")
-        written = self._commit(version, sorted(set(folders) - set(touched)), rows, survivors)
+        written = self._commit(version, version.without(touched), rows, survivors)
         return Change(sum(hits.values()), written)
 
     def compact(self, from_folders: int = 2) -> None:
         """Merge the folders of every partition that appends have split into at least this many."""
-        version, folders = self._current()
-        writes = Counter(map(_partition_of, folders))
-        split = [folder for folder in folders if writes[_partition_of(folder)] >= from_folders]
+        version = self._current()
+        writes = Counter(map(_partition_of, version.folders))
+        split = [name for name in version.folders if writes[_partition_of(name)] >= from_folders]
         if split:
-            self._commit(version, sorted(set(folders) - set(split)), carried=self._scan(split))
+            self._commit(version, version.without(split), carried=self._scan(split))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed writes, for the site's retention job to expire."""
-        used = set(self._current()[1])
+        used = set(self._current().folders)
         present = (f for batch in self._root.names("batch=*") for f in self._folders_of(batch))
         return [f"{self._root}/{folder}" for folder in present if folder not in used]
 
-    def _current(self) -> tuple[int, list[str]]:
+    def _current(self) -> _Version:
         newest = self._versions.last_name("*.json")
         if newest is None:
-            return 0, []
-        return int(newest.removesuffix(".json")), json.loads((self._versions / newest).read_text())
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+            return _Version()
+        published = json.loads((self._versions / newest).read_text())
+        fields = published if isinstance(published, dict) else {"folders": published}
+        return _Version(int(newest.removesuffix(".json")), **fields)
+
+    def _last_serial(self, version: _Version) -> int:
+        """A version that is a bare list of folders has to be scanned for it."""
+        if version.last_serial is None and version.folders:
+            return self._scan(version.folders).agg(F.max(self.spec.serial)).first()[0] or 0
+        return version.last_serial or 0
+
+    def _scan_since(self, folders: Sequence[str], since: date | None) -> DataFrame:
+        if since is None:
+            return self._scan(folders)
+        if not (day := self.spec.day):
+            raise ValueError(f"{self.spec.name} has no days")
+        later = [folder for folder in folders if _may_reach(folder, day, since)]
+        return self._scan(later).where(F.col(day) >= since)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._conform(self.spark.range(1).where(F.lit(False)).select())
         reader = self.spark.read.schema(self.spec.schema).option("basePath", str(self._root))
@@ -191,8 +253,8 @@ class Table:
 
     def _commit(
         self,
-        version: int,
-        folders: list[str],
+        version: _Version,
+        folders: Sequence[str],
         new: DataFrame | None = None,
         carried: DataFrame | None = None,
     ) -> int:
@@ -202,21 +264,28 @@ class Table:
             for rows, is_new in ((new, True), (carried, False))
             if rows is not None
         ]
-        added, written = self._write_batch(reduce(DataFrame.union, parts))
-        self._versions.publish(f"{version + 1:010d}.json", json.dumps(folders + added))
-        return written
-
-    def _write_batch(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new, unpublished batch; give its folders and its count of new rows."""
+        added, seen = self._write_batch(reduce(DataFrame.union, parts))
+        published = {"folders": [*folders, *added]}
+        if self.spec.serial:
+            published["last_serial"] = max(self._last_serial(version), seen["serial"] or 0)
+        self._versions.publish(f"{version.number + 1:010d}.json", json.dumps(published))
+        return seen["new"]
+
+    def _write_batch(self, rows: DataFrame) -> tuple[list[str], dict[str, int]]:
+        """Write an unpublished batch; give its folders, its `new` rows and its last `serial`."""
         batch, seen = f"batch=b{uuid.uuid4().hex}", Observation()
         levels = self._levels(self.spec.schema.names)
         if levels:
             # Gathers each partition into full-sized files, and splits one too large for a task.
             rows = rows.withColumns(levels).hint("rebalance", *levels)
         folders = F.collect_set(F.concat_ws("/", F.lit(batch), *_folder_names(levels)))
-        rows = rows.observe(seen, folders.alias("folders"), F.count_if("is_new").alias("new"))
+        figures = [folders.alias("folders"), F.count_if("is_new").alias("new")]
+        if self.spec.serial:
+            figures.append(F.max(self.spec.serial).alias("serial"))
+        rows = rows.observe(seen, *figures)
         rows.drop("is_new").write.partitionBy(*levels).parquet(f"{self._root}/{batch}")
-        return sorted(seen.get["folders"]), seen.get["new"]
+        counts = seen.get
+        return sorted(counts.pop("folders")), counts
 
 
 def _folder_names(levels: dict[str, Column]) -> list[Column]:
@@ -231,12 +300,18 @@ def _rows_per_partition(rows: DataFrame, levels: dict[str, Column]) -> dict[str,
     return dict(rows.groupBy(F.concat_ws("/", *_folder_names(levels))).count().collect())
 
 
-def _partition_of(folder: str, levels: dict[str, Column] | None = None) -> str:
+def _partition_of(folder: str, levels: Sequence[str] | None = None) -> str:
     """A folder's path below its batch, or only the given levels of that."""
     names = folder.split("/")[1:]
     return "/".join(name for name in names if levels is None or name.partition("=")[0] in levels)
 
 
+def _may_reach(folder: str, day: str, since: date) -> bool:
+    """Whether a folder's day may be `since` or later. Only four-digit years sort by their names."""
+    name = _partition_of(folder, [day]).removeprefix(f"{day}=")
+    return name != _NULL_DAY and not "0" <= name < since.isoformat()
+
+
 class Store:
     """A folder of tables, indexed by their specs: `store[STATS_PHOTOS].read()`."""
 
