@@ -1,5 +1,6 @@
 """Dropping lines that many documents share."""
 
+import re
 from collections import Counter
 
 from tests.llm.corpus import documents, rows_of
@@ -50,6 +51,18 @@ def test_rows_with_equal_or_null_ids_count_once_and_keep_their_own_lines(spark):
     )
 
 
+def test_many_texts_without_an_id_are_never_gathered_into_one_list(spark):
+    rows = [(None, f"{number}\n{NOTICE}") for number in range(500)]
+    rows += [(doc_id, NOTICE) for doc_id in range(4)]
+    found = results(spark, rows)
+    assert all((None, 2, 1, str(number)) in found for number in range(500))
+    assert (3, 1, 0, NOTICE) in found
+
+    plan = drop_repeated_lines(documents(spark, rows))._jdf.queryExecution().optimizedPlan()
+    groupings = re.findall(r"Aggregate \[(.*?)\], .*collect_", plan.toString())
+    assert groupings and all("text_hash" in keys for keys in groupings)
+
+
 def test_a_very_long_document_keeps_its_order(spark):
     own = [str(number) for number in range(50_000)]
     rows = [(0, "\n".join(f"{line}\n{NOTICE}" for line in own))]

@@ -24,6 +24,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 
     Lines are shuffled as 128-bit hashes, counted within each task first, and joined so that a line
     found everywhere is split over tasks. Texts are shuffled once, to meet their dropped positions.
+    Only the positions of one text are ever gathered into a list, however many rows share an id.
     """
     row_key = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     own_lines = F.split(text_or_empty(), "\n")
@@ -32,20 +33,19 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         .select(*row_key, F.posexplode(own_lines).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(BLANKS)))
     )
-    holders = shared(
-        lines.where(F.length("line") >= min_length)
-        .groupBy(F.unhex(F.md5(_lower_ascii(F.col("line")))).alias("line_hash"), "doc_id")
-        .agg(F.collect_set(F.struct("text_hash", "position")).alias("places"))
-    )
+    line_hash = F.unhex(F.md5(_lower_ascii(F.col("line")))).alias("line_hash")
+    long_lines = lines.where(F.length("line") >= min_length)
+    places = shared(long_lines.select(line_hash, *row_key, "position").distinct())
     repeated = (
-        holders.groupBy("line_hash")
+        places.select("line_hash", "doc_id")
+        .distinct()
+        .groupBy("line_hash")
         .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
     dropped = (
-        lookup(holders, repeated, ["line_hash"], "inner")
+        lookup(places, repeated, ["line_hash"], "inner")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .select("doc_id", F.inline("places"))
         .groupBy(*row_key)
         .agg(F.collect_list("position").alias("dropped"))
     )
