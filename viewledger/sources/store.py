@@ -112,7 +112,7 @@ class Table:
         return self._last_serial(self._current())
 
     def partitions_of(self, keys: DataFrame) -> Partitions:
-        """Where rows with these keys lie, in this table and all of its store with the same `day`."""
+        """Where rows with these keys lie, in every table of the store with the same `day`."""
         levels = self._levels(keys.columns)
         names = _rows_per_partition(keys, levels) if levels else [""]
         return Partitions(tuple(levels), frozenset(names))
