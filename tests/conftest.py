@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.messy import Mess
 from viewledger.session import build_session
@@ -92,6 +93,28 @@ def buckets_used(monkeypatch):
     return used
 
 
+@pytest.fixture
+def exchanges(monkeypatch):
+    """The kind and the column names of each shuffle and broadcast that any write has planned."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def note(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return note(node.executedPlan())
+        if node.nodeName().endswith("Exchange"):
+            names = re.findall(r"(\w+):", node.schema().catalogString())
+            planned.append((node.nodeName(), set(names)))
+        for index in range(node.children().size()):
+            note(node.children().apply(index))
+
+    def note_and_write(writer, *arguments, **options):
+        note(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return planned
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:

@@ -135,3 +135,12 @@ def test_only_calls_that_broke_off_stay_in_the_queue(spark, store, scratch, tmp_
     fetcher = live_fetcher(service(rows, tmp_path / "calls"), 1, calls_per_second=5000)
     drain_queue(store, Crawler(fetcher, f"{tmp_path}/in", 1, scratch))
     assert listed(store[REQUESTS].read(), "method") == [("breaks",)]
+
+
+def test_a_crawl_broadcasts_no_table_of_calls(spark, scratch, tmp_path, exchanges):
+    slices = scratch.save(frame(spark, "userid string, statdate date", [("a", TODAY)]))
+    fetcher = recorded_fetcher(landed(spark, whole_run({"1": 5})), scratch)
+    crawler = Crawler(fetcher, f"{tmp_path}/in", 7, scratch)
+    crawler.walk(opening_calls(slices))
+    assert listed(crawler.crawl(opening_calls(slices))) == [("a", TODAY, 7, 10, 5, 0, True)]
+    assert {kind for kind, names in exchanges if "params" in names} == {"Exchange"}

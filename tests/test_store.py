@@ -193,3 +193,12 @@ def test_a_cluster_must_name_a_shared_folder_and_a_database():
         shared_folder(cluster)
     with pytest.raises(ValueError, match="every executor"):
         Database.in_memory(cluster)
+
+
+def test_many_keys_in_a_small_file_are_not_broadcast(spark, store, scratch, exchanges):
+    slices = spark.range(510_000).selectExpr("string(id) userid", "DATE '2020-02-01' statdate")
+    store[STATS_STREAMS].create(slices.where("length(userid) = 1"))
+    change = store[STATS_STREAMS].delete(scratch.save(slices.where("userid <> '7'")))
+    assert change.rows_deleted == 9
+    assert listed(store[STATS_STREAMS].read(), "userid") == [("7",)]
+    assert {kind for kind, _ in exchanges} == {"Exchange"}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import each_day
-from viewledger.operators.skew import lookup, with_unique_ids
+from viewledger.operators.skew import lookup, never_broadcast, with_unique_ids
 
 LIVE = "live"
 FROZEN = "frozen"
@@ -130,7 +130,7 @@ def sync_progress(
 
 
 def _recent_states(accounts: DataFrame, log: DataFrame, today: date, days_back: int) -> DataFrame:
-    states = current_status(log.where(in_calendar("stats_date", today, days_back)))
+    states = never_broadcast(current_status(log.where(in_calendar("stats_date", today, days_back))))
     calendar = date_spine(accounts, today, days_back).join(states, LOGGED_SLICE, "left")
     return calendar.select(*LOGGED_SLICE, "stats_state").fillna(UNSYNCED, "stats_state")
 

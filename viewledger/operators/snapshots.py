@@ -21,7 +21,7 @@ from viewledger.functions.trees import collection_nodes
 from viewledger.operators import calls
 from viewledger.operators.load_log import state_of
 from viewledger.operators.paging import complete_fetches, is_complete
-from viewledger.operators.skew import lookup, shared
+from viewledger.operators.skew import lookup, never_broadcast, shared
 from viewledger.schemas import CALL, SLICE
 
 RUN = [*SLICE, "run_id"]
@@ -40,8 +40,9 @@ def follow_ups(kept: DataFrame) -> DataFrame:
     """The run and call that each record of a complete opening fetch leads to; repeats stay."""
     listings = kept.where(F.col("method").isin(*_LEADS_TO) & calls.is_opening())
     entries = listings.select(*_FETCH, F.explode(_listed_entries()).alias("entry"))
+    complete = never_broadcast(complete_fetches(listings))
     return (
-        lookup(entries.dropna(subset="entry"), complete_fetches(listings), _FETCH, "left_semi")
+        lookup(entries.dropna(subset="entry"), complete, _FETCH, "left_semi")
         .withColumn("method", F.explode(_next_methods()))
         .withColumn("params", _params_for_entry())
         .select(*_FETCH)

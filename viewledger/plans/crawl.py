@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.calls import is_opening, sent_arguments
 from viewledger.operators.paging import is_complete, kept_pages, leads_on
-from viewledger.operators.skew import lookup, with_unique_ids
+from viewledger.operators.skew import lookup, never_broadcast, with_unique_ids
 from viewledger.operators.snapshots import required_fetches, run_progress
 from viewledger.operators.validation import check_pages, is_good
 from viewledger.schemas import CALL, REQUESTS, SLICE
@@ -70,7 +70,7 @@ class Crawler:
         """Walk every distinct call of a request table, and list the pages that were reached."""
         calls = requests.groupBy(*CALL).agg(F.min("request_id").alias("request_id"))
         good = F.col("page_count").isNotNull().alias("good")
-        return lookup(self.walk(calls), calls, CALL).select(
+        return lookup(self.walk(calls), never_broadcast(calls), CALL).select(
             "request_id", "page", "response_id", "http_status", good, "page_count"
         )
 
@@ -109,8 +109,9 @@ class Crawler:
         calls = calls.select(*CALL)
         walks, outcomes = calls.withColumn("page", F.lit(1)), []
         if answered is not None:
-            outcomes.append(lookup(answered, calls, CALL, "left_semi"))
-            walks = lookup(walks, answered, _PAGE, "left_anti").union(_open_walks(outcomes[0]))
+            outcomes.append(lookup(answered, never_broadcast(calls), CALL, "left_semi"))
+            unopened = lookup(walks, never_broadcast(answered), _PAGE, "left_anti")
+            walks = unopened.union(_open_walks(outcomes[0]))
         while True:
             outcomes.append(self._fetch_and_land(walks))
             if (walks := _open_walks(outcomes[-1])).isEmpty():

@@ -22,7 +22,7 @@ from viewledger.operators import daily_tables
 from viewledger.operators.load_log import LIVE, calendar_start, in_calendar
 from viewledger.operators.paging import Pages
 from viewledger.operators.referrer_reports import views_of
-from viewledger.operators.skew import lookup
+from viewledger.operators.skew import lookup, never_broadcast
 from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import log_states, slices_to_load
 from viewledger.schemas import SLICE, TableSpec
@@ -99,7 +99,7 @@ def load_pending(
     pending = slices_to_load(store, today)
     recent = responses.where(in_calendar("statdate", today))
     with Scratch(store.spark) as scratch:
-        wanted = lookup(recent, scratch.save(pending), SLICE, "left_semi")
+        wanted = lookup(recent, never_broadcast(scratch.save(pending)), SLICE, "left_semi")
         snapshots = stage_slices(wanted, store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
         running = F.lit(today_is_live) & (F.col("statdate") == today)

@@ -12,6 +12,7 @@ from viewledger import schemas
 from viewledger.functions.text import sum_or_zero
 from viewledger.operators.load_log import current_status
 from viewledger.operators.referrer_reports import views_of
+from viewledger.operators.skew import never_broadcast
 from viewledger.plans import sync
 from viewledger.plans.catalog_load import CATALOG_TABLES
 from viewledger.plans.daily_load import DAILY_TABLES
@@ -55,7 +56,7 @@ def daily_sync(
         .groupBy(*SLICE)
         .agg((F.count("loaded") > 0).alias("loaded"), *(sum_or_zero(n).alias(n) for n in figures))
     )
-    states = current_status(store[schemas.STATS_STATUS].read())
+    states = never_broadcast(current_status(store[schemas.STATS_STATUS].read()))
     logged = slices.join(states.withColumnRenamed("stats_date", "statdate"), SLICE, "left")
     return logged.select(*SLICE, "loaded", "stats_state", *figures)
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.functions.xml_bodies import parse_tree
 from viewledger.operators.paging import leads_on
-from viewledger.operators.skew import lookup, shared
+from viewledger.operators.skew import lookup, never_broadcast, shared
 from viewledger.operators.validation import JSON, XML, check_pages, is_good
 from viewledger.schemas import CALL, CALL_TYPES, INT, LONG, TEXT, TIME, columns
 from viewledger.sources.scratch import Scratch
@@ -103,7 +103,8 @@ def recorded_fetcher(responses: DataFrame, scratch: Scratch, kept_only: bool = F
     last good one. Each walk is cut where it breaks, by one aggregation however long it is.
     """
     last_runs = responses.groupBy(*CALL).agg(F.max("run_id").alias("run_id"))
-    attempts = check_pages(lookup(responses, last_runs, [*CALL, "run_id"], "left_semi"))
+    latest = lookup(responses, never_broadcast(last_runs), [*CALL, "run_id"], "left_semi")
+    attempts = check_pages(latest)
     answer = F.struct("response_id", "http_status", "body", "page_count")
     recording = scratch.save(
         (attempts.where(is_good()) if kept_only else attempts)
@@ -115,7 +116,8 @@ def recorded_fetcher(responses: DataFrame, scratch: Scratch, kept_only: bool = F
     def fetch(walks: DataFrame) -> DataFrame:
         page, starts = F.col("page"), walks.select(*CALL, F.col("page").alias("first"))
         ahead = page >= F.col("first")
-        passed = lookup(recording.where(leads_on()), starts, CALL, "left_semi", ahead)
+        leading = recording.where(leads_on())
+        passed = lookup(leading, never_broadcast(starts), CALL, "left_semi", ahead)
         steps = shared(
             walks.select(*CALL, "page", F.lit(False).alias("passed"))
             .union(passed.selectExpr(*CALL, "stack(2, page, true, page + 1, false)"))
@@ -123,8 +125,8 @@ def recorded_fetcher(responses: DataFrame, scratch: Scratch, kept_only: bool = F
             .agg(F.bool_or("passed").alias("passed"))
         )
         ends = steps.where("NOT passed").groupBy(*CALL).agg(F.min("page").alias("last"))
-        reached = lookup(steps, ends, CALL, "left_semi", page <= F.col("last"))
-        answered = lookup(reached, recording, [*CALL, "page"])
+        reached = lookup(steps, never_broadcast(ends), CALL, "left_semi", page <= F.col("last"))
+        answered = lookup(reached, never_broadcast(recording), [*CALL, "page"])
         return answered.withColumn("fetched_at", F.current_timestamp()).select(*_REACHED.names)
 
     return fetch
