@@ -16,6 +16,7 @@ from tests.samples import (
     listed,
     log_rows,
     page,
+    photos_page,
     table,
     totals_page,
     whole_run,
@@ -228,3 +229,14 @@ def test_merging_updates_twice_changes_nothing(spark, store):
         details = listed(store[PHOTO_DETAILS].read(), *schemas.BASIC_DETAILS, "secret")
         assert details == [("a", "1", "new", None, None, "then", "6", "s")]
         assert listed(store[catalog_load.REJECTED_UPDATES].read(), "id") == [("2",)]
+
+
+def test_a_load_shuffles_no_page_bodies(spark, store, exchanges):
+    fill(store, schemas.ACCOUNTS, [{"userid": "a"}])
+    rows = whole_run({"old run": 1}) + whole_run({"old attempt": 1}, run_id=2)
+    rows += [photos_page({str(n): n}, pages=150, number=n, run_id=2) for n in range(1, 151)]
+    rows += whole_run({"no account": 1}, "b")
+    load_pending(landed(spark, rows * 2).coalesce(2), store, TODAY)
+    assert bag(store[STATS_PHOTOS].read(), "views") == {(n,): 1 for n in range(1, 151)}
+    moved = [names for _, names in exchanges if names & {"body", "payload"}]
+    assert exchanges and not moved

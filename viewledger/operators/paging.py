@@ -20,13 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.skew import lookup, shared, with_each_number
-from viewledger.operators.validation import (
-    check_for_keeping,
-    check_pages,
-    is_checkable,
-    is_failure,
-    is_good,
-)
+from viewledger.operators.validation import check_pages, is_checkable, is_failure, is_good
 from viewledger.schemas import CALL
 
 _FETCH = ["run_id", "call"]
@@ -39,15 +33,12 @@ def kept_pages(responses: DataFrame) -> DataFrame:
     return _unpacked(_latest_attempts(check_pages(responses).where(is_good()), _CONTENT))
 
 
-def sift_pages(responses: DataFrame) -> DataFrame:
-    """In one pass, the kept pages and each failed attempt once, told apart by `verdict`.
-
-    Failed attempts also have their `http_status`, `body`, `code` and `message`.
-    """
-    attempts = check_for_keeping(responses).where(is_good() | is_failure())
+def sift_pages(responses: DataFrame, label: str = "response_id") -> DataFrame:
+    """In one pass, the `label` of each kept page and of each failed attempt once."""
+    attempts = check_pages(responses).where(is_good() | is_failure())
     failed_id = F.when(is_failure(), F.col("response_id"))
-    content = [*_CONTENT, "verdict", "http_status", "body", "code", "message"]
-    return _unpacked(_latest_attempts(attempts, content, failed_id))
+    pages = attempts.groupBy("run_id", *CALL, "page", failed_id)
+    return pages.agg(F.max_by(label, "response_id").alias(label)).select(label)
 
 
 def complete_fetches(kept: DataFrame) -> DataFrame:

@@ -49,14 +49,18 @@ def follow_ups(kept: DataFrame) -> DataFrame:
     )
 
 
-def required_fetches(kept: DataFrame) -> DataFrame:
-    """Each complete `opening` fetch, and each of their follow-ups with whether it is `done`."""
+def required_fetches(kept: DataFrame, *greatest: str) -> DataFrame:
+    """Each complete `opening` fetch, and each of their follow-ups with whether it is `done`.
+
+    A fetch also gets the `greatest` value that its pages have in each of these columns.
+    """
     needed = follow_ups(kept).withColumn("needed", F.lit(True))
+    maxima = (F.max(name).alias(name) for name in greatest)
     return (
-        kept.select(*_FETCH, "page", "page_count")
+        kept.select(*_FETCH, "page", "page_count", *greatest)
         .unionByName(needed, allowMissingColumns=True)
         .groupBy(*_FETCH)
-        .agg(is_complete().alias("done"), F.bool_or("needed").alias("needed"))
+        .agg(is_complete().alias("done"), F.bool_or("needed").alias("needed"), *maxima)
         .withColumn("opening", F.col("needed").isNull())
         .where(F.col("needed") | (F.col("done") & calls.is_opening()))
         .drop("needed")
@@ -89,12 +93,19 @@ def choose_runs(responses: DataFrame, kept: DataFrame) -> DataFrame:
     return lookup(runs, newest, SLICE).withColumn("chosen", chosen).drop("newest")
 
 
-def snapshot_pages(kept: DataFrame) -> DataFrame:
-    """From kept pages: those that make up each slice's snapshot."""
-    fetches = required_fetches(kept)
+def snapshot_pages(kept: DataFrame, label: str) -> DataFrame:
+    """From kept pages: the `label`, never null, of those that make up each slice's snapshot.
+
+    A fetch of one page carries its label along, so only longer ones are joined back to their pages.
+    """
+    only_page = F.when(F.col("page_count") == 1, F.col(label))
+    fetches = shared(required_fetches(kept.withColumn(label, only_page), label))
     chosen = run_progress(fetches).groupBy(*SLICE).agg(_newest_whole_run().alias("run_id"))
-    wanted = lookup(fetches, chosen, RUN, "inner").where("done").select(*_FETCH)
-    return lookup(kept, wanted, _FETCH, "left_semi")
+    done = fetches.where("done")
+    longer = never_broadcast(done.where(F.isnull(label)).select(*_FETCH))
+    of_longer = lookup(kept.where("page_count > 1"), longer, _FETCH, "left_semi")
+    pages = done.dropna(subset=label).select(*RUN, label).union(of_longer.select(*RUN, label))
+    return lookup(pages, never_broadcast(chosen), RUN, "left_semi").select(label)
 
 
 def snapshot_slices(snapshot: DataFrame, responses: DataFrame) -> DataFrame:

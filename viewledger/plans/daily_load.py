@@ -27,6 +27,7 @@ from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import log_states, slices_to_load
 from viewledger.schemas import SLICE, TableSpec
 from viewledger.session import run_together
+from viewledger.sources.numbered import NumberedRows
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Change, Store
 
@@ -97,9 +98,9 @@ def load_pending(
     slice was fetched, but with `today_is_live` no clock can freeze a slice dated `today`.
     """
     pending = slices_to_load(store, today)
-    recent = responses.where(in_calendar("statdate", today))
     with Scratch(store.spark) as scratch:
-        wanted = lookup(recent, never_broadcast(scratch.save(pending)), SLICE, "left_semi")
+        recent = NumberedRows(responses.where(in_calendar("statdate", today)), scratch)
+        wanted = recent.pick(lookup(recent.rows, never_broadcast(pending), SLICE, "left_semi"))
         snapshots = stage_slices(wanted, store, scratch)
         replace_daily_tables(store, snapshots, progress, at_once)
         running = F.lit(today_is_live) & (F.col("statdate") == today)

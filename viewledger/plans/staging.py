@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from viewledger.operators.paging import sift_pages
 from viewledger.operators.snapshots import snapshot_pages, snapshot_slices
-from viewledger.operators.validation import is_failure, is_good
+from viewledger.operators.validation import check_for_keeping, is_failure, is_good
 from viewledger.plans.errors import record_errors
 from viewledger.session import run_together
+from viewledger.sources.numbered import ROW, NumberedRows
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
 
@@ -26,12 +27,16 @@ class Snapshots:
 
 def stage_pages(responses: DataFrame, store: Store, scratch: Scratch) -> DataFrame:
     """Save the pages of each latest whole run, and put failed ones in the store's error table."""
-    sifted = scratch.save(sift_pages(responses))
-    # Sorted files let each table's builder skip the pages of other methods.
-    chosen = snapshot_pages(sifted.where(is_good())).sortWithinPartitions("method")
+    checked = NumberedRows(check_for_keeping(responses), scratch)
+    sifted = checked.pick(sift_pages(checked.rows, ROW))
+
+    def save_chosen() -> DataFrame:
+        chosen = checked.pick(snapshot_pages(sifted.where(is_good()), ROW)).drop(ROW)
+        # Sorted files let each table's builder skip the pages of other methods.
+        return scratch.save(chosen.sortWithinPartitions("method"))
+
     pages, _ = run_together(
-        store.spark,
-        [partial(scratch.save, chosen), partial(record_errors, store, sifted.where(is_failure()))],
+        store.spark, [save_chosen, partial(record_errors, store, sifted.where(is_failure()))]
     )
     return pages
 
