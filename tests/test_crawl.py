@@ -144,3 +144,23 @@ def test_a_crawl_broadcasts_no_table_of_calls(spark, scratch, tmp_path, exchange
     crawler.walk(opening_calls(slices))
     assert listed(crawler.crawl(opening_calls(slices))) == [("a", TODAY, 7, 10, 5, 0, True)]
     assert {kind for kind, names in exchanges if "params" in names} == {"Exchange"}
+
+
+def test_a_dry_run_walks_the_latest_run_without_shuffling_bodies(spark, scratch, exchanges):
+    rows = paged("gap", [5, 5, None, 5, 5]) + paged("midway", [5, None, 5, 5, 5, 6])
+    rows += paged("ends", [1, 3, 3]) + paged("rerun", [2, 2]) + paged("lost", [1])
+    rows += [page("rerun", {"list": {"pages": 2}}, run_id=2), page("lost", "", run_id=2)]
+    rows += [page("ends", "", http_status=500)]
+    starts = {"gap": 1, "midway": 4, "ends": 1, "rerun": 1, "lost": 1, "unknown": 3}
+    walks = landed(spark, [page(method, None, number=n) for method, n in starts.items()])
+    fetcher = recorded_fetcher(landed(spark, rows * 2), scratch, kept_only=True)
+    reached = scratch.save(fetcher(walks))
+    assert sorted(listed(reached, "method", "page", "http_status")) == [
+        ("ends", 1, 200),
+        *[("gap", 1, 200), ("gap", 2, 200), ("gap", 3, None)],
+        ("lost", 1, None),
+        *[("midway", 4, 200), ("midway", 5, 200)],
+        *[("rerun", 1, 200), ("rerun", 2, None)],
+        ("unknown", 3, None),
+    ]
+    assert exchanges and not [names for _, names in exchanges if "body" in names]

@@ -155,5 +155,6 @@ class Crawler:
 def _open_walks(outcomes: DataFrame) -> DataFrame:
     """The next page of each call whose last page leads on."""
     of_last_page = (F.max_by(name, "page").alias(name) for name in ("page", "page_count"))
-    last = outcomes.groupBy(*CALL).agg(*of_last_page)
+    # A first page that ends its walk decides nothing, so it is not shuffled.
+    last = outcomes.where((F.col("page") > 1) | leads_on()).groupBy(*CALL).agg(*of_last_page)
     return last.where(leads_on()).select(*CALL, (F.col("page") + 1).alias("page"))

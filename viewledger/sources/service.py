@@ -18,16 +18,17 @@ from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.functions.xml_bodies import parse_tree
 from viewledger.operators.paging import leads_on
-from viewledger.operators.skew import lookup, never_broadcast, shared
+from viewledger.operators.skew import lookup, never_broadcast
 from viewledger.operators.validation import JSON, XML, check_pages, is_good
 from viewledger.schemas import CALL, CALL_TYPES, INT, LONG, TEXT, TIME, columns
+from viewledger.sources.numbered import ROW, NumberedRows
 from viewledger.sources.scratch import Scratch
 
 ANSWER = columns(response_id=LONG, http_status=INT, body=TEXT, fetched_at=TIME)
@@ -100,33 +101,57 @@ def recorded_fetcher(responses: DataFrame, scratch: Scratch, kept_only: bool = F
     """Answer from pages landed earlier, for dry runs that must not touch the service.
 
     A page is answered with its last attempt in the latest run of its call, or with `kept_only` its
-    last good one. Each walk is cut where it breaks, by one aggregation however long it is.
+    last good one. Where walks break is worked out once, so a fetch is one join of page headers
+    however long its walks are. The bodies stay in their files.
     """
-    last_runs = responses.groupBy(*CALL).agg(F.max("run_id").alias("run_id"))
-    latest = lookup(responses, never_broadcast(last_runs), [*CALL, "run_id"], "left_semi")
-    attempts = check_pages(latest)
-    answer = F.struct("response_id", "http_status", "body", "page_count")
-    recording = scratch.save(
-        (attempts.where(is_good()) if kept_only else attempts)
-        .groupBy(*CALL, "page")
-        .agg(F.max_by(answer, "response_id").alias("answer"))
-        .select(*CALL, "page", "answer.*")
-    )
+    usable = (is_good() if kept_only else F.lit(True)).alias("usable")
+    answer = [*CALL, "page", "response_id", "http_status", "body"]
+    checked = check_pages(responses).select(*answer, "run_id", "page_count", usable)
+    attempts = NumberedRows(checked, scratch)
+    recording = scratch.save(_reachable_pages(attempts.rows))
 
     def fetch(walks: DataFrame) -> DataFrame:
-        page, starts = F.col("page"), walks.select(*CALL, F.col("page").alias("first"))
-        ahead = page >= F.col("first")
-        leading = recording.where(leads_on())
-        passed = lookup(leading, never_broadcast(starts), CALL, "left_semi", ahead)
-        steps = shared(
-            walks.select(*CALL, "page", F.lit(False).alias("passed"))
-            .union(passed.selectExpr(*CALL, "stack(2, page, true, page + 1, false)"))
-            .groupBy(*CALL, "page")
-            .agg(F.bool_or("passed").alias("passed"))
-        )
-        ends = steps.where("NOT passed").groupBy(*CALL).agg(F.min("page").alias("last"))
-        reached = lookup(steps, never_broadcast(ends), CALL, "left_semi", page <= F.col("last"))
-        answered = lookup(reached, never_broadcast(recording), [*CALL, "page"])
-        return answered.withColumn("fetched_at", F.current_timestamp()).select(*_REACHED.names)
+        starts = walks.select(*CALL, F.col("page").alias("first"))
+        on_the_way = F.col("first").between(F.col("reached_from"), F.col("page"))
+        found = lookup(starts, never_broadcast(recording), CALL, "left", on_the_way)
+        gap = F.when(F.isnull(ROW), F.col("first")).otherwise(F.col("gap"))
+        reached = scratch.save(found.select(ROW, F.when(gap.isNotNull(), _page(gap)).alias("gap")))
+        unanswered = reached.dropna(subset="gap").select("gap.*")
+        answered = attempts.pick(reached).select(*answer)
+        pages = answered.unionByName(unanswered, allowMissingColumns=True)
+        return pages.withColumn("fetched_at", F.current_timestamp()).select(*_REACHED.names)
 
     return fetch
+
+
+def _page(number: Column) -> Column:
+    return F.struct(*CALL, number.alias("page"))
+
+
+def _reachable_pages(attempts: DataFrame) -> DataFrame:
+    """The `ROW` that answers each page of a call's latest run.
+
+    Walks that begin from `reached_from` up to the page reach it. `gap` is the next page, if they go
+    on to it and it has no answer. Only one header per page of a call meets in one task.
+    """
+    page, call = F.col("page"), Window.partitionBy(*CALL)
+    in_order = call.orderBy("page")
+    last_attempt = F.max(F.struct("run_id", "usable", "response_id", "page_count", ROW))
+    whole_call = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_page = F.when(leads_on(), page + 1)
+    is_led_to = F.lag(next_page).over(in_order).eqNullSafe(page)
+    return (
+        attempts.groupBy(*CALL, "page")
+        .agg(last_attempt.alias("attempt"))
+        .select(*CALL, "page", "attempt.*")
+        .withColumn("last_run", F.max("run_id").over(whole_call))
+        .where("usable AND run_id <=> last_run")
+        .withColumns({"is_led_to": is_led_to, "following": F.lead(page).over(in_order)})
+        .select(
+            *CALL,
+            "page",
+            ROW,
+            F.max(F.when(~F.col("is_led_to"), page)).over(in_order).alias("reached_from"),
+            F.when(~next_page.eqNullSafe(F.col("following")), next_page).alias("gap"),
+        )
+    )
