@@ -24,7 +24,14 @@ from tests.samples import (
 from viewledger.operators.load_log import current_status
 from viewledger.plans.daily_load import DAILY_TABLES, load_pending
 from viewledger.plans.status import slices_to_load
-from viewledger.schemas import ACCOUNTS, PHOTO_FAVES, RESPONSES, STATS_PHOTOS, STATS_STATUS
+from viewledger.schemas import (
+    ACCOUNTS,
+    PAGE_ERRORS,
+    PHOTO_FAVES,
+    RESPONSES,
+    STATS_PHOTOS,
+    STATS_STATUS,
+)
 from viewledger.sources.landing import land_pages
 from viewledger.streaming import live, load, monitors
 
@@ -97,6 +104,24 @@ def test_batches_order_and_copies_change_no_table(spark, store, split_store, del
     assert bag(store[STATS_PHOTOS].read(), "id") == {("given",): 2, ("second",): 1}
 
 
+def test_pages_are_staged_only_once_their_run_may_be_whole(spark, store, deliver, monkeypatch):
+    store[ACCOUNTS].create(table(spark, ACCOUNTS, [{"userid": "a"}]))
+    staged, stage_slices = [], load.stage_slices
+
+    def count_and_stage(pages, *arguments):
+        staged.append(pages.count())
+        return stage_slices(pages, *arguments)
+
+    monkeypatch.setattr(load, "stage_slices", count_and_stage)
+    start = partial(load.follow_load, store, clock=lambda: TODAY)
+    last, *others = whole_run({"1": 1})
+    deliver(start, [*others, totals_page(0, http_status=500)])
+    assert listed(store[PAGE_ERRORS].read(), "http_status") == [(500,)]
+    deliver(start, [last])
+    assert staged == [1, 17]
+    assert listed(store[STATS_PHOTOS].read(), "id") == [("1",)]
+
+
 def test_an_unchanged_snapshot_writes_no_facts_and_no_log_row(spark, store, deliver):
     store[ACCOUNTS].create(table(spark, ACCOUNTS, [{"userid": "a"}]))
     start = partial(load.follow_load, store, clock=lambda: TODAY)

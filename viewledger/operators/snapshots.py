@@ -22,6 +22,7 @@ from viewledger.operators import calls
 from viewledger.operators.load_log import state_of
 from viewledger.operators.paging import complete_fetches, is_complete
 from viewledger.operators.skew import lookup, never_broadcast, shared
+from viewledger.operators.validation import is_good
 from viewledger.schemas import CALL, SLICE
 
 RUN = [*SLICE, "run_id"]
@@ -93,6 +94,13 @@ def choose_runs(responses: DataFrame, kept: DataFrame) -> DataFrame:
     return lookup(runs, newest, SLICE).withColumn("chosen", chosen).drop("newest")
 
 
+def may_be_whole(checked: DataFrame) -> DataFrame:
+    """The daily slices with a run that has enough good first pages of opening calls to be whole."""
+    first_pages = checked.where(is_good() & (F.col("page") == 1) & calls.is_opening())
+    runs = first_pages.groupBy(*RUN).count()
+    return runs.where(F.col("count") >= len(calls.DAILY_OPENINGS)).select(*SLICE).distinct()
+
+
 def snapshot_pages(kept: DataFrame, label: str) -> DataFrame:
     """From kept pages: the `label`, never null, of those that make up each slice's snapshot.
 

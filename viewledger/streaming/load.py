@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.load_log import LOGGED_SLICE, current_status, pending_slices
 from viewledger.operators.skew import lookup
-from viewledger.operators.validation import check_for_keeping
+from viewledger.operators.snapshots import may_be_whole
+from viewledger.operators.validation import check_for_keeping, is_failure
 from viewledger.plans.daily_load import DAILY_TABLES, replace_daily_tables
 from viewledger.plans.staging import Snapshots, stage_slices
 from viewledger.plans.status import accounts_table, log_states
@@ -83,7 +84,9 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
     pages, outcomes = store[STREAMED_PAGES], store[STREAMED_SLICES]
     touched = scratch.save(batch.select(*SLICE).distinct())
     log = store[STATS_STATUS].matching(touched.toDF(*LOGGED_SLICE))
-    taken_over = scratch.save(store[DISPLACED_ROWS].matching(touched).select(*SLICE).distinct())
+    within = pages.partitions_of(touched)
+    displaced = store[DISPLACED_ROWS].matching(touched, within=within)
+    taken_over = scratch.save(displaced.select(*SLICE).distinct())
 
     def find_open_slices() -> DataFrame:
         accounts = accounts_table(store).matching(touched.select("userid").distinct())
@@ -91,11 +94,12 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
         return scratch.save(touched.join(pending.union(taken_over), SLICE, "left_semi"))
 
     open_slices, _ = run_together(store.spark, [find_open_slices, partial(pages.append, batch)])
-    snapshots = stage_slices(pages.matching(open_slices), store, scratch)
+    snapshots = _stage(store, open_slices, scratch)
     pages_hash = F.bit_xor(F.xxhash64("response_id")).alias("pages_hash")
     hashes = snapshots.pages.groupBy(*SLICE).agg(pages_hash)
     loaded = scratch.save(snapshots.slices.join(hashes, SLICE))
-    changed = scratch.save(loaded.join(outcomes.matching(touched), hashes.columns, "left_anti"))
+    before = outcomes.matching(touched, within=within)
+    changed = scratch.save(loaded.join(before, hashes.columns, "left_anti"))
 
     if not (undone := taken_over.join(loaded, SLICE, "left_anti")).isEmpty():
         _put_back(store, undone, scratch)
@@ -104,13 +108,22 @@ def load_batch(store: Store, batch: DataFrame, today: date, scratch: Scratch) ->
     if not changed.isEmpty():
         chosen = lookup(snapshots.pages, changed.select(*SLICE), SLICE, "left_semi")
         replace_daily_tables(store, Snapshots(chosen, changed))
-    outcomes.replace(touched, _outcomes(pages.matching(touched), open_slices, loaded))
+    landed = pages.matching(touched, within=within)
+    outcomes.replace(touched, _outcomes(landed, open_slices, loaded), within=within)
 
     logged = current_status(log).withColumnRenamed("stats_date", "statdate")
     if not (unlogged := loaded.join(logged, [*SLICE, "stats_state"], "left_anti")).isEmpty():
         log_states(store, unlogged)
 
 
+def _stage(store: Store, slices: DataFrame, scratch: Scratch) -> Snapshots:
+    """Of slices that still lack opening calls, only the failed pages are read again."""
+    pages = store[STREAMED_PAGES]
+    landed = pages.matching(slices)
+    ready = pages.matching(scratch.save(may_be_whole(landed))).where(~is_failure())
+    return stage_slices(ready.union(landed.where(is_failure())), store, scratch)
+
+
 def _set_aside(store: Store, slices: DataFrame) -> None:
     """Keep the log rows and facts of slices that are about to be loaded for the first time."""
 
