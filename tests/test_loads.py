@@ -236,7 +236,7 @@ def test_a_load_shuffles_no_page_bodies(spark, store, exchanges):
     rows = whole_run({"old run": 1}) + whole_run({"old attempt": 1}, run_id=2)
     rows += [photos_page({str(n): n}, pages=150, number=n, run_id=2) for n in range(1, 151)]
     rows += whole_run({"no account": 1}, "b")
-    load_pending(landed(spark, rows * 2).coalesce(2), store, TODAY)
+    daily_load.load_pending(landed(spark, rows * 2).coalesce(2), store, TODAY)
     assert bag(store[STATS_PHOTOS].read(), "views") == {(n,): 1 for n in range(1, 151)}
     moved = [names for _, names in exchanges if names & {"body", "payload"}]
     assert exchanges and not moved
