@@ -1,5 +1,6 @@
 """Stored tables, landing files, SQL databases and scratch space."""
 
+import gzip
 import json
 from collections import Counter
 from pathlib import Path
@@ -168,6 +169,34 @@ def test_loose_files_are_read_whole(spark, tmp_path):
     assert listed(read_loose_bodies(spark, tmp_path)) == [("1.xml", "<rsp>\n</rsp>\n")]
 
 
+@pytest.mark.parametrize("pattern", ["", "*"])
+def test_many_loose_files_are_saved_in_few_files(spark, scratch, settings, tmp_path, pattern):
+    settings({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.shuffle.partitions": "1"})
+    cores = spark.sparkContext.defaultParallelism
+    files = [(str(number), f"<rsp>{number % 7}</rsp>") for number in range(20 * cores)]
+    for name, body in files:
+        (tmp_path / name).write_text(body)
+    saved = scratch.save(read_loose_bodies(spark, tmp_path / pattern))
+    assert bag(saved) == Counter(files)
+    assert len(saved.inputFiles()) <= cores
+
+
+@pytest.mark.parametrize("other", ["plain", "packed.gz", "below/1", "day=1/1"])
+def test_loose_files_read_as_with_the_text_reader(spark, tmp_path, other):
+    # Odd names and damaged text, made up for the test.
+    names = ["a b", "a%20b", "é🐾\xa0", "#?[]{}^|", "+,;=@&$!~'()*"]
+    names += ["_a=b", "_a", ".a", "a._COPYING_"]
+    files = {name: f"\ufeff {name}\r\n\n".encode() for name in names}
+    files |= {"empty": b"", "cut": b"\x00\xc3", other: gzip.compress(b"<rsp/>")}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    text = spark.read.text(str(tmp_path), wholetext=True)
+    expected = bag(text.selectExpr("_metadata.file_name", "hex(value)"))
+    read = read_loose_bodies(spark, f"file://{tmp_path}")
+    assert expected and bag(read.selectExpr("file_name", "hex(body)")) == expected
+
+
 def test_a_database_keeps_text_and_answers_queries(spark):
     database = Database.in_memory(spark)
     rows = [(1, None), (2, ""), (3, " é🐾\n"), (4, "long " * 10_000)]
